@@ -7,12 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, DataType, StructType, VariantType
 
 from quayside.errors import ConfigError
 
 MAX_METADATA_ROWS = 100_000
 
+_LEAST_BYTES_PER_TASK = 256 * 1024
+_AMPLE_BYTES_PER_CORE = 8 * 1024 * 1024
+
 
 def quote(name: str) -> str:
     """Quote a name, so that dots, spaces and backticks in it are taken literally."""
@@ -63,6 +66,16 @@ def align(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows.select(aligned)
 
 
+def is_scalar(data_type: DataType) -> bool:
+    """Whether values of this type are single values that can be hashed and compared."""
+    return isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash over the scalar columns of ``rows``."""
+    return F.xxhash64(F.lit(0), *[column(it.name) for it in rows.schema if is_scalar(it.dataType)])
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on the columns ``key`` with null equal to null, keeping the key of ``rows``."""
     aliases = {name: f"_other_key_{place}" for place, name in enumerate(key)}
@@ -78,9 +91,23 @@ def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS)
     return found
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return limit >= 0 and _estimated_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out an input that is too small to fill all cores.
+
+    Parquet is read by whole row groups, so a stream's batch often arrives in a handful of tasks.
+    A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = 0 if rows.isStreaming else _estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows

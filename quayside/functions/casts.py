@@ -4,9 +4,8 @@ Spark's own casts are too forgiving for a load: they read ``1999`` as a date, ``
 ``2.5f`` as a float. So text is first matched against the one notation that its type accepts.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,13 +72,20 @@ def misfit(value: Column, converted: Column, declared: DeclaredType) -> Column:
     return reason.otherwise("type")
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, but Spark computes the value once however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda it: use(it))[0]
+
+
 def _limited(value: Column, declared: DeclaredType) -> Column:
     """Apply the declared precision and limits to a value that has the right Spark type."""
     if declared.kind == "float":
         return F.when(is_finite(value), value)
     if declared.kind == "time" and declared.digits < 6:
         value = floor_time(value, timedelta(microseconds=10 ** (6 - declared.digits)))
-    if declared.bounds:
+    # A signed integer fills its Spark type, whose cast has already checked the range.
+    fills_type = isinstance(declared.spark_type, T.IntegralType) and declared.bounds[0] < 0
+    if declared.bounds and not fills_type:
         low, high = (F.lit(str(bound)).cast(declared.spark_type) for bound in declared.bounds)
         return F.when(value.between(low, high), value)
     return value
@@ -91,7 +97,7 @@ def _from_text(text: Column, declared: DeclaredType) -> Column:
         typed = _limited(trimmed.try_cast(declared.spark_type), declared)
         return F.when(matches(trimmed, NOTATIONS[declared.kind]), typed)
     if declared.kind in _CONTAINERS:
-        return F.transform(F.array(strict_json(text)), lambda it: _from_json(it, declared))[0]
+        return _computed_once(strict_json(text), lambda parsed: _from_json(parsed, declared))
     if declared.kind == "json":
         return F.when(strict_json(text).isNotNull(), text)
     if declared.names:
@@ -142,12 +148,11 @@ def _from_json(parsed: Column, declared: DeclaredType) -> Column:
     return F.when(matches(F.schema_of_variant(parsed), expected), value)
 
 
-def _fits(value: Column, source: T.DataType, declared: DeclaredType) -> Column:
-    converts = convert(value, source, declared).isNotNull()
+def _fits(value: Column, converted: Column, source: T.DataType, declared: DeclaredType) -> Column:
     if not declared.nullable:
-        return converts
+        return converted.isNotNull()
     is_null = value.isNull() | F.is_variant_null(value) if source == _VARIANT else value.isNull()
-    return is_null | converts
+    return is_null | converted.isNotNull()
 
 
 def _from_container(value: Column, source: T.DataType, declared: DeclaredType) -> Column:
@@ -160,18 +165,20 @@ def _from_container(value: Column, source: T.DataType, declared: DeclaredType) -
         return F.when(distinct, F.map_from_arrays(keys, values))
     if not set(declared.names) <= set(source.names):
         return F.lit(None).cast(declared.spark_type)
-    fields = {
-        name: (value[name], source[name].dataType, part)
-        for name, part in zip(declared.names, declared.parts)
-    }
-    all_fit = reduce(and_, (_fits(*field) for field in fields.values()), value.isNotNull())
-    converted = [convert(*field).alias(name) for name, field in fields.items()]
-    return F.when(all_fit, F.struct(*converted))
+    all_fit, fields = value.isNotNull(), []
+    for name, part in zip(declared.names, declared.parts):
+        converted = convert(value[name], source[name].dataType, part)
+        all_fit &= _fits(value[name], converted, source[name].dataType, part)
+        fields.append(converted.alias(name))
+    return F.when(all_fit, F.struct(*fields))
 
 
 def _each(items: Column, source: T.DataType, declared: DeclaredType) -> Column:
-    all_fit = F.forall(items, lambda item: _fits(item, source, declared))
-    return F.when(all_fit, F.transform(items, lambda item: convert(item, source, declared)))
+    def if_all_fit(converted: Column) -> Column:
+        fits = F.zip_with(items, converted, lambda raw, typed: _fits(raw, typed, source, declared))
+        return F.when(~F.array_contains(fits, False), converted)
+
+    return _computed_once(F.transform(items, lambda it: convert(it, source, declared)), if_all_fit)
 
 
 def type_default(declared: DeclaredType) -> Column:

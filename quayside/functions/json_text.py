@@ -21,26 +21,33 @@ _SHORT_ESCAPES = {
 }
 
 
-def strict_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant; null for any other text.
+def _is_flat(text: Column, brackets: str) -> Column:
+    """Whether the text's first closing bracket is its last character, so that nothing follows."""
+    before_closing = F.substring_index(text, brackets[1], 1)
+    ends_there = F.octet_length(before_closing) + 1 == F.octet_length(text)
+    return text.startswith(brackets[0]) & ends_there
 
-    Spark stops reading after the first value and so accepts ``{} junk``. Here the text is parsed
-    inside a list, in front of its own checksum, which is the second item only if all is well.
-    """
+
+def _is_one_value(text: Column) -> Column:
+    """Put into a list before its own checksum, a single value leaves that as the second item."""
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_variant_get(sealed, "$[1]", "bigint") == seal
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # Passing the parsed list through transform() lets it be used twice but parsed once.
-    return F.transform(F.array(sealed), unseal)[0]
+def strict_json(text: Column) -> Column:
+    """Parse text that is exactly one JSON value into a variant; null for any other text.
+
+    Spark alone stops reading after the first value, and so accepts ``{} junk``.
+    """
+    alone = _is_flat(text, "{}") | _is_flat(text, "[]") | _is_one_value(text)
+    return F.when(alone, F.try_parse_json(text))
 
 
 def json_object(text: Column) -> Column:
-    """Parse text that is one complete JSON object into a variant; null for any other text."""
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), strict_json(text))
+    """Parse text that is exactly one JSON object into a variant; null for any other text."""
+    alone = _is_flat(text, "{}") | (text.rlike(r"\A[ \t\r\n]*+\{") & _is_one_value(text))
+    return F.when(alone, F.try_parse_json(text))
 
 
 def json_field(parsed: Column, name: str, data_type: T.DataType | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.frames import as_schema, column, union_all
+from quayside.frames import as_schema, column, spread, union_all
 from quayside.functions.json_text import json_field, json_object
 from quayside.functions.text import names_where
 from quayside.operators.ordered import Timeline, last_seen
@@ -51,18 +51,19 @@ def of_table(changes: DataFrame, source_table: str) -> DataFrame:
     return changes.where(F.col("source_table") == source_table)
 
 
-def with_payload(
-    changes: DataFrame, text: Column | str = "new_row", name: str = "payload"
-) -> DataFrame:
-    """Add the parsed JSON object ``text`` as a variant; null where it is cut off or missing."""
-    text = F.col(text) if isinstance(text, str) else text
-    # As a plain projection, the parse would be copied into every later filter on its result.
-    return changes.withColumn(name, F.explode(F.array(json_object(text))))
+def _parsed_once(text: str) -> Column:
+    """As a plain projection, the parse would be copied into every later filter on its result."""
+    return F.explode(F.array(json_object(F.expr(text))))
+
+
+def with_payload(changes: DataFrame, text: str = "new_row") -> DataFrame:
+    """Add the JSON object ``text`` as the variant ``payload``; null if it is cut off or missing."""
+    return spread(changes).withColumn("payload", _parsed_once(text))
 
 
 def with_row_image(changes: DataFrame) -> DataFrame:
     """Add as ``payload`` the row after the change, or for a delete the row before it."""
-    return with_payload(changes, F.expr("if(op = 'D', old_row, new_row)"))
+    return with_payload(changes, "if(op = 'D', old_row, new_row)")
 
 
 def payload_fields(fields: StructType | str) -> dict[str, Column]:
@@ -138,7 +139,7 @@ def before_images(
 
 def changed_columns(changes: DataFrame, fields: StructType | str, key: str = "id") -> DataFrame:
     """For each update that has both images, which of ``key`` and ``fields`` really changed."""
-    updates = with_payload(with_payload(changes.where("op = 'U'")), "old_row", "before")
+    updates = with_payload(changes.where("op = 'U'")).withColumn("before", _parsed_once("old_row"))
     differs = {key: is_key_update()}
     for field in as_schema(fields):
         old, new = (json_field(F.col(it), field.name, field.dataType) for it in ("before", "payload"))

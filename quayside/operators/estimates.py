@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
-from quayside.frames import column
+from quayside.frames import column, is_scalar
 
 # 2^14 registers give a standard error of 0.8 %, so that 5 % is six standard errors.
 _SKETCH_BITS = 14
@@ -39,7 +38,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     profiles = []
     for field in rows.schema:
         value = column(field.name)
-        if not isinstance(field.dataType, AtomicType) or isinstance(field.dataType, VariantType):
+        if not is_scalar(field.dataType):
             value = F.to_json(value)
         profile = F.struct(
             F.lit(field.name).alias("column_name"),

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import column, fits_broadcast, union_all
+from quayside.frames import column, fits_broadcast, row_hash, union_all
 from quayside.operators.ordered import Timeline, last_seen
-from quayside.operators.skew import heaviest, hot_keys, row_hash, salt
+from quayside.operators.skew import heaviest, hot_keys, salt
 from quayside.operators.versions import latest
 
 

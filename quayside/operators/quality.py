@@ -14,6 +14,7 @@ from quayside.errors import ConfigError
 from quayside.frames import column, literal_rows, union_all
 from quayside.functions.times import literal
 from quayside.operators.joins import lookup_join
+from quayside.scratch import materialize
 
 Tables = Callable[[str], DataFrame]
 
@@ -79,13 +80,6 @@ def _row_fails(test: DataTest) -> Column:
     return ~F.expr(given["holds"])
 
 
-def _key_counts(test: DataTest, tables: Tables) -> DataFrame:
-    rows = tables(test.table)
-    if test.kind != "unique_key":
-        rows = rows.where(test.every_column(F.isnotnull))
-    return rows.groupBy(*test.columns).agg(F.count("*").alias("_rows"))
-
-
 def _related(test: DataTest, tables: Tables) -> DataFrame:
     """The table that a test refers to, as the struct ``related`` under the test's column names."""
     fields = zip(_names(test.arguments["field"]), test.columns, strict=True)
@@ -93,24 +87,31 @@ def _related(test: DataTest, tables: Tables) -> DataFrame:
     return tables(test.arguments["to"]).select(*keys, F.struct("*").alias("related"))
 
 
+def _failing_keys(test: DataTest, tables: Tables) -> DataFrame:
+    """The values that are repeated or refer to nothing, each with its number of ``_rows``."""
+    rows = tables(test.table)
+    if test.kind != "unique_key":
+        rows = rows.where(test.every_column(F.isnotnull))
+    counts = rows.groupBy(*test.columns).agg(F.count("*").alias("_rows"))
+    if test.kind == "relationships":
+        return counts.join(_related(test, tables), test.columns, "left_anti")
+    return counts.where("_rows > 1")
+
+
 def failing_rows(test: DataTest, tables: Tables) -> DataFrame:
     """The rows of the tested table that break the test, with all their columns."""
     rows = tables(test.table)
     if test.kind in _SINGLE_ROW_KINDS:
         return rows.where(_row_fails(test))
-    keyed, key = rows.where(test.every_column(F.isnotnull)), test.columns
-    if test.kind == "unique":
-        repeated = _key_counts(test, tables).where("_rows > 1").drop("_rows")
-        failing = lookup_join(keyed, repeated, key, "left_semi")
-    elif test.kind == "unique_key":
-        # Structs compare their fields with null equal to null.
-        whole_key = F.struct(*key).alias("_key")
-        repeated = _key_counts(test, tables).where("_rows > 1").select(whole_key)
-        failing = lookup_join(rows.select("*", whole_key), repeated, ["_key"], "left_semi")
-    elif test.kind == "relationships":
-        failing = lookup_join(keyed, _related(test, tables).drop("related"), key, "left_anti")
+    if test.kind == "related_expression":
+        related = lookup_join(rows, _related(test, tables), test.columns, "inner")
+        failing = related.where(_row_fails(test))
     else:
-        failing = lookup_join(keyed, _related(test, tables), key, "inner").where(_row_fails(test))
+        # Failing keys are usually few. Once their size is known they can be broadcast, and the
+        # wide rows are not shuffled. As structs they compare with null equal to null.
+        whole_key = F.struct(*test.columns).alias("_key")
+        keys = materialize(_failing_keys(test, tables).select(whole_key))
+        failing = lookup_join(rows.select("*", whole_key), keys, ["_key"], "left_semi")
     return failing.select(*map(column, rows.columns))
 
 
@@ -132,14 +133,11 @@ def count_failures(tests: Iterable[DataTest], tables: Tables) -> DataFrame:
     for test in tests:
         if test.kind in _SINGLE_ROW_KINDS:
             by_table[test.table][test.name] = F.count_if(_row_fails(test))
-        elif test.kind in ("unique", "unique_key"):
-            repeated = F.count_if(F.col("_rows") > 1)
-            reports.append(report(_key_counts(test, tables), {test.name: repeated}))
-        elif test.kind == "relationships":
-            orphans = _key_counts(test, tables).join(_related(test, tables), test.columns, "anti")
-            reports.append(report(orphans, {test.name: F.sum("_rows")}))
-        else:
+        elif test.kind == "related_expression":
             reports.append(report(failing_rows(test, tables), {test.name: F.count("*")}))
+        else:
+            failures = F.sum("_rows") if test.kind == "relationships" else F.count("*")
+            reports.append(report(_failing_keys(test, tables), {test.name: failures}))
     reports += [report(tables(table), failures) for table, failures in by_table.items()]
     return union_all(reports)
 

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
-from quayside.frames import column, join_null_safe
+from quayside.frames import join_null_safe, named, row_hash
 
 ROWS_PER_TASK_SETTING = "spark.quayside.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 50_000
@@ -45,8 +44,7 @@ class HotKeys:
 
     def mark(self, rows: DataFrame, how: str = "left", **values: Column) -> DataFrame:
         """Add ``values``, computed from ``keys``, to ``rows``; they are null for other keys."""
-        named = [value.alias(name) for name, value in values.items()]
-        marks = self.keys.select(*self.key, *named)
+        marks = self.keys.select(*self.key, *named(values))
         return join_null_safe(rows, F.broadcast(marks), self.key, how)
 
 
@@ -69,16 +67,6 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     return heaviest(sample.groupBy(*key).agg((F.count("*") / share).alias("_rows")), key)
 
 
-def row_hash(rows: DataFrame) -> Column:
-    """A hash over the scalar columns of ``rows``."""
-    scalars = [
-        column(field.name)
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    return F.xxhash64(F.lit(0), *scalars)
-
-
 def salt(rows: DataFrame, pieces: Column) -> Column:
     """Deal rows out to the numbers below ``pieces``; 0 where ``pieces`` is null.
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import ConfigError, SchemaChangeError
-from quayside.frames import align, collect_metadata, column, join_null_safe, union_all
-from quayside.operators.skew import row_hash
+from quayside.frames import align, collect_metadata, column, join_null_safe, row_hash, union_all
 from quayside.operators.versions import latest
 from quayside.scratch import staged
 from quayside.sources.tables import Table

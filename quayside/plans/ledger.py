@@ -24,11 +24,6 @@ from quayside.sources.tables import Table
 COMPACT_AFTER = 500
 
 
-def has_applied(table: Table, token: str) -> bool:
-    """Whether the step ``token`` was the last one written to ``table``."""
-    return table.properties.get("token") == token
-
-
 @dataclass(frozen=True)
 class Ledger:
     """Each key's winning version so far. It only grows by appending what a batch touched."""
@@ -43,7 +38,7 @@ class Ledger:
         Both hold the order columns, ``live`` and ``values``; ``before`` is null for a new key.
         They are equal where the batch brought only late or repeated versions.
         """
-        if has_applied(self.table, token):
+        if self.table.has_applied(token):
             return self.table.read_newest()
         key = list(self.versioning.key)
         entry = F.struct(*self.versioning.order, is_live(self.versioning).alias("live"), *values)
@@ -86,7 +81,7 @@ class LiveTotals:
 
     def apply(self, versions: DataFrame, token: str) -> None:
         """Add what the batch makes live, and take back what it supersedes."""
-        if has_applied(self.totals, token):
+        if self.totals.has_applied(token):
             return
         moves = self.ledger.advance(versions, [*self.by, *self.sums], token)
         sign = F.col("sign")

@@ -14,15 +14,18 @@ from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import ConcurrentWriteError, SchemaChangeError, TableNotFoundError
 from quayside.files import Files, new_path
-from quayside.frames import align, as_schema, column, literal_rows
+from quayside.frames import align, as_schema, column, literal_rows, row_hash
 
 # How long running queries may go on reading a load after it was replaced.
 READER_GRACE = timedelta(hours=6)
 
+_LANES_PER_PARTITION = 16
+
 Audit = Callable[[DataFrame], None]
 
 
@@ -46,8 +49,9 @@ class Layout:
             order = [*partition, *(column(name).asc_nulls_last() for name in self.sort_by)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif partition:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *partition)
+            # A partition is gathered into a few lanes, and Spark splits any lane that is too large.
+            lanes = rows.withColumn("_lane", F.pmod(row_hash(rows), F.lit(_LANES_PER_PARTITION)))
+            rows = lanes.hint("rebalance", *partition, "_lane").drop("_lane")
         options = {"maxRecordsPerFile": self.rows_per_file, "header": True}
         rows.write.save(folder, self.file_format, partitionBy=partition, **options)
 
@@ -105,6 +109,10 @@ class Table:
     def properties(self) -> Mapping:
         return self._pointer().properties
 
+    def has_applied(self, token: str) -> bool:
+        """Whether the last step that stored its ``token`` property here was this one."""
+        return self.properties.get("token") == token
+
     def partitions(self, newest: bool = False) -> list[str]:
         """The values of the partition column, as text; with ``newest`` those of the last write."""
         pointer = self._existing()

@@ -14,7 +14,7 @@ from quayside.functions.times import HOUR, MICROS_PER_SECOND, date_id, floor_tim
 from quayside.operators.changes import is_delete, is_readable, with_payload
 from quayside.operators.versions import latest
 from quayside.plans.incremental import partitions_of
-from quayside.plans.ledger import COMPACT_AFTER, has_applied
+from quayside.plans.ledger import COMPACT_AFTER
 from quayside.plans.maintenance import compact_log
 from quayside.schema.specs import Versioning
 from quayside.scratch import staged
@@ -33,7 +33,7 @@ def append_once(
     The table is partitioned by ``received_day``. All copies of a change share their time of first
     capture, so only the days of the batch are searched for them, however long the history is.
     """
-    if has_applied(table, token):
+    if table.has_applied(token):
         return
     changes = changes.withColumn("received_day", date_id("received_at")).drop("received_at")
     with staged(changes.distinct()) as batch:
@@ -73,7 +73,7 @@ class CurrentRows:
         warehouse.create_view(name, statement)
 
     def apply(self, changes: DataFrame, token: str) -> None:
-        if has_applied(self.versions, token):
+        if self.versions.has_applied(token):
             return
         readable = with_payload(changes).where(is_readable()).select(self.versions.schema.names)
         batches = self.versions.properties.get("batches", 0) + 1
@@ -92,7 +92,7 @@ class HourlyLag:
         self.slow_after_micros = slow_after_seconds * MICROS_PER_SECOND
 
     def apply(self, changes: DataFrame, token: str) -> None:
-        if has_applied(self.hours, token):
+        if self.hours.has_applied(token):
             return
         lags = changes.select(
             "lsn",

@@ -15,7 +15,6 @@ from quayside.functions.casts import is_finite
 from quayside.functions.times import date_id, floor_time, moment, seconds_between
 from quayside.operators.ordered import Timeline, highest_seen
 from quayside.operators.series import period_rate, usable
-from quayside.plans.ledger import has_applied
 from quayside.scratch import staged
 from quayside.sources.tables import Layout
 from quayside.sources.warehouse import Warehouse
@@ -35,7 +34,7 @@ class PeriodRates:
         self.period = period
 
     def apply(self, samples: DataFrame, token: str) -> None:
-        if has_applied(self.rates, token):
+        if self.rates.has_applied(token):
             return
         hour_id = date_id("period_start").cast("bigint") * 100 + F.hour("period_start")
         period_start = floor_time(F.col("ts"), self.period)
@@ -43,7 +42,7 @@ class PeriodRates:
         samples = samples.withColumn("hour_id", hour_id)
         if not self.samples.exists:
             self.samples.create(samples.schema, Layout(partition_by="hour_id"))
-        if not has_applied(self.samples, token):
+        if not self.samples.has_applied(token):
             self.samples.append(samples, {"token": token})
 
         key, hours = [*self.by, "period_start"], self.samples.partitions(newest=True)
@@ -73,7 +72,7 @@ class Silences:
         self.tolerance = tolerance
 
     def apply(self, samples: DataFrame, token: str) -> None:
-        if has_applied(self.silences, token):
+        if self.silences.has_applied(token):
             return
         # No silence fits into a span as long as the tolerance, so its first and last time suffice.
         spans = (

@@ -7,7 +7,6 @@ stored. Late, repeated and reordered changes sort themselves out when the log is
 import logging
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from quayside.errors import ConfigError
 from quayside.files import new_path
 from quayside.functions.times import utc_now
 from quayside.operators.changes import CHANGE_SCHEMA, with_row_image
-from quayside.plans.ledger import has_applied
 from quayside.schema.specs import TableSpec
 from quayside.scratch import cached
 from quayside.session import in_parallel
+from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feeds import follow, progress_folder, read_feed
 from quayside.streaming.mirror_config import MirrorConfig
@@ -132,24 +131,29 @@ class Mirror:
 
     def apply(self, changes: DataFrame, token: str) -> None:
         """Store one batch. It is parsed once, and tables that already have it are skipped."""
-        replicas = list(self.replicas.values())
-        steps = [*(replica.apply for replica in replicas), partial(self._set_aside, replicas)]
-        with cached(with_row_image(changes).drop("new_row", "old_row")) as parsed:
-            in_parallel(self.warehouse.spark, lambda step: step(parsed, token), steps)
-
-    def _set_aside(self, replicas: list[Replica], parsed: DataFrame, token: str) -> None:
-        if has_applied(self.quarantine, token):
-            return
-        faults = [
-            F.struct(
-                F.lit(replica.table.name).alias("destination"),
-                F.when(replica.takes(), replica.fault()).alias("reason"),
-            )
-            for replica in replicas
+        replicas = self.replicas
+        routes = [
+            F.when(it.takes(), F.struct(F.lit(name).alias("destination"), it.fault().alias("reason")))
+            for name, it in replicas.items()
         ]
-        change = ["lsn", "source_table", "op", "row_id", "received_at"]
-        skipped = parsed.select(*change, F.inline(F.array(*faults))).where("reason IS NOT NULL")
-        self.quarantine.append(skipped, {"token": token})
+        routed = (
+            with_row_image(changes)
+            .withColumn("route", F.explode(F.array(*routes)))
+            .where("route IS NOT NULL")
+            .select("lsn", "source_table", "op", "row_id", "old_id", "received_at", "payload", "route.*")
+        )
+
+        def store(table: Table) -> None:
+            if table is self.quarantine:
+                skipped = routed.where("reason IS NOT NULL").select(table.schema.names)
+                table.append(skipped, {"token": token})
+            else:
+                sound = routed.where((F.col("destination") == table.name) & F.col("reason").isNull())
+                replicas[table.name].append(sound, token)
+
+        tables = [self.quarantine, *(it.table for it in replicas.values())]
+        with cached(routed):
+            in_parallel(self.warehouse.spark, store, [it for it in tables if not it.has_applied(token)])
 
     def _snapshot(
         self,

@@ -14,7 +14,6 @@ from quayside.operators.changes import as_versions, is_delete, is_readable, refu
 from quayside.operators.columns import undeclared
 from quayside.operators.conform import fill_defaults
 from quayside.operators.versions import current_state, stamp
-from quayside.plans.ledger import has_applied
 from quayside.schema.specs import TableSpec, Versioning
 from quayside.sources.tables import Layout, Table
 from quayside.streaming.mirror_config import MirrorConfig, TableMapping
@@ -86,11 +85,8 @@ class Replica:
                 fault = fault.when(value.isNull() & sent.isNotNull(), f"{name}:type")
         return fault
 
-    def apply(self, parsed: DataFrame, token: str) -> None:
-        """Append the versions that a batch of parsed changes holds for this replica."""
-        if has_applied(self.table, token):
-            return
-        changes = parsed.where(self.takes() & self.fault().isNull())
+    def append(self, changes: DataFrame, token: str) -> None:
+        """Store parsed changes that this replica takes and that have no fault."""
         schema, fields = self.table.schema, self.table.properties["fields"]
         if self.config.add_new_columns:
             added = self._new_columns(changes)
