@@ -1,6 +1,6 @@
 """Small DataFrame helpers, and the size checks that guard every collect and broadcast."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ MAX_METADATA_ROWS = 100_000
 
 _LEAST_BYTES_PER_TASK = 256 * 1024
 _AMPLE_BYTES_PER_CORE = 8 * 1024 * 1024
+_MOST_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def quote(name: str) -> str:
@@ -32,6 +33,16 @@ def named(values: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, but Spark computes the value once however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda it: use(it))[0]
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, which would copy ``value`` into every later filter on the column."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema as an object or as text such as ``"id bigint, name string"``."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -101,13 +112,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and _estimated_bytes(rows) <= limit
 
 
+def tasks_for(rows: DataFrame, parts: int = 1) -> int:
+    """How many tasks one of ``parts`` equal parts of a file scan is worth.
+
+    That is one per core, unless they would be tiny or huge.
+    """
+    size = _estimated_bytes(rows) // parts
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, size // _LEAST_BYTES_PER_TASK), size // _MOST_BYTES_PER_TASK)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly work on each row, deal out an input that is too small to fill all cores.
 
     Parquet is read by whole row groups, so a stream's batch often arrives in a handful of tasks.
-    A large input is left as it is.
+    A large input, or one of many files, is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = 0 if rows.isStreaming else _estimated_bytes(rows)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
+    ample = rows.sparkSession.sparkContext.defaultParallelism * _AMPLE_BYTES_PER_CORE
+    if rows.isStreaming or _estimated_bytes(rows) >= ample:
+        return rows
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks) if tasks > max(1, len(rows.inputFiles())) else rows

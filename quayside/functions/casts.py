@@ -4,13 +4,13 @@ Spark's own casts are too forgiving for a load: they read ``1999`` as a date, ``
 ``2.5f`` as a float. So text is first matched against the one notation that its type accepts.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.frames import computed_once
 from quayside.functions.json_text import json_fields, strict_json
 from quayside.functions.text import matches
 from quayside.functions.times import floor_time
@@ -72,11 +72,6 @@ def misfit(value: Column, converted: Column, declared: DeclaredType) -> Column:
     return reason.otherwise("type")
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, but Spark computes the value once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda it: use(it))[0]
-
-
 def _limited(value: Column, declared: DeclaredType) -> Column:
     """Apply the declared precision and limits to a value that has the right Spark type."""
     if declared.kind == "float":
@@ -97,7 +92,7 @@ def _from_text(text: Column, declared: DeclaredType) -> Column:
         typed = _limited(trimmed.try_cast(declared.spark_type), declared)
         return F.when(matches(trimmed, NOTATIONS[declared.kind]), typed)
     if declared.kind in _CONTAINERS:
-        return _computed_once(strict_json(text), lambda parsed: _from_json(parsed, declared))
+        return computed_once(strict_json(text), lambda parsed: _from_json(parsed, declared))
     if declared.kind == "json":
         return F.when(strict_json(text).isNotNull(), text)
     if declared.names:
@@ -178,7 +173,7 @@ def _each(items: Column, source: T.DataType, declared: DeclaredType) -> Column:
         fits = F.zip_with(items, converted, lambda raw, typed: _fits(raw, typed, source, declared))
         return F.when(~F.array_contains(fits, False), converted)
 
-    return _computed_once(F.transform(items, lambda it: convert(it, source, declared)), if_all_fit)
+    return computed_once(F.transform(items, lambda it: convert(it, source, declared)), if_all_fit)
 
 
 def type_default(declared: DeclaredType) -> Column:

@@ -6,8 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.frames import computed_once
 from quayside.functions.text import matches
 
+# The field of a ``json_record`` that holds the whole text if some value has another type.
+MISFIT = "_misfit"
+
+_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": MISFIT}
+
 # Printable ASCII without the double quote and the backslash.
 _PLAIN = r"[ !#-\[\]-~]"
 _SHORT_ESCAPES = {
@@ -23,42 +29,69 @@ _SHORT_ESCAPES = {
 
 def _is_flat(text: Column, brackets: str) -> Column:
     """Whether the text's first closing bracket is its last character, so that nothing follows."""
-    before_closing = F.substring_index(text, brackets[1], 1)
-    ends_there = F.octet_length(before_closing) + 1 == F.octet_length(text)
-    return text.startswith(brackets[0]) & ends_there
+    opening, closing = brackets
+    before_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return text.startswith(opening) & text.endswith(closing) & ~before_last.contains(closing)
 
 
 def _is_one_value(text: Column) -> Column:
-    """Put into a list before its own checksum, a single value leaves that as the second item."""
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    """Put into a list before its own checksum, a single value leaves that as the second item.
+
+    This is needed because Spark stops reading after the first value, and so accepts ``{} junk``.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(sealed, "array<string>", _READ_OPTIONS), 1) == seal
 
 
-def strict_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant; null for any other text.
+def _lone_object(text: Column) -> Column:
+    """The text, or null if it starts no object or has something after it. It may yet be broken."""
+    opens = text.rlike(r"\A[ \t\r\n]*+\{")
+    return F.when(_is_flat(text, "{}") | (opens & _is_one_value(text)), text)
+
+
+def _read(text: Column, fields: T.StructType) -> Column:
+    schema = T.StructType([*fields, T.StructField(MISFIT, T.StringType())])
+    return F.from_json(text, schema, _READ_OPTIONS)
+
+
+def _is_intact(text: Column) -> Column:
+    return _read(text, T.StructType()).eqNullSafe(F.struct(F.expr(f"string(NULL) AS {MISFIT}")))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object; never null."""
+    return _is_intact(_lone_object(text))
+
 
-    Spark alone stops reading after the first value, and so accepts ``{} junk``.
+def json_record(text: Column, fields: T.StructType) -> Column:
+    """The typed ``fields`` of text that is exactly one JSON object; null for any other text.
+
+    A missing field is null. So is one of another type, which also fills the field ``MISFIT``.
     """
-    alone = _is_flat(text, "{}") | _is_flat(text, "[]") | _is_one_value(text)
-    return F.when(alone, F.try_parse_json(text))
+    return computed_once(
+        _read(_lone_object(text), fields),
+        lambda record: F.when(record[MISFIT].isNull() | _is_intact(record[MISFIT]), record),
+    )
 
 
-def json_object(text: Column) -> Column:
-    """Parse text that is exactly one JSON object into a variant; null for any other text."""
-    alone = _is_flat(text, "{}") | (text.rlike(r"\A[ \t\r\n]*+\{") & _is_one_value(text))
-    return F.when(alone, F.try_parse_json(text))
+def json_texts(text: Column) -> Column:
+    """All fields of exactly one JSON object, as a map from name to text; null for other text."""
+    return F.from_json(_lone_object(text), "map<string,string>", _READ_OPTIONS)
 
 
-def json_field(parsed: Column, name: str, data_type: T.DataType | str) -> Column:
-    """A top-level field of a parsed object; null if it is missing, null or of another type.
+def json_object(text: Column) -> Column:
+    """Parse text that is exactly one JSON object into a variant; null for any other text.
 
-    With the type ``variant`` only a missing field gives null.
+    A variant is slower to read than a ``json_record``, but keeps every value with its JSON type.
     """
-    target = data_type if isinstance(data_type, str) else data_type.simpleString()
-    if name.isidentifier():
-        return F.try_variant_get(parsed, f"$.{name}", target)
-    return F.try_variant_get(F.try_element_at(json_fields(parsed), F.lit(name)), "$", target)
+    return F.try_parse_json(_lone_object(text))
+
+
+def strict_json(text: Column) -> Column:
+    """Parse text that is exactly one JSON value into a variant; null for any other text."""
+    alone = _is_flat(text, "{}") | _is_flat(text, "[]") | _is_one_value(text)
+    return F.when(alone, F.try_parse_json(text))
 
 
 def json_fields(parsed: Column) -> Column:

@@ -111,7 +111,7 @@ def latest_live_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outer_join_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair places with the profile deletions of their owners, keeping what is unmatched on both sides."""
+    """Pair places with their owners' profile deletions, and keep what either side has alone."""
     places = read_table(spark, data_dir, "src_places")
     deletions = read_table(spark, data_dir, "replica_profiles").where("_is_deleted = 1")
     joined = full_outer_join(
@@ -120,8 +120,8 @@ def outer_join_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id",
         "profile_id",
     )
-    side = "CASE WHEN profile_id IS NULL THEN 'left' WHEN place_id IS NULL THEN 'right' ELSE 'both' END"
-    return joined.selectExpr(f"{side} AS side", "*")
+    side = F.when(F.isnull("profile_id"), "left").when(F.isnull("place_id"), "right")
+    return joined.select(side.otherwise("both").alias("side"), "*")
 
 
 def subtotal_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,9 @@ def change_route(
 
 def change_publication_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that each publication lets through."""
-    changes = read_table(spark, data_dir, "change_feed").select("lsn", "source_table", "op", "row_id")
-    return routing.published(changes.distinct(), PUBLICATIONS)
+    feed = read_table(spark, data_dir, "change_feed")
+    changes = feed.select("lsn", "source_table", "op", "row_id").distinct()
+    return routing.published(changes, PUBLICATIONS)
 
 
 def change_unroutable(
@@ -95,10 +96,10 @@ def change_key_update_split(spark: SparkSession, data_dir: str) -> DataFrame:
     places = read_table(spark, data_dir, "src_places").select("id", "zone_code")
     snapshot = stamp(places, moment(SNAPSHOT_TIME))
     changes = changes_of(spark, data_dir, "public.places")
-    states = {
-        honour: current_state(union_all([snapshot, row_versions(changes, "zone_code string", honour)]))
-        for honour in (True, False)
-    }
+    states = {}
+    for honour in (True, False):
+        versions = row_versions(changes, "zone_code string", honour)
+        states[honour] = current_state(union_all([snapshot, versions]))
     return labelled("honour_key_updates", states).drop("_synced_at", "_is_deleted")
 
 

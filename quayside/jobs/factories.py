@@ -34,8 +34,9 @@ def factory_fill_table(
     """Append one synthetic row per real visit to a declared table, and return the table."""
     table = (warehouse or Warehouse.scratch(spark)).table(SAMPLES.name)
     count = read_table(spark, data_dir, "src_visits").count()
-    first_id = next_id(table, "id")
-    rows = synthetic_rows(spark, SAMPLES, count, SNAPSHOT_TIME, seed, {"country": "XA"}, "id", first_id)
+    rows = synthetic_rows(
+        spark, SAMPLES, count, SNAPSHOT_TIME, seed, {"country": "XA"}, first_id=next_id(table, "id")
+    )
     write_table(table, rows, "append")
     return table.read()
 

@@ -66,7 +66,7 @@ def incremental_merge(
     table = (warehouse or Warehouse.scratch(spark)).store("visits", visits.select(batch.columns))
     before = table.read().selectExpr("id", "true AS existed")
     incremental.merge(table, batch, key=["id"], order=["_version"])
-    origin = F.expr("CASE WHEN _version = 0 THEN 'kept' WHEN existed THEN 'updated' ELSE 'inserted' END")
+    origin = F.expr("if(_version = 0, 'kept', if(existed, 'updated', 'inserted'))")
     after = table.read().join(before, "id", "left")
     return after.withColumn("origin", origin).drop("_version", "existed")
 
@@ -76,7 +76,8 @@ def incremental_from_replica(
 ) -> DataFrame:
     """Keep a table of live profiles in step over four runs, and return what each did to each id."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    model, ledger = warehouse.table("live_profiles"), Ledger(warehouse.table("live_profiles_ledger"))
+    model = warehouse.table("live_profiles")
+    ledger = Ledger(warehouse.table("live_profiles_ledger"))
     profiles = read_table(spark, data_dir, "replica_profiles")
     effects = {
         run_no: follow_replica(model, ledger, known_before(profiles, time))
@@ -88,11 +89,11 @@ def incremental_from_replica(
 def incremental_partition_overwrite(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store visits by month, then replace the months that a batch of recent completed visits has."""
+    """Store visits by month, then replace the months that have recent completed visits."""
     visits = with_month(read_table(spark, data_dir, "src_visits"))
     visits = visits.select("id", "month_id", "ts", "status", "amount", F.lit(1).alias("_run_id"))
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.store("visits", visits, Layout(partition_by="month_id"))
+    table = warehouse.store("visits", visits, Layout(partition_by="month_id", gather=True))
     _, recent = split_at(visits.where("status = 'done'"), "ts", "2024-01-15")
     incremental.insert_overwrite(table, recent.withColumn("_run_id", F.lit(2)))
     return table.read()
@@ -101,7 +102,7 @@ def incremental_partition_overwrite(
 def incremental_aggregate(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Total the visits per place, correct the totals by two runs of changes, and return all three."""
+    """Total the visits per place, correct that by two runs of changes, and return all three."""
     warehouse = warehouse or Warehouse.scratch(spark)
     totals = LiveTotals(
         warehouse.table("place_totals"),
@@ -112,8 +113,9 @@ def incremental_aggregate(
     )
     snapshot = stamp(read_table(spark, data_dir, "src_visits"), moment(SNAPSHOT_TIME))
     arrivals = split_at(changes_of(spark, data_dir, "public.visits"), "received_at", "2024-03-15")
+    batches = [row_versions(it, "place_id bigint, amount decimal(12,2)") for it in arrivals]
     after_run = {}
-    for run_no, versions in enumerate([snapshot, *(row_versions(it, VISIT_FIELDS) for it in arrivals)]):
+    for run_no, versions in enumerate([snapshot, *batches]):
         totals.apply(versions, f"run {run_no}")
         after_run[run_no] = totals.read()
     return labelled("run_no", after_run)
@@ -143,7 +145,7 @@ def schema_change_policies(
 def snapshot_model_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Snapshot the live profiles' country and tier in the middle of each month; return the history."""
+    """The history of the live profiles' country and tier, from a snapshot in each mid-month."""
     history = (warehouse or Warehouse.scratch(spark)).table("profile_history")
     profiles, tracked = read_table(spark, data_dir, "replica_profiles"), ["country", "tier"]
     for time in (datetime(2024, 1, 15), datetime(2024, 2, 15), datetime(2024, 3, 15)):

@@ -7,7 +7,12 @@ from quayside.functions.casts import bounded_numeric
 from quayside.functions.json_text import json_string
 from quayside.jobs.app import LOAD_TIME
 from quayside.operators.conform import RUN_TIME, conform
-from quayside.plans.loads import append_batches, load_conforming, load_with_defaults, refresh_project
+from quayside.plans.loads import (
+    append_batches,
+    load_conforming,
+    load_with_defaults,
+    refresh_project,
+)
 from quayside.schema.specs import TableSpec
 from quayside.sources.datasets import SourceTable, read_source, read_table
 from quayside.sources.seeds import Seed
@@ -84,17 +89,15 @@ def conform_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert JSON text to an array and a map, shown sorted by key, and list what was refused."""
     spec = _records(scores="Array(Nullable(Int32))", attrs="Map(String, Nullable(Int64))")
     checked = conform(_landing(spark, data_dir), spec)
-    return (
-        checked.typed(checked.refused)
-        .withColumn("attrs", F.sort_array(F.map_entries("attrs")))
-        .selectExpr("record_id", "scores", "attrs.key attr_keys", "attrs.value attr_values", "refused")
-    )
+    entries = F.sort_array(F.map_entries("attrs"))
+    keys, values = entries["key"].alias("attr_keys"), entries["value"].alias("attr_values")
+    return checked.typed(checked.refused).select("record_id", "scores", keys, values, "refused")
 
 
 def conform_quarantine(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the records that obey the table's declaration, quarantine the rest, and say where each is."""
+    """Load the records that obey the declaration, quarantine the rest, and say where each is."""
     spec = _records(u8="UInt8", i32="Int32", grade=GRADE, label="String", uuid="Nullable(UUID)")
     warehouse = warehouse or Warehouse.scratch(spark)
     target, quarantine = warehouse.table("records"), warehouse.table("records_quarantine")

@@ -63,8 +63,9 @@ def mask_from_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, error in errors.items():
         log.warning("the model %s was not built: %s", name, error)
     if not models:
-        return literal_rows(spark, [], "model_name string, column_name string, id long, masked string")
-    values = {name: rows.unpivot("id", None, "column_name", "masked") for name, rows in models.items()}
+        schema = "model_name string, column_name string, id bigint, masked string"
+        return literal_rows(spark, [], schema)
+    values = {name: it.unpivot("id", None, "column_name", "masked") for name, it in models.items()}
     return labelled("model_name", values).select("model_name", "column_name", "id", "masked")
 
 

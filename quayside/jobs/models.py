@@ -19,7 +19,6 @@ from quayside.jobs.app import (
 )
 from quayside.jobs.replication import backlog_mirror, destination
 from quayside.operators.quality import DataTest
-from quayside.operators.versions import current_state
 from quayside.plans.batches import RangeBatches
 from quayside.plans.checks import run_tests
 from quayside.plans.models import Model, Run, build
@@ -182,13 +181,12 @@ def model_schema_export(
     }
     for statements in (first, second):
         models = [Model(name, statement, "table") for name, statement in statements.items()]
-        registry = export_schemas(warehouse, models, list(statements))
+        registry = export_schemas(warehouse, models, list(statements), threads=4)
     return registry.read()
 
 
 OPEN_PLACES = """
-    SELECT id, zone_code, longitude, latitude,
-           year(modified_at) * 10000 + month(modified_at) * 100 + day(modified_at) AS date_id
+    SELECT id, zone_code, longitude, latitude, date_id(modified_at) AS date_id
     FROM places
     WHERE NOT is_secret
 """
@@ -226,12 +224,13 @@ def range_batched_build(
 
 def daily_revenue(run: Run) -> DataFrame:
     """Visits, visitors and revenue per day and country, from the replicas' current rows."""
-    accounts = current_state(run.ref("accounts")).selectExpr("id account_id", "country", "true known")
+    accounts = run.ref("accounts_current").selectExpr("id AS account_id", "country", "1 AS known")
+    paid = F.sum(F.when(F.col("status") == "done", F.col("amount")))
     # One row per account and day is all that the join needs, however busy an account is.
     account_days = (
-        current_state(run.ref("visits"))
+        run.ref("visits_current")
         .groupBy("account_id", date_id("ts").alias("date_id"))
-        .agg(F.count("*").alias("visits"), F.expr("sum(amount) FILTER (WHERE status = 'done') paid"))
+        .agg(F.count("*").alias("visits"), paid.alias("paid"))
     )
     orphans = F.expr("if(account_id IS NOT NULL AND known IS NULL, visits, 0)")
     return (
@@ -256,8 +255,8 @@ def warehouse_source_to_mart(
         destination("visits", "account_id", "ts", "status", "amount"),
     ]
     sources = source_tables(spark, data_dir, "accounts", "visits")
-    feed = table_path(data_dir, "change_feed")
-    run_mirror(warehouse, backlog_mirror(spark, declared), declared, sources, feed, SNAPSHOT_TIME)
+    config, feed = backlog_mirror(spark, declared), table_path(data_dir, "change_feed")
+    run_mirror(warehouse, config, declared, sources, feed, SNAPSHOT_TIME).create_views()
     mart = Model("daily_revenue", daily_revenue, "table")
     run_models(warehouse, [mart]).raise_for_errors()
     key_test = DataTest("daily_revenue_key", "unique_key", mart.name, ["date_id", "country"])

@@ -38,7 +38,7 @@ def monitor_dashboard(
     span: timedelta = HOUR,
     step: timedelta = 5 * SECOND,
 ) -> DataFrame:
-    """CPU rate and memory of the services' containers at every ``step`` of the ``span`` up to ``end``."""
+    """The services' CPU rate and memory at every ``step`` of the ``span`` up to ``end``."""
     samples = read_table(spark, data_dir, "metric_samples")
     cpu, memory = _cpu_and_memory(samples.where(F.col("container_name").isin(*services)))
     grid = series.Grid(step, end - span, end)
@@ -89,7 +89,7 @@ def container_usage_hourly(
 
 
 def memory_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each container's memory growth per hour and its expected use an hour after its last sample."""
+    """Each container's memory growth, and its expected use an hour after its last sample."""
     _, memory = _cpu_and_memory(read_table(spark, data_dir, "metric_samples"))
     return series.linear_trend(memory, CONTAINER, HOUR).select(
         *CONTAINER,

@@ -18,6 +18,7 @@ from quayside.sources.datasets import read_table
 from quayside.sources.warehouse import Warehouse
 
 STATUSES = {"values": ["booked", "done", "cancelled", "missed"]}
+RETURN_FLAGS = {"values": ["A", "N", "R"]}
 TO_ACCOUNT = {"to": "src_accounts", "field": "id"}
 TO_PLACE = {"to": "src_places", "field": "id"}
 TO_ORDER = {"to": "orders", "field": "o_orderkey"}
@@ -44,7 +45,7 @@ ORDER_LINE_TESTS = [
         "l_orderkey",
         {**TO_ORDER, "holds": "l_shipdate >= related.o_orderdate"},
     ),
-    DataTest("flag_accepted", "accepted_values", "lineitem", "l_returnflag", {"values": ["A", "N", "R"]}),
+    DataTest("flag_accepted", "accepted_values", "lineitem", "l_returnflag", RETURN_FLAGS),
 ]
 
 

@@ -84,9 +84,8 @@ def state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit with the version of its account's profile that was in force at its time."""
     visits = read_table(spark, data_dir, "src_visits").select("id", "account_id", "ts")
-    profiles = _profiles(spark, data_dir).selectExpr(
-        "id AS account_id", "updated_at AS ts", "tier", "country", "_synced_at", "_is_deleted", "_version"
-    )
+    profiles = versions.narrowed(_profiles(spark, data_dir), ["updated_at", "tier", "country"])
+    profiles = profiles.withColumnsRenamed({"id": "account_id", "updated_at": "ts"})
     joined = as_of_join(visits, profiles, ["account_id"], "ts", ["_version", "_synced_at"])
     match = F.col("match")
     live = match["_is_deleted"] == 0

@@ -4,16 +4,13 @@ Each job works off what its input holds, in several batches, and stops. Called a
 warehouse, it resumes from the stored progress.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.frames import named
 from quayside.functions.masks import static_mask
 from quayside.functions.times import MINUTE, SECOND, date_id
-from quayside.jobs.app import CPU_METRIC, MONEY_TOTAL, VISIT_FIELDS
-from quayside.operators.changes import of_table, payload_fields, with_payload
+from quayside.jobs.app import CPU_METRIC, MONEY_TOTAL
+from quayside.operators.changes import of_table, with_payload
 from quayside.operators.joins import lookup_join
 from quayside.plans.ledger import Ledger, LiveTotals
 from quayside.sources.datasets import read_table, table_path
@@ -31,7 +28,8 @@ def stream_current_state(
 ) -> DataFrame:
     """The current payload of every live row of every source table."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "current_rows"
-    changes = replay(warehouse, table_path(data_dir, "change_feed"), "received_at")
+    columns = ["received_at", "source_table", "row_id", "lsn", "commit_ts", "op", "new_row"]
+    changes = replay(warehouse, name, table_path(data_dir, "change_feed"), columns)
     catch_up(changes, CurrentRows(warehouse, name).apply, progress_folder(warehouse, name))
     return warehouse.read(name)
 
@@ -48,8 +46,9 @@ def stream_live_totals(
         count="profiles",
         sums={"seats": "bigint", "credit": MONEY_TOTAL},
     )
-    versions = replay(warehouse, table_path(data_dir, "replica_profiles"), "_synced_at")
-    catch_up(versions.drop("tags", "settings"), totals.apply, progress_folder(warehouse, name))
+    columns = ["_synced_at", "id", "_version", "_is_deleted", *totals.by, *totals.sums]
+    versions = replay(warehouse, name, table_path(data_dir, "replica_profiles"), columns)
+    catch_up(versions, totals.apply, progress_folder(warehouse, name))
     return totals.read()
 
 
@@ -59,8 +58,9 @@ def stream_replication_lag(
     """Changes, deletes and capture lag per source table and hour."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "replication_hours"
     lag = HourlyLag(warehouse, name)
-    changes = replay(warehouse, table_path(data_dir, "change_feed"), "received_at")
-    catch_up(changes.drop("new_row", "old_row"), lag.apply, progress_folder(warehouse, name))
+    columns = ["received_at", "source_table", "lsn", "commit_ts", "op"]
+    changes = replay(warehouse, name, table_path(data_dir, "change_feed"), columns)
+    catch_up(changes, lag.apply, progress_folder(warehouse, name))
     return lag.read()
 
 
@@ -72,20 +72,26 @@ def stream_masked_enrichment(
     accounts = read_table(spark, data_dir, "src_accounts").select(
         F.col("id").alias("account_id"), "country", static_mask(F.col("username")).alias("username")
     )
-    changes = replay(warehouse, table_path(data_dir, "change_feed"), "received_at")
-    inserts = with_payload(of_table(changes, "public.visits").where("op = 'I'"))
-    fields = payload_fields(VISIT_FIELDS)
-    values = {
-        "visit_id": F.col("row_id"),
-        "account_id": fields["account_id"],
-        "date_id": date_id(fields["ts"]),
-        "amount": fields["amount"],
-    }
-    visits = inserts.where("payload IS NOT NULL").select("lsn", "received_at", *named(values))
-    enrich = partial(lookup_join, lookup=accounts, key=["account_id"])
-    publish = partial(append_once, warehouse.table(name), finish=enrich)
+    columns = ["received_at", "source_table", "row_id", "lsn", "op", "new_row"]
+    changes = replay(warehouse, name, table_path(data_dir, "change_feed"), columns)
+    inserts = of_table(changes, "public.visits").where("op = 'I'")
+    visits = (
+        with_payload(inserts, "account_id bigint, ts timestamp_ntz, amount decimal(12,2)")
+        .where("payload IS NOT NULL")
+        .withColumns({"visit_id": F.col("row_id"), "date_id": date_id("payload.ts")})
+        .select("lsn", "received_at", "visit_id", "payload.account_id", "date_id", "payload.amount")
+    )
+
+    def publish(batch: DataFrame, token: str) -> None:
+        def enrich(unseen: DataFrame) -> DataFrame:
+            return lookup_join(unseen, accounts, ["account_id"], sample_from=batch)
+
+        append_once(warehouse.table(name), batch, token, enrich)
+
     catch_up(visits, publish, progress_folder(warehouse, name))
-    return warehouse.read(name).select("lsn", *values, "country", "username")
+    return warehouse.read(name).select(
+        "lsn", "visit_id", "account_id", "date_id", "amount", "country", "username"
+    )
 
 
 def stream_cpu_rate(
@@ -94,8 +100,9 @@ def stream_cpu_rate(
     """Each container's CPU rate in each minute."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "cpu_minutes"
     rates = PeriodRates(warehouse, name, ["container_id"], MINUTE)
-    samples = replay(warehouse, table_path(data_dir, "metric_samples"), "ts")
-    cpu = samples.where(F.col("metric") == CPU_METRIC).select("container_id", "ts", "reading")
+    columns = ["ts", "container_id", "metric", "reading"]
+    samples = replay(warehouse, name, table_path(data_dir, "metric_samples"), columns)
+    cpu = samples.where(F.col("metric") == CPU_METRIC).drop("metric")
     catch_up(cpu, rates.apply, progress_folder(warehouse, name))
     return rates.read().withColumnsRenamed({"period_start": "minute_start", "rate": "cpu_rate"})
 
@@ -106,6 +113,7 @@ def stream_scrape_gaps(
     """The periods in which a container delivered no usable sample of any metric."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "scrape_gaps"
     gaps = Silences(warehouse, name, ["container_id"], SCRAPE_TOLERANCE)
-    samples = replay(warehouse, table_path(data_dir, "metric_samples"), "ts")
-    catch_up(samples.select("container_id", "ts", "reading"), gaps.apply, progress_folder(warehouse, name))
+    columns = ["ts", "container_id", "reading"]
+    samples = replay(warehouse, name, table_path(data_dir, "metric_samples"), columns)
+    catch_up(samples, gaps.apply, progress_folder(warehouse, name))
     return gaps.read()

@@ -57,7 +57,7 @@ def delete_where(
     """Delete the oldest visits and last year's cancelled or refunded ones, and return the rest."""
     visits = with_month(read_table(spark, data_dir, "src_visits"))
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.store("visits", visits, Layout(partition_by="month_id"))
+    table = warehouse.store("visits", visits, Layout(partition_by="month_id", gather=True))
     ts, void = F.col("ts"), (F.col("status") == "cancelled") | (F.col("amount") < 0)
     delete_rows(table, (ts < moment("2023-10-01")) | ((ts < moment("2024-01-01")) & void))
     return table.read().select("id", "account_id", "ts", "status", "amount")

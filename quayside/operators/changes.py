@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.frames import as_schema, column, spread, union_all
-from quayside.functions.json_text import json_field, json_object
+from quayside.frames import as_schema, column, spread, union_all, with_costly_column
+from quayside.functions.json_text import is_json_object, json_record, json_texts
 from quayside.functions.text import names_where
 from quayside.operators.ordered import Timeline, last_seen
 from quayside.operators.versions import REPLICA, stamp
@@ -22,6 +22,9 @@ CHANGE_SCHEMA = (
     "source_table string, op string, row_id bigint, old_id bigint, new_row string, old_row string"
 )
 
+# The values that a change stores: the row after it, or for a delete the row before it.
+ROW_IMAGE = "if(op = 'D', old_row, new_row)"
+
 # The source catalog's codes for a table's replica identity.
 REPLICA_IDENTITIES = {"d": "default", "n": "nothing", "f": "full", "i": "index"}
 
@@ -37,8 +40,8 @@ def is_key_update() -> Column:
 
 
 def is_readable() -> Column:
-    """Whether a change from ``with_payload`` can be applied. A delete needs only its key."""
-    return F.expr("op = 'D' OR payload IS NOT NULL")
+    """Whether a change can be applied. A delete needs only its key, all others their new row."""
+    return is_delete() | is_json_object(F.col("new_row"))
 
 
 def decode_identity(code: Column) -> Column:
@@ -51,25 +54,21 @@ def of_table(changes: DataFrame, source_table: str) -> DataFrame:
     return changes.where(F.col("source_table") == source_table)
 
 
-def _parsed_once(text: str) -> Column:
-    """As a plain projection, the parse would be copied into every later filter on its result."""
-    return F.explode(F.array(json_object(F.expr(text))))
-
-
-def with_payload(changes: DataFrame, text: str = "new_row") -> DataFrame:
-    """Add the JSON object ``text`` as the variant ``payload``; null if it is cut off or missing."""
-    return spread(changes).withColumn("payload", _parsed_once(text))
+def with_payload(changes: DataFrame, fields: StructType | str, text: str = "new_row") -> DataFrame:
+    """Add the ``fields`` of the JSON object ``text`` as ``payload``; null if it is unreadable."""
+    payload = json_record(F.expr(text), as_schema(fields))
+    return with_costly_column(spread(changes), "payload", payload)
 
 
-def with_row_image(changes: DataFrame) -> DataFrame:
-    """Add as ``payload`` the row after the change, or for a delete the row before it."""
-    return with_payload(changes, "if(op = 'D', old_row, new_row)")
+def payload_fields(fields: StructType | str) -> dict[str, Column]:
+    """The values of ``fields`` in the column ``payload``."""
+    return {name: F.col("payload")[name] for name in as_schema(fields).names}
 
 
-def payload_fields(fields: StructType | str) -> dict[str, Column]:
-    """The typed values of ``fields`` in the column ``payload``."""
-    payload = F.col("payload")
-    return {it.name: json_field(payload, it.name, it.dataType) for it in as_schema(fields)}
+def with_sent_fields(changes: DataFrame) -> DataFrame:
+    """The changes with a readable new row, and all its fields as the map of texts ``sent``."""
+    parsed = with_costly_column(spread(changes), "sent", json_texts(F.col("new_row")))
+    return parsed.where("sent IS NOT NULL")
 
 
 def as_versions(
@@ -102,7 +101,7 @@ def row_versions(
     changes: DataFrame, fields: StructType | str, honour_key_updates: bool = False
 ) -> DataFrame:
     """The versioned log that one table's changes amount to. Unreadable changes are skipped."""
-    readable = with_row_image(changes).where(is_readable())
+    readable = with_payload(changes, fields, ROW_IMAGE).where("op = 'D' OR payload IS NOT NULL")
     return as_versions(readable, payload_fields(fields), honour_key_updates=honour_key_updates)
 
 
@@ -119,7 +118,7 @@ def before_images(
     ``default`` carries the old key, ``index`` also the fields in ``index``, ``full`` all fields,
     and under ``nothing`` the change is not ``accepted``.
     """
-    parsed = with_payload(changes.where(F.col("op").isin("U", "D")), "old_row")
+    parsed = with_payload(changes.where(F.col("op").isin("U", "D")), fields, "old_row")
     old_values = {"id": F.coalesce("old_id", "row_id"), **payload_fields(fields)}
     images = parsed.select(
         "lsn", "op", *[value.alias(f"before_{name}") for name, value in old_values.items()]
@@ -139,11 +138,12 @@ def before_images(
 
 def changed_columns(changes: DataFrame, fields: StructType | str, key: str = "id") -> DataFrame:
     """For each update that has both images, which of ``key`` and ``fields`` really changed."""
-    updates = with_payload(changes.where("op = 'U'")).withColumn("before", _parsed_once("old_row"))
+    fields = as_schema(fields)
+    updates = with_payload(changes.where("op = 'U' AND old_row IS NOT NULL"), fields)
+    updates = with_costly_column(updates, "before", json_record(F.col("old_row"), fields))
     differs = {key: is_key_update()}
-    for field in as_schema(fields):
-        old, new = (json_field(F.col(it), field.name, field.dataType) for it in ("before", "payload"))
-        differs[field.name] = ~old.eqNullSafe(new)
+    for name, value in payload_fields(fields).items():
+        differs[name] = ~value.eqNullSafe(F.col("before")[name])
     return (
         updates.where("payload IS NOT NULL AND before IS NOT NULL")
         .select("lsn", "row_id", names_where(differs).alias("changed_columns"))
@@ -151,24 +151,24 @@ def changed_columns(changes: DataFrame, fields: StructType | str, key: str = "id
     )
 
 
-def fill_unchanged(changes: DataFrame, snapshot: DataFrame, field: str, key: str = "id") -> DataFrame:
+def fill_unchanged(
+    changes: DataFrame, snapshot: DataFrame, field: str, key: str = "id"
+) -> DataFrame:
     """Restore a long value that updates leave out when it did not change.
 
     Each insert and update gets ``field`` and its ``origin``: the ``change`` itself, the nearest
     ``earlier`` change of the row that states it, the ``snapshot``, or else ``unknown``. A stated
     null is a value like any other.
     """
-    payload = F.col("payload")
-    states_it = json_field(payload, field, "variant").isNotNull()
-    value = json_field(payload, field, snapshot.schema[field].dataType)
+    states_it = F.map_contains_key("sent", field)
+    value = F.col("sent")[field].try_cast(snapshot.schema[field].dataType)
 
     def known(it: Column, origin: str) -> Column:
         return F.struct(it.alias(field), F.lit(origin).alias("origin"))
 
     writes = changes.where(~is_delete())
     stated = (
-        with_payload(writes)
-        .where(payload.isNotNull())
+        with_sent_fields(writes)
         .select("row_id", "lsn", F.when(states_it, known(value, "earlier")).alias("_known"))
         .distinct()
     )

@@ -36,7 +36,8 @@ def _pick(draw: Column, low: int, high: int) -> Column:
 def _text(declared: DeclaredType, draw: Column) -> Column:
     digest = F.md5(draw.cast("string"))
     if declared.names:
-        return F.get(F.lit(list(declared.names)), _pick(draw, 0, len(declared.names) - 1).cast("int"))
+        place = _pick(draw, 0, len(declared.names) - 1).cast("int")
+        return F.get(F.lit(list(declared.names)), place)
     if declared.pattern == declared_type("UUID").pattern:
         return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
     # Addresses come from the ranges that are reserved for documentation.
@@ -60,8 +61,8 @@ def arbitrary(declared: DeclaredType, draw: Column) -> Column:
         case "float":
             value = share(draw) * 2000 - 1000
         case "decimal":
-            largest = 10**declared.spark_type.precision - 1
-            value = F.concat(_pick(draw, -largest, largest), F.lit(f"e-{declared.spark_type.scale}"))
+            largest, scale = 10**declared.spark_type.precision - 1, declared.spark_type.scale
+            value = F.concat(_pick(draw, -largest, largest), F.lit(f"e-{scale}"))
         case "boolean":
             value = draw < 0
         case "date":

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
-from quayside.functions.json_text import json_fields
 from quayside.functions.text import qualified
 from quayside.functions.times import micros_between, moment
-from quayside.operators.changes import decode_identity, is_delete, with_payload
+from quayside.operators.changes import decode_identity, is_delete, with_sent_fields
 from quayside.operators.freshness import Freshness
 from quayside.operators.ordered import Timeline, highest_seen, lowest_seen
 
@@ -36,11 +35,10 @@ def late_arrivals(changes: DataFrame) -> DataFrame:
 
 def field_usage(changes: DataFrame, source_columns: DataFrame) -> DataFrame:
     """Per table and field of its payloads: how often and when it is sent, and ``in_catalog``."""
-    is_null = F.transform_values(json_fields(F.col("payload")), lambda _, it: F.is_variant_null(it))
+    is_null = F.transform_values("sent", lambda _, value: value.isNull())
     # Payloads come in few shapes, so they are counted by shape before being taken apart.
     shapes = (
-        with_payload(changes)
-        .where("payload IS NOT NULL")
+        with_sent_fields(changes)
         .groupBy("source_table", F.map_entries(is_null).alias("shape"))
         .agg(
             F.count_distinct("lsn").alias("changes"),
@@ -84,7 +82,7 @@ def field_usage(changes: DataFrame, source_columns: DataFrame) -> DataFrame:
 
 
 def identity_usage(changes: DataFrame, source_columns: DataFrame) -> DataFrame:
-    """Per catalog table: its replica identity, and how many updates and deletes carry old values."""
+    """Per catalog table: its replica identity, and how many changes carry old values."""
     counts = (
         changes.where("op IN ('U', 'D')")
         .selectExpr("source_table", "lsn", "isnotnull(old_id) AS id", "isnotnull(old_row) AS row")
@@ -107,7 +105,7 @@ def identity_usage(changes: DataFrame, source_columns: DataFrame) -> DataFrame:
 
 
 def table_status(changes: DataFrame, freshness: Freshness) -> DataFrame:
-    """Per table: volume, keys, deleted share, log position, and the graded time since the last sync."""
+    """Per table: volume, keys, deleted share, log position, and the graded age of its sync."""
     per_change = changes.groupBy("source_table", "row_id", "lsn", "op", "received_at").count()
     per_key = per_change.groupBy("source_table", "row_id").agg(
         F.sum("count").alias("deliveries"),

@@ -30,7 +30,7 @@ class Freshness:
         return graded.otherwise("error")
 
     def of(self, rows: DataFrame, name: str | Column, loaded_at: str) -> DataFrame:
-        """Grade the source ``name``, or each of the sources that the column ``name`` tells apart."""
+        """Grade the source ``name``, or each source that the column ``name`` tells apart."""
         last = F.max(column(loaded_at))
         measures = [
             last.alias("last_loaded_at"),

@@ -49,10 +49,12 @@ def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     tasks: a left row is dealt to one line of the grid and a right row to one column, and every
     pair meets in exactly one cell. The two sides must not share a column name.
     """
-    left, right = left.withColumn("_key", column(left_key)), right.withColumn("_key", column(right_key))
-    sides = [left.select("_key", F.lit(1).alias("_left")), right.select("_key", F.lit(1).alias("_right"))]
-    counts = union_all(sides).groupBy("_key").agg(
-        F.count("_left").alias("_left"), F.count("_right").alias("_right")
+    left = left.withColumn("_key", column(left_key))
+    right = right.withColumn("_key", column(right_key))
+    counts = (
+        union_all([left.selectExpr("_key", "1 AS _left"), right.selectExpr("_key", "1 AS _right")])
+        .groupBy("_key")
+        .agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
     )
     lefts, rights = F.col("_left").cast("double"), F.col("_right").cast("double")
     matched = F.col("_key").isNotNull() & (lefts > 0) & (rights > 0)

@@ -11,7 +11,7 @@ one onward link is skipped over, which halves every chain in each pass and never
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.frames import union_all
@@ -63,8 +63,9 @@ def _solve(nodes: DataFrame, goal: _Goal) -> DataFrame:
     while True:
         following = _follow_links(state, union_all([state, *settled_earlier]), goal)
         settled_earlier.append(state.where("settled"))
-        state = materialize(following)
-        if state.where(goal.progress).isEmpty():
+        written = Observation()
+        state = materialize(following.observe(written, F.bool_or(goal.progress).alias("progress")))
+        if not written.get["progress"]:
             return union_all([state, *settled_earlier])
 
 

@@ -55,8 +55,8 @@ class DataTest:
     def __post_init__(self):
         if self.kind not in ARGUMENTS:
             raise ConfigError(f"the test {self.name} has the unknown kind {self.kind!r}")
-        if set(self.arguments) != ARGUMENTS[self.kind]:
-            raise ConfigError(f"the test {self.name} takes arguments {sorted(ARGUMENTS[self.kind])}")
+        if set(self.arguments) != (needed := ARGUMENTS[self.kind]):
+            raise ConfigError(f"the test {self.name} takes the arguments {sorted(needed)}")
         if not self.column and self.kind != "expression":
             raise ConfigError(f"the test {self.name} needs a column")
 
@@ -76,7 +76,8 @@ def _row_fails(test: DataTest) -> Column:
     if test.kind == "accepted_values":
         return ~test.every_column(lambda it: it.isin([literal(one) for one in given["values"]]))
     if test.kind == "range":
-        return ~test.every_column(lambda it: it.between(literal(given["min"]), literal(given["max"])))
+        low, high = literal(given["min"]), literal(given["max"])
+        return ~test.every_column(lambda it: it.between(low, high))
     return ~F.expr(given["holds"])
 
 
@@ -143,7 +144,7 @@ def count_failures(tests: Iterable[DataTest], tables: Tables) -> DataFrame:
 
 
 def any_rows(spark: SparkSession, checks: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``check_name``, whether its DataFrame has a row. Each stops at the first one ``found``."""
+    """Per ``check_name``, whether a row is ``found`` in its DataFrame. Each stops at the first."""
     answers = [
         F.struct(F.lit(name).alias("check_name"), rows.exists().alias("found"))
         for name, rows in checks.items()

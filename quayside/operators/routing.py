@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import union_all
-from quayside.functions.json_text import json_fields
+from quayside.frames import spread, union_all
+from quayside.functions.json_text import json_fields, json_object
 from quayside.functions.text import destination_name, names_where, qualified, source_names
-from quayside.operators.changes import is_readable, with_payload
+from quayside.operators.changes import is_readable
 from quayside.operators.joins import lookup_join
 from quayside.schema.identifiers import source_table
 from quayside.scratch import materialize
@@ -88,11 +88,11 @@ def route(changes: DataFrame, mappings: DataFrame, declared_columns: DataFrame)
         .select("source_table", "mapping_id", "destination", "declared")
     )
     changes = changes.select("source_table", "lsn", "op", "row_id", "new_row")
-    routed = with_payload(lookup_join(changes, routes, ["source_table"], "inner"))
+    routed = lookup_join(spread(changes), routes, ["source_table"], "inner")
     names = F.coalesce(F.sort_array(F.map_keys("fields")), F.array())
     kept = F.map_filter("fields", lambda name, _: F.array_contains("declared", name))
     return (
-        routed.withColumn("fields", json_fields(F.col("payload")))
+        routed.withColumn("fields", json_fields(json_object(F.col("new_row"))))
         .select(
             "mapping_id",
             "lsn",
@@ -129,7 +129,7 @@ def with_outcome(
         .when(~is_readable(), "unreadable")
         .otherwise("routed")
     )
-    looked_up = with_payload(lookup_join(changes, tables, ["source_table"]))
+    looked_up = lookup_join(spread(changes), tables, ["source_table"])
     return looked_up.select(*changes.columns, outcome.alias("outcome"))
 
 

@@ -37,7 +37,7 @@ _LOOKBACKS_PER_STRETCH = 15
 
 @dataclass(frozen=True)
 class Grid:
-    """Evenly spaced times from ``start`` through ``end``; without these, all multiples of ``step``."""
+    """Times every ``step`` from ``start`` through ``end``; without these, all its multiples."""
 
     step: timedelta
     start: datetime | None = None
@@ -101,7 +101,10 @@ def trailing_rate(samples: DataFrame, by: Sequence[str], window: timedelta) -> D
     stretch = Window.partitionBy(*by, "first_at").orderBy(at)
     in_block = Window.partitionBy(*by, "first_at", block)
     so_far = Window.unboundedPreceding, Window.currentRow
-    from_previous = F.when(F.lag(at).over(stretch) >= block, rise(F.lag(reading).over(stretch), reading))
+    from_block_start = in_block.orderBy(at).rowsBetween(*so_far)
+    to_block_end = in_block.orderBy(at.desc()).rowsBetween(*so_far)
+    gained = rise(F.lag(reading).over(stretch), reading)
+    from_previous = F.when(F.lag(at).over(stretch) >= block, gained)
     rises = (
         _in_stretches(samples, by, window)
         .withColumn("block", floor_to(at, length))
@@ -112,8 +115,8 @@ def trailing_rate(samples: DataFrame, by: Sequence[str], window: timedelta) -> D
                 "to_next": rise(reading, F.lead(reading).over(stretch)),
             }
         )
-        .withColumn("in_block", F.sum("from_previous").over(in_block.orderBy(at).rowsBetween(*so_far)))
-        .withColumn("onward", F.sum("to_next").over(in_block.orderBy(at.desc()).rowsBetween(*so_far)))
+        .withColumn("in_block", F.sum("from_previous").over(from_block_start))
+        .withColumn("onward", F.sum("to_next").over(to_block_end))
     )
     # The window's first sample is the successor of the last one that is too old.
     opening = F.struct("at", "place", "onward")
@@ -136,7 +139,7 @@ def trailing_rate(samples: DataFrame, by: Sequence[str], window: timedelta) -> D
 def grid_rate(
     samples: DataFrame, by: Sequence[str], window: timedelta, grid: Grid, extrapolate: bool = False
 ) -> DataFrame:
-    """A counter's ``rate`` at each ``grid_ts`` whose window, ends included, has two samples or more.
+    """A counter's ``rate`` at each ``grid_ts`` whose window, ends included, has several samples.
 
     By default this is the increase per second between the window's first and last sample. With
     ``extrapolate`` the increase is stretched to the window's edges, as dashboards show it.
@@ -182,12 +185,13 @@ def _extrapolated_span() -> Column:
     def edge(gap: str) -> Column:
         return F.expr(f"if({gap} * steps * 10 >= span * 11, span / steps / 2, {gap})")
 
-    to_zero = F.expr("if(increase > 0 AND first_reading >= 0, first_reading * span / increase, NULL)")
+    grows = F.expr("increase > 0 AND first_reading >= 0")
+    to_zero = F.when(grows, F.expr("first_reading * span / increase"))
     return F.col("span") + F.least(edge("head"), to_zero) + edge("tail")
 
 
 def period_rate(samples: DataFrame, by: Sequence[str], period: timedelta) -> DataFrame:
-    """Per ``period_start``: its number of ``samples`` and the ``rate`` from its first to its last."""
+    """Per ``period_start``: its ``samples``, and the ``rate`` from the first to the last."""
     in_period = Window.partitionBy(*by, "period_start").orderBy("ts")
     reading = F.col("reading")
     return (
@@ -203,7 +207,7 @@ def period_rate(samples: DataFrame, by: Sequence[str], period: timedelta) -> Dat
 
 
 def with_rises(samples: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each sample with its ``rise`` over the one before, however long ago, and if it ``restarted``."""
+    """Each sample's ``rise`` over the one before, however long ago, and if it ``restarted``."""
     reading, previous = F.col("reading"), F.col("_previous")
     timeline = Timeline.of(usable(samples, by), by, ["ts"], sample_from=samples)
     return timeline.forward(_previous=last_seen(reading)).rows.select(

@@ -158,7 +158,7 @@ def daily_totals(
     those of the row it beats, and only these summed differences are carried from day to day.
     """
     day = F.greatest(F.col(versioning.synced_at).cast("date"), F.lit(first_day))
-    share = F.struct(*by, *[F.coalesce(value, F.lit(0)).alias(name) for name, value in sums.items()])
+    share = F.struct(*by, *[F.coalesce(it, F.lit(0)).alias(name) for name, it in sums.items()])
     entry = F.struct(*versioning.order, F.when(is_live(versioning), share).alias("share"))
     best_of_day = (
         log.where(day <= F.lit(last_day))

@@ -66,7 +66,7 @@ def build_in_slices(
     built = []
     for piece in batches:
         finished = table.properties.get("slices", {})
-        valid = {number: bounds for number, bounds in finished.items() if wanted.get(number) == bounds}
+        valid = dict(finished.items() & wanted.items())
         number = str(piece.number)
         if number in valid and valid == finished:
             continue

@@ -23,17 +23,23 @@ RESULTS_TABLE = "data_test_results"
 
 @dataclass(frozen=True)
 class Outcome:
-    """Each test's ``failures`` and ``status``, and the names of those that did not pass."""
+    """Each test's ``failures`` and ``status``.
+
+    ``failed`` names the tests that did not pass, and ``broken`` those of them that could not run.
+    """
 
     results: DataFrame
     failed: Sequence[str]
+    broken: Sequence[str]
 
     def raise_for_failures(self) -> None:
         if self.failed:
             raise RunFailedError(f"data tests did not pass: {', '.join(self.failed)}")
 
 
-def run_tests(warehouse: Warehouse, tests: Sequence[DataTest], tables: Tables | None = None) -> Outcome:
+def run_tests(
+    warehouse: Warehouse, tests: Sequence[DataTest], tables: Tables | None = None
+) -> Outcome:
     """Run all tests in one Spark query and store their results.
 
     ``tables`` finds a table by name, by default in the warehouse. A test that cannot run, say for
@@ -55,13 +61,14 @@ def run_tests(warehouse: Warehouse, tests: Sequence[DataTest], tables: Tables |
     counts = counted(tests)
     unknown = [(name, None) for name in broken]
     counts.append(literal_rows(warehouse.spark, unknown, "test_name string, failures bigint"))
-    status = F.expr("CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END")
+    failures = F.col("failures")
+    status = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("error")
     results = warehouse.store(RESULTS_TABLE, union_all(counts).withColumn("status", status)).read()
     not_passed = collect_metadata(results.where("status <> 'pass'"), "data tests")
     failed = sorted(row.test_name for row in not_passed)
     if failed:
         log.warning("%d of %d data tests did not pass: %s", len(failed), len(tests), failed)
-    return Outcome(results, failed)
+    return Outcome(results, failed, broken)
 
 
 def store_failing_rows(

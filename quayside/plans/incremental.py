@@ -1,6 +1,6 @@
 """Bringing a batch into a stored table: newer rows only, upserts, and changed columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import ConfigError, SchemaChangeError
 from quayside.frames import align, collect_metadata, column, join_null_safe, row_hash, union_all
+from quayside.operators.joins import lookup_join
 from quayside.operators.versions import latest
 from quayside.scratch import staged
 from quayside.sources.tables import Table
@@ -90,24 +91,63 @@ def merge(
 
     Of several batch rows with one key the highest ``order`` wins. It replaces the stored row as a
     whole, or removes it if its flag ``deleted`` is set. The flag and the order columns are only
-    stored if the table has them. A partitioned table rewrites just the partitions that lose or
-    gain a row, and a small batch is broadcast so that the stored rows are not shuffled by key.
+    stored if the table has them.
     """
+
+    def matching(stored: DataFrame, edits: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(stored, edits.select(*map(column, key)), key, how)
+
     helpers = [name for name in (*order, deleted) if name and name not in table.schema.names]
     schema = schema_after(table, batch.drop(*helpers).schema, on_schema_change)
-    with staged(one_per_key(batch, key, order)) as edits:
-        edited_keys = edits.count()
-        if not edited_keys and schema == table.schema:
+    edits = one_per_key(batch, key, order)
+    return _replace_keys(table, edits, key, matching, deleted, schema, options)
+
+
+def delete_insert(
+    table: Table, batch: DataFrame, key: Sequence[str], on_schema_change: str = "fail", **options
+) -> int:
+    """Replace all stored rows of each key in the batch by the batch's, and return their number.
+
+    Unlike in a merge, a key may have any number of rows, like an order and its lines.
+    """
+    # Structs compare their fields with null equal to null.
+    whole_key = F.struct(*map(column, key)).alias("_key")
+
+    def matching(stored: DataFrame, edits: DataFrame, how: str) -> DataFrame:
+        keys = edits.select(whole_key).distinct()
+        return lookup_join(stored.select("*", whole_key), keys, ["_key"], how)
+
+    schema = schema_after(table, batch.schema, on_schema_change)
+    return _replace_keys(table, batch, key, matching, None, schema, options)
+
+
+def _replace_keys(
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    matching: Callable[[DataFrame, DataFrame, str], DataFrame],
+    deleted: str | None,
+    schema: StructType,
+    options: Mapping,
+) -> int:
+    """Put the batch in the place of the stored rows that it matches.
+
+    A partitioned table rewrites just the partitions that lose or gain a row. The batch is staged,
+    so that a small one is known to be small and broadcast, and the stored rows are not shuffled.
+    """
+    with staged(batch) as edits:
+        edited = edits.count()
+        if not edited and schema == table.schema:
             table.set_properties(options.get("properties"))
             return 0
-        keys = edits.select(*map(column, key))
-        edits = not_deleted(edits, deleted) if deleted else edits
+        inserts = not_deleted(edits, deleted) if deleted else edits
+        touched = None
         if table.layout.partition_by in key:
-            touched = partitions_of(table, keys)
-        else:
-            replaced = join_null_safe(table.read(), keys, key, "left_semi")
-            touched = partitions_of(table, union_all([replaced, align(edits, table.schema)]))
-        kept = join_null_safe(table.read(touched), keys, key, "left_anti")
-        merged = align(kept, schema).union(align(edits, schema))
+            touched = partitions_of(table, edits)
+        elif table.layout.partition_by:
+            replaced = matching(table.read(), edits, "left_semi")
+            touched = partitions_of(table, union_all([replaced, align(inserts, table.schema)]))
+        kept = matching(table.read(touched), edits, "left_anti")
+        merged = align(kept, schema).union(align(inserts, schema))
         table.overwrite(merged, touched, schema=schema, **options)
-    return edited_keys
+    return edited

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import column, join_null_safe, union_all
+from quayside.frames import column, join_null_safe, named, union_all
 from quayside.operators.versions import REPLICA, is_live, narrowed, winners
 from quayside.plans.incremental import merge
 from quayside.schema.specs import Versioning
@@ -85,16 +85,13 @@ class LiveTotals:
             return
         moves = self.ledger.advance(versions, [*self.by, *self.sums], token)
         sign = F.col("sign")
+        signed = {it: (sign * F.coalesce(it, F.lit(0))).cast(to) for it, to in self.sums.items()}
         differences = (
             moves.where("NOT before <=> after")
             .selectExpr("stack(2, 1L, after, -1L, before) AS (sign, it)")
             .where("it.live")
             .select("sign", "it.*")
-            .select(
-                *self.by,
-                sign.alias(self.count),
-                *[(sign * F.coalesce(it, F.lit(0))).cast(to).alias(it) for it, to in self.sums.items()],
-            )
+            .select(*self.by, sign.alias(self.count), *named(signed))
         )
         rows = union_all([self.totals.read(), differences]) if self.totals.exists else differences
         measures = {self.count: "bigint", **self.sums}

@@ -16,7 +16,7 @@ from quayside.plans.audit import AuditLog
 from quayside.schema.specs import TableSpec
 from quayside.scratch import materialize
 from quayside.session import in_parallel
-from quayside.sources.seeds import Seed, parse_lines
+from quayside.sources.seeds import Seed, parse_lines, read_lines
 from quayside.sources.tables import Layout, Table
 from quayside.sources.warehouse import Warehouse
 
@@ -85,7 +85,7 @@ def append_batches(
 def load_with_defaults(
     target: Table, rows: DataFrame, spec: TableSpec, run_time: datetime, keep_nulls: bool = False
 ) -> None:
-    """Append the declared columns with defaults in place of forbidden nulls, unless ``keep_nulls``."""
+    """Append the declared columns, with defaults for forbidden nulls unless ``keep_nulls``."""
     spec.require_in(rows.columns)
     rows = align(rows, spec.schema)
     write_table(target, rows if keep_nulls else fill_defaults(rows, spec, run_time), "append")
@@ -104,11 +104,14 @@ def append_numbered(
     write_table(target, with_position(rows, order, name, start=next_id(target, name)), "append")
 
 
-def load_seed(warehouse: Warehouse, seed: Seed, lines: DataFrame) -> Table:
+def load_seed(warehouse: Warehouse, seed: Seed, lines: DataFrame | str) -> Table:
     """Replace a seed's table by the good ``lines``, and ``<name>_rejected`` by the bad ones.
 
-    Of several good lines with the same unique key, the one with the highest ``line_id`` wins.
+    ``lines`` is a folder of delimited files, or their lines as ``read_lines`` gives them. Of
+    several good lines with the same unique key, the one with the highest ``line_id`` wins.
     """
+    if isinstance(lines, str):
+        lines = read_lines(warehouse.spark, lines)
     parsed = parse_lines(lines, seed)
     good = parsed.where("reason IS NULL").select("row.*", F.col("line_id").alias("_line_id"))
     if seed.unique_key:
@@ -119,7 +122,7 @@ def load_seed(warehouse: Warehouse, seed: Seed, lines: DataFrame) -> Table:
     return warehouse.table(seed.name)
 
 
-def refresh_project(warehouse: Warehouse, seeds: Iterable[tuple[Seed, DataFrame]]) -> None:
+def refresh_project(warehouse: Warehouse, seeds: Iterable[tuple[Seed, DataFrame | str]]) -> None:
     """Prepare a warehouse for model runs: create its audit table, and load each seed's lines."""
     AuditLog.open(warehouse)
     for seed, lines in seeds:

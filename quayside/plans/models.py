@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError, ContractError
+from quayside.frames import column
 from quayside.functions.times import utc_now
 from quayside.operators.conform import conform
 from quayside.operators.masking import apply_masking
@@ -16,11 +17,12 @@ from quayside.plans import incremental
 from quayside.plans.batches import RangeBatches, Slice, build_in_slices
 from quayside.plans.snapshots import take_snapshot
 from quayside.schema.specs import TableSpec
+from quayside.schema.types import declared_type
 from quayside.sources.tables import Layout, Table
 from quayside.sources.warehouse import Warehouse
 
 MATERIALIZATIONS = ("view", "table", "incremental", "snapshot", "batched")
-STRATEGIES = ("append", "merge", "insert_overwrite")
+STRATEGIES = ("append", "merge", "delete_insert", "insert_overwrite")
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,13 @@ class Run:
     started_at: datetime = field(default_factory=utc_now)
     batch: Slice | None = None
 
+    @property
+    def parameters(self) -> Mapping[str, Any]:
+        """What a statement can refer to: the variables, and the bounds of a slice."""
+        if not self.batch:
+            return self.variables
+        return {**self.variables, "batch_start": self.batch.start, "batch_end": self.batch.end}
+
     def ref(self, name: str) -> DataFrame:
         """A table or view. In a batched build, one with the range column is cut to the slice."""
         rows = self.warehouse.read(name)
@@ -50,8 +59,11 @@ class Model:
 
     An incremental model takes only the rows whose ``cursor`` is above the highest one stored, and
     brings them in by its ``strategy``. A merge also removes the keys whose flag ``deleted`` is
-    set. ``columns`` declares masking policies and, with ``enforce_contract``, the types and nulls
-    that the rows must obey before they become visible.
+    set. A model's own ``full_refresh`` beats the run's, so False protects a table that could not
+    be built again.
+
+    ``column_types`` casts columns to declared types. ``columns`` declares masking policies and,
+    with ``enforce_contract``, the types and nulls that the rows must obey to become visible.
     """
 
     name: str
@@ -61,6 +73,7 @@ class Model:
     tags: Sequence[str] = ()
     enabled: bool = True
     layout: Layout = Layout()
+    column_types: Mapping[str, str] = field(default_factory=dict)
     columns: TableSpec | None = None
     enforce_contract: bool = False
     stamp_run_id: bool = False
@@ -69,29 +82,32 @@ class Model:
     unique_key: Sequence[str] = ()
     deleted: str | None = None
     on_schema_change: str = "ignore"
+    full_refresh: bool | None = None
     batches: RangeBatches | None = None
 
     def __post_init__(self):
-        is_view, keyed = self.materialized == "view", bool(self.unique_key)
+        is_view = self.materialized == "view"
+        changes_rows = self.columns or self.column_types or self.stamp_run_id
+        needs_key = self.strategy in ("merge", "delete_insert") or self.materialized == "snapshot"
         faults = {
             "an unknown materialization": self.materialized not in MATERIALIZATIONS,
             "an unknown strategy": self.strategy not in STRATEGIES,
             "no statement to store as a view": is_view and not isinstance(self.definition, str),
-            "settings that a view cannot apply": is_view and (self.columns or self.stamp_run_id),
-            "no unique key to merge by": self.strategy == "merge" and not keyed,
-            "no unique key to track": self.materialized == "snapshot" and not keyed,
+            "settings that a view cannot apply": is_view and changes_rows,
+            "no unique key": needs_key and not self.unique_key,
             "no range to build in batches": self.materialized == "batched" and not self.batches,
         }
         if found := [fault for fault, applies in faults.items() if applies]:
             raise ConfigError(f"the model {self.name} has {' and '.join(found)}")
 
     def rows(self, run: Run) -> DataFrame:
-        """The model's rows, masked and stamped as declared."""
+        """The model's rows, cast, masked and stamped as declared."""
         if isinstance(self.definition, str):
-            bounds = {"batch_start": run.batch.start, "batch_end": run.batch.end} if run.batch else {}
-            rows = run.warehouse.sql(self.definition, {**run.variables, **bounds})
+            rows = run.warehouse.sql(self.definition, run.parameters)
         else:
             rows = self.definition(run)
+        for name, declared in self.column_types.items():
+            rows = rows.withColumn(name, column(name).cast(declared_type(declared).spark_type))
         if self.columns:
             rows = apply_masking(rows, self.columns)
         return rows.withColumn("_run_id", F.lit(run.run_id)) if self.stamp_run_id else rows
@@ -105,7 +121,7 @@ class Model:
         for it in stored:
             if types.get(it.name) != it.type.spark_type.simpleString():
                 found = types.get(it.name, "missing")
-                raise ContractError(f"{self.name}.{it.name} is declared {it.data_type} but is {found}")
+                raise ContractError(f"{self.name}.{it.name} is {found}, not {it.data_type}")
         conform(written, TableSpec(self.name, stored)).enforce()
 
 
@@ -115,23 +131,36 @@ def build(model: Model, run: Run) -> int | None:
     if model.materialized == "view":
         run.warehouse.create_view(model.name, model.definition, run.variables)
         return None
+    if model.full_refresh is not None:
+        run = replace(run, full_refresh=model.full_refresh)
     if model.materialized == "batched":
         return _build_batched(model, run, table)
     rows = model.rows(run)
-    has_rows = table.exists and "statement" not in table.properties
+    has_rows = table.exists and not run.warehouse.is_view(model.name)
+    if model.materialized == "incremental" and has_rows and not run.full_refresh:
+        return _bring_in(model, table, rows)
     if model.materialized == "snapshot":
         take_snapshot(table, rows, model.unique_key, run.started_at, model.audit)
-    elif model.materialized == "table" or run.full_refresh or not has_rows:
-        table.replace(_from_scratch(model, rows), model.layout, audit=model.audit)
     else:
-        if model.cursor:
-            rows = incremental.newer_than_stored(rows, table, model.cursor)
-        options = {"on_schema_change": model.on_schema_change, "audit": model.audit}
-        if model.strategy == "merge":
-            order = [model.cursor] if model.cursor else []
-            return incremental.merge(table, rows, model.unique_key, order, model.deleted, **options)
-        bring_in = incremental.append if model.strategy == "append" else incremental.insert_overwrite
-        bring_in(table, rows, **options)
+        table.replace(_from_scratch(model, rows), model.layout, audit=model.audit)
+    return table.read_newest().count()
+
+
+def _bring_in(model: Model, table: Table, rows: DataFrame) -> int:
+    """Add an incremental model's new rows to its table."""
+    if model.cursor:
+        rows = incremental.newer_than_stored(rows, table, model.cursor)
+    key, order = model.unique_key, [model.cursor] if model.cursor else []
+    options = {"on_schema_change": model.on_schema_change, "audit": model.audit}
+    match model.strategy:
+        case "merge":
+            return incremental.merge(table, rows, key, order, model.deleted, **options)
+        case "delete_insert":
+            return incremental.delete_insert(table, rows, key, **options)
+        case "insert_overwrite":
+            incremental.insert_overwrite(table, rows, **options)
+        case "append":
+            incremental.append(table, rows, **options)
     return table.read_newest().count()
 
 
@@ -140,7 +169,8 @@ def _from_scratch(model: Model, rows: DataFrame) -> DataFrame:
     if model.strategy != "merge":
         return rows
     rows = incremental.one_per_key(rows, model.unique_key, [model.cursor] if model.cursor else [])
-    return incremental.not_deleted(rows, model.deleted).drop(model.deleted) if model.deleted else rows
+    flag = model.deleted
+    return incremental.not_deleted(rows, flag).drop(flag) if flag else rows
 
 
 def _build_batched(model: Model, run: Run, table: Table) -> int:

@@ -1,9 +1,9 @@
 """The schema registry, which describes the columns of models as they were really built."""
 
+import json
 from collections.abc import Sequence
 from itertools import groupby
 
-import yaml
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,9 @@ def describe(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def export_schemas(warehouse: Warehouse, models: Sequence[Model], names: Sequence[str]) -> Table:
+def export_schemas(
+    warehouse: Warehouse, models: Sequence[Model], names: Sequence[str], **run_options
+) -> Table:
     """Rebuild the named models from scratch and put their columns into the registry.
 
     A new description replaces the model's whole entry, and other entries stay. Names that are no
@@ -46,24 +48,23 @@ def export_schemas(warehouse: Warehouse, models: Sequence[Model], names: Sequenc
         registry.create(REGISTRY_SCHEMA, Layout(sort_by=("model_name", "ordinal")))
     names = [model.name for model in models if model.enabled and model.name in names]
     if names:
-        run_models(warehouse, models, select=names, full_refresh=True).raise_for_errors()
+        run_models(warehouse, models, names, full_refresh=True, **run_options).raise_for_errors()
         others = registry.read().where(~F.col("model_name").isin(names))
         described = [describe(name, warehouse.read(name)) for name in names]
         registry.overwrite(union_all([others, *described]))
     return registry
 
 
-def as_yaml(registry: DataFrame) -> str:
-    """The registry as the ``models`` section of a project file, sorted by model name."""
+def as_toml(registry: DataFrame) -> str:
+    """The registry as the column sections of a project file, sorted by model name."""
     rows = collect_metadata(registry, "described columns")
     rows.sort(key=lambda row: (row.model_name, row.ordinal))
-    models = {
-        name: {
-            "columns": {
-                it.column_name: f"Nullable({it.data_type})" if it.has_nulls else it.data_type
-                for it in columns
-            }
-        }
-        for name, columns in groupby(rows, lambda row: row.model_name)
-    }
-    return yaml.safe_dump({"models": models}, sort_keys=False)
+    lines = []
+    for name, columns in groupby(rows, lambda row: row.model_name):
+        lines.append(f"[models.{name}.columns]")
+        for it in columns:
+            declared = f"Nullable({it.data_type})" if it.has_nulls else it.data_type
+            quoted = [json.dumps(text, ensure_ascii=False) for text in (it.column_name, declared)]
+            lines.append(" = ".join(quoted))
+        lines.append("")
+    return "\n".join(lines)

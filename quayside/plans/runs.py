@@ -10,6 +10,7 @@ from quayside.errors import ConfigError, RunFailedError
 from quayside.functions.times import utc_now
 from quayside.plans.audit import AuditLog, AuditRecord
 from quayside.plans.models import Model, Run, build
+from quayside.session import in_parallel
 from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,73 +32,95 @@ class RunResult:
             raise RunFailedError(f"run {self.run_id} failed: {self.errors}")
 
 
-def select_models(
-    models: Iterable[Model], select: Sequence[str] = (), exclude: Sequence[str] = ()
-) -> list[Model]:
-    """The enabled models that are selected and not excluded, each after those it depends on.
-
-    A selector is a model's name or ``tag:NAME``. A ``+`` before it adds everything upstream, and
-    one after it everything downstream. Without any selector all models are selected.
-    """
+def in_layers(models: Iterable[Model]) -> list[list[Model]]:
+    """The enabled models in layers, each of which depends only on those before it."""
     by_name = {model.name: model for model in models if model.enabled}
-    graph = {name: [it for it in model.depends_on if it in by_name] for name, model in by_name.items()}
+    graph = {name: by_name.keys() & model.depends_on for name, model in by_name.items()}
+    sorter, layers = TopologicalSorter(graph), []
     try:
-        order = list(TopologicalSorter(graph).static_order())
+        sorter.prepare()
     except CycleError as error:
         raise ConfigError(f"the models {error.args[1]} depend on each other") from error
+    while ready := sorted(sorter.get_ready()):
+        layers.append([by_name[name] for name in ready])
+        sorter.done(*ready)
+    return layers
+
+
+def _matching(selector: str, ordered: Sequence[Model]) -> set[str]:
+    term = selector.strip("+")
+    found = {it.name for it in ordered if term in (it.name, *(f"tag:{tag}" for tag in it.tags))}
+    if not found:
+        log.warning("the selector %s matches no model", selector)
+    upstream, downstream = set(found), set(found)
+    for model in reversed(ordered):
+        if selector.startswith("+") and model.name in upstream:
+            upstream.update(model.depends_on)
+    for model in ordered:
+        if selector.endswith("+") and downstream.intersection(model.depends_on):
+            downstream.add(model.name)
+    return upstream | downstream
 
-    def matching(selector: str) -> set[str]:
-        term = selector.strip("+")
-        found = {it for it in order if term in (it, *(f"tag:{tag}" for tag in by_name[it].tags))}
-        upstream, downstream = set(found), set(found)
-        for name in reversed(order if selector.startswith("+") else []):
-            upstream.update(graph[name] if name in upstream else ())
-        for name in order if selector.endswith("+") else []:
-            if downstream.intersection(graph[name]):
-                downstream.add(name)
-        if not found:
-            log.warning("the selector %s matches no model", selector)
-        return upstream | downstream
 
-    chosen = set().union(*map(matching, select)) if select else set(order)
-    chosen = chosen.difference(*map(matching, exclude))
-    return [by_name[name] for name in order if name in chosen]
+def select_models(
+    models: Iterable[Model], select: Sequence[str] = (), exclude: Sequence[str] = ()
+) -> list[str]:
+    """The names of the enabled models that are selected and not excluded, in build order.
+
+    A selector is a model's name or ``tag:NAME``. A ``+`` before it adds everything upstream, and
+    one after it everything downstream. Without any selector all models are selected.
+    """
+    ordered = [model for layer in in_layers(models) for model in layer]
+    names = [model.name for model in ordered]
+    chosen = set().union(*(_matching(it, ordered) for it in select)) if select else set(names)
+    chosen = chosen.difference(*(_matching(it, ordered) for it in exclude))
+    return [name for name in names if name in chosen]
 
 
 def run_models(
     warehouse: Warehouse,
-    models: Iterable[Model],
+    models: Sequence[Model],
     select: Sequence[str] = (),
     exclude: Sequence[str] = (),
     variables: Mapping[str, Any] | None = None,
     full_refresh: bool = False,
     fail_fast: bool = True,
     retry: bool = False,
+    threads: int = 1,
 ) -> RunResult:
     """Build the selected models and record each outcome in the audit table.
 
     A failed model keeps its old table. With ``fail_fast`` all later models are skipped, otherwise
     only those that depend on it. ``retry`` reuses what the audit table says the last run finished.
+    Up to ``threads`` models that do not depend on each other are built side by side.
     """
-    selected = select_models(models, select, exclude)
+    if threads < 1:
+        raise ConfigError("a run needs at least one thread")
+    selected = set(select_models(models, select, exclude))
     audit = AuditLog.open(warehouse)
     finished = audit.finished_models(audit.last_run_id) if retry else set()
     run = Run(warehouse, audit.start_run(), variables or {}, full_refresh)
     records, recorded, broken = [], 0, set()
-    for model in selected:
-        now = utc_now()
+
+    def handle(model: Model) -> AuditRecord:
         if model.name in finished:
-            records.append(AuditRecord(run.run_id, model.name, "reused", now, now))
-        elif broken if fail_fast else broken.intersection(model.depends_on):
-            records.append(AuditRecord(run.run_id, model.name, "skipped", now, now))
-        else:
-            records.append(_attempt(model, run))
-        if records[-1].status in ("error", "skipped"):
-            broken.add(model.name)
-        # Work that would be costly to repeat is recorded at once; the rest rides along with it.
-        if records[-1].rows_written is not None:
-            audit.append(records[recorded:])
-            recorded = len(records)
+            return AuditRecord(run.run_id, model.name, "reused", utc_now(), utc_now())
+        if broken if fail_fast else model.name in broken:
+            return AuditRecord(run.run_id, model.name, "skipped", utc_now(), utc_now())
+        return _attempt(model, run)
+
+    for layer in in_layers(models):
+        broken.update([model.name for model in layer if broken.intersection(model.depends_on)])
+        waiting = [model for model in layer if model.name in selected]
+        while waiting:
+            outcomes = in_parallel(warehouse.spark, handle, waiting[:threads], threads)
+            waiting = waiting[threads:]
+            records += outcomes
+            broken.update(it.model_name for it in outcomes if it.status == "error")
+            # Work that would be costly to repeat is recorded at once; the rest rides along.
+            if any(it.rows_written is not None for it in outcomes):
+                audit.append(records[recorded:])
+                recorded = len(records)
     audit.append(records[recorded:])
     return RunResult(run.run_id, records)
 

@@ -36,10 +36,14 @@ class Layout:
     Each value of ``partition_by``, an integer or a name, gets its own folder. With ``sort_by``
     the files of a load are sorted, nulls last, and cover key ranges that do not overlap, so that
     a lookup can skip nearly all of them.
+
+    Every task writes a file into each partition that it has rows for. Where one load covers many
+    partitions, ``gather`` pays for a shuffle to avoid that many small files.
     """
 
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    gather: bool = False
     rows_per_file: int = 0  # no limit
     file_format: str = "parquet"
 
@@ -48,8 +52,8 @@ class Layout:
         if self.sort_by:
             order = [*partition, *(column(name).asc_nulls_last() for name in self.sort_by)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partition:
-            # A partition is gathered into a few lanes, and Spark splits any lane that is too large.
+        elif self.gather:
+            # A partition goes into a few lanes, and Spark splits any lane that is too large.
             lanes = rows.withColumn("_lane", F.pmod(row_hash(rows), F.lit(_LANES_PER_PARTITION)))
             rows = lanes.hint("rebalance", *partition, "_lane").drop("_lane")
         options = {"maxRecordsPerFile": self.rows_per_file, "header": True}
@@ -118,6 +122,10 @@ class Table:
         pointer = self._existing()
         return sorted(set(map(_partition_of, pointer.newest if newest else pointer.folders)))
 
+    def folders(self) -> list[str]:
+        """The folders that hold the present rows, for readers other than this library."""
+        return [f"{self.location}/data/{folder}" for folder in self._existing().folders]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they are now: all, or those of the given partitions."""
         pointer = self._existing()
@@ -137,7 +145,11 @@ class Table:
         self._publish(blank, properties)
 
     def replace(
-        self, rows: DataFrame, layout: Layout = Layout(), properties=None, audit: Audit | None = None
+        self,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        properties=None,
+        audit: Audit | None = None,
     ) -> None:
         """Create the table from ``rows``. Nothing of an earlier table survives."""
         blank = Pointer(self._pointer().number, rows.schema.toNullable().jsonValue(), layout)
@@ -191,8 +203,8 @@ class Table:
 
     def vacuum(self) -> list[str]:
         """Remove the unused loads that this run wrote. Those of other runs are only returned."""
-        in_use = self._loads(self._pointer())
-        loads = [f"{self.location}/data/{name}" for name in self._files.names(f"{self.location}/data")]
+        in_use, data = self._loads(self._pointer()), f"{self.location}/data"
+        loads = [f"{data}/{name}" for name in self._files.names(data)]
         return [load for load in loads if load not in in_use and not self._files.remove_own(load)]
 
     def _pointer_path(self, number: int) -> str:
@@ -265,7 +277,8 @@ class Table:
     def _publish(self, pointer: Pointer, properties: Mapping | None) -> None:
         merged = {**pointer.properties, **(properties or {})}
         following = replace(pointer, number=pointer.number + 1, properties=merged)
-        if not self._files.create_text(self._pointer_path(following.number), json.dumps(asdict(following))):
+        path = self._pointer_path(following.number)
+        if not self._files.create_text(path, json.dumps(asdict(following))):
             raise ConcurrentWriteError(f"{self.name} was changed by another writer")
         now = time.monotonic()
         self._replaced_at |= dict.fromkeys(self._loads(self._known) - self._loads(following), now)

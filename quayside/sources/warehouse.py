@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.errors import ConfigError
 from quayside.files import Files
 from quayside.frames import column, quote
+from quayside.functions.sql import register_functions
 from quayside.functions.times import literal
 from quayside.scratch import scratch_folder
 from quayside.sources.tables import Layout, Table
@@ -52,17 +53,25 @@ class Warehouse:
         if not _TABLE_NAME.fullmatch(name):
             raise ConfigError(f"{name!r} is no valid table name")
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.root}/{name}", self._refresh)
+            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", self._refresh))
         return self._tables[name]
 
     def names(self) -> list[str]:
         """The names of all tables and views, sorted."""
         return [name for name in self._folders() if self.table(name).exists]
 
+    def is_view(self, name: str) -> bool:
+        """Whether the name stands for a statement or for linked files, and stores no rows."""
+        return not self.table(name).properties.keys().isdisjoint({"statement", "linked_path"})
+
     def read(self, name: str) -> DataFrame:
         """The present rows of a table or view."""
-        if "statement" not in self.table(name).properties:
-            return self.table(name).read()
+        table = self.table(name)
+        properties = table.properties
+        if "linked_path" in properties:
+            return self.spark.read.schema(table.schema).parquet(properties["linked_path"])
+        if "statement" not in properties:
+            return table.read()
         self.register([name])
         return self.spark.table(quote(name))
 
@@ -83,8 +92,9 @@ class Warehouse:
         self.table(name).create(self.spark.table(quote(name)).schema, properties=view)
 
     def link(self, name: str, path: str) -> None:
-        """Make Parquet files that live elsewhere available as a view."""
-        self.create_view(name, f"SELECT * FROM parquet.{quote(path)}")
+        """Make Parquet files that live elsewhere available as a view of the columns they have."""
+        schema = self.spark.read.parquet(path).schema
+        self.table(name).create(schema, properties={"linked_path": path})
 
     def sql(
         self,
@@ -100,6 +110,7 @@ class Warehouse:
         parameters = parameters or {}
         named = [value.name for value in parameters.values() if isinstance(value, Name)]
         self.register(self._mentioned_in(" ".join([statement, *named])))
+        register_functions(self.spark, statement)
         rows = self.spark.sql(statement, _bound(parameters))
         return rows if columns is None else rows.select(*map(column, columns))
 
@@ -116,11 +127,12 @@ class Warehouse:
             if "statement" in table.properties:
                 self._register_view(name, table.properties, done)
             else:
-                table.read().createOrReplaceTempView(quote(name))
+                self.read(name).createOrReplaceTempView(quote(name))
                 self._registered.add(name)
 
     def _register_view(self, name: str, view: Mapping, done: set[str]) -> None:
         self._register(self._mentioned_in(view["statement"]), done)
+        register_functions(self.spark, view["statement"])
         definition = f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} AS {view['statement']}"
         self.spark.sql(definition, _bound(view["variables"]))
         self._registered.add(name)

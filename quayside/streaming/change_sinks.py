@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from quayside.frames import union_all
 from quayside.functions.times import HOUR, MICROS_PER_SECOND, date_id, floor_time, micros_between
-from quayside.operators.changes import is_delete, is_readable, with_payload
+from quayside.operators.changes import is_delete, is_readable
 from quayside.operators.versions import latest
 from quayside.plans.incremental import partitions_of
 from quayside.plans.ledger import COMPACT_AFTER
 from quayside.plans.maintenance import compact_log
 from quayside.schema.specs import Versioning
-from quayside.scratch import staged
+from quayside.scratch import cached
 from quayside.sources.tables import Layout, Table
 from quayside.sources.warehouse import Warehouse
 
@@ -35,13 +35,14 @@ def append_once(
     """
     if table.has_applied(token):
         return
-    changes = changes.withColumn("received_day", date_id("received_at")).drop("received_at")
-    with staged(changes.distinct()) as batch:
+    with cached(changes):
+        by_day = changes.withColumn("received_day", date_id("received_at")).drop("received_at")
+        unseen = by_day.dropDuplicates(["lsn"])
         if not table.exists:
-            table.replace(finish(batch), Layout(partition_by="received_day"), {"token": token})
+            table.replace(finish(unseen), Layout(partition_by="received_day"), {"token": token})
             return
-        stored = table.read(partitions_of(table, batch)).select("lsn")
-        table.append(finish(batch.join(stored, "lsn", "left_anti")), {"token": token})
+        stored = table.read(partitions_of(table, by_day)).select("lsn")
+        table.append(finish(unseen.join(stored, "lsn", "left_anti")), {"token": token})
 
 
 class CurrentRows:
@@ -66,7 +67,8 @@ class CurrentRows:
         statement = f"""
             SELECT source_table, row_id, lsn, commit_ts, new_row
             FROM (
-                SELECT *, row_number() OVER (PARTITION BY row_id, source_table ORDER BY lsn DESC) AS n
+                SELECT *,
+                       row_number() OVER (PARTITION BY row_id, source_table ORDER BY lsn DESC) AS n
                 FROM {self.versions.name}
             )
             WHERE n = 1 AND op <> 'D'"""
@@ -75,7 +77,7 @@ class CurrentRows:
     def apply(self, changes: DataFrame, token: str) -> None:
         if self.versions.has_applied(token):
             return
-        readable = with_payload(changes).where(is_readable()).select(self.versions.schema.names)
+        readable = changes.where(is_readable()).select(self.versions.schema.names)
         batches = self.versions.properties.get("batches", 0) + 1
         newest = latest(readable, self.VERSIONING.key, self.VERSIONING.order)
         self.versions.append(newest, {"token": token, "batches": batches})
@@ -84,7 +86,7 @@ class CurrentRows:
 
 
 class HourlyLag:
-    """Per source table and hour of commit: how many changes came, and how long their capture took."""
+    """Per source table and hour of commit: how many changes came, and how late."""
 
     def __init__(self, warehouse: Warehouse, name: str, slow_after_seconds: int = 60):
         self.hours = warehouse.table(name)
@@ -114,7 +116,8 @@ class HourlyLag:
         )
         rows = union_all([self.hours.read(), rows]) if self.hours.exists else rows
         sums = [F.sum(it).alias(it) for it in ("changes", "deletes", "slow_changes", "total_lag")]
-        hours = rows.groupBy("source_table", "hour_start").agg(*sums, F.max("max_lag").alias("max_lag"))
+        longest = F.max("max_lag").alias("max_lag")
+        hours = rows.groupBy("source_table", "hour_start").agg(*sums, longest)
         self.hours.replace(hours, properties={"token": token})
 
     def read(self) -> DataFrame:

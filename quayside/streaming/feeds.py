@@ -4,7 +4,7 @@ No stream here has a watermark. Changes and samples can be days late and must st
 has to be remembered is kept in tables, where it costs storage rather than executor memory.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from urllib.parse import unquote
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quayside.frames import row_hash, tasks_for
 from quayside.sources.warehouse import Warehouse
 
 # Takes a batch and a token that is the same if, and only if, that batch is delivered again.
@@ -44,7 +45,8 @@ def read_feed(
     reader = spark.read.schema(schema)
     some = reader.parquet(path).inputFiles()[:_FILES_TO_SIZE_BATCHES_BY]
     rows = reader.parquet(*map(unquote, some)).count() if some else 0
-    return _file_stream(spark, path, schema, max(1, batch_rows * len(some) // rows) if rows else None)
+    files_per_batch = max(1, batch_rows * len(some) // rows) if rows else None
+    return _file_stream(spark, path, schema, files_per_batch)
 
 
 def _inbox(warehouse: Warehouse, name: str) -> str:
@@ -62,21 +64,22 @@ def deliver(warehouse: Warehouse, name: str, rows: DataFrame) -> str:
     return _inbox(warehouse, name)
 
 
-def replay(warehouse: Warehouse, path: str, arrival: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in several batches, to backfill a result that a stream maintains.
+def replay(
+    warehouse: Warehouse, name: str, path: str, columns: Sequence[str], batches: int = 3
+) -> DataFrame:
+    """Stream ``columns`` of a stored table in several batches, to backfill the stream ``name``.
 
     A table of enough files is read in place. One with fewer is first copied, once, to the
-    warehouse's inbox in order of its column ``arrival``.
+    warehouse's inbox, cut into files along the first column, which should be a time of arrival.
     """
     spark = warehouse.spark
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path).select(*columns)
     files = len(rows.inputFiles())
     if files < batches:
-        name = path.rstrip("/").rpartition("/")[2]
-        path, files = _inbox(warehouse, name), batches
+        path, files = _inbox(warehouse, name), batches * tasks_for(rows, batches)
         if not warehouse.files.exists(f"{path}/_SUCCESS"):
-            deliver(warehouse, name, rows.repartitionByRange(batches, arrival))
-    return _file_stream(spark, path, rows.schema, files // batches)
+            deliver(warehouse, name, rows.repartitionByRange(files, columns[0], row_hash(rows)))
+    return _file_stream(spark, path, rows.schema, -(-files // batches))
 
 
 def follow(

@@ -59,7 +59,7 @@ class PeriodRates:
 
 
 class Silences:
-    """The table ``name``, with the periods longer than ``tolerance`` in which a series had no sample.
+    """The table ``name``, with the periods over ``tolerance`` in which a series had no sample.
 
     No samples are kept: one that falls outside every known silence changes nothing, and one that
     falls inside splits it. To that end the times before a series' first sample and after its last
@@ -83,7 +83,8 @@ class Silences:
         )
         with staged(spans) as heard:
             if not self.silences.exists:
-                self.silences.create(self._never_heard(heard).schema, Layout(partition_by="end_day"))
+                schema = self._never_heard(heard).schema
+                self.silences.create(schema, Layout(partition_by="end_day"))
             first_day = heard.agg(date_id(F.min("first"))).first()[0]
             if first_day is None:
                 return

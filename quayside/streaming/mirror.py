@@ -5,25 +5,29 @@ stored. Late, repeated and reordered changes sort themselves out when the log is
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.errors import ConfigError
 from quayside.files import new_path
+from quayside.frames import collect_metadata, labelled, named, spread
 from quayside.functions.times import utc_now
-from quayside.operators.changes import CHANGE_SCHEMA, with_row_image
+from quayside.operators.changes import CHANGE_SCHEMA, with_sent_fields
+from quayside.operators.versions import is_live
 from quayside.schema.specs import TableSpec
 from quayside.scratch import cached
 from quayside.session import in_parallel
+from quayside.sources.jdbc import RemoteDatabase
 from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feeds import follow, progress_folder, read_feed
 from quayside.streaming.mirror_config import MirrorConfig
-from quayside.streaming.replicas import Replica
+from quayside.streaming.replicas import Fields, Replica
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +41,7 @@ Sources = Mapping[str, DataFrame]
 
 
 class Mirror:
-    """A mirror in a warehouse. All its state is stored, so a new object picks up where one left off.
+    """A mirror in a warehouse. All its state is stored, so a new object goes on from there.
 
     Wherever ``sources`` are asked for, they map ``schema.table`` to the table's present rows.
     """
@@ -52,6 +56,13 @@ class Mirror:
     def installed(self) -> bool:
         return self.quarantine.exists
 
+    @property
+    def state(self) -> str:
+        """``missing``, ``running`` if its stream runs in this session, or else ``installed``."""
+        if not self.installed:
+            return "missing"
+        return "running" if self._streams() else "installed"
+
     @property
     def progress(self) -> str:
         """The folder in which Spark records the batches that this installation has finished."""
@@ -85,6 +96,11 @@ class Mirror:
             installation = {"installation": progress.rpartition("/")[2]}
             self.quarantine.create(QUARANTINE_SCHEMA, properties=installation)
 
+    def create_views(self) -> None:
+        """Give each destination a view ``<name>_current`` of its live rows and present columns."""
+        for name, replica in self.replicas.items():
+            self.warehouse.create_view(f"{name}_current", replica.current_statement())
+
     def resync(self, sources: Sources, run_time: datetime | None = None, position: int = 0) -> None:
         """Stop the mirror and replace the content of every destination by a fresh snapshot.
 
@@ -112,48 +128,85 @@ class Mirror:
 
     def stop(self) -> None:
         """Stop this mirror's stream if it runs in this session."""
-        for query in self.warehouse.spark.streams.active:
-            if self.installed and query.name == self.progress:
-                query.stop()
+        for query in self._streams():
+            query.stop()
+
+    def status(self) -> DataFrame:
+        """Per ``destination``: its keys, how many of them are deleted, and how far it has come."""
+
+        def measured(replica: Replica) -> DataFrame:
+            versioning = replica.versioning
+            return replica.newest().agg(
+                F.count("*").alias("key_count"),
+                F.count_if(~is_live(versioning)).alias("deleted_keys"),
+                F.max(versioning.version).alias("max_version"),
+                F.max(versioning.synced_at).alias("last_synced_at"),
+            )
+
+        return labelled("destination", {name: measured(it) for name, it in self.replicas.items()})
 
     def uninstall(self) -> list[str]:
-        """Stop the mirror and drop its logs, its quarantine and its progress.
+        """Stop the mirror and drop its logs and their views, its quarantine and its progress.
 
         A later installation starts from nothing. Files that this run wrote are removed; the
         folders of earlier runs are no longer in use and are returned for the operator to remove.
         """
         self.stop()
         progress = [self.progress] if self.installed else []
-        tables = [self.quarantine, *(replica.table for replica in self.replicas.values())]
+        views = filter(self.warehouse.is_view, (f"{name}_current" for name in self.replicas))
+        tables = [self.quarantine, *map(self.warehouse.table, [*views, *self.replicas])]
         left_over = [folder for table in tables for folder in table.drop()]
         files = self.warehouse.files
         return left_over + [it for it in progress if not files.remove_own(it) and files.exists(it)]
 
     def apply(self, changes: DataFrame, token: str) -> None:
         """Store one batch. It is parsed once, and tables that already have it are skipped."""
-        replicas = self.replicas
-        routes = [
-            F.when(it.takes(), F.struct(F.lit(name).alias("destination"), it.fault().alias("reason")))
+        replicas, fields = self.replicas, self._fields(changes)
+        images = {
+            f"_for_{name}": F.when(it.takes(), it.parse(fields[name]))
             for name, it in replicas.items()
-        ]
-        routed = (
-            with_row_image(changes)
-            .withColumn("route", F.explode(F.array(*routes)))
-            .where("route IS NOT NULL")
-            .select("lsn", "source_table", "op", "row_id", "old_id", "received_at", "payload", "route.*")
+        }
+        parsed = spread(changes).select(
+            "lsn", "source_table", "op", "row_id", "old_id", "received_at", *named(images)
         )
 
+        def fault(name: str) -> Column:
+            return replicas[name].fault(F.col(f"_for_{name}.payload"))
+
         def store(table: Table) -> None:
-            if table is self.quarantine:
-                skipped = routed.where("reason IS NOT NULL").select(table.schema.names)
-                table.append(skipped, {"token": token})
-            else:
-                sound = routed.where((F.col("destination") == table.name) & F.col("reason").isNull())
-                replicas[table.name].append(sound, token)
+            name = table.name
+            if table is not self.quarantine:
+                sound = parsed.where(replicas[name].takes() & fault(name).isNull())
+                replicas[name].append(sound.select("*", f"_for_{name}.*"), fields[name], token)
+                return
+            reasons = {name: F.when(it.takes(), fault(name)) for name, it in replicas.items()}
+            by_name = F.map_from_arrays(F.lit(list(reasons)), F.array(*reasons.values()))
+            skipped = (
+                parsed.where(F.coalesce(*reasons.values()).isNotNull())
+                .select("*", F.explode(by_name).alias("destination", "reason"))
+                .where("reason IS NOT NULL")
+            )
+            table.append(skipped.select(table.schema.names), {"token": token})
 
         tables = [self.quarantine, *(it.table for it in replicas.values())]
-        with cached(routed):
-            in_parallel(self.warehouse.spark, store, [it for it in tables if not it.has_applied(token)])
+        pending = [table for table in tables if not table.has_applied(token)]
+        with cached(parsed):
+            in_parallel(self.warehouse.spark, store, pending)
+
+    def _fields(self, changes: DataFrame) -> dict[str, Fields]:
+        """The fields that each destination takes from a batch, new ones included if so set."""
+        sent = defaultdict(list)
+        if self.config.add_new_columns:
+            shapes = with_sent_fields(changes).selectExpr("source_table", "map_keys(sent) AS names")
+            names = shapes.distinct().select("source_table", F.explode("names")).distinct()
+            for table, name in collect_metadata(names, "field names"):
+                sent[table].append(name)
+        replicas = self.replicas.items()
+        return {name: it.fields_with(sent[it.mapping.source_table]) for name, it in replicas}
+
+    def _streams(self) -> list[StreamingQuery]:
+        active = self.warehouse.spark.streams.active if self.installed else []
+        return [query for query in active if query.name == self.progress]
 
     def _snapshot(
         self,
@@ -171,6 +224,17 @@ class Mirror:
         in_parallel(self.warehouse.spark, load, replicas, self.config.snapshot_tables_in_parallel)
 
 
+def database_sources(
+    spark: SparkSession, database: RemoteDatabase, config: MirrorConfig
+) -> Sources:
+    """A mirror's source tables as parallel scans of the database, sliced as the config says."""
+    slicing = config.snapshot_workers, config.snapshot_rows_per_partition
+    return {
+        it.source_table: database.scan(spark, *it.source_table.split("."), it.key, *slicing)
+        for it in config.mappings
+    }
+
+
 def run_mirror(
     warehouse: Warehouse,
     config: MirrorConfig,

@@ -16,6 +16,9 @@ class TableMapping:
 
     Source columns that the destination does not declare are left out. ``exclude`` names further
     ones, which matters for columns that the source gains later.
+
+    ``long_columns`` are those that an update leaves out while they stay the same; the replica
+    keeps their last stated value. ``unbounded_numerics`` are numbers of any size, sent as text.
     """
 
     source: str
@@ -23,6 +26,8 @@ class TableMapping:
     key: str = "id"
     exclude: Sequence[str] = ()
     replica_identity: str = "default"
+    long_columns: Sequence[str] = ()
+    unbounded_numerics: Sequence[str] = ()
 
     @property
     def source_table(self) -> str:
@@ -49,12 +54,14 @@ class MirrorConfig:
 
     max_batch_size: int = 1_000_000
     flush_interval: timedelta = timedelta(seconds=60)
+    compact_after: int | None = None  # batches; by default every version is kept
 
     soft_delete_column: str = "_is_deleted"
     synced_at_column: str = "_synced_at"
     honour_key_updates: bool = False  # a changed primary key deletes the old one
     keep_nulls: bool = True  # otherwise non-nullable columns store their defaults
     add_new_columns: bool = False  # fields that the source gains become text columns
+    unbounded_numerics_as_text: bool = False  # otherwise decimal(38,18), and null beyond it
 
     def validate(self, sources: Collection[str] | None, declared: Collection[str]) -> None:
         """Fail with all faulty mappings at once. Without ``sources`` their side is not checked."""

@@ -1,24 +1,32 @@
 """One destination of a mirror: a versioned log that a snapshot fills and changes extend."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.frames import align, collect_metadata, column, literal_rows
-from quayside.functions.json_text import json_field, json_fields
+from quayside.frames import align, column, literal_rows, quote
+from quayside.functions.casts import bounded_numeric
+from quayside.functions.json_text import MISFIT, json_record
 from quayside.functions.times import moment
-from quayside.operators.changes import as_versions, is_delete, is_readable, refused_by_identity
+from quayside.operators.changes import ROW_IMAGE, as_versions, is_delete, refused_by_identity
 from quayside.operators.columns import undeclared
 from quayside.operators.conform import fill_defaults
-from quayside.operators.versions import current_state, stamp
+from quayside.operators.versions import is_live, stamp
 from quayside.schema.specs import TableSpec, Versioning
 from quayside.sources.tables import Layout, Table
 from quayside.streaming.mirror_config import MirrorConfig, TableMapping
 
-MAX_NEW_COLUMNS = 1_000
+# The payload field that fills each stored column. They differ only for columns added later.
+Fields = Mapping[str, str]
+
+
+def _stated_in(name: str) -> str:
+    """The column with the version that stated a long column; null in one that left it out."""
+    return f"_{name}_version"
 
 
 @dataclass(frozen=True)
@@ -47,82 +55,129 @@ class Replica:
         """Every stored version. A change that was delivered twice is in here twice."""
         return self.table.read()
 
+    def newest(self) -> DataFrame:
+        """Each key's highest version, tombstones included, with its long columns filled in.
+
+        Every task reduces its own rows before the shuffle, so a hot key costs one row per task.
+        With one aggregate per column, Spark reads only the columns that a query goes on to use.
+        """
+        return self.log().groupBy(column(self.mapping.key)).agg(*map(F.expr, self._newest_values()))
+
     def current(self) -> DataFrame:
         """The live rows."""
-        return current_state(self.log(), self.versioning)
+        return self.newest().where(is_live(self.versioning))
+
+    def current_statement(self) -> str:
+        """The live rows as an SQL statement, for a view that models and analysts read."""
+        key, values = quote(self.mapping.key), ", ".join(self._newest_values())
+        newest = f"SELECT {key}, {values} FROM {quote(self.table.name)} GROUP BY {key}"
+        return f"SELECT * FROM ({newest}) WHERE {quote(self.versioning.is_deleted)} = 0"
+
+    def compact(self) -> None:
+        """Shrink the log to one row per key. Tombstones stay, as older versions may still come."""
+        self.table.overwrite(self.newest())
 
-    def load_snapshot(self, source: DataFrame | None, run_time: datetime, position: int = 0) -> None:
+    def load_snapshot(
+        self, source: DataFrame | None, run_time: datetime, position: int = 0
+    ) -> None:
         """Replace the whole log by the declared columns of ``source``, at version 0.
 
         Changes up to the log ``position`` are already in the snapshot and are ignored from now on.
         """
-        spec = self._data_columns
+        spec = self._sent_columns
         if source is None:
             source = literal_rows(self.table.spark, [], spec.schema)
-        rows = self._null_policy(align(source, spec.schema), run_time)
+        stated = {_stated_in(name): F.expr("0L") for name in self.mapping.long_columns}
+        rows = self._as_stored(align(source, spec.schema), run_time).withColumns(stated)
         properties = {
             "token": self.table.properties.get("token"),
             "position": position,
             "excluded": undeclared([*source.columns, *self.mapping.exclude], spec.names),
             "fields": {name: name for name in spec.names if name != self.mapping.key},
+            "batches": 0,
         }
         layout = Layout(rows_per_file=self.config.snapshot_rows_per_partition)
-        self.table.replace(stamp(rows, moment(run_time), 0, False, self.versioning), layout, properties)
+        stamped = stamp(rows, moment(run_time), versioning=self.versioning)
+        self.table.replace(stamped, layout, properties)
 
     def takes(self) -> Column:
         """Whether a change is meant for this replica."""
         is_ours = F.col("source_table") == self.mapping.source_table
         return is_ours & (F.col("lsn") > self.table.properties["position"])
 
-    def fault(self) -> Column:
-        """Why a parsed change cannot be stored; null if it can."""
-        identity = F.lit(self.mapping.replica_identity)
-        fault = F.when(refused_by_identity(identity), "no_replica_identity")
-        fault = fault.when(~is_readable(), "unreadable").when(is_delete(), None)
-        for name, value in self._values(self.table.schema, self.table.properties["fields"]).items():
-            if name in self.declared.names:
-                sent = json_field(F.col("payload"), name, "string")
-                fault = fault.when(value.isNull() & sent.isNotNull(), f"{name}:type")
-        return fault
-
-    def append(self, changes: DataFrame, token: str) -> None:
-        """Store parsed changes that this replica takes and that have no fault."""
-        schema, fields = self.table.schema, self.table.properties["fields"]
-        if self.config.add_new_columns:
-            added = self._new_columns(changes)
-            schema = StructType([*schema, *(StructField(name, StringType()) for name in added)])
-            fields = {**fields, **added}
-        versions = as_versions(
-            changes, self._values(schema, fields), self.versioning, self.config.honour_key_updates
+    def fields_with(self, sent: Iterable[str]) -> Fields:
+        """The stored fields, and a new column for each ``sent`` one that is not excluded."""
+        fields, columns = dict(self.table.properties["fields"]), self.table.schema.names
+        for field in undeclared(sent, [*columns, *fields.values(), *self.excluded, MISFIT]):
+            # Field names differ by case, but column names in Spark do not.
+            taken, name = {"", *(it.lower() for it in [*columns, *fields])}, field
+            while name.lower() in taken:
+                name += "_"
+            fields[name] = field
+        return fields
+
+    def parse(self, fields: Fields) -> Column:
+        """A change's typed ``payload``, and the names of its ``sent`` fields if those matter."""
+        declared = {it.name: it.dataType for it in self._sent_columns.schema}
+        types = {name: declared.get(name, StringType()) for name in [*fields, MISFIT]}
+        as_sent = StructType([StructField(field, types[name]) for name, field in fields.items()])
+        as_columns = StructType([StructField(name, it) for name, it in types.items()])
+        image = F.expr(ROW_IMAGE)
+        payload = json_record(image, as_sent).cast(as_columns.toNullable()).alias("payload")
+        sent = [F.json_object_keys(image).alias("sent")] if self.mapping.long_columns else []
+        return F.struct(payload, *sent)
+
+    def fault(self, payload: Column) -> Column:
+        """Why a change with this parsed ``payload`` cannot be stored; null if it can."""
+        return (
+            F.when(refused_by_identity(F.lit(self.mapping.replica_identity)), "no_replica_identity")
+            .when(is_delete(), None)
+            .when(payload.isNull(), "unreadable")
+            .when(payload[MISFIT].isNotNull(), "wrong_type")
         )
-        properties = {"token": token, "fields": fields}
-        self.table.append(self._null_policy(versions, None), properties, schema=schema)
+
+    def append(self, parsed: DataFrame, fields: Fields, token: str) -> None:
+        """Store changes without a fault, which carry the columns that ``parse`` gives."""
+        values = {name: F.col("payload")[name] for name in fields}
+        for name in self.mapping.long_columns:
+            states_it = ~is_delete() & F.array_contains("sent", name)
+            values[_stated_in(name)] = F.when(states_it, F.col("lsn"))
+        versions = as_versions(parsed, values, self.versioning, self.config.honour_key_updates)
+        stored = self.table.schema
+        added = [StructField(name, StringType()) for name in fields if name not in stored.names]
+        batches = self.table.properties["batches"] + 1
+        properties = {"token": token, "fields": fields, "batches": batches}
+        schema = StructType([*stored, *added])
+        self.table.append(self._as_stored(versions, None), properties, schema=schema)
+        if self.config.compact_after and batches % self.config.compact_after == 0:
+            self.compact()
 
     @property
-    def _data_columns(self) -> TableSpec:
+    def _sent_columns(self) -> TableSpec:
+        """The declared columns that come from the source, with the types in which they come."""
         left_out = {*self.versioning.order, self.versioning.is_deleted, *self.mapping.exclude}
-        kept = tuple(it for it in self.declared.columns if it.name not in left_out)
-        return TableSpec(self.declared.name, kept)
-
-    @staticmethod
-    def _values(schema: StructType, fields: dict[str, str]) -> dict[str, Column]:
-        payload = F.col("payload")
-        return {name: json_field(payload, it, schema[name].dataType) for name, it in fields.items()}
-
-    def _null_policy(self, rows: DataFrame, run_time: datetime | None) -> DataFrame:
-        return rows if self.config.keep_nulls else fill_defaults(rows, self._data_columns, run_time)
-
-    def _new_columns(self, changes: DataFrame) -> dict[str, str]:
-        """A column name for each field of the batch that is neither stored nor excluded."""
-        columns = self.table.schema.names
-        known = [*columns, *self.table.properties["fields"].values(), *self.excluded]
-        sent = changes.select(F.explode(F.map_keys(json_fields(F.col("payload")))).alias("field"))
-        unknown = sent.where(~column("field").isin(known)).distinct()
-        added = {}
-        for (field,) in sorted(collect_metadata(unknown, "new columns", MAX_NEW_COLUMNS)):
-            # Field names differ by case, but column names in Spark do not.
-            taken, name = {"", *(it.lower() for it in [*columns, *added])}, field
-            while name.lower() in taken:
-                name += "_"
-            added[name] = field
-        return added
+        as_text = dict.fromkeys(self.mapping.unbounded_numerics, "Nullable(String)")
+        kept = [
+            replace(it, type_override=as_text.get(it.name, it.type_override))
+            for it in self.declared.columns
+            if it.name not in left_out
+        ]
+        return TableSpec(self.declared.name, tuple(kept))
+
+    def _as_stored(self, rows: DataFrame, run_time: datetime | None) -> DataFrame:
+        """Apply the mirror's policies for nulls and for numerics of unbounded size."""
+        if not self.config.keep_nulls:
+            rows = fill_defaults(rows, self._sent_columns, run_time)
+        bounded = () if self.config.unbounded_numerics_as_text else self.mapping.unbounded_numerics
+        return rows.withColumns({name: bounded_numeric(column(name))[0] for name in bounded})
+
+    def _newest_values(self) -> list[str]:
+        decided_by = {}
+        for name in self.mapping.long_columns:
+            decided_by[name] = decided_by[_stated_in(name)] = _stated_in(name)
+        version = self.versioning.version
+        return [
+            f"max_by({quote(name)}, {quote(decided_by.get(name, version))}) AS {quote(name)}"
+            for name in self.table.schema.names
+            if name != self.mapping.key
+        ]
