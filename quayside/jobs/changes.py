@@ -37,7 +37,7 @@ def change_route(
     routed = routing.route(*(read_table(spark, data_dir, name) for name in tables))
     warehouse = warehouse or Warehouse.scratch(spark)
     stored = warehouse.store("routed_changes", routed, Layout(partition_by="destination"))
-    return stored.read().drop("new_row")
+    return stored.read().drop("new_row").fillna({"destination": ""})
 
 
 def change_publication_filter(spark: SparkSession, data_dir: str) -> DataFrame:

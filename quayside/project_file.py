@@ -16,6 +16,7 @@ from quayside.plans.batches import RangeBatches
 from quayside.plans.models import Model
 from quayside.project import FreshnessRule, ProjectConfig
 from quayside.schema.specs import TableSpec
+from quayside.schema.types import declared_type
 from quayside.sources.seeds import Seed
 from quayside.sources.tables import Layout
 from quayside.streaming.mirror_config import MirrorConfig, TableMapping
@@ -35,6 +36,17 @@ SECTIONS = (
     "freshness",
 )
 
+# Given as a single text, these would silently be read as a list of letters.
+LIST_SETTINGS = {
+    "depends_on",
+    "tags",
+    "unique_key",
+    "sort_by",
+    "exclude",
+    "long_columns",
+    "unbounded_numerics",
+}
+
 
 def read_project(folder: str | Path) -> ProjectConfig:
     """Read and check the project in ``folder``. An unknown section or key is an error."""
@@ -63,6 +75,9 @@ def read_project(folder: str | Path) -> ProjectConfig:
 
 def _made(make: Callable, name: str, settings: Mapping, **readers: Callable):
     """Call ``make`` with the settings, some of which first go through their ``readers``."""
+    for key in sorted(LIST_SETTINGS.intersection(settings)):
+        if not isinstance(settings[key], list):
+            raise ConfigError(f"the setting {key} of {name} must be a list")
     try:
         read = {key: reader(settings[key]) for key, reader in readers.items() if key in settings}
         return make(**{**settings, **read})
@@ -79,7 +94,11 @@ def _duration(value: Mapping) -> timedelta:
 
 
 def _table(name: str, columns: Mapping) -> TableSpec:
-    return _made(partial(TableSpec.of, name), name, {"columns": columns})
+    """Declare a table, and fail now rather than in the middle of a run if a type is unknown."""
+    spec = _made(partial(TableSpec.of, name), name, {"columns": columns})
+    for column in spec.columns:
+        declared_type(column.type_override or column.data_type)
+    return spec
 
 
 def _mirror(name: str, settings: Mapping) -> MirrorConfig:
@@ -87,7 +106,7 @@ def _mirror(name: str, settings: Mapping) -> MirrorConfig:
         partial(MirrorConfig, name),
         name,
         {key: value for key, value in settings.items() if key != "feed"},
-        mappings=lambda mappings: [TableMapping(**it) for it in mappings],
+        mappings=lambda mappings: [_made(TableMapping, name, it) for it in mappings],
         flush_interval=_duration,
     )
 
@@ -109,7 +128,7 @@ def _models(folder: Path, defaults: Mapping, settings: Mapping) -> list[Model]:
             name,
             {**defaults, **settings.get(name, {})},
             columns=partial(_table, name),
-            layout=lambda layout: Layout(**layout),
+            layout=partial(_made, Layout, name),
             batches=partial(_made, RangeBatches, name, size=_length),
         )
         for name, path in files.items()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.errors import ConcurrentWriteError, SchemaChangeError, TableNotFoundError
+from quayside.errors import ConcurrentWriteError, ConfigError, SchemaChangeError, TableNotFoundError
 from quayside.files import Files, new_path
 from quayside.frames import align, as_schema, column, literal_rows, row_hash
 
@@ -25,6 +25,18 @@ from quayside.frames import align, as_schema, column, literal_rows, row_hash
 READER_GRACE = timedelta(hours=6)
 
 _LANES_PER_PARTITION = 16
+_PARTITION_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "date", "string")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Delimited files follow RFC 4180, keep white space, and tell null from empty text.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 Audit = Callable[[DataFrame], None]
 
@@ -33,9 +45,9 @@ Audit = Callable[[DataFrame], None]
 class Layout:
     """How rows are spread over files.
 
-    Each value of ``partition_by``, an integer or a name, gets its own folder. With ``sort_by``
-    the files of a load are sorted, nulls last, and cover key ranges that do not overlap, so that
-    a lookup can skip nearly all of them.
+    Each value of ``partition_by`` gets its own folder; Spark reads an empty text back as null.
+    With ``sort_by`` the files of a load are sorted, nulls last, and cover key ranges that do not
+    overlap, so that a lookup can skip nearly all of them.
 
     Every task writes a file into each partition that it has rows for. Where one load covers many
     partitions, ``gather`` pays for a shuffle to avoid that many small files.
@@ -47,8 +59,15 @@ class Layout:
     rows_per_file: int = 0  # no limit
     file_format: str = "parquet"
 
+    @property
+    def options(self) -> Mapping:
+        """What Spark needs to write the files and to read the same values back."""
+        return _CSV_OPTIONS if self.file_format == "csv" else {}
+
     def write(self, rows: DataFrame, folder: str) -> None:
         partition = [self.partition_by] if self.partition_by else []
+        if partition and dict(rows.dtypes).get(self.partition_by) not in _PARTITION_TYPES:
+            raise ConfigError(f"{self.partition_by} must have one of the types {_PARTITION_TYPES}")
         if self.sort_by:
             order = [*partition, *(column(name).asc_nulls_last() for name in self.sort_by)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -56,7 +75,7 @@ class Layout:
             # A partition goes into a few lanes, and Spark splits any lane that is too large.
             lanes = rows.withColumn("_lane", F.pmod(row_hash(rows), F.lit(_LANES_PER_PARTITION)))
             rows = lanes.hint("rebalance", *partition, "_lane").drop("_lane")
-        options = {"maxRecordsPerFile": self.rows_per_file, "header": True}
+        options = {"maxRecordsPerFile": self.rows_per_file, **self.options}
         rows.write.save(folder, self.file_format, partitionBy=partition, **options)
 
 
@@ -78,7 +97,8 @@ def _partition_of(folder: str) -> str:
 
 
 def _partition_names(values: Iterable) -> set[str]:
-    return {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values}
+    spelled = (str(value).lower() if isinstance(value, bool) else value for value in values)
+    return {_NULL_PARTITION if value in (None, "") else str(value) for value in spelled}
 
 
 class Table:
@@ -238,8 +258,9 @@ class Table:
         if not folders:
             return literal_rows(self.spark, [], schema)
         paths = [f"{self.location}/data/{folder}" for folder in folders]
-        reader = self.spark.read.format(pointer.layout.file_format).option("header", True)
-        if not pointer.layout.partition_by:
+        layout = pointer.layout
+        reader = self.spark.read.format(layout.file_format).options(**layout.options)
+        if not layout.partition_by:
             return reader.load(paths, schema=schema)
         rows = reader.load(paths, schema=schema, basePath=f"{self.location}/data")
         return rows.select(*map(column, schema.names))

@@ -97,9 +97,9 @@ class Mirror:
             self.quarantine.create(QUARANTINE_SCHEMA, properties=installation)
 
     def create_views(self) -> None:
-        """Give each destination a view ``<name>_current`` of its live rows and present columns."""
-        for name, replica in self.replicas.items():
-            self.warehouse.create_view(f"{name}_current", replica.current_statement())
+        """Give each destination a view ``<name>_current`` of its live rows."""
+        for replica in self.replicas.values():
+            self.warehouse.create_view(replica.view, replica.current_statement())
 
     def resync(self, sources: Sources, run_time: datetime | None = None, position: int = 0) -> None:
         """Stop the mirror and replace the content of every destination by a fresh snapshot.
@@ -153,7 +153,7 @@ class Mirror:
         """
         self.stop()
         progress = [self.progress] if self.installed else []
-        views = filter(self.warehouse.is_view, (f"{name}_current" for name in self.replicas))
+        views = filter(self.warehouse.is_view, (it.view for it in self.replicas.values()))
         tables = [self.quarantine, *map(self.warehouse.table, [*views, *self.replicas])]
         left_over = [folder for table in tables for folder in table.drop()]
         files = self.warehouse.files
@@ -192,6 +192,16 @@ class Mirror:
         pending = [table for table in tables if not table.has_applied(token)]
         with cached(parsed):
             in_parallel(self.warehouse.spark, store, pending)
+        if self.config.add_new_columns:
+            self._update_views()
+
+    def _update_views(self) -> None:
+        """Let the views that exist follow a change of their tables' columns."""
+        for replica in self.replicas.values():
+            statement = replica.current_statement()
+            stored = self.warehouse.table(replica.view).properties.get("statement")
+            if stored not in (None, statement):
+                self.warehouse.create_view(replica.view, statement)
 
     def _fields(self, changes: DataFrame) -> dict[str, Fields]:
         """The fields that each destination takes from a batch, new ones included if so set."""
@@ -222,6 +232,7 @@ class Mirror:
             log.info("loaded %s without the columns %s", replica.table.name, replica.excluded)
 
         in_parallel(self.warehouse.spark, load, replicas, self.config.snapshot_tables_in_parallel)
+        self._update_views()
 
 
 def database_sources(

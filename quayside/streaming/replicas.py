@@ -51,6 +51,11 @@ class Replica:
         """The source columns that are never stored, as fixed by the last snapshot."""
         return list(self.table.properties["excluded"])
 
+    @property
+    def view(self) -> str:
+        """The name for a view of the live rows."""
+        return f"{self.table.name}_current"
+
     def log(self) -> DataFrame:
         """Every stored version. A change that was delivered twice is in here twice."""
         return self.table.read()

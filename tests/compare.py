@@ -52,3 +52,9 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     columns, rows = duckdb_rows(data_dir, statement)
     assert frame.columns == columns, f"{frame.columns} != {columns}"
     assert_rows(frame, rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, with its scans' filters and columns in full."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
