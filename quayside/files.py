@@ -32,6 +32,10 @@ class Files:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder and below it."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

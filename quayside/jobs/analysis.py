@@ -128,21 +128,31 @@ def subtotal_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits by country, status and month with all subtotals; ``rolled_up`` tells them apart."""
     countries = read_table(spark, data_dir, "src_accounts").selectExpr("id account_id", "country")
     visits = read_table(spark, data_dir, "src_visits")
-    # The cube repeats every row eight times, so rows are first reduced as far as they can be.
+    # A cube repeats every row, so rows are first reduced as far as they can be.
     per_account = visits.groupBy("account_id", "status", month_id("ts").alias("month_id")).agg(
         F.count("*").alias("visits"), F.sum("amount").alias("amount")
     )
-    dimensions = ["country", "status", "month_id"]
-    return (
+    subsets = [["status", "month_id"], ["status"], ["month_id"], []]
+    per_country = (
         per_account.join(countries, "account_id", "left")
-        .cube(*dimensions)
+        .groupingSets([["country", *it] for it in subsets], "country", "status", "month_id")
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+            F.grouping_id().alias("within"),
             F.sum("visits").alias("visits"),
             F.count_distinct("account_id").alias("accounts"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+    # An account has one country, so even distinct accounts add up over the countries.
+    others = ["within", "status", "month_id"]
+    return (
+        per_country.groupingSets([["country", *others], others], "country", *others)
+        .agg(
+            (F.grouping("country") * 4 + F.col("within")).cast("int").alias("rolled_up"),
+            *[F.sum(name).alias(name) for name in ("visits", "accounts")],
             F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
         )
-        .select("rolled_up", *dimensions, "visits", "accounts", "amount")
+        .select("rolled_up", "country", "status", "month_id", "visits", "accounts", "amount")
     )
 
 

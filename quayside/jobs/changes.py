@@ -5,20 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.frames import labelled, union_all
+from quayside.frames import union_all
 from quayside.functions.times import moment
 from quayside.jobs.app import FRESHNESS, PLACE_FIELDS, SNAPSHOT_TIME, changes_of
 from quayside.operators import feed_health, routing
 from quayside.operators.changes import (
+    as_versions,
     before_images,
     changed_columns,
     fill_unchanged,
+    readable_changes,
     refused_by_identity,
-    row_versions,
 )
 from quayside.operators.lineage import final_keys
-from quayside.operators.versions import current_state, stamp
-from quayside.scratch import materialize
+from quayside.operators.versions import is_live, stamp, winners_among
 from quayside.sources.datasets import read_table
 from quayside.sources.tables import Layout
 from quayside.sources.warehouse import Warehouse
@@ -52,15 +52,14 @@ def change_unroutable(
 ) -> DataFrame:
     """Quarantine the changes that reach no destination, and count every table's outcomes."""
     tables = ("change_feed", "mirror_mappings", "source_columns", "declared_columns")
-    judged = routing.with_outcome(*(read_table(spark, data_dir, name) for name in tables))
-    # Routed changes are only counted, so their payloads need not be shuffled or stored.
-    held_back = F.col("outcome") != "routed"
-    payloads = {name: F.when(held_back, F.col(name)) for name in ("new_row", "old_row")}
+    changes, *config = (read_table(spark, data_dir, name) for name in tables)
     warehouse = warehouse or Warehouse.scratch(spark)
-    outcomes = materialize(judged.withColumns(payloads).distinct())
-    quarantined = outcomes.where(held_back).withColumnRenamed("outcome", "reason")
-    warehouse.store("change_quarantine", quarantined)
-    return outcomes.groupBy("source_table", "outcome").agg(
+    held_back = warehouse.store("change_quarantine", routing.unroutable(changes, *config)).read()
+    # What is not in the quarantine was routed, which needs no second look at the payloads.
+    positions = changes.select("lsn", "source_table").dropDuplicates(["lsn"])
+    outcomes = positions.join(held_back.select("lsn", "reason"), "lsn", "left")
+    outcome = F.coalesce("reason", F.lit("routed")).alias("outcome")
+    return outcomes.groupBy("source_table", outcome).agg(
         F.count("*").alias("changes"),
         F.min("lsn").alias("first_lsn"),
         F.max("lsn").alias("last_lsn"),
@@ -95,12 +94,13 @@ def change_key_update_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live places when a changed primary key deletes the old one, and when it does not."""
     places = read_table(spark, data_dir, "src_places").select("id", "zone_code")
     snapshot = stamp(places, moment(SNAPSHOT_TIME))
-    changes = changes_of(spark, data_dir, "public.places")
-    states = {}
-    for honour in (True, False):
-        versions = row_versions(changes, "zone_code string", honour)
-        states[honour] = current_state(union_all([snapshot, versions]))
-    return labelled("honour_key_updates", states).drop("_synced_at", "_is_deleted")
+    parsed = readable_changes(changes_of(spark, data_dir, "public.places"), "zone_code string")
+    values = {"zone_code": F.col("payload.zone_code"), "as_sent": F.lit(True)}
+    versions = as_versions(parsed, values, honour_key_updates=True)
+    # The tombstone on a key that was given up has no values, so it alone lacks as_sent.
+    log = union_all([snapshot.withColumn("as_sent", F.lit(True)), versions])
+    states = winners_among(log, "honour_key_updates", {True: F.lit(True), False: F.col("as_sent")})
+    return states.where(is_live()).select("honour_key_updates", "id", "zone_code", "_version")
 
 
 def change_unchanged_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,20 @@
 
 import logging
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import SchemaChangeError
-from quayside.frames import labelled
-from quayside.functions.times import moment
+from quayside.frames import join_null_safe, labelled
+from quayside.functions.times import date_id, moment
 from quayside.jobs.app import (
     MONEY_TOTAL,
     SNAPSHOT_TIME,
     VISIT_FIELDS,
     changes_of,
+    money_total,
     split_at,
     with_inputs,
     with_month,
@@ -22,7 +24,7 @@ from quayside.operators.changes import is_delete, row_versions
 from quayside.operators.versions import current_state, known_before, stamp
 from quayside.plans import incremental
 from quayside.plans.ledger import Ledger, LiveTotals, follow_replica
-from quayside.plans.models import Model
+from quayside.plans.models import Model, Run
 from quayside.plans.runs import run_models
 from quayside.plans.snapshots import take_snapshot
 from quayside.session import in_parallel
@@ -71,6 +73,40 @@ def incremental_merge(
     return after.withColumn("origin", origin).drop("_version", "existed")
 
 
+def account_days(run: Run) -> DataFrame:
+    """The daily totals of every account that has a visit modified within the run's period."""
+    visits, since, until = run.ref("src_visits"), run.variables["since"], run.variables["until"]
+    if until:
+        visits, _ = split_at(visits, "modified_at", until)
+    days = visits.groupBy("account_id", date_id("ts").alias("date_id")).agg(
+        F.count("*").alias("visits"), money_total("amount").alias("amount")
+    )
+    if not since:
+        return days
+    _, modified = split_at(visits, "modified_at", since)
+    accounts = modified.select("account_id").distinct()
+    return join_null_safe(days, accounts, ["account_id"], "left_semi")
+
+
+def incremental_delete_insert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Total each account's days up to January, then replace all days of accounts changed since."""
+    warehouse = with_inputs(spark, data_dir, warehouse, "src_visits")
+    model = Model(
+        "account_days",
+        account_days,
+        "incremental",
+        strategy="delete_insert",
+        unique_key=["account_id"],
+        stamp_run_id=True,
+    )
+    for since, until in pairwise([None, "2024-02-01", None]):
+        period = {"since": since, "until": until}
+        run_models(warehouse, [model], variables=period).raise_for_errors()
+    return warehouse.read(model.name)
+
+
 def incremental_from_replica(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

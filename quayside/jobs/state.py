@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.frames import labelled
-from quayside.functions.times import month_id
+from quayside.functions.times import moment, month_id
 from quayside.jobs.app import LOAD_TIME, MONEY_TOTAL
 from quayside.operators import versions
 from quayside.operators.joins import as_of_join
@@ -30,12 +29,9 @@ def current_state_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_state_with_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's highest version, deleted or not, at the end of January and now."""
-    log, no_flag = _profiles(spark, data_dir).drop(*NESTED_COLUMNS), Versioning(is_deleted=None)
-    states = {
-        name: versions.current_state(versions.known_before(log, time), no_flag)
-        for name, time in {"january": "2024-02-01", "latest": None}.items()
-    }
-    return labelled("as_of", states)
+    log = _profiles(spark, data_dir).drop(*NESTED_COLUMNS)
+    known = {"january": F.col("_synced_at") < moment("2024-02-01"), "latest": F.lit(True)}
+    return versions.winners_among(log, "as_of", known)
 
 
 def current_state_last_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +47,14 @@ def current_state_composite_key(
 ) -> DataFrame:
     """The live profiles per id and country, with a null country allowed and with it quarantined."""
     log, key = _profiles(spark, data_dir), ("id", "country")
+    strict, lenient = Versioning(key), Versioning(key, allow_nullable_key=True)
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.store("profiles_quarantine", versions.null_key_rows(log, Versioning(key)))
-    log = versions.narrowed(log, ["country", "tier", "credit"])
-    states = {
-        allowed: versions.current_state(log, Versioning(key, allow_nullable_key=allowed))
-        for allowed in (True, False)
-    }
-    both = labelled("allow_nullable_key", states)
-    return both.select("allow_nullable_key", *key, "tier", "credit", "_version")
+    warehouse.store("profiles_quarantine", versions.null_key_rows(log, strict))
+    live = versions.current_state(log, lenient, columns=["tier", "credit"])
+    # Refusing null keys changes no other key, so one collapse serves both settings.
+    settings = F.when(versions.has_valid_key(strict), F.lit([True, False])).otherwise(F.lit([True]))
+    allowed = F.explode(settings).alias("allow_nullable_key")
+    return live.select(allowed, *key, "tier", "credit", "_version")
 
 
 def state_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def with_payload(changes: DataFrame, fields: StructType | str, text: str = "new_
     return with_costly_column(spread(changes), "payload", payload)
 
 
+def readable_changes(changes: DataFrame, fields: StructType | str) -> DataFrame:
+    """The changes that can be applied, with the ``fields`` that they store as ``payload``."""
+    return with_payload(changes, fields, ROW_IMAGE).where("op = 'D' OR payload IS NOT NULL")
+
+
 def payload_fields(fields: StructType | str) -> dict[str, Column]:
     """The values of ``fields`` in the column ``payload``."""
     return {name: F.col("payload")[name] for name in as_schema(fields).names}
@@ -101,7 +106,7 @@ def row_versions(
     changes: DataFrame, fields: StructType | str, honour_key_updates: bool = False
 ) -> DataFrame:
     """The versioned log that one table's changes amount to. Unreadable changes are skipped."""
-    readable = with_payload(changes, fields, ROW_IMAGE).where("op = 'D' OR payload IS NOT NULL")
+    readable = readable_changes(changes, fields)
     return as_versions(readable, payload_fields(fields), honour_key_updates=honour_key_updates)
 
 

@@ -21,16 +21,17 @@ def late_arrivals(changes: DataFrame) -> DataFrame:
     """
     row = ["row_id", "source_table"]
     lsn, received_at = F.col("lsn"), F.col("received_at")
-    arrivals = changes.select(*row, lsn, received_at).distinct()
-    in_log_order = Timeline.of(arrivals, row, ["lsn"], sample_from=changes)
-    arrivals = in_log_order.backward(_first_newer=lowest_seen(received_at)).rows
+    # Copies move no extreme, so only the few late ones are deduplicated. Until then the task that
+    # read them orders them, which lets a timeline cut through a flood of copies.
+    raw = changes.select(*row, lsn, received_at).withColumn("_task", F.spark_partition_id())
+    in_log_order = Timeline.of(raw, row, ["lsn", "_task"])
+    arrivals = in_log_order.backward(_first_newer=lowest_seen(received_at))
     # Among equal arrival times lower positions come first, so they cannot overtake each other.
-    in_arrival_order = Timeline.of(arrivals, row, ["received_at", "lsn"], sample_from=changes)
+    in_arrival_order = arrivals.reordered(["received_at", "lsn", "_task"], sample_from=raw)
     arrivals = in_arrival_order.forward(overtaken_by=highest_seen(lsn)).rows
-    late_micros = micros_between(F.col("_first_newer"), received_at)
-    return arrivals.where("overtaken_by > lsn").select(
-        "lsn", "source_table", "row_id", "overtaken_by", late_micros.alias("late_micros")
-    )
+    late_micros = micros_between(F.col("_first_newer"), received_at).alias("late_micros")
+    late = arrivals.where("overtaken_by > lsn")
+    return late.select("lsn", "source_table", "row_id", "overtaken_by", late_micros).distinct()
 
 
 def field_usage(changes: DataFrame, source_columns: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ class Timeline:
     cut_rows: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    is_cut: bool
+    hot: HotKeys | None
 
     @classmethod
     def of(
@@ -74,9 +74,16 @@ class Timeline:
         """
         sample_from = rows if sample_from is None else sample_from
         hot = hot_keys(sample_from, key)
-        if hot is None:
-            return cls(rows, key, order, is_cut=False)
-        return cls(_cut(rows, sample_from, hot, order), key, order, is_cut=True)
+        return cls(rows, key, order, hot).reordered(order, sample_from)
+
+    def reordered(self, order: Sequence[str], sample_from: DataFrame) -> "Timeline":
+        """The same rows, with the same hot keys, in another order."""
+        rows = _cut(self.rows, sample_from, self.hot, order) if self.is_cut else self.rows
+        return replace(self, cut_rows=rows, order=order)
+
+    @property
+    def is_cut(self) -> bool:
+        return self.hot is not None
 
     @property
     def rows(self) -> DataFrame:

@@ -107,10 +107,10 @@ def route(changes: DataFrame, mappings: DataFrame, declared_columns: DataFrame)
     )
 
 
-def with_outcome(
+def unroutable(
     changes: DataFrame, mappings: DataFrame, source_columns: DataFrame, declared_columns: DataFrame
 ) -> DataFrame:
-    """Add to each change the ``outcome`` of routing it: ``routed``, or the first reason why not."""
+    """Each change that reaches no destination, once, with the first ``reason`` why not."""
     in_catalog = source_columns.select(
         qualified("schema_name", "table_name").alias("source_table"), F.lit(True).alias("_known")
     )
@@ -122,15 +122,15 @@ def with_outcome(
         .groupBy("source_table")
         .agg(F.bool_or("_known").alias("_known"), F.bool_or("_declared").alias("_declared"))
     )
-    outcome = (
+    reason = (
         F.when(F.col("_known").isNull(), "source_unknown")
         .when(F.col("_declared").isNull(), "not_mapped")
         .when(~F.col("_declared"), "destination_not_declared")
         .when(~is_readable(), "unreadable")
-        .otherwise("routed")
     )
     looked_up = lookup_join(spread(changes), tables, ["source_table"])
-    return looked_up.select(*changes.columns, outcome.alias("outcome"))
+    judged = looked_up.select(*changes.columns, reason.alias("reason"))
+    return judged.where("reason IS NOT NULL").distinct()
 
 
 def published(changes: DataFrame, publications: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -98,7 +98,8 @@ def trailing_rate(samples: DataFrame, by: Sequence[str], window: timedelta) -> D
     """
     length = in_micros(window)
     at, reading, block = F.col("at"), F.col("reading"), F.col("block")
-    stretch = Window.partitionBy(*by, "first_at").orderBy(at)
+    # Ordering by block as well changes nothing, but lets one sort serve both windows.
+    stretch = Window.partitionBy(*by, "first_at").orderBy(block, at)
     in_block = Window.partitionBy(*by, "first_at", block)
     so_far = Window.unboundedPreceding, Window.currentRow
     from_block_start = in_block.orderBy(at).rowsBetween(*so_far)
@@ -120,11 +121,12 @@ def trailing_rate(samples: DataFrame, by: Sequence[str], window: timedelta) -> D
     )
     # The window's first sample is the successor of the last one that is too old.
     opening = F.struct("at", "place", "onward")
-    too_old = stretch.rangeBetween(Window.unboundedPreceding, -length - 1)
-    first = F.coalesce(F.last("successor").over(too_old), F.first(opening).over(stretch))
+    in_time = Window.partitionBy(*by, "first_at").orderBy(at)
+    too_old = in_time.rangeBetween(Window.unboundedPreceding, -length - 1)
+    first = F.coalesce(F.last("successor").over(too_old), F.first(opening).over(in_time))
     increase = F.expr("coalesce(in_block, 0) + if(first.at < block, first.onward, 0)")
     return (
-        rises.withColumn("successor", F.lead(opening).over(stretch))
+        rises.withColumn("successor", F.lead(opening).over(in_time))
         .withColumn("first", first)
         .where("at >= first_at")
         .select(

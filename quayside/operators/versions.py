@@ -2,6 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
+from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,19 +54,43 @@ def latest(
     return winners.select(*kept, *aggregates)
 
 
+def has_valid_key(versioning: Versioning) -> Column:
+    """Whether a row's key is free of nulls, or the table allows them."""
+    filled = [column(name).isNotNull() for name in versioning.key]
+    return F.lit(True) if versioning.allow_nullable_key else reduce(and_, filled)
+
+
 def null_key_rows(log: DataFrame, versioning: Versioning) -> DataFrame:
     """The rows that the table refuses for a null in their key, with ``reasons``."""
     nulls = {f"{name}:null": column(name).isNull() for name in versioning.key}
-    refused = (F.size("reasons") > 0) & F.lit(not versioning.allow_nullable_key)
-    return log.withColumn("reasons", names_where(nulls)).where(refused)
+    return log.where(~has_valid_key(versioning)).withColumn("reasons", names_where(nulls))
 
 
 def winners(log: DataFrame, versioning: Versioning = REPLICA, **aggregates: Column) -> DataFrame:
     """Each key's winning row, tombstones included. ``null_key_rows`` take no part."""
-    if not versioning.allow_nullable_key:
-        for name in versioning.key:
-            log = log.where(column(name).isNotNull())
-    return latest(log, versioning.key, versioning.order, **aggregates)
+    valid = log.where(has_valid_key(versioning))
+    return latest(valid, versioning.key, versioning.order, **aggregates)
+
+
+def winners_among(
+    log: DataFrame, label: str, subsets: Mapping[Any, Column], versioning: Versioning = REPLICA
+) -> DataFrame:
+    """The ``winners`` of several subsets of a log, named in ``label``, from a single pass."""
+    key = [column(name) for name in versioning.key]
+    values = F.struct(*[column(name) for name in log.columns if name not in versioning.key])
+    order = F.struct(*map(column, versioning.order))
+    found = [
+        F.struct(F.lit(name).alias(label), F.max_by(values, F.when(member, order)).alias("_winner"))
+        for name, member in subsets.items()
+    ]
+    return (
+        log.where(has_valid_key(versioning))
+        .groupBy(*key)
+        .agg(F.array(*found).alias("_found"))
+        .select(*key, F.inline("_found"))
+        .where("_winner IS NOT NULL")
+        .select(label, *key, "_winner.*")
+    )
 
 
 def is_live(versioning: Versioning = REPLICA) -> Column:
@@ -96,8 +123,8 @@ def tombstones(
     log: DataFrame, condition: Column, run_time: datetime, versioning: Versioning = REPLICA
 ) -> DataFrame:
     """A tombstone, one version up, for each live row that meets ``condition``."""
-    doomed = current_state(log, versioning).where(condition)
-    keys = doomed.select(*versioning.key, versioning.version)
+    judged = current_state(log.withColumn("_doomed", condition), versioning, ["_doomed"])
+    keys = judged.where("_doomed").select(*versioning.key, versioning.version)
     next_version = column(versioning.version) + 1
     return align(stamp(keys, moment(run_time), next_version, True, versioning), log.schema)
 

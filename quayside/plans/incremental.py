@@ -1,6 +1,6 @@
 """Bringing a batch into a stored table: newer rows only, upserts, and changed columns."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,14 +93,14 @@ def merge(
     whole, or removes it if its flag ``deleted`` is set. The flag and the order columns are only
     stored if the table has them.
     """
-
-    def matching(stored: DataFrame, edits: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(stored, edits.select(*map(column, key)), key, how)
-
     helpers = [name for name in (*order, deleted) if name and name not in table.schema.names]
     schema = schema_after(table, batch.drop(*helpers).schema, on_schema_change)
-    edits = one_per_key(batch, key, order)
-    return _replace_keys(table, edits, key, matching, deleted, schema, options)
+    with staged(one_per_key(batch, key, order)) as edits:
+        if (keys := edits.count()) or schema != table.schema:
+            replace_keys(table, edits, key, deleted, schema=schema, **options)
+        else:
+            table.set_properties(options.get("properties"))
+    return keys
 
 
 def delete_insert(
@@ -110,44 +110,44 @@ def delete_insert(
 
     Unlike in a merge, a key may have any number of rows, like an order and its lines.
     """
-    # Structs compare their fields with null equal to null.
-    whole_key = F.struct(*map(column, key)).alias("_key")
-
-    def matching(stored: DataFrame, edits: DataFrame, how: str) -> DataFrame:
-        keys = edits.select(whole_key).distinct()
-        return lookup_join(stored.select("*", whole_key), keys, ["_key"], how)
-
     schema = schema_after(table, batch.schema, on_schema_change)
-    return _replace_keys(table, batch, key, matching, None, schema, options)
+    with staged(batch) as edits:
+        if (rows := edits.count()) or schema != table.schema:
+            replace_keys(table, edits, key, unique=False, schema=schema, **options)
+        else:
+            table.set_properties(options.get("properties"))
+    return rows
 
 
-def _replace_keys(
+def replace_keys(
     table: Table,
-    batch: DataFrame,
+    edits: DataFrame,
     key: Sequence[str],
-    matching: Callable[[DataFrame, DataFrame, str], DataFrame],
-    deleted: str | None,
-    schema: StructType,
-    options: Mapping,
-) -> int:
-    """Put the batch in the place of the stored rows that it matches.
+    deleted: str | None = None,
+    unique: bool = True,
+    **options,
+) -> None:
+    """Put ``edits``, but for the ``deleted`` ones, in the place of the stored rows of their keys.
 
-    A partitioned table rewrites just the partitions that lose or gain a row. The batch is staged,
-    so that a small one is known to be small and broadcast, and the stored rows are not shuffled.
+    A partitioned table rewrites just the partitions that lose or gain a row. The edits are read
+    several times and should come from files. Then Spark also knows if they are few enough to
+    broadcast, in which case the stored rows are not shuffled.
     """
-    with staged(batch) as edits:
-        edited = edits.count()
-        if not edited and schema == table.schema:
-            table.set_properties(options.get("properties"))
-            return 0
-        inserts = not_deleted(edits, deleted) if deleted else edits
-        touched = None
-        if table.layout.partition_by in key:
-            touched = partitions_of(table, edits)
-        elif table.layout.partition_by:
-            replaced = matching(table.read(), edits, "left_semi")
-            touched = partitions_of(table, union_all([replaced, align(inserts, table.schema)]))
-        kept = matching(table.read(touched), edits, "left_anti")
-        merged = align(kept, schema).union(align(inserts, schema))
-        table.overwrite(merged, touched, schema=schema, **options)
-    return edited
+
+    def joined(stored: DataFrame, how: str) -> DataFrame:
+        if unique:
+            return join_null_safe(stored, edits.select(*map(column, key)), key, how)
+        # A repeated key may be hot. As structs, keys compare with null equal to null.
+        whole = F.struct(*map(column, key)).alias("_key")
+        return lookup_join(stored.select("*", whole), edits.select(whole).distinct(), ["_key"], how)
+
+    inserts = not_deleted(edits, deleted) if deleted else edits
+    touched = None
+    if table.layout.partition_by in key:
+        touched = partitions_of(table, edits)
+    elif table.layout.partition_by:
+        replaced = joined(table.read(), "left_semi")
+        touched = partitions_of(table, union_all([replaced, align(inserts, table.schema)]))
+    schema = options.get("schema", table.schema)
+    kept = joined(table.read(touched), "left_anti")
+    table.overwrite(align(kept, schema).union(align(inserts, schema)), touched, **options)

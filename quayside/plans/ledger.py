@@ -8,6 +8,7 @@ process died half way or a stream replays its last batch, skips the tables that
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.frames import column, join_null_safe, named, union_all
 from quayside.operators.versions import REPLICA, is_live, narrowed, winners
-from quayside.plans.incremental import merge
+from quayside.plans.incremental import replace_keys
 from quayside.schema.specs import Versioning
 from quayside.scratch import staged
 from quayside.sources.tables import Table
@@ -32,18 +33,18 @@ class Ledger:
     versioning: Versioning = REPLICA
     compact_after: int = COMPACT_AFTER
 
-    def advance(self, versions: DataFrame, values: Sequence[str], token: str) -> DataFrame:
-        """Take a batch, and return its keys with the structs ``before`` and ``after``.
+    def advance(self, newest: DataFrame, values: Sequence[str], token: str) -> DataFrame:
+        """Take a batch's winners, and return their keys with the structs ``before`` and ``after``.
 
         Both hold the order columns, ``live`` and ``values``; ``before`` is null for a new key.
-        They are equal where the batch brought only late or repeated versions.
+        They are equal where the batch brought only late or repeated versions. The winners are
+        read twice and should come from files, so that a small batch shuffles nothing else.
         """
         if self.table.has_applied(token):
             return self.table.read_newest()
         key = list(self.versioning.key)
         entry = F.struct(*self.versioning.order, is_live(self.versioning).alias("live"), *values)
-        versions = narrowed(versions, values, self.versioning)
-        offered = winners(versions, self.versioning).select(*key, entry.alias("after"))
+        offered = newest.select(*key, entry.alias("after"))
         unknown = F.lit(None).cast(offered.schema["after"].dataType)
         steps = self.table.properties.get("steps", 0) + 1
         properties = {"token": token, "steps": steps}
@@ -51,14 +52,13 @@ class Ledger:
             self.table.replace(offered.withColumn("before", unknown), properties=properties)
             return self.table.read_newest()
         if steps % self.compact_after == 0:
-            newest = self.table.read().groupBy(*key).agg(F.max("after").alias("after"))
-            self.table.overwrite(newest.withColumn("before", unknown))
-        with staged(offered) as batch:
-            stored = join_null_safe(self.table.read(), batch.select(*key), key, "left_semi")
-            known = stored.select(*key, "after", F.col("after").alias("before"))
-            moves = union_all([known, batch]).groupBy(*key)
-            moves = moves.agg(F.max("after").alias("after"), F.max("before").alias("before"))
-            self.table.append(moves, properties)
+            compacted = self.table.read().groupBy(*key).agg(F.max("after").alias("after"))
+            self.table.overwrite(compacted.withColumn("before", unknown))
+        stored = join_null_safe(self.table.read(), offered.select(*key), key, "left_semi")
+        known = stored.select(*key, "after", F.col("after").alias("before"))
+        moves = union_all([known, offered]).groupBy(*key)
+        moves = moves.agg(F.max("after").alias("after"), F.max("before").alias("before"))
+        self.table.append(moves, properties)
         return self.table.read_newest()
 
 
@@ -83,7 +83,10 @@ class LiveTotals:
         """Add what the batch makes live, and take back what it supersedes."""
         if self.totals.has_applied(token):
             return
-        moves = self.ledger.advance(versions, [*self.by, *self.sums], token)
+        values, versioning = [*self.by, *self.sums], self.ledger.versioning
+        newest = winners(narrowed(versions, values, versioning), versioning)
+        with staged(newest) if self.ledger.table.exists else nullcontext(newest) as batch:
+            moves = self.ledger.advance(batch, values, token)
         sign = F.col("sign")
         signed = {it: (sign * F.coalesce(it, F.lit(0))).cast(to) for it, to in self.sums.items()}
         differences = (
@@ -122,10 +125,11 @@ def follow_replica(model: Table, ledger: Ledger, replica: DataFrame) -> DataFram
         return new.select(*key, F.lit("none").alias("effect"), version).limit(0)
 
     new = new.where(synced_at <= F.lit(until).cast(as_time))
-    moves = ledger.advance(new, [], until)
-    taken_over = moves.where("NOT before <=> after").select(*key)
-    edits = join_null_safe(winners(new, versioning), taken_over, key, "left_semi")
-    merge(model, edits, key, deleted=versioning.is_deleted, properties={"token": until})
+    with staged(winners(new, versioning)) as newest:
+        moves = ledger.advance(newest, [], until)
+        taken_over = moves.where("NOT before <=> after").select(*key)
+        edits = join_null_safe(newest, taken_over, key, "left_semi")
+        replace_keys(model, edits, key, versioning.is_deleted, properties={"token": until})
 
     was_live, now_live = F.col("before.live").eqNullSafe(True), F.col("after.live")
     effect = (

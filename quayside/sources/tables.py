@@ -8,6 +8,7 @@ made from, so a job can safely read and replace the same table. A table has one
 
 import json
 import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
@@ -24,6 +25,10 @@ from quayside.frames import align, as_schema, column, literal_rows, row_hash
 # How long running queries may go on reading a load after it was replaced.
 READER_GRACE = timedelta(hours=6)
 
+# A stream appends every minute. After this many appends, its small loads are rewritten as one.
+BUNDLE_EVERY = 100
+SMALL_LOAD_BYTES = 256 * 1024 * 1024
+
 _LANES_PER_PARTITION = 16
 _PARTITION_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "date", "string")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -88,6 +93,7 @@ class Pointer:
     layout: Layout = Layout()
     folders: Sequence[str] = ()
     newest: Sequence[str] = ()  # the folders that the last write added
+    appends: int = 0  # since small loads were last bundled
     dropped: Sequence[str] = ()  # former columns that older files may still hold
     properties: Mapping = field(default_factory=dict)
 
@@ -144,7 +150,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the present rows, for readers other than this library."""
-        return [f"{self.location}/data/{folder}" for folder in self._existing().folders]
+        return self._paths(self._existing().folders)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they are now: all, or those of the given partitions."""
@@ -183,7 +189,10 @@ class Table:
         schema: StructType | None = None,
     ) -> None:
         """Add rows. With a new ``schema``, columns that earlier loads lack read as null there."""
+        if self._existing().appends >= BUNDLE_EVERY:
+            self.bundle_small_loads()
         pointer, rows = self._fitted(rows, schema)
+        pointer = replace(pointer, appends=pointer.appends + 1)
         self._load(pointer, rows, lambda written: pointer.folders, properties, audit)
 
     def overwrite(
@@ -205,6 +214,18 @@ class Table:
 
         self._load(pointer, rows, untouched, properties, audit)
 
+    def bundle_small_loads(self) -> None:
+        """Rewrite the small loads as one with well-sized files. The rows stay the same."""
+        pointer = replace(self._existing(), appends=0)
+        sizes = dict(zip(pointer.folders, map(self._files.size, self._paths(pointer.folders))))
+        small = [folder for folder, size in sizes.items() if size < SMALL_LOAD_BYTES]
+        if pointer.layout.partition_by:
+            loads = Counter(map(_partition_of, small))
+            small = [folder for folder in small if loads[_partition_of(folder)] > 1]
+        partition = [pointer.layout.partition_by] if pointer.layout.partition_by else []
+        rows = self._read(pointer, small).hint("rebalance", *partition)
+        self._load(pointer, rows, lambda written: sorted(sizes.keys() - small), None, None)
+
     def set_properties(self, properties: Mapping | None) -> None:
         """Add or change properties without touching the rows."""
         if properties:
@@ -223,8 +244,8 @@ class Table:
 
     def vacuum(self) -> list[str]:
         """Remove the unused loads that this run wrote. Those of other runs are only returned."""
-        in_use, data = self._loads(self._pointer()), f"{self.location}/data"
-        loads = [f"{data}/{name}" for name in self._files.names(data)]
+        in_use = self._loads(self._pointer())
+        loads = self._paths(self._files.names(f"{self.location}/data"))
         return [load for load in loads if load not in in_use and not self._files.remove_own(load)]
 
     def _pointer_path(self, number: int) -> str:
@@ -250,15 +271,17 @@ class Table:
             raise TableNotFoundError(f"there is no table at {self.location}")
         return pointer
 
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.location}/data/{folder}" for folder in folders]
+
     def _loads(self, pointer: Pointer) -> set[str]:
-        return {f"{self.location}/data/{folder.partition('/')[0]}" for folder in pointer.folders}
+        return set(self._paths(folder.partition("/")[0] for folder in pointer.folders))
 
     def _read(self, pointer: Pointer, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(pointer.schema)
         if not folders:
             return literal_rows(self.spark, [], schema)
-        paths = [f"{self.location}/data/{folder}" for folder in folders]
-        layout = pointer.layout
+        paths, layout = self._paths(folders), pointer.layout
         reader = self.spark.read.format(layout.file_format).options(**layout.options)
         if not layout.partition_by:
             return reader.load(paths, schema=schema)

@@ -9,10 +9,11 @@ from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayside.frames import row_hash, tasks_for
+from quayside.frames import tasks_for
 from quayside.sources.warehouse import Warehouse
 
 # Takes a batch and a token that is the same if, and only if, that batch is delivered again.
@@ -78,7 +79,10 @@ def replay(
     if files < batches:
         path, files = _inbox(warehouse, name), batches * tasks_for(rows, batches)
         if not warehouse.files.exists(f"{path}/_SUCCESS"):
-            deliver(warehouse, name, rows.repartitionByRange(files, columns[0], row_hash(rows)))
+            # The task that read a row tells apart even a flood of rows from one instant.
+            tagged = rows.withColumn("_task", F.spark_partition_id())
+            cut = tagged.repartitionByRange(files, columns[0], "_task").drop("_task")
+            deliver(warehouse, name, cut)
     return _file_stream(spark, path, rows.schema, -(-files // batches))
 
 

@@ -23,7 +23,6 @@ from quayside.schema.specs import TableSpec
 from quayside.scratch import cached
 from quayside.session import in_parallel
 from quayside.sources.jdbc import RemoteDatabase
-from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.feeds import follow, progress_folder, read_feed
 from quayside.streaming.mirror_config import MirrorConfig
@@ -37,6 +36,8 @@ QUARANTINE_SCHEMA = (
     "destination string, reason string"
 )
 
+_CHANGE_COLUMNS = ("lsn", "source_table", "op", "row_id", "old_id", "received_at")
+
 Sources = Mapping[str, DataFrame]
 
 
@@ -162,39 +163,35 @@ class Mirror:
     def apply(self, changes: DataFrame, token: str) -> None:
         """Store one batch. It is parsed once, and tables that already have it are skipped."""
         replicas, fields = self.replicas, self._fields(changes)
-        images = {
-            f"_for_{name}": F.when(it.takes(), it.parse(fields[name]))
-            for name, it in replicas.items()
-        }
-        parsed = spread(changes).select(
-            "lsn", "source_table", "op", "row_id", "old_id", "received_at", *named(images)
-        )
-
-        def fault(name: str) -> Column:
-            return replicas[name].fault(F.col(f"_for_{name}.payload"))
-
-        def store(table: Table) -> None:
-            name = table.name
-            if table is not self.quarantine:
-                sound = parsed.where(replicas[name].takes() & fault(name).isNull())
-                replicas[name].append(sound.select("*", f"_for_{name}.*"), fields[name], token)
-                return
-            reasons = {name: F.when(it.takes(), fault(name)) for name, it in replicas.items()}
-            by_name = F.map_from_arrays(F.lit(list(reasons)), F.array(*reasons.values()))
-            skipped = (
-                parsed.where(F.coalesce(*reasons.values()).isNotNull())
-                .select("*", F.explode(by_name).alias("destination", "reason"))
-                .where("reason IS NOT NULL")
-            )
-            table.append(skipped.select(table.schema.names), {"token": token})
+        images = {f"_for_{name}": it.parse(fields[name]) for name, it in replicas.items()}
+        parsed = spread(changes).select(*_CHANGE_COLUMNS, *named(images))
+        faults = {name: it.fault(F.col(f"_for_{name}.payload")) for name, it in replicas.items()}
+        shares = {name: it.takes() & faults[name].isNull() for name, it in replicas.items()}
+        shares[self.quarantine.name] = F.coalesce(*faults.values()).isNotNull()
+
+        def store(name: str) -> None:
+            rows = parsed.where(shares[name])
+            if name in replicas:
+                replicas[name].append(rows.select("*", f"_for_{name}.*"), fields[name], token)
+            else:
+                self._hold_back(rows, faults, token)
 
-        tables = [self.quarantine, *(it.table for it in replicas.values())]
-        pending = [table for table in tables if not table.has_applied(token)]
         with cached(parsed):
+            # Most batches leave most tables idle, and those get no empty load.
+            found = parsed.select([F.bool_or(share) for share in shares.values()]).first()
+            busy = [name for name, has_rows in zip(shares, found) if has_rows]
+            pending = [name for name in busy if not self.warehouse.table(name).has_applied(token)]
             in_parallel(self.warehouse.spark, store, pending)
         if self.config.add_new_columns:
             self._update_views()
 
+    def _hold_back(self, changes: DataFrame, faults: Mapping[str, Column], token: str) -> None:
+        """Quarantine changes, once for each destination that finds a fault with them."""
+        by_destination = F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values()))
+        judged = changes.select("*", F.explode(by_destination).alias("destination", "reason"))
+        skipped = judged.where("reason IS NOT NULL").select(self.quarantine.schema.names)
+        self.quarantine.append(skipped, {"token": token})
+
     def _update_views(self) -> None:
         """Let the views that exist follow a change of their tables' columns."""
         for replica in self.replicas.values():

@@ -65,7 +65,7 @@ class MirrorConfig:
 
     def validate(self, sources: Collection[str] | None, declared: Collection[str]) -> None:
         """Fail with all faulty mappings at once. Without ``sources`` their side is not checked."""
-        faults = []
+        faults = [] if self.mappings else ["it maps no table"]
         for it in self.mappings:
             try:
                 if sources is not None and it.source_table not in sources:

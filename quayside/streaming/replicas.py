@@ -130,12 +130,13 @@ class Replica:
         image = F.expr(ROW_IMAGE)
         payload = json_record(image, as_sent).cast(as_columns.toNullable()).alias("payload")
         sent = [F.json_object_keys(image).alias("sent")] if self.mapping.long_columns else []
-        return F.struct(payload, *sent)
+        return F.when(self.takes(), F.struct(payload, *sent))
 
     def fault(self, payload: Column) -> Column:
-        """Why a change with this parsed ``payload`` cannot be stored; null if it can."""
+        """Why a change for this replica cannot be stored, given its ``payload``; or null."""
         return (
-            F.when(refused_by_identity(F.lit(self.mapping.replica_identity)), "no_replica_identity")
+            F.when(~self.takes(), None)
+            .when(refused_by_identity(F.lit(self.mapping.replica_identity)), "no_replica_identity")
             .when(is_delete(), None)
             .when(payload.isNull(), "unreadable")
             .when(payload[MISFIT].isNotNull(), "wrong_type")

@@ -24,7 +24,8 @@ IDS = [*range(-2, 38), 2**40, -(2**62), 2**62]
 NAN, INFINITY = float("nan"), float("inf")
 TICK = timedelta(microseconds=1)
 
-TEXTS = ["", " ", "XA", "xa", "XA ", "null", 'a"b\\c', "1\n2\t", "é", "e\u0301", "😀", "\uffee", "{}"]
+NON_ASCII = ["é", "é", "😀", "￮"]
+TEXTS = ["", " ", "XA", "xa", "XA ", "null", 'a"b\\c', "1\n2\t", *NON_ASCII, "{}"]
 EMAILS = ["a@example.com", "a@b@example.org", "nobody", "@", "", "é@😀"]
 STATUSES = ["done", "done", "booked", "cancelled", "missed", "Done", "", "x' or '1'='1", "😀"]
 AMOUNTS = ["0.00", "10.00", "9.99", "-0.01", "25.50", "9999999999.99", "-9999999999.99"]

@@ -1,5 +1,6 @@
 """Tables publish whole writes or nothing, and touch no more than they must."""
 
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import ConcurrentWriteError, SchemaChangeError, TableNotFoundError
 from quayside.files import Files
+from quayside.sources import tables
 from quayside.sources.tables import Layout, Table
 from tests.builders import failing_at
 from tests.compare import assert_rows, plan_of
@@ -104,6 +106,28 @@ def test_sorted_files_follow_the_key_and_do_not_overlap(spark, warehouse):
     assert table.read().count() == 600
 
 
+@pytest.mark.parametrize("layout", [Layout(), BY_PART])
+def test_small_appends_are_bundled_without_changing_rows(warehouse, frame, monkeypatch, layout):
+    monkeypatch.setattr(tables, "BUNDLE_EVERY", 2)
+    table = warehouse.store("t", frame([(0, 0)], SCHEMA), layout)
+    for number in range(1, 6):
+        table.append(frame([(number, 1)], SCHEMA), {"token": str(number)})
+    assert_rows(table.read(), [(number, min(number, 1)) for number in range(6)])
+    assert_rows(table.read_newest(), [(5, 1)])
+    assert len(table.folders()) <= 3 and table.has_applied("5")
+
+
+def test_replaced_loads_are_removed_once_readers_had_their_time(warehouse, frame, monkeypatch):
+    table = warehouse.store("t", frame([(1, 1)], SCHEMA))
+    (first,) = table.folders()
+    table.overwrite(frame([(2, 2)], SCHEMA))
+    assert Path(first).exists()
+    monkeypatch.setattr(tables, "READER_GRACE", timedelta(0))
+    table.set_properties({"note": "later"})
+    assert not Path(first).exists()
+    assert_rows(table.read(), [(2, 2)])
+
+
 def test_only_folders_that_this_run_made_are_ever_removed(warehouse, frame):
     table = warehouse.store("t", frame([(1, 1)], SCHEMA))
     (own,) = table.folders()
