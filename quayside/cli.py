@@ -12,7 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from quayside.errors import QuaysideError, RunFailedError
-from quayside.plans.registry import as_toml, export_schemas
 from quayside.project import Project
 from quayside.project_file import read_project
 from quayside.scratch import cached
@@ -50,6 +49,11 @@ def replicate(project: Project, given: Namespace) -> None:
         project.warehouse.spark.streams.awaitAnyTermination()
 
 
+def synthesize(project: Project, given: Namespace) -> None:
+    """Install the mirrors from synthetic rows, to try the models without real data."""
+    project.synthesize(given.rows, given.seed)
+
+
 def resync(project: Project, given: Namespace) -> None:
     """Replace what mirrors hold by a fresh snapshot."""
     for mirror in project.mirrors(given.mirrors):
@@ -111,14 +115,12 @@ def freshness(project: Project, given: Namespace) -> None:
 
 def describe(project: Project, given: Namespace) -> None:
     """Rebuild models, and print the columns of all described models for the project file."""
-    models, variables = project.config.models, project.config.variables
-    registry = export_schemas(project.warehouse, models, given.models, variables=variables)
-    print(as_toml(registry.read()))
+    print(project.describe(given.models))
 
 
 def query(project: Project, given: Namespace) -> None:
     """Run a statement over the warehouse, and show its first rows or export all of them."""
-    rows = project.warehouse.sql(given.statement, {**project.config.variables, **dict(given.var)})
+    rows = project.sql(given.statement, dict(given.var))
     if given.export:
         print("\n".join(export(rows, given.export, given.format).folders()))
     else:
@@ -147,7 +149,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    actions = [build, refresh, replicate, resync, status, compact, uninstall]
+    actions = [build, refresh, replicate, synthesize, resync, status, compact, uninstall]
     of = {it: command(it) for it in [*actions, run, test, freshness, describe, query]}
     for it in (replicate, status, compact):
         of[it].add_argument("mirrors", nargs="*", help="by default all")
@@ -158,6 +160,8 @@ def _parser() -> ArgumentParser:
     for it in (build, run):
         of[it].add_argument("--threads", type=int, default=4, help="models to build side by side")
     of[replicate].add_argument("--follow", action="store_true", help="keep running")
+    of[synthesize].add_argument("--rows", type=int, default=1000, help="per table")
+    of[synthesize].add_argument("--seed", type=int, default=0)
     of[resync].add_argument("--position", type=int, default=0, help="the snapshot's log position")
     of[run].add_argument("--select", nargs="+", default=[], help="NAME, tag:TAG, +NAME or NAME+")
     of[run].add_argument("--exclude", nargs="+", default=[], help="selectors to leave out")

@@ -24,12 +24,13 @@ ARGUMENTS = {
     "accepted_values": {"values"},
     "range": {"min", "max"},
     "expression": {"holds"},
+    "no_rows": set(),
     "unique": set(),
     "unique_key": set(),
     "relationships": {"to", "field"},
     "related_expression": {"to", "field", "holds"},
 }
-_SINGLE_ROW_KINDS = ("not_null", "accepted_values", "range", "expression")
+_SINGLE_ROW_KINDS = ("not_null", "accepted_values", "range", "expression", "no_rows")
 
 
 def _names(names: str | Sequence[str]) -> list[str]:
@@ -43,7 +44,8 @@ class DataTest:
     Nulls pass, except that they fail ``not_null`` and that ``unique_key``, unlike ``unique``,
     takes null for a value like any other. ``expression`` takes an SQL condition that ``holds`` for
     every row. ``relationships`` wants a row in the table ``to`` with an equal ``field``, and
-    ``related_expression`` takes a condition in which ``related`` stands for that row.
+    ``related_expression`` takes a condition in which ``related`` stands for that row. ``no_rows``
+    is for a view or statement that selects what should not exist.
     """
 
     name: str
@@ -57,7 +59,7 @@ class DataTest:
             raise ConfigError(f"the test {self.name} has the unknown kind {self.kind!r}")
         if set(self.arguments) != (needed := ARGUMENTS[self.kind]):
             raise ConfigError(f"the test {self.name} takes the arguments {sorted(needed)}")
-        if not self.column and self.kind != "expression":
+        if not self.column and self.kind not in ("expression", "no_rows"):
             raise ConfigError(f"the test {self.name} needs a column")
 
     @property
@@ -78,7 +80,7 @@ def _row_fails(test: DataTest) -> Column:
     if test.kind == "range":
         low, high = literal(given["min"]), literal(given["max"])
         return ~test.every_column(lambda it: it.between(low, high))
-    return ~F.expr(given["holds"])
+    return F.lit(True) if test.kind == "no_rows" else ~F.expr(given["holds"])
 
 
 def _related(test: DataTest, tables: Tables) -> DataFrame:

@@ -87,15 +87,20 @@ class Model:
 
     def __post_init__(self):
         is_view = self.materialized == "view"
-        changes_rows = self.columns or self.column_types or self.stamp_run_id
+        needs_rows = self.enforce_contract or self.column_types or self.stamp_run_id
         needs_key = self.strategy in ("merge", "delete_insert") or self.materialized == "snapshot"
+        partitioned = bool(self.layout.partition_by)
+        is_batched = self.materialized == "batched"
+        unsliced = isinstance(self.definition, str) and ":batch_start" not in self.definition
         faults = {
             "an unknown materialization": self.materialized not in MATERIALIZATIONS,
             "an unknown strategy": self.strategy not in STRATEGIES,
             "no statement to store as a view": is_view and not isinstance(self.definition, str),
-            "settings that a view cannot apply": is_view and changes_rows,
+            "settings that a view cannot apply": is_view and needs_rows,
             "no unique key": needs_key and not self.unique_key,
-            "no range to build in batches": self.materialized == "batched" and not self.batches,
+            "no range to build in batches": is_batched and not self.batches,
+            "a statement that ignores :batch_start": is_batched and unsliced,
+            "no partitions to overwrite": self.strategy == "insert_overwrite" and not partitioned,
         }
         if found := [fault for fault, applies in faults.items() if applies]:
             raise ConfigError(f"the model {self.name} has {' and '.join(found)}")
@@ -129,7 +134,7 @@ def build(model: Model, run: Run) -> int | None:
     """Store a model as it is configured, and return the number of rows that this brought in."""
     table = run.warehouse.table(model.name)
     if model.materialized == "view":
-        run.warehouse.create_view(model.name, model.definition, run.variables)
+        run.warehouse.create_view(model.name, model.definition, run.variables, model.columns)
         return None
     if model.full_refresh is not None:
         run = replace(run, full_refresh=model.full_refresh)

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from quayside.errors import ConfigError
 from quayside.frames import union_all
 from quayside.functions.times import utc_now
+from quayside.operators.factories import synthetic_rows
 from quayside.operators.freshness import Freshness
 from quayside.operators.quality import DataTest
 from quayside.plans.checks import Outcome, run_tests, store_failing_rows
 from quayside.plans.loads import refresh_project
 from quayside.plans.models import Model
+from quayside.plans.registry import as_toml, export_schemas
 from quayside.plans.runs import RunResult, run_models
+from quayside.schema.identifiers import source_table
 from quayside.schema.specs import TableSpec
 from quayside.sources.datasets import read_table, table_path
 from quayside.sources.jdbc import RemoteDatabase
@@ -40,11 +43,14 @@ class ProjectConfig:
     """What a project declares. ``quayside.project_file`` reads it from a folder.
 
     ``inputs``, the ``feeds`` of the mirrors and the ``snapshots`` of their source tables all name
-    Parquet tables in the data folder. Each seed comes with the folder of its files.
+    Parquet tables in the data folder. ``remote_tables`` are read in place from the source
+    database. Each seed comes with the folder of its files, and a test may name one of the
+    ``test_statements`` as its table.
     """
 
     variables: Mapping[str, Any] = field(default_factory=dict)
     inputs: Sequence[str] = ()
+    remote_tables: Mapping[str, str] = field(default_factory=dict)
     snapshots: Mapping[str, str] = field(default_factory=dict)
     destinations: Sequence[TableSpec] = ()
     mirrors: Sequence[MirrorConfig] = ()
@@ -52,6 +58,7 @@ class ProjectConfig:
     seeds: Sequence[tuple[Seed, str]] = ()
     models: Sequence[Model] = ()
     tests: Sequence[DataTest] = ()
+    test_statements: Mapping[str, str] = field(default_factory=dict)
     freshness: Sequence[FreshnessRule] = ()
 
 
@@ -63,6 +70,7 @@ class Project:
     warehouse: Warehouse
     data_dir: str
     database: RemoteDatabase | None = None
+    _attached: set[str] = field(default_factory=set, init=False, repr=False)
 
     def refresh(self) -> None:
         """Link the input tables, create the audit table and load the seeds."""
@@ -106,17 +114,50 @@ class Project:
             run_mirror(self.warehouse, mirror.config, declared, sources, feed, run_time)
             mirror.create_views()
 
+    def synthesize(self, count: int, seed: int = 0) -> None:
+        """Install the mirrors from synthetic rows, to try the models without any real data."""
+        spark, now = self.warehouse.spark, utc_now()
+        for mirror in self.mirrors():
+            if mirror.installed:
+                raise ConfigError(f"the mirror {mirror.config.name} is already installed")
+            sources = {
+                it.mapping.source_table: synthetic_rows(
+                    spark, it.declared, count, now, seed, key=it.mapping.key
+                )
+                for it in mirror.replicas.values()
+            }
+            mirror.install(sources, now)
+            mirror.create_views()
+
+    def sql(self, statement: str, variables: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run a statement, with ``variables`` laid over the project's own."""
+        self._attach_remote_tables()
+        return self.warehouse.sql(statement, {**self.config.variables, **(variables or {})})
+
     def run(self, variables: Mapping[str, Any] | None = None, **options) -> RunResult:
         """Build models as ``run_models`` does, with ``variables`` laid over the project's own."""
+        self._attach_remote_tables()
         variables = {**self.config.variables, **(variables or {})}
         return run_models(self.warehouse, self.config.models, variables=variables, **options)
 
+    def describe(self, names: Sequence[str]) -> str:
+        """Rebuild the named models, and return the columns of all described ones as TOML."""
+        models, variables = self.config.models, self.config.variables
+        self._attach_remote_tables()
+        return as_toml(export_schemas(self.warehouse, models, names, variables=variables).read())
+
     def test(self, store_failures: bool = False) -> Outcome:
         """Run the data tests, and if asked keep the rows that fail them."""
-        outcome = run_tests(self.warehouse, self.config.tests)
+        self._attach_remote_tables()
+        statements = self.config.test_statements
+
+        def table(name: str) -> DataFrame:
+            return self.sql(statements[name]) if name in statements else self.warehouse.read(name)
+
+        outcome = run_tests(self.warehouse, self.config.tests, table)
         if store_failures:
             runnable = [it for it in self.config.tests if it.name not in outcome.broken]
-            store_failing_rows(self.warehouse, runnable)
+            store_failing_rows(self.warehouse, runnable, table)
         return outcome
 
     def check_freshness(self, check_time: datetime | None = None) -> DataFrame:
@@ -136,3 +177,12 @@ class Project:
         self.replicate()
         self.run(threads=threads).raise_for_errors()
         self.test().raise_for_failures()
+
+    def _attach_remote_tables(self) -> None:
+        """Make remote tables known to this session only, as the connection must not be stored."""
+        for name in self.config.remote_tables.keys() - self._attached:
+            if not self.database:
+                raise ConfigError(f"the remote table {name} needs a source database")
+            schema, table = source_table(self.config.remote_tables[name]).split(".")
+            self.database.scan(self.warehouse.spark, schema, table).createOrReplaceTempView(name)
+            self._attached.add(name)

@@ -1,4 +1,7 @@
-"""Reading a project from a folder: ``project.toml``, ``models/NAME.sql`` and ``seeds/NAME/``.
+"""Reading a project from its folder.
+
+The folder holds ``project.toml``, the models in ``models/NAME.sql``, the files of each seed in
+``seeds/NAME/``, and in ``tests/NAME.sql`` statements that must select no rows.
 
 The keys of each section are the fields of the class that it describes, such as ``Model`` or
 ``MirrorConfig``. A length of time is written as ``{ hours = 12 }``.
@@ -25,6 +28,7 @@ PROJECT_FILE = "project.toml"
 SECTIONS = (
     "variables",
     "inputs",
+    "remote_tables",
     "snapshots",
     "destinations",
     "mirror_defaults",
@@ -59,16 +63,20 @@ def read_project(folder: str | Path) -> ProjectConfig:
         raise ConfigError(f"{PROJECT_FILE} has the unknown sections {unknown}")
     section = {name: document.get(name, {}) for name in SECTIONS}
     mirrors = {name: section["mirror_defaults"] | own for name, own in section["mirrors"].items()}
+    tests = [_made(partial(DataTest, name), name, it) for name, it in section["tests"].items()]
+    statements = _statements(folder / "tests")
     return ProjectConfig(
         variables=section["variables"],
         inputs=list(section["inputs"]),
+        remote_tables=section["remote_tables"],
         snapshots=section["snapshots"],
         destinations=[_table(*entry) for entry in section["destinations"].items()],
         mirrors=[_mirror(*entry) for entry in mirrors.items()],
         feeds={name: settings["feed"] for name, settings in mirrors.items() if "feed" in settings},
         seeds=[_seed(folder, *entry) for entry in section["seeds"].items()],
         models=_models(folder, section["model_defaults"], section["models"]),
-        tests=[_made(partial(DataTest, name), name, it) for name, it in section["tests"].items()],
+        tests=[*tests, *(DataTest(name, "no_rows", f"tests/{name}") for name in statements)],
+        test_statements={f"tests/{name}": statement for name, statement in statements.items()},
         freshness=[_freshness(*entry) for entry in section["freshness"].items()],
     )
 
@@ -118,20 +126,24 @@ def _seed(folder: Path, name: str, settings: Mapping) -> tuple[Seed, str]:
     return _made(partial(Seed, name), name, settings), files
 
 
+def _statements(folder: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}
+
+
 def _models(folder: Path, defaults: Mapping, settings: Mapping) -> list[Model]:
-    files = {path.stem: path for path in sorted((folder / "models").glob("*.sql"))}
-    if missing := sorted(settings.keys() - files.keys()):
+    statements = _statements(folder / "models")
+    if missing := sorted(settings.keys() - statements.keys()):
         raise ConfigError(f"the models {missing} have settings but no statement")
     return [
         _made(
-            partial(Model, name, path.read_text(encoding="utf-8")),
+            partial(Model, name, statement),
             name,
             {**defaults, **settings.get(name, {})},
             columns=partial(_table, name),
             layout=partial(_made, Layout, name),
             batches=partial(_made, RangeBatches, name, size=_length),
         )
-        for name, path in files.items()
+        for name, statement in statements.items()
     ]
 
 

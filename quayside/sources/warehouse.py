@@ -2,8 +2,9 @@
 
 import json
 import re
+import threading
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,17 @@ from quayside.files import Files
 from quayside.frames import column, quote
 from quayside.functions.sql import register_functions
 from quayside.functions.times import literal
+from quayside.operators.masking import apply_masking
+from quayside.schema.specs import ColumnSpec, TableSpec
 from quayside.scratch import scratch_folder
 from quayside.sources.tables import Layout, Table
 
 _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 
+# Warehouses in one session share its view names. This lock is held from registering a
+# statement's tables until Spark has resolved them.
+_RESOLVING = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Name:
@@ -72,8 +79,9 @@ class Warehouse:
             return self.spark.read.schema(table.schema).parquet(properties["linked_path"])
         if "statement" not in properties:
             return table.read()
-        self.register([name])
-        return self.spark.table(quote(name))
+        with _RESOLVING:
+            self.register([name])
+            return self.spark.table(quote(name))
 
     def store(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> Table:
         """Create or replace a table from ``rows``, and return it."""
@@ -81,15 +89,25 @@ class Warehouse:
         table.replace(rows, layout)
         return table
 
-    def create_view(self, name: str, statement: str, variables: Mapping | None = None) -> None:
-        """Create or replace a view. It stores no rows, only its statement and its variables.
+    def create_view(
+        self,
+        name: str,
+        statement: str,
+        variables: Mapping | None = None,
+        masked_as: TableSpec | None = None,
+    ) -> None:
+        """Create or replace a view. It stores no rows, only its statement, variables and masks.
 
         The variables are stored as JSON, so a time among them is bound as text.
         """
         used = {key: it for key, it in (variables or {}).items() if f":{key}" in statement}
-        view = json.loads(json.dumps({"statement": statement, "variables": used}, default=str))
-        self._register_view(name, view, {name})
-        self.table(name).create(self.spark.table(quote(name)).schema, properties=view)
+        columns = [asdict(it) for it in masked_as.columns] if masked_as else []
+        view = {"statement": statement, "variables": used, "columns": columns}
+        view = json.loads(json.dumps(view, default=str))
+        with _RESOLVING:
+            self._register_view(name, view, {name})
+            schema = self.spark.table(quote(name)).schema
+        self.table(name).create(schema, properties=view)
 
     def link(self, name: str, path: str) -> None:
         """Make Parquet files that live elsewhere available as a view of the columns they have."""
@@ -109,14 +127,16 @@ class Warehouse:
         """
         parameters = parameters or {}
         named = [value.name for value in parameters.values() if isinstance(value, Name)]
-        self.register(self._mentioned_in(" ".join([statement, *named])))
-        register_functions(self.spark, statement)
-        rows = self.spark.sql(statement, _bound(parameters))
+        with _RESOLVING:
+            self.register(self._mentioned_in(" ".join([statement, *named])))
+            register_functions(self.spark, statement)
+            rows = self.spark.sql(statement, _bound(parameters))
         return rows if columns is None else rows.select(*map(column, columns))
 
     def register(self, names: Iterable[str]) -> None:
         """Make tables and views known to ``spark.sql``. They follow this object's later writes."""
-        self._register(names, set())
+        with _RESOLVING:
+            self._register(names, set())
 
     def _register(self, names: Iterable[str], done: set[str]) -> None:
         for name in names:
@@ -131,10 +151,15 @@ class Warehouse:
                 self._registered.add(name)
 
     def _register_view(self, name: str, view: Mapping, done: set[str]) -> None:
-        self._register(self._mentioned_in(view["statement"]), done)
-        register_functions(self.spark, view["statement"])
-        definition = f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} AS {view['statement']}"
-        self.spark.sql(definition, _bound(view["variables"]))
+        statement, variables = view["statement"], _bound(view["variables"])
+        self._register(self._mentioned_in(statement), done)
+        register_functions(self.spark, statement)
+        if view["columns"]:
+            spec = TableSpec(name, tuple(ColumnSpec(**it) for it in view["columns"]))
+            masked = apply_masking(self.spark.sql(statement, variables), spec)
+            masked.createOrReplaceTempView(quote(name))
+        else:
+            self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {quote(name)} AS {statement}", variables)
         self._registered.add(name)
 
     def _refresh(self, table: Table) -> None:

@@ -164,8 +164,12 @@ class Mirror:
         """Store one batch. It is parsed once, and tables that already have it are skipped."""
         replicas, fields = self.replicas, self._fields(changes)
         images = {f"_for_{name}": it.parse(fields[name]) for name, it in replicas.items()}
-        parsed = spread(changes).select(*_CHANGE_COLUMNS, *named(images))
-        faults = {name: it.fault(F.col(f"_for_{name}.payload")) for name, it in replicas.items()}
+        verdicts = {
+            f"_fault_{name}": it.fault(F.col(f"_for_{name}.payload"))
+            for name, it in replicas.items()
+        }
+        parsed = spread(changes).select(*_CHANGE_COLUMNS, *named(images)).withColumns(verdicts)
+        faults = {name: F.col(f"_fault_{name}") for name in replicas}
         shares = {name: it.takes() & faults[name].isNull() for name, it in replicas.items()}
         shares[self.quarantine.name] = F.coalesce(*faults.values()).isNotNull()
 

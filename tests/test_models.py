@@ -15,6 +15,7 @@ from quayside.plans.registry import as_toml, export_schemas
 from quayside.plans.runs import run_models, select_models
 from quayside.schema.specs import TableSpec
 from quayside.sources.tables import Layout
+from quayside.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 
 SCHEMA = "id bigint, value int"
@@ -65,6 +66,8 @@ def test_a_cycle_is_an_error():
         {"materialized": "cube"},
         {"materialized": "incremental", "strategy": "merge"},
         {"materialized": "batched"},
+        {"materialized": "batched", "batches": RangeBatches("id", 0, 9, 3)},
+        {"materialized": "incremental", "strategy": "insert_overwrite"},
         {"stamp_run_id": True},
     ],
 )
@@ -133,6 +136,15 @@ def test_a_full_refresh_replaces_rows_and_columns_unless_forbidden(warehouse, so
     assert_rows(warehouse.read("m"), [(Decimal(1),)])
 
 
+def test_a_view_stays_masked_in_every_session(spark, warehouse, source):
+    columns = {"id": "Int64", "value": {"data_type": "Int32", "masking_policy": "null_mask"}}
+    source((1, 1))
+    run_models(warehouse, [Model("m", EVERYTHING, columns=TableSpec.of("m", columns))])
+    source((2, 2))
+    for opened in (warehouse, Warehouse(spark.newSession(), warehouse.root)):
+        assert_rows(opened.sql("SELECT * FROM m"), [(2, None)])
+
+
 def test_a_view_can_become_a_table_and_back(warehouse, source):
     for number, materialized in enumerate(["view", "incremental", "view"]):
         source((number, 0))

@@ -98,6 +98,7 @@ def test_seeds_models_and_tests_from_the_command_line(project, quayside, warehou
     files = {
         "seeds/statuses/all.csv": "status,label\ndone,paid\nmissed,lost\n",
         "models/chosen.sql": "SELECT * FROM statuses WHERE label = :label;\n",
+        "tests/nothing_lost.sql": "SELECT * FROM chosen WHERE label <> :label",
         "models/days.sql": "SELECT date_id(:batch_start) AS first_day",
     }
     folder = project(PROJECT, files)
@@ -106,7 +107,7 @@ def test_seeds_models_and_tests_from_the_command_line(project, quayside, warehou
     code, output = quayside(folder, "run", "--exclude", "days", "--var", "label=lost")
     assert code == 0 and "chosen: success" in output and "days" not in output
     code, output = quayside(folder, "test", "--store-failures")
-    assert code == 1 and "known_label" in output
+    assert code == 1 and "did not pass: known_label, nothing_lost" in output
     assert_rows(warehouse.read("failures_known_label"), [("missed", "lost")])
     assert "missed" in quayside(folder, "query", "SELECT * FROM chosen")[1]
     assert '"label" = "String"' in quayside(folder, "describe", "chosen")[1]
@@ -128,3 +129,10 @@ def test_the_life_of_a_mirror_from_the_command_line(spark, quayside, warehouse,
     assert quayside(BOOKINGS, "uninstall", "other")[0] == 1
     assert quayside(BOOKINGS, "uninstall", "app")[0] == 0
     assert warehouse.names() == ["audit_runs", "replica_profiles"]
+
+
+def test_models_can_be_tried_on_synthetic_rows_but_never_over_a_mirror(quayside, warehouse):
+    for command in (["refresh"], ["synthesize", "--rows", "50"], ["run"], ["test"]):
+        assert quayside(BOOKINGS, *command)[0] == 0
+    assert warehouse.read("dim_accounts").count() == 50
+    assert "already installed" in quayside(BOOKINGS, "synthesize")[1]

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from quayside.errors import ConfigError
 from quayside.plans.audit import AUDIT_TABLE
 from quayside.plans.loads import refresh_project
+from quayside.plans.models import Model
+from quayside.project import Project, ProjectConfig
 from quayside.schema.specs import TableSpec
 from quayside.sources.jdbc import RemoteDatabase
 from quayside.sources.seeds import Seed, read_lines
@@ -80,6 +83,14 @@ def test_a_mirror_takes_its_snapshot_from_the_database(spark, warehouse, databas
     assert warehouse.read("items").count() == len(UNEVEN_IDS)
 
 
+def test_a_model_reads_a_remote_table_without_storing_the_connection(warehouse, database):
+    model = Model("total", "SELECT count(*) AS n FROM remote_items", "table")
+    config = ProjectConfig(remote_tables={"remote_items": "public.items"}, models=[model])
+    Project(config, warehouse, "", database).run().raise_for_errors()
+    assert_rows(warehouse.read("total"), [(len(UNEVEN_IDS),)])
+    assert not any("jdbc" in it.read_text() for it in Path(warehouse.root).rglob("*.json"))
+
+
 def test_connection_details_stay_out_of_logs():
     # The password is made up for the test.
     assert "secret" not in repr(RemoteDatabase("jdbc:x?password=secret", {"password": "secret"}))

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from quayside.errors import ConfigError
 from quayside.scratch import scratch_folder
+from quayside.session import in_parallel
 from quayside.sources.warehouse import Name, Warehouse, export
 from tests.builders import day
 from tests.compare import assert_rows
@@ -76,6 +77,15 @@ def test_a_view_outlives_its_session_and_can_be_replaced(spark, warehouse, items
     assert_rows(reopened.read("second"), [(20240303,)])
 
 
+def test_warehouses_in_one_session_keep_their_tables_apart(spark, warehouse):
+    def own_rows(count: int) -> set[int]:
+        mine = Warehouse(spark, f"{warehouse.root}/{count}")
+        mine.store("t", spark.range(count))
+        return {mine.sql("SELECT * FROM t").count() for _ in range(5)}
+
+    assert in_parallel(spark, own_rows, range(4)) == [{count} for count in range(4)]
+
+
 def test_linked_files_are_read_as_they_are_now(spark, warehouse, tmp_path):
     folder = str(tmp_path / "outside")
     spark.range(1).write.parquet(folder)
