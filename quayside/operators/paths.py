@@ -21,6 +21,9 @@ from quayside.scratch import materialize
 # Skipping around a cycle doubles a link's length without end. No real path is this long.
 _ENDLESS = 2**40
 
+# The settled nodes of this many passes are stored as one table, which keeps plans small.
+_PASSES_PER_BUNDLE = 12
+
 
 @dataclass(frozen=True)
 class _Goal:
@@ -63,6 +66,8 @@ def _solve(nodes: DataFrame, goal: _Goal) -> DataFrame:
     while True:
         following = _follow_links(state, union_all([state, *settled_earlier]), goal)
         settled_earlier.append(state.where("settled"))
+        if len(settled_earlier) > _PASSES_PER_BUNDLE:
+            settled_earlier = [materialize(union_all(settled_earlier))]
         written = Observation()
         state = materialize(following.observe(written, F.bool_or(goal.progress).alias("progress")))
         if not written.get["progress"]:

@@ -26,9 +26,7 @@ def partitions_of(table: Table, rows: DataFrame) -> list | None:
 
 def newer_than_stored(rows: DataFrame, table: Table, cursor: str) -> DataFrame:
     """The rows whose ``cursor`` is above the highest in ``table``; all while it has none."""
-    if not table.exists:
-        return rows
-    highest = table.read().agg(F.max(column(cursor)).cast("string")).first()[0]
+    highest = table.highest(cursor) if table.exists else None
     if highest is None:
         return rows
     # A literal, unlike a subquery, lets every source skip what was loaded before.

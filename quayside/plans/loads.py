@@ -93,8 +93,8 @@ def load_with_defaults(
 
 def next_id(table: Table, name: str) -> int:
     """One more than the highest id in the column ``name``; 1 for an empty or absent table."""
-    highest = table.read().agg(F.max(name)).first()[0] if table.exists else None
-    return (highest or 0) + 1
+    highest = table.highest(name) if table.exists else None
+    return int(highest or 0) + 1
 
 
 def append_numbered(

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,10 @@ def _partition_names(values: Iterable) -> set[str]:
     return {_NULL_PARTITION if value in (None, "") else str(value) for value in spelled}
 
 
+def _fingerprint(folders: Iterable[str]) -> str:
+    return sha256("\n".join(sorted(folders)).encode()).hexdigest()
+
+
 class Table:
     """The table in the folder ``location``.
 
@@ -165,6 +170,22 @@ class Table:
         pointer = self._existing()
         return self._read(pointer, pointer.newest)
 
+    def highest(self, name: str) -> str | None:
+        """The highest value of a column, as text, for a writer that is about to go on from there.
+
+        The answer is remembered, so that after one more append only the new rows are searched.
+        """
+        pointer, memory = self._existing(), f"highest {name}"
+        known, covers = pointer.properties.get(memory, (None, None))
+        searched = pointer.newest
+        if covers != _fingerprint(set(pointer.folders) - set(searched)):
+            known, searched = None, pointer.folders
+        earlier = F.lit(known).cast(self.schema[name].dataType)
+        highest = F.greatest(F.max(column(name)), earlier).cast("string")
+        found = self._read(pointer, searched).select(highest).first()[0]
+        self._publish(pointer, {memory: (found, _fingerprint(pointer.folders))})
+        return found
+
     def create(self, schema: StructType | str, layout: Layout = Layout(), properties=None) -> None:
         """Make this an empty table, whatever it was before."""
         blank = Pointer(self._pointer().number, as_schema(schema).toNullable().jsonValue(), layout)

@@ -46,3 +46,10 @@ def test_a_key_that_moves_back_and_forth_takes_logarithmically_many_passes(frame
         [(lsn, 0, 200, 201 - lsn) for lsn in range(1, 201)],
     )
     assert len(passes) <= 11
+
+
+def test_a_ladder_without_any_single_link_is_climbed_to_its_end(frame, monkeypatch):
+    monkeypatch.setattr(paths, "_PASSES_PER_BUNDLE", 2)
+    ladder = frame([(str(it), [str(it - 1), str(it - 2)]) for it in range(9)], SCHEMA)
+    levels = build_levels(ladder).select("node_id", "build_level")
+    assert_rows(levels, [(str(it), it) for it in range(9)])

@@ -128,6 +128,18 @@ def test_replaced_loads_are_removed_once_readers_had_their_time(warehouse, frame
     assert_rows(table.read(), [(2, 2)])
 
 
+def test_the_highest_value_is_found_without_reading_old_loads_again(warehouse, frame):
+    table = warehouse.store("t", frame([(10, 1)], SCHEMA))
+    assert table.highest("id") == "10"
+    for path in Path(table.folders()[0]).glob("*.parquet"):
+        path.write_text("made unreadable for the test")
+    for number, highest in [(9, "10"), (11, "11"), (None, "11")]:
+        table.append(frame([(number, 1)], SCHEMA))
+        assert table.highest("id") == highest
+    table.overwrite(frame([(3, 1)], SCHEMA))
+    assert table.highest("id") == "3"
+
+
 def test_only_folders_that_this_run_made_are_ever_removed(warehouse, frame):
     table = warehouse.store("t", frame([(1, 1)], SCHEMA))
     (own,) = table.folders()
