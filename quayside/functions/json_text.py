@@ -56,6 +56,7 @@ def _read(text: Column, fields: T.StructType) -> Column:
 
 
 def _is_intact(text: Column) -> Column:
+    """Read without any fields, only a broken object can be a misfit."""
     return _read(text, T.StructType()).eqNullSafe(F.struct(F.expr(f"string(NULL) AS {MISFIT}")))
 
 

@@ -146,7 +146,9 @@ def _cut(rows: DataFrame, sample_from: DataFrame, hot: HotKeys, order: Sequence[
     most = pc.max(pc.list_value_length(fixed["_borders"])).as_py() or 0
     borders = F.broadcast(rows.sparkSession.createDataFrame(fixed, borders.schema))
 
-    # A binary search, one projection per step, counts the borders at or before each row.
+    # A binary search, one projection per step, counts the borders at or before each row. Never
+    # filter on its result, and join on it only null-safely: Spark would inline each step twice
+    # into the next.
     piece = F.col("_piece")
     rows = join_null_safe(rows, borders, hot.key, "left")
     rows = rows.withColumns({"_hot": F.col("_borders").isNotNull(), "_piece": F.lit(0)})

@@ -62,6 +62,7 @@ def _solve(nodes: DataFrame, goal: _Goal) -> DataFrame:
     links = F.transform(targets, lambda it: F.struct(it.alias("target"), F.expr("1L AS steps")))
     state = nodes.select("node", "best", links.alias("links"))
     state = materialize(state.withColumn("settled", F.size("links") == 0))
+    unfinished = (F.bool_or(goal.progress) & ~F.bool_and("settled")).alias("unfinished")
     settled_earlier = []
     while True:
         following = _follow_links(state, union_all([state, *settled_earlier]), goal)
@@ -69,8 +70,8 @@ def _solve(nodes: DataFrame, goal: _Goal) -> DataFrame:
         if len(settled_earlier) > _PASSES_PER_BUNDLE:
             settled_earlier = [materialize(union_all(settled_earlier))]
         written = Observation()
-        state = materialize(following.observe(written, F.bool_or(goal.progress).alias("progress")))
-        if not written.get["progress"]:
+        state = materialize(following.observe(written, unfinished))
+        if not written.get["unfinished"]:
             return union_all([state, *settled_earlier])
 
 

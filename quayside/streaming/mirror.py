@@ -87,7 +87,7 @@ class Mirror:
         A mirror without an initial snapshot needs no ``sources``.
         """
         wants_rows = self.config.do_initial_snapshot or self.config.initial_snapshot_only
-        self.config.validate((sources or {}) if wants_rows else sources, self._declared)
+        self._validate((sources or {}) if wants_rows else sources)
         if sources and not wants_rows:
             sources = {name: rows.limit(0) for name, rows in sources.items()}
         missing = [it for it in self.replicas.values() if not it.table.exists]
@@ -108,7 +108,7 @@ class Mirror:
         Readers keep the old table until the new one is complete. If the snapshot's log
         ``position`` is given, changes up to it that are still on their way will be ignored.
         """
-        self.config.validate(sources, self._declared)
+        self._validate(sources)
         self.stop()
         self._snapshot(self.replicas.values(), sources, run_time, position)
 
@@ -154,8 +154,9 @@ class Mirror:
         """
         self.stop()
         progress = [self.progress] if self.installed else []
-        views = filter(self.warehouse.is_view, (it.view for it in self.replicas.values()))
-        tables = [self.quarantine, *map(self.warehouse.table, [*views, *self.replicas])]
+        own = [replica for replica in self.replicas.values() if not replica.is_foreign]
+        views = [self.warehouse.table(it.view) for it in own if self.warehouse.is_view(it.view)]
+        tables = [self.quarantine, *views, *(replica.table for replica in own)]
         left_over = [folder for table in tables for folder in table.drop()]
         files = self.warehouse.files
         return left_over + [it for it in progress if not files.remove_own(it) and files.exists(it)]
@@ -189,6 +190,11 @@ class Mirror:
         if self.config.add_new_columns:
             self._update_views()
 
+    def _validate(self, sources: Sources | None) -> None:
+        self.config.validate(sources, self._declared)
+        if taken := [name for name, replica in self.replicas.items() if replica.is_foreign]:
+            raise ConfigError(f"mirror {self.config.name}: other tables are named {taken}")
+
     def _hold_back(self, changes: DataFrame, faults: Mapping[str, Column], token: str) -> None:
         """Quarantine changes, once for each destination that finds a fault with them."""
         by_destination = F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values()))

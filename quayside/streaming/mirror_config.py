@@ -1,13 +1,15 @@
 """The settings of a mirror, which replicates source tables into the warehouse."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from quayside.errors import ConfigError
 from quayside.operators.changes import REPLICA_IDENTITIES
+from quayside.operators.columns import undeclared
 from quayside.schema.identifiers import destination_table, source_table
+from quayside.schema.specs import TableSpec
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,10 @@ class TableMapping:
     def destination_table(self) -> str:
         return destination_table(self.destination)
 
+    @property
+    def named_columns(self) -> list[str]:
+        return [self.key, *self.long_columns, *self.unbounded_numerics]
+
 
 @dataclass(frozen=True)
 class MirrorConfig:
@@ -63,7 +69,7 @@ class MirrorConfig:
     add_new_columns: bool = False  # fields that the source gains become text columns
     unbounded_numerics_as_text: bool = False  # otherwise decimal(38,18), and null beyond it
 
-    def validate(self, sources: Collection[str] | None, declared: Collection[str]) -> None:
+    def validate(self, sources: Collection[str] | None, declared: Mapping[str, TableSpec]) -> None:
         """Fail with all faulty mappings at once. Without ``sources`` their side is not checked."""
         faults = [] if self.mappings else ["it maps no table"]
         for it in self.mappings:
@@ -72,6 +78,8 @@ class MirrorConfig:
                     faults.append(f"the source {it.source} was not found")
                 if it.destination_table not in declared:
                     faults.append(f"the destination {it.destination} is not declared")
+                elif unknown := undeclared(it.named_columns, declared[it.destination_table].names):
+                    faults.append(f"{it.destination} does not declare the columns {unknown}")
             except ConfigError as error:
                 faults.append(str(error))
             if it.replica_identity not in REPLICA_IDENTITIES.values():

@@ -46,6 +46,11 @@ class Replica:
             synced_at=self.config.synced_at_column,
         )
 
+    @property
+    def is_foreign(self) -> bool:
+        """Whether the destination's name is taken by a table that this mirror did not create."""
+        return self.table.exists and self.table.properties.get("mirror") != self.config.name
+
     @property
     def excluded(self) -> list[str]:
         """The source columns that are never stored, as fixed by the last snapshot."""
@@ -95,6 +100,7 @@ class Replica:
         stated = {_stated_in(name): F.expr("0L") for name in self.mapping.long_columns}
         rows = self._as_stored(align(source, spec.schema), run_time).withColumns(stated)
         properties = {
+            "mirror": self.config.name,
             "token": self.table.properties.get("token"),
             "position": position,
             "excluded": undeclared([*source.columns, *self.mapping.exclude], spec.names),

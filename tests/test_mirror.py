@@ -58,12 +58,29 @@ def test_all_faulty_mappings_are_named_before_anything_is_written(warehouse, sou
         TableMapping("public.missing", "users"),
         TableMapping("public.users", "undeclared"),
         TableMapping("a.b.c.d", "users", replica_identity="most"),
+        TableMapping("users", "users", key="number"),
     ]
-    with pytest.raises(ConfigError, match="public.missing.*undeclared.*a.b.c.d.*most"):
+    with pytest.raises(ConfigError, match="public.missing.*undeclared.*a.b.c.d.*most.*number"):
         run_mirror(warehouse, MirrorConfig("m", mappings), [USERS], sources)
     assert warehouse.names() == []
 
 
+def test_a_mirror_leaves_alone_a_table_that_is_not_its_own(spark, warehouse, sources):
+    table = warehouse.store("users", spark.range(1))
+    mirror = Mirror(warehouse, MirrorConfig("m", [TableMapping("users", "users")]), [USERS])
+    for load in (mirror.install, mirror.resync):
+        with pytest.raises(ConfigError, match="other tables"):
+            load(sources)
+    mirror.uninstall()
+    assert_rows(table.read(), [(0,)])
+
+
+def test_a_batch_writes_only_to_the_tables_that_it_has_rows_for(installed, send):
+    mirror = installed()
+    mirror.catch_up(send(change(5, "D", 1)))
+    assert mirror.quarantine.folders() == []
+
+
 def test_a_snapshot_stores_only_declared_and_bookkeeping_columns(spark, installed):
     replica = installed(soft_delete_column="gone", synced_at_column="seen").replicas["users"]
     files = spark.read.parquet(*replica.table.folders())

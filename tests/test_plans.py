@@ -5,9 +5,16 @@ import re
 import pytest
 
 from quayside.jobs import analysis, changes, loading, monitoring, replication, state, tables
+from quayside.operators.versions import current_state, known_before
+from quayside.sources.datasets import read_table
 from tests.compare import plan_of
 
 
+def tiers_in_january(spark, data_dir):
+    log = known_before(read_table(spark, data_dir, "replica_profiles"), "2024-02-01")
+    return current_state(log, columns=["tier"])
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
@@ -17,6 +24,8 @@ from tests.compare import plan_of
         (tables.copy_with_override, 0),
         (state.current_state_live, 1),
         (state.current_state_last_inserted, 1),
+        (state.current_state_with_tombstones, 1),
+        (state.current_state_composite_key, 1),
         (analysis.key_set_operations, 1),
         (changes.change_publication_filter, 1),
         (monitoring.cpu_rate_extrapolated, 2),
@@ -33,7 +42,8 @@ def test_number_of_shuffles(spark, sample_dir, job, shuffles):
         (changes.change_publication_filter, "In(source_table", "new_row"),
         (monitoring.monitor_dashboard, "GreaterThanOrEqual(ts,", "host"),
         (monitoring.cpu_counter_rate, "EqualTo(metric,", "container_name"),
-        (state.current_state_with_tombstones, "LessThan(_synced_at,", "tags"),
+        (state.current_state_with_tombstones, "IsNotNull(id)", "tags"),
+        (tiers_in_january, "LessThan(_synced_at,", "tags"),
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, job, pushed, unread):

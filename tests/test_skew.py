@@ -53,6 +53,13 @@ def test_a_cut_timeline_equals_a_window(hot_frame):
     assert_rows(scanned.rows, rows_of(plain))
 
 
+def test_a_key_can_be_cut_into_thousands_of_pieces(spark):
+    rows = strained(spark).range(30_000).withColumn("key", F.lit(1))
+    scanned = Timeline.of(rows, ["key"], ["id"]).forward(passed=sum_seen(F.lit(1))).rows
+    assert plan_of(scanned).count("CASE WHEN") < 100
+    assert scanned.where("passed = id").count() == 29_999
+
+
 @pytest.mark.parametrize("following", [False, True])
 def test_an_as_of_join_finds_what_a_search_of_all_pairs_finds(hot_frame, following):
     asking = [(key, n % 40 or None) for key, n in skewed(4, 150, [1, None])]

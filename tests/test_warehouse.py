@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -107,3 +108,12 @@ def test_an_export_takes_the_place_of_the_previous_one(frame, tmp_path, file_for
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = master
+    with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "x")
