@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from quayside.frames import union_all
 from quayside.operators.joins import lookup_join
-from quayside.scratch import materialize
+from quayside.scratch import materialize, scratch_folder
 
 # Skipping around a cycle doubles a link's length without end. No real path is this long.
 _ENDLESS = 2**40
 
-# The settled nodes of this many passes are stored as one table, which keeps plans small.
+# The settled nodes of this many passes are stored as one table, so that scans stay short.
 _PASSES_PER_BUNDLE = 12
 
 
@@ -61,18 +61,27 @@ def _solve(nodes: DataFrame, goal: _Goal) -> DataFrame:
     targets = F.coalesce(F.array_distinct(F.array_compact("targets")), F.array())
     links = F.transform(targets, lambda it: F.struct(it.alias("target"), F.expr("1L AS steps")))
     state = nodes.select("node", "best", links.alias("links"))
-    state = materialize(state.withColumn("settled", F.size("links") == 0))
+    state = state.withColumn("settled", F.size("links") == 0)
+    spark, schema = nodes.sparkSession, state.schema
     unfinished = (F.bool_or(goal.progress) & ~F.bool_and("settled")).alias("unfinished")
-    settled_earlier = []
+    folders = []
+
+    def stored(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(spark, "pass"))
+        return materialize(rows, folders[-1])
+
+    known = state = stored(state)
     while True:
-        following = _follow_links(state, union_all([state, *settled_earlier]), goal)
-        settled_earlier.append(state.where("settled"))
-        if len(settled_earlier) > _PASSES_PER_BUNDLE:
-            settled_earlier = [materialize(union_all(settled_earlier))]
+        # Reading all passes in one scan gives each pass the same plan, whose code Spark reuses.
+        settled = spark.read.schema(schema).parquet(*folders).where("settled")
+        if len(folders) > _PASSES_PER_BUNDLE:
+            folders.clear()
+            settled = stored(settled)
         written = Observation()
-        state = materialize(following.observe(written, unfinished))
+        state = stored(_follow_links(state, known, goal).observe(written, unfinished))
+        known = union_all([state, settled])
         if not written.get["unfinished"]:
-            return union_all([state, *settled_earlier])
+            return known
 
 
 def _follow_links(state: DataFrame, known: DataFrame, goal: _Goal) -> DataFrame:

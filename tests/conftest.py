@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),

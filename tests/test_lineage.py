@@ -39,7 +39,7 @@ def test_the_nearest_root_wins_and_then_the_lowest(frame):
 
 def test_a_key_that_moves_back_and_forth_takes_logarithmically_many_passes(frame, monkeypatch):
     passes = []
-    monkeypatch.setattr(paths, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    monkeypatch.setattr(paths, "materialize", lambda *it: passes.append(1) or materialize(*it))
     moves = [change(lsn, "U", lsn % 2, old_id=1 - lsn % 2) for lsn in range(1, 201)]
     assert_rows(
         final_keys(frame(moves, CHANGE_SCHEMA)).select("lsn", "final_id", "final_lsn", "hops"),

@@ -1,7 +1,7 @@
 """Seeds from delimited files, and tables read in place from a database."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -75,6 +75,20 @@ def test_the_database_applies_filters_and_the_choice_of_columns(spark, database)
     assert "*GreaterThan(a,0)" in plan and "ReadSchema: struct<b:int>" in plan
 
 
+def test_times_are_read_exactly_or_not_at_all(spark, frame, database):
+    rows = [(1, datetime(2024, 3, 10, 2, 30, 0, 1))]
+    frame(rows, "id bigint, at timestamp_ntz").write.jdbc(database.url, '"public"."times"')
+    assert_rows(database.scan(spark, "public", "times"), rows)
+    zones = spark._jvm.java.util.TimeZone
+    utc = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        with pytest.raises(ConfigError, match="user.timezone"):
+            database.scan(spark, "public", "times")
+    finally:
+        zones.setDefault(utc)
+
+
 def test_a_mirror_takes_its_snapshot_from_the_database(spark, warehouse, database):
     config = MirrorConfig("m", [TableMapping("items", "items")], initial_snapshot_only=True)
     declared = [TableSpec.of("items", {"id": "Int64", "a": "Int32"})]
