@@ -62,6 +62,8 @@ def insert_overwrite(
     table: Table, batch: DataFrame, on_schema_change: str = "fail", **options
 ) -> None:
     """Replace, each as a whole, the partitions for which the batch has rows."""
+    if not table.layout.partition_by:
+        raise ConfigError(f"{table.name} has no partitions to overwrite")
     schema = schema_after(table, batch.schema, on_schema_change)
     table.overwrite(align(batch, schema), partitions=[], schema=schema, **options)
 

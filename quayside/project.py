@@ -110,8 +110,10 @@ class Project:
         """
         declared = self.config.destinations
         for mirror in self.mirrors(names):
-            sources, feed = self.sources(mirror) or None, self.feed(mirror)
-            run_mirror(self.warehouse, mirror.config, declared, sources, feed, run_time)
+            config, feed = mirror.config, self.feed(mirror)
+            # Slicing a table costs the source database a scan, so it is only asked when needed.
+            sources = self.sources(mirror) if config.resync or not mirror.is_complete else None
+            run_mirror(self.warehouse, config, declared, sources or None, feed, run_time)
             mirror.create_views()
 
     def synthesize(self, count: int, seed: int = 0) -> None:

@@ -34,8 +34,14 @@ _LANES_PER_PARTITION = 16
 _PARTITION_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "date", "string")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Text formats would otherwise cut times to the millisecond.
+_TIME_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 # Delimited files follow RFC 4180, keep white space, and tell null from empty text.
 _CSV_OPTIONS = {
+    **_TIME_OPTIONS,
     "header": True,
     "escape": '"',
     "multiLine": True,
@@ -53,7 +59,8 @@ class Layout:
 
     Each value of ``partition_by`` gets its own folder; Spark reads an empty text back as null.
     With ``sort_by`` the files of a load are sorted, nulls last, and cover key ranges that do not
-    overlap, so that a lookup can skip nearly all of them.
+    overlap, so that a lookup can skip nearly all of them. End it with a unique column, as rows
+    that are equal in all of it go to one task.
 
     Every task writes a file into each partition that it has rows for. Where one load covers many
     partitions, ``gather`` pays for a shuffle to avoid that many small files.
@@ -68,7 +75,7 @@ class Layout:
     @property
     def options(self) -> Mapping:
         """What Spark needs to write the files and to read the same values back."""
-        return _CSV_OPTIONS if self.file_format == "csv" else {}
+        return {"csv": _CSV_OPTIONS, "json": _TIME_OPTIONS}.get(self.file_format, {})
 
     def write(self, rows: DataFrame, folder: str) -> None:
         partition = [self.partition_by] if self.partition_by else []

@@ -57,6 +57,12 @@ class Mirror:
     def installed(self) -> bool:
         return self.quarantine.exists
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether it is installed with every mapping, so that installing has nothing to copy."""
+        tables = (self.warehouse.table(it.destination_table) for it in self.config.mappings)
+        return self.installed and all(table.exists for table in tables)
+
     @property
     def state(self) -> str:
         """``missing``, ``running`` if its stream runs in this session, or else ``installed``."""
@@ -84,10 +90,10 @@ class Mirror:
         """Check the config, then create each destination that does not exist yet.
 
         So installing again changes nothing, and a stopped snapshot goes on with the missing tables.
-        A mirror without an initial snapshot needs no ``sources``.
+        A mirror that is complete, or takes no initial snapshot, needs no ``sources``.
         """
         wants_rows = self.config.do_initial_snapshot or self.config.initial_snapshot_only
-        self._validate((sources or {}) if wants_rows else sources)
+        self._validate((sources or {}) if wants_rows and not self.is_complete else sources)
         if sources and not wants_rows:
             sources = {name: rows.limit(0) for name, rows in sources.items()}
         missing = [it for it in self.replicas.values() if not it.table.exists]

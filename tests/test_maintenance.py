@@ -69,6 +69,12 @@ def test_a_failed_merge_leaves_the_old_table(warehouse, frame):
     assert_rows(table.read(), [(1, 1)])
 
 
+def test_overwriting_partitions_never_wipes_a_table_without_any(warehouse, frame):
+    table = warehouse.store("t", frame([(1, 1)], SCHEMA))
+    with pytest.raises(ConfigError, match="no partitions"):
+        incremental.insert_overwrite(table, frame([(2, 2)], SCHEMA))
+
+
 def test_a_dropped_column_that_returns_has_lost_its_old_values(warehouse, frame):
     table = warehouse.store("t", frame([(1, 1)], SCHEMA))
     with pytest.raises(SchemaChangeError, match=r"added \['name'\], removed \['part'\]"):

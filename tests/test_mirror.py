@@ -93,6 +93,7 @@ def test_installing_again_changes_nothing(installed, send):
     first = installed()
     first.catch_up(send(change(5, "D", 1)))
     folders = first.replicas["users"].table.folders()
+    first.install(sources=None)
     assert installed().replicas["users"].table.folders() == folders
 
 

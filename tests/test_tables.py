@@ -3,12 +3,18 @@
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.errors import ConcurrentWriteError, SchemaChangeError, TableNotFoundError
+from quayside.errors import (
+    ConcurrentWriteError,
+    ContractError,
+    SchemaChangeError,
+    TableNotFoundError,
+)
 from quayside.files import Files
 from quayside.sources import tables
 from quayside.sources.tables import Layout, Table
@@ -36,11 +42,19 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced_from_itself(warehou
 
 
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.overwrite])
-def test_a_write_that_fails_midway_leaves_nothing_behind(warehouse, frame, write):
+def test_a_write_that_fails_midway_publishes_nothing(warehouse, frame, write):
     table = warehouse.store("t", frame([(1, 1)], SCHEMA))
     with pytest.raises(Exception, match="task lost"):
         write(table, failing_at(frame([(it, 2) for it in range(9)], SCHEMA), 5))
     assert_rows(table.read(), [(1, 1)])
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.append, Table.overwrite])
+def test_a_refused_write_leaves_no_files_behind(warehouse, frame, write):
+    table = warehouse.store("t", frame([(1, 1)], SCHEMA))
+    with pytest.raises(ContractError):
+        write(table, frame([(2, 2)], SCHEMA), audit=Mock(side_effect=ContractError))
+    assert_rows(table.read(), [(1, 1)])
     assert len(list(Path(table.location, "data").iterdir())) == 1
 
 

@@ -12,7 +12,7 @@ from quayside.errors import ConfigError
 from quayside.scratch import scratch_folder
 from quayside.session import in_parallel
 from quayside.sources.warehouse import Name, Warehouse, export
-from tests.builders import day
+from tests.builders import day, second
 from tests.compare import assert_rows
 
 SCHEMA = "id int, name string, at timestamp_ntz, price decimal(5,2)"
@@ -99,9 +99,9 @@ def test_linked_files_are_read_as_they_are_now(spark, warehouse, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_an_export_takes_the_place_of_the_previous_one(frame, tmp_path, file_format):
-    rows = [(1, ' a,"b"\nc\\ '), (2, ""), (3, None)]
+    rows = [(1, ' a,"b"\nc\\ ', second(1e-6), Decimal("0.10")), (2, "", None, None), (None,) * 4]
     export(frame([(0, "old")], "id int, name string"), str(tmp_path), file_format)
-    exported = export(frame(rows, "id int, name string"), str(tmp_path), file_format)
+    exported = export(frame(rows, SCHEMA), str(tmp_path), file_format)
     assert_rows(exported.read(), rows)
     assert [str(it) for it in (tmp_path / "data").iterdir()] == exported.folders()
 
