@@ -45,7 +45,7 @@ class TrainingSettings:
     min_count: int = 2
     max_candidates: int = 500_000
     min_evidence: float = 15.0
-    max_features: int = 20_000
+    max_features: int = 100_000
     epochs: int = 10
     alpha: float = 1.0
     beta: float = 1.0
@@ -100,8 +100,8 @@ def train_toxicity(
     admitted features of the bounded sample. The model does not depend on partitioning.
 
     Labels with a null are ignored, and an id with both labels is toxic. Of rows that share an id,
-    one is used. Without examples of both kinds there are no features; without any toxic example,
-    every text scores below one half.
+    or a text and a label, one is used. Without examples of both kinds there are no features;
+    without any toxic example, every text scores below one half.
     """
     require_positive(max_examples=settings.max_examples, alpha=settings.alpha)
     spark = docs.sparkSession
@@ -159,7 +159,10 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: TrainingSettings) ->
     drawn = known.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id"))
     drawn = F.broadcast(drawn.orderBy("draw").limit(settings.max_examples))
     texts = docs.select(doc_id(), text_bytes().alias("data")).join(drawn, "doc_id")
-    return texts.groupBy("draw", "toxic").agg(F.max("data").alias("data"))
+    texts = texts.groupBy("draw", "toxic").agg(F.max("data").alias("data"))
+    # Copies of one toxic text would make all its features look like evidence.
+    texts = texts.groupBy("data", "toxic").agg(F.min("draw").alias("draw"))
+    return texts.select("draw", "toxic", "data")
 
 
 def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
