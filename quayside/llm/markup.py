@@ -81,7 +81,7 @@ class Page:
         self.elements, self.blocks = [Element(0, 0, "html")], []
         self._open, self._open_tags = [0], Counter()
         self._parts, self._linked, self._in_link = [], 0, False
-        self._muted_tag, self._muted_depth = "", 0
+        self._muted_by, self._muted_tags = "", Counter()
         first, *rest = _MARKUP.split(source)
         self._add_text(first)
         for closing, tag, attributes, text in zip(*(rest[field::5] for field in (1, 2, 3, 4))):
@@ -89,7 +89,7 @@ class Page:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
-            if text and not self._muted_depth:
+            if text and not self._muted_by:
                 self._add_text(text)
         self._end_block()
 
@@ -106,8 +106,8 @@ class Page:
 
     def _start(self, tag: str, source: str) -> None:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-        if self._muted_depth:
-            self._muted_depth += tag == self._muted_tag
+        if self._muted_by:
+            self._muted_tags[tag] += 1
         elif tag in _BLOCKS:
             self._end_block()
             while self.elements[self._open[-1]].tag in ("p", *_ENDS.get(tag, ())):
@@ -116,18 +116,20 @@ class Page:
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _MUTE or tag not in _VOID and _is_hidden(attributes):
-            self._muted_tag, self._muted_depth = tag, int(not source.endswith("/"))
+            self._muted_by, self._muted_tags = "" if source.endswith("/") else tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
 
     def _end(self, tag: str) -> None:
-        if self._muted_depth:
-            self._muted_depth -= tag == self._muted_tag
+        if self._muted_by and self._muted_tags[tag]:
+            self._muted_tags[tag] -= 1
+            if not self._muted_tags[self._muted_by]:
+                self._muted_by = ""
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
             self._end_block()
-            self._in_link = False
+            self._in_link, self._muted_by = False, ""
             while self._pop() != tag:
                 pass
 
