@@ -50,7 +50,7 @@ class LeakSettings:
 
     min_similarity: float = 0.5
     min_words: int = 5
-    ample_words: int = 20
+    ample_words: int = 13
     seed_words: int = 3
     max_seed_chance: float = 1e-8
     max_seed_items: int = 16
