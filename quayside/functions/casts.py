@@ -14,7 +14,7 @@ from quayside.frames import computed_once
 from quayside.functions.json_text import json_fields, strict_json
 from quayside.functions.text import matches
 from quayside.functions.times import floor_time
-from quayside.schema.types import DeclaredType
+from quayside.schema.types import MAX_DECIMAL_DIGITS, DeclaredType
 
 _INTEGER = "[+-]?[0-9]++"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?"
@@ -52,6 +52,8 @@ def convert(value: Column, source: T.DataType, declared: DeclaredType) -> Column
     Spaces around text are ignored unless the target is free text. Arrays, maps and tuples are
     read from JSON text or from their Spark counterparts, and are refused as a whole.
     """
+    if source == declared.spark_type and declared.is_plain:
+        return value
     if isinstance(source, T.VariantType):
         return _from_json(value, declared)
     if isinstance(source, T.StringType):
@@ -78,16 +80,30 @@ def _limited(value: Column, declared: DeclaredType) -> Column:
         return F.when(is_finite(value), value)
     if declared.kind == "time" and declared.digits < 6:
         value = floor_time(value, timedelta(microseconds=10 ** (6 - declared.digits)))
-    # A signed integer fills its Spark type, whose cast has already checked the range.
-    fills_type = isinstance(declared.spark_type, T.IntegralType) and declared.bounds[0] < 0
-    if declared.bounds and not fills_type:
+    if declared.bounds and not declared.is_plain:
         low, high = (F.lit(str(bound)).cast(declared.spark_type) for bound in declared.bounds)
         return F.when(value.between(low, high), value)
     return value
 
 
+def _is_wide(declared: DeclaredType) -> bool:
+    return declared.kind == "integer" and declared.spark_type == T.StringType()
+
+
+def _wide_integer(text: Column, declared: DeclaredType) -> Column:
+    """Numbers without leading zeros compare as their lengths do, and then as their digits."""
+    digits = F.regexp_replace(text, r"^[+-]?(?:0(?=[0-9]))*+", "")
+    negative = text.startswith("-") & (digits != "0")
+    limit = F.when(negative, str(-declared.bounds[0])).otherwise(str(declared.bounds[1]))
+    fits = F.struct(F.length(digits), digits) <= F.struct(F.length(limit), limit)
+    signed = F.concat(F.when(negative, "-").otherwise(""), digits)
+    return F.when(matches(text, _INTEGER) & fits, signed)
+
+
 def _from_text(text: Column, declared: DeclaredType) -> Column:
     trimmed = F.trim(text)
+    if _is_wide(declared):
+        return _wide_integer(trimmed, declared)
     if declared.kind in NOTATIONS:
         typed = _limited(trimmed.try_cast(declared.spark_type), declared)
         return F.when(matches(trimmed, NOTATIONS[declared.kind]), typed)
@@ -110,6 +126,9 @@ def _from_scalar(value: Column, source: T.DataType, declared: DeclaredType) -> C
         source = T.TimestampNTZType()
     if declared.kind == "float" and source in (T.FloatType(), declared.spark_type):
         return value.cast(declared.spark_type)
+    if isinstance(source, T.NumericType) and _is_wide(declared):
+        whole = value.try_cast(T.DecimalType(MAX_DECIMAL_DIGITS, 0))
+        return F.when(whole == value, _wide_integer(whole.cast("string"), declared))
     typed = value.try_cast(declared.spark_type)
     if isinstance(source, T.NumericType) and declared.kind in ("decimal", "float"):
         return _limited(typed, declared)
@@ -134,6 +153,9 @@ def _from_json(parsed: Column, declared: DeclaredType) -> Column:
         in_order = F.struct(*[F.get(items, at).alias(name) for at, name in enumerate(shape.names)])
         fields = F.when(F.size(items) == len(shape), in_order).otherwise(parsed.try_cast(shape))
         return _from_container(fields, shape, declared)
+    if _is_wide(declared):
+        # Spark reads a JSON number of over 38 digits as a float, so these may come in quotes.
+        return _wide_integer(F.try_variant_get(parsed, "$", "string"), declared)
     if declared.kind in _JSON_TYPES:
         typed = F.try_variant_get(parsed, "$", declared.spark_type.simpleString())
         value = _limited(typed, declared)

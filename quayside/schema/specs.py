@@ -16,6 +16,8 @@ class ColumnSpec:
 
     ``default`` replaces nulls on load, ``masking_policy`` names the policy that hides the
     column in published models, and ``type_override`` beats ``data_type`` where both are given.
+    The columns with ``primary_key`` identify a row. Those with a ``sort_key`` number order the
+    stored rows, the lowest number first.
     """
 
     name: str
@@ -23,6 +25,8 @@ class ColumnSpec:
     default: Any = None
     masking_policy: str | None = None
     type_override: str | None = None
+    primary_key: bool = False
+    sort_key: int | None = None
 
     @property
     def type(self) -> DeclaredType:
@@ -49,6 +53,15 @@ class TableSpec:
     def names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def key(self) -> list[str]:
+        return [column.name for column in self.columns if column.primary_key]
+
+    @property
+    def sort_key(self) -> list[str]:
+        numbered = [(it.sort_key, it.name) for it in self.columns if it.sort_key is not None]
+        return [name for _, name in sorted(numbered)]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(spec.name, spec.type.spark_type) for spec in self.columns])

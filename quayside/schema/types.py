@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from quayside.errors import ConfigError
 
 MAX_DECIMAL_DIGITS = 38
+CALENDAR = ("0001-01-01 00:00:00", "9999-12-31 23:59:59.999999")
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,23 @@ class DeclaredType:
     names: tuple[str, ...] = ()  # members of an enum, fields of a tuple
     parts: tuple["DeclaredType", ...] = ()  # element, key and value, or field types
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether it allows every value of its Spark type."""
+        if isinstance(self.spark_type, T.IntegralType):
+            return self.bounds[0] < 0
+        limits = (self.bounds, self.pattern, self.names, self.parts, self.kind == "json")
+        return self.max_bytes is None and not any(limits)
+
 
 def _integer(bits: int, signed: bool) -> DeclaredType:
+    """Integers with more digits than a decimal holds are stored as text, without leading zeros."""
     low, high = (-(2 ** (bits - 1)), 2 ** (bits - 1) - 1) if signed else (0, 2**bits - 1)
     native = {8: T.ByteType(), 16: T.ShortType(), 32: T.IntegerType(), 64: T.LongType()}
-    digits = min(len(str(high)), MAX_DECIMAL_DIGITS)
-    holder = native.get(bits if signed else 2 * bits, T.DecimalType(digits, 0))
-    largest = 10**digits - 1
-    return DeclaredType("integer", holder, bounds=(max(low, -largest), min(high, largest)))
+    digits = len(str(high))
+    wider = T.DecimalType(digits, 0) if digits <= MAX_DECIMAL_DIGITS else T.StringType()
+    holder = native.get(bits if signed else 2 * bits, wider)
+    return DeclaredType("integer", holder, bounds=(low, high))
 
 
 def _array(element: DeclaredType) -> DeclaredType:
@@ -68,6 +78,8 @@ _POINT = _tuple({"x": _DOUBLE, "y": _DOUBLE})
 _PLAIN_TYPES = {
     **{f"Int{bits}": _integer(bits, signed=True) for bits in (8, 16, 32, 64, 128, 256)},
     **{f"UInt{bits}": _integer(bits, signed=False) for bits in (8, 16, 32, 64, 128, 256)},
+    "Int": _integer(32, signed=True),
+    "Float": DeclaredType("float", T.FloatType()),
     "Float32": DeclaredType("float", T.FloatType()),
     "Float64": _DOUBLE,
     "Bool": DeclaredType("boolean", T.BooleanType()),
@@ -80,6 +92,7 @@ _PLAIN_TYPES = {
     "Date": DeclaredType("date", T.DateType(), bounds=("1970-01-01", "2149-06-06")),
     "Date32": DeclaredType("date", T.DateType(), bounds=("1900-01-01", "2299-12-31")),
     "DateTime": _time(0, "1970-01-01 00:00:00", "2106-02-07 06:28:15"),
+    "Timestamp": _time(6, *CALENDAR),
     "Point": _POINT,
     "Ring": _array(_POINT),
     "Polygon": _array(_array(_POINT)),

@@ -22,7 +22,9 @@ from tests.compare import assert_rows
         ("UInt8", "smallint"),
         ("uint32", "bigint"),
         ("UInt64", "decimal(20,0)"),
-        ("Int256", "decimal(38,0)"),
+        ("Int256", "string"),
+        ("Int", "int"),
+        ("Float", "float"),
         ("LowCardinality(Nullable(String))", "string"),
         ("DateTime64(9, 'UTC')", "timestamp_ntz"),
         ("Enum8('a,b' = 1, 'c)' = 2)", "string"),
@@ -50,6 +52,10 @@ def test_canonical_names_lead_back_to_the_same_type():
 CONVERSIONS = [
     ("string", "UInt8", {" 255 ": 255, "-0": 0, "256": None, "-1": None, "1.0": None, "1\n": None}),
     ("string", "UInt64", {str(2**64 - 1): Decimal(2**64 - 1), str(2**64): None}),
+    ("string", "Int128", {str(it): str(it) for it in (2**127 - 1, -(2**127), 9)}),
+    ("string", "Int128", {str(2**127): None, str(-(2**127) - 1): None, " +007": "7", "1.0": None}),
+    ("string", "UInt256", {str(2**200): str(2**200), str(2**256): None, "-00": "0", "-1": None}),
+    ("double", "UInt128", {2.0: "2", 2.5: None, -2.0: None}),
     ("string", "Float32", {"0.5": 0.5, "1e39": None, "NaN": None, "1f": None}),
     ("string", "Decimal(3, 1)", {"-1.25": Decimal("-1.3"), "99.95": None, "1e1": None}),
     ("string", "Bool", {"TRUE": True, "0": False, "yes": None}),
