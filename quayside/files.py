@@ -7,13 +7,18 @@ from pyspark.sql import SparkSession
 _made_by_this_run: set[str] = set()
 
 
-def new_path(parent: str, prefix: str) -> str:
+def new_path(parent: str, prefix: str, suffix: str = "") -> str:
     """Invent an unused path under ``parent``. Only such paths can be removed again."""
-    path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+    path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}{suffix}"
     _made_by_this_run.add(path)
     return path
 
 
+def is_own(path: str) -> bool:
+    """Whether this run got the path from ``new_path``."""
+    return path in _made_by_this_run
+
+
 class Files:
     """The file system that holds ``location``, with the session's Hadoop configuration."""
 
@@ -55,9 +60,14 @@ class Files:
         self.remove_own(draft)
         return created
 
+    def rename(self, path: str, target: str) -> None:
+        """Move a finished file to where its readers look for it."""
+        if not self._fs.rename(self._path(path), self._path(target)):
+            raise OSError(f"cannot move {path} to {target}")
+
     def remove_own(self, path: str) -> bool:
         """Remove a path that this run got from ``new_path``; leave any other and return False."""
-        if path not in _made_by_this_run:
+        if not is_own(path):
             return False
         self._fs.delete(self._path(path), True)
         _made_by_this_run.discard(path)

@@ -86,7 +86,7 @@ def parameter_report_export(
         "least_amount": Decimal("10.00"),
     }
     report = warehouse.sql(VISIT_REPORT, parameters, ["id", "account_id", "ts", "status", "amount"])
-    return export(report, f"{warehouse.root}/_exports/visit_report").read()
+    return export(report, f"{warehouse.root}/_exports/visit_report")
 
 
 def latest_live_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         Files(rows.sparkSession, folder).remove_own(folder)
 
 
+@contextmanager
+def split_by(rows: DataFrame, number: str) -> Iterator[dict[int, DataFrame]]:
+    """Write ``rows`` once, apart by an integer column, so that each part can be read by itself."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "split")
+    files, schema = Files(spark, folder), rows.drop(number).schema
+    try:
+        rows.write.partitionBy(number).parquet(folder)
+        parts = {int(it.partition("=")[2]): it for it in files.names(folder) if "=" in it}
+        yield {n: spark.read.schema(schema).parquet(f"{folder}/{it}") for n, it in parts.items()}
+    finally:
+        files.remove_own(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block; lost blocks are computed again."""

@@ -9,15 +9,16 @@ made from, so a job can safely read and replace the same table. A table has one
 import json
 import time
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from hashlib import sha256
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from quayside.errors import ConcurrentWriteError, ConfigError, SchemaChangeError, TableNotFoundError
 from quayside.files import Files, new_path
@@ -30,6 +31,9 @@ READER_GRACE = timedelta(hours=6)
 BUNDLE_EVERY = 100
 SMALL_LOAD_BYTES = 256 * 1024 * 1024
 
+# Integer keys that agree in all but so many low bits share a bucket.
+KEY_RANGE_BITS = 16
+
 _LANES_PER_PARTITION = 16
 _PARTITION_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "date", "string")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -60,7 +64,10 @@ class Layout:
     Each value of ``partition_by`` gets its own folder; Spark reads an empty text back as null.
     With ``sort_by`` the files of a load are sorted, nulls last, and cover key ranges that do not
     overlap, so that a lookup can skip nearly all of them. End it with a unique column, as rows
-    that are equal in all of it go to one task.
+    that are equal in all of it go to one task. ``sort_locally`` sorts each file without a shuffle.
+
+    With ``buckets``, the folders stand for that many classes of ``partition_by`` instead. Integers
+    are dealt to them in ranges, so that a batch of recent keys touches few; other keys by a hash.
 
     Every task writes a file into each partition that it has rows for. Where one load covers many
     partitions, ``gather`` pays for a shuffle to avoid that many small files.
@@ -71,6 +78,22 @@ class Layout:
     gather: bool = False
     rows_per_file: int = 0  # no limit
     file_format: str = "parquet"
+    buckets: int = 0
+    sort_locally: bool = False
+
+    @classmethod
+    def by_key(cls, key: str, buckets: int = 1024) -> "Layout":
+        """For tables that take upserts: a batch reads and rewrites only the buckets of its keys."""
+        return cls(partition_by=key, gather=True, buckets=buckets)
+
+    def partition_of(self, rows: DataFrame) -> Column:
+        """The value that names a row's folder."""
+        value = column(self.partition_by)
+        if not self.buckets:
+            return value
+        if isinstance(rows.schema[self.partition_by].dataType, IntegralType):
+            return F.pmod(F.shiftright(value.cast("bigint"), KEY_RANGE_BITS), self.buckets)
+        return F.pmod(F.xxhash64(value), self.buckets)
 
     @property
     def options(self) -> Mapping:
@@ -79,11 +102,14 @@ class Layout:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         partition = [self.partition_by] if self.partition_by else []
-        if partition and dict(rows.dtypes).get(self.partition_by) not in _PARTITION_TYPES:
+        if self.buckets:
+            rows, partition = rows.withColumn("_bucket", self.partition_of(rows)), ["_bucket"]
+        elif partition and dict(rows.dtypes).get(self.partition_by) not in _PARTITION_TYPES:
             raise ConfigError(f"{self.partition_by} must have one of the types {_PARTITION_TYPES}")
         if self.sort_by:
             order = [*partition, *(column(name).asc_nulls_last() for name in self.sort_by)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = rows if self.sort_locally else rows.repartitionByRange(*order)
+            rows = rows.sortWithinPartitions(*order)
         elif self.gather:
             # A partition goes into a few lanes, and Spark splits any lane that is too large.
             lanes = rows.withColumn("_lane", F.pmod(row_hash(rows), F.lit(_LANES_PER_PARTITION)))
@@ -132,7 +158,7 @@ class Table:
         self.name = self.location.rpartition("/")[2]
         self._files = Files(spark, location)
         self._on_publish = on_publish
-        self._known: Pointer | None = None
+        self._known = Pointer()
         self._replaced_at: dict[str, float] = {}
 
     @property
@@ -250,10 +276,23 @@ class Table:
         if pointer.layout.partition_by:
             loads = Counter(map(_partition_of, small))
             small = [folder for folder in small if loads[_partition_of(folder)] > 1]
-        partition = [pointer.layout.partition_by] if pointer.layout.partition_by else []
-        rows = self._read(pointer, small).hint("rebalance", *partition)
+        layout, rows = pointer.layout, self._read(pointer, small)
+        if not layout.buckets:
+            rows = rows.hint("rebalance", *([layout.partition_by] if layout.partition_by else []))
         self._load(pointer, rows, lambda written: sorted(sizes.keys() - small), None, None)
 
+    @contextmanager
+    def draft(self) -> Iterator["Table"]:
+        """A private copy for several writes. Readers see all of them or, on failure, none."""
+        draft = _Draft(self.spark, self.location, self._pointer())
+        try:
+            yield draft
+        except Exception:
+            for load in self._loads(draft._pointer()) - self._loads(self._pointer()):
+                self._files.remove_own(load)
+            raise
+        self._publish(draft._pointer(), None)
+
     def set_properties(self, properties: Mapping | None) -> None:
         """Add or change properties without touching the rows."""
         if properties:
@@ -280,14 +319,11 @@ class Table:
         return f"{self.location}/_pointers/{number:012}.json"
 
     def _pointer(self) -> Pointer:
-        if self._known is None:
-            names = self._files.names(f"{self.location}/_pointers")
-            self._known = Pointer()
-            number = max((int(it[:-5]) for it in names if it.endswith(".json")), default=0)
-        else:
-            number = self._known.number
-        while self._files.exists(self._pointer_path(number + 1)):
-            number += 1
+        # Pointers are numbered without gaps, so the last is found by doubling and halving steps.
+        number, step = self._known.number, 1
+        while step:
+            found = self._files.exists(self._pointer_path(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
         if number != self._known.number:
             stored = json.loads(self._files.read_text(self._pointer_path(number)))
             self._known = Pointer(**{**stored, "layout": Layout(**stored["layout"])})
@@ -362,3 +398,17 @@ class Table:
                 del self._replaced_at[load]
         if self._on_publish:
             self._on_publish(self)
+
+
+class _Draft(Table):
+    """A table whose pointer is only kept in memory."""
+
+    def __init__(self, spark: SparkSession, location: str, pointer: Pointer):
+        super().__init__(spark, location)
+        self._known = pointer
+
+    def _pointer(self) -> Pointer:
+        return self._known
+
+    def _publish(self, pointer: Pointer, properties: Mapping | None) -> None:
+        self._known = replace(pointer, properties={**pointer.properties, **(properties or {})})

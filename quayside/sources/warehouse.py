@@ -3,14 +3,16 @@
 import json
 import re
 import threading
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import ConfigError
-from quayside.files import Files
+from quayside.files import Files, is_own, new_path
 from quayside.frames import column, quote
 from quayside.functions.sql import register_functions
 from quayside.functions.times import literal
@@ -25,6 +27,9 @@ _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 # statement's tables until Spark has resolved them.
 _RESOLVING = threading.RLock()
 
+# For each session, the root of the warehouse that each of its registered names stands for.
+_OWNERS: dict[str, dict[str, str]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Name:
@@ -48,7 +53,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
         self._tables: dict[str, Table] = {}
-        self._registered: set[str] = set()
+        self._owners = _OWNERS[spark._jsparkSession.sessionUUID()]
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -133,9 +138,23 @@ class Warehouse:
             rows = self.spark.sql(statement, _bound(parameters))
         return rows if columns is None else rows.select(*map(column, columns))
 
+    def tables_read_by(self, statement: str) -> set[str]:
+        """The names that a statement selects from, in lower case; none if it cannot be parsed."""
+        parser = self.spark._jsparkSession.sessionState().sqlParser()
+        try:
+            plan = parser.parsePlan(statement).toString().lower()
+        except ParseException:
+            return set()
+        return set(re.findall(r"'unresolvedrelation \[(\w+)\]", plan))
+
     def register(self, names: Iterable[str]) -> None:
-        """Make tables and views known to ``spark.sql``. They follow this object's later writes."""
+        """Make tables and views known to ``spark.sql``, in place of those of other warehouses.
+
+        They follow this object's later writes.
+        """
         with _RESOLVING:
+            for name in [name for name, root in self._owners.items() if root != self.root]:
+                self._forget(name)
             self._register(names, set())
 
     def _register(self, names: Iterable[str], done: set[str]) -> None:
@@ -148,7 +167,7 @@ class Warehouse:
                 self._register_view(name, table.properties, done)
             else:
                 self.read(name).createOrReplaceTempView(quote(name))
-                self._registered.add(name)
+                self._owners[name] = self.root
 
     def _register_view(self, name: str, view: Mapping, done: set[str]) -> None:
         statement, variables = view["statement"], _bound(view["variables"])
@@ -160,16 +179,20 @@ class Warehouse:
             masked.createOrReplaceTempView(quote(name))
         else:
             self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {quote(name)} AS {statement}", variables)
-        self._registered.add(name)
+        self._owners[name] = self.root
 
     def _refresh(self, table: Table) -> None:
-        if table.name not in self._registered or "statement" in table.properties:
-            return
-        if table.exists:
-            self.register([table.name])
-        else:
-            self.spark.catalog.dropTempView(table.name)
-            self._registered.discard(table.name)
+        with _RESOLVING:
+            if self._owners.get(table.name) != self.root or "statement" in table.properties:
+                return
+            if table.exists:
+                self.register([table.name])
+            else:
+                self._forget(table.name)
+
+    def _forget(self, name: str) -> None:
+        self.spark.catalog.dropTempView(name)
+        del self._owners[name]
 
     def _folders(self) -> list[str]:
         return [name for name in self.files.names(self.root) if _TABLE_NAME.fullmatch(name)]
@@ -180,9 +203,28 @@ class Warehouse:
         return [it for it in self._folders() if it.lower() in words and self.table(it).exists]
 
 
-def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> Table:
-    """Export a result to ``folder``, where it takes the place of the previous export."""
-    target = Table(rows.sparkSession, folder)
-    target.replace(rows, Layout(file_format=file_format))
-    target.vacuum()
-    return target
+def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Export a result as plain files in ``folder``, and return what any reader finds there.
+
+    An earlier export of this run is replaced once the new one is written. Files that this run did
+    not write are never removed, so a folder that holds some is refused rather than mixed into.
+    """
+    spark, folder, layout = rows.sparkSession, folder.rstrip("/"), Layout(file_format=file_format)
+    files = Files(spark, folder)
+
+    def data_files(parent: str) -> list[str]:
+        return [f"{parent}/{it}" for it in files.names(parent) if not it.startswith(("_", "."))]
+
+    previous = data_files(folder)
+    if not all(map(is_own, previous)):
+        raise ConfigError(f"{folder} holds files of another run; empty it or export elsewhere")
+    draft = new_path(folder, "_draft-")
+    try:
+        layout.write(rows, draft)
+        for path in previous:
+            files.remove_own(path)
+        for number, path in enumerate(data_files(draft)):
+            files.rename(path, new_path(folder, f"part-{number:05}-", f".{file_format}"))
+    finally:
+        files.remove_own(draft)
+    return spark.read.load(folder, file_format, rows.schema, **layout.options)

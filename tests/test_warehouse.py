@@ -102,8 +102,24 @@ def test_an_export_takes_the_place_of_the_previous_one(frame, tmp_path, file_for
     rows = [(1, ' a,"b"\nc\\ ', second(1e-6), Decimal("0.10")), (2, "", None, None), (None,) * 4]
     export(frame([(0, "old")], "id int, name string"), str(tmp_path), file_format)
     exported = export(frame(rows, SCHEMA), str(tmp_path), file_format)
-    assert_rows(exported.read(), rows)
-    assert [str(it) for it in (tmp_path / "data").iterdir()] == exported.folders()
+    assert_rows(exported, rows)
+    assert all(it.is_file() for it in tmp_path.iterdir())
+
+
+def test_an_export_is_never_mixed_with_files_of_another_run(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    spark.range(5).write.parquet(folder)
+    with pytest.raises(ConfigError, match="another run"):
+        export(spark.range(3), folder)
+    assert spark.read.parquet(folder).count() == 5
+
+
+def test_another_warehouses_table_is_unknown(spark, warehouse, tmp_path):
+    warehouse.store("secret", spark.range(7))
+    assert warehouse.sql("SELECT * FROM secret").count() == 7
+    with pytest.raises(AnalysisException, match="secret"):
+        Warehouse(spark, str(tmp_path / "empty")).sql("SELECT * FROM secret")
+    assert warehouse.sql("SELECT * FROM secret").count() == 7
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
