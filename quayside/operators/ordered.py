@@ -104,7 +104,9 @@ class Timeline:
 
         piece = [*self.key, "_hot", "_piece"] if self.is_cut else self.key
         within = passed(piece, self.order)
-        scanned = self.cut_rows.withColumns(
+        # Pieces and summaries read the same rows. Unwritten, each scan would double the plan.
+        rows = materialize(self.cut_rows) if self.is_cut else self.cut_rows
+        scanned = rows.withColumns(
             {name: it.aggregate(it.value).over(within) for name, it in running.items()}
         )
         if not self.is_cut:
@@ -116,7 +118,7 @@ class Timeline:
             return it.aggregate(it.value)
 
         summaries = (
-            self.cut_rows.where("_hot")
+            rows.where("_hot")
             .groupBy(*piece)
             .agg(*[summary(it).alias(name) for name, it in running.items()])
         )

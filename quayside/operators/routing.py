@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import spread, union_all
+from quayside.frames import collect_metadata, spread, union_all
 from quayside.functions.json_text import json_fields, json_object
 from quayside.functions.text import destination_name, names_where, qualified, source_names
 from quayside.operators.changes import is_readable
@@ -87,23 +87,21 @@ def route(changes: DataFrame, mappings: DataFrame, declared_columns: DataFrame)
         .where("source_table IS NOT NULL AND declared IS NOT NULL")
         .select("source_table", "mapping_id", "destination", "declared")
     )
-    changes = changes.select("source_table", "lsn", "op", "row_id", "new_row")
-    routed = lookup_join(spread(changes), routes, ["source_table"], "inner")
+    tables = sorted({it.source_table for it in collect_metadata(routes, "mappings")})
+    changes = changes.where(F.col("source_table").isin(tables))
+    distinct = changes.select("source_table", "lsn", "op", "row_id", "new_row").distinct()
+    routed = lookup_join(distinct, routes, ["source_table"], "inner", sample_from=changes)
     names = F.coalesce(F.sort_array(F.map_keys("fields")), F.array())
     kept = F.map_filter("fields", lambda name, _: F.array_contains("declared", name))
-    return (
-        routed.withColumn("fields", json_fields(json_object(F.col("new_row"))))
-        .select(
-            "mapping_id",
-            "lsn",
-            "destination",
-            "op",
-            "row_id",
-            F.array_intersect(names, "declared").alias("kept_fields"),
-            F.array_except(names, "declared").alias("dropped_fields"),
-            F.to_json(kept).alias("new_row"),
-        )
-        .distinct()
+    return routed.withColumn("fields", json_fields(json_object(F.col("new_row")))).select(
+        "mapping_id",
+        "lsn",
+        "destination",
+        "op",
+        "row_id",
+        F.array_intersect(names, "declared").alias("kept_fields"),
+        F.array_except(names, "declared").alias("dropped_fields"),
+        F.to_json(kept).alias("new_row"),
     )
 
 

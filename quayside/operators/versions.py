@@ -145,7 +145,7 @@ def history(
     narrow = log.select(
         *key,
         *versioning.order,
-        F.struct(*at_start).alias("_at_start"),
+        F.struct(F.lit(0).alias("_filler"), *at_start).alias("_at_start"),
         F.when(is_live(versioning), F.struct(*tracked)).alias("_state"),
     )
     versions = latest(narrow, [*key, version], versioning.order)
@@ -164,7 +164,7 @@ def history(
         F.col(version).alias("from_version"),
         F.col("_next.version").alias("to_version"),
         "_state.*",
-        "_at_start.*",
+        *[F.col("_at_start")[name].alias(name) for name in at_start],
         (end_place - place).alias("versions"),
         F.when(F.col("_next").isNotNull(), ended_by).alias("ended_by"),
     )

@@ -53,6 +53,21 @@ def test_a_cut_timeline_equals_a_window(hot_frame):
     assert_rows(scanned.rows, rows_of(plain))
 
 
+def test_chained_scans_of_a_hot_key_read_their_source_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    raw = strained(spark).range(60).withColumn("key", F.lit(1))
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    timeline = Timeline.of(raw.mapInArrow(counted, raw.schema), ["key"], ["id"], sample_from=raw)
+    scanned = timeline.forward(a=sum_seen(F.lit(1))).backward(b=sum_seen(F.lit(1)))
+    assert_rows(scanned.rows, [(it, 1, it or None, 59 - it or None) for it in range(60)])
+    assert timeline.is_cut and reads.value == 60
+
+
 def test_a_key_can_be_cut_into_thousands_of_pieces(spark):
     rows = strained(spark).range(30_000).withColumn("key", F.lit(1))
     scanned = Timeline.of(rows, ["key"], ["id"]).forward(passed=sum_seen(F.lit(1))).rows
