@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError, RunFailedError
-from quayside.frames import collect_metadata, literal_rows, union_all
+from quayside.frames import collect_metadata, literal_rows
 from quayside.operators.quality import DataTest, Tables, count_failures, failing_rows
 from quayside.session import in_parallel
 from quayside.sources.tables import Table
@@ -43,29 +44,29 @@ def run_tests(
     """Run all tests in one Spark query and store their results.
 
     ``tables`` finds a table by name, by default in the warehouse. A test that cannot run, say for
-    an unknown column, has the status ``error`` and does not stop the others.
+    an unknown column or a division by zero, has the status ``error``. The tests are then run one
+    by one, so that it does not stop the others.
     """
     tables = cache(tables or warehouse.read)
     broken: list[str] = []
 
-    def counted(some: Sequence[DataTest]) -> list[DataFrame]:
+    def counted(some: Sequence[DataTest]) -> list[tuple]:
         try:
-            return [count_failures(some, tables)] if some else []
-        except (AnalysisException, QuaysideError) as error:
+            counts = count_failures(some, tables).select("test_name", "failures")
+            return list(map(tuple, collect_metadata(counts, "data tests")))
+        except (PySparkException, Py4JJavaError, QuaysideError) as error:
             if len(some) > 1:
                 return [counts for test in some for counts in counted([test])]
             log.error("the data test %s cannot run: %s", some[0].name, error)
             broken.append(some[0].name)
-            return []
+            return [(some[0].name, None)]
 
-    counts = counted(tests)
-    unknown = [(name, None) for name in broken]
-    counts.append(literal_rows(warehouse.spark, unknown, "test_name string, failures bigint"))
+    counts = counted(tests) if tests else []
+    results = literal_rows(warehouse.spark, counts, "test_name string, failures bigint").coalesce(1)
     failures = F.col("failures")
     status = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("error")
-    results = warehouse.store(RESULTS_TABLE, union_all(counts).withColumn("status", status)).read()
-    not_passed = collect_metadata(results.where("status <> 'pass'"), "data tests")
-    failed = sorted(row.test_name for row in not_passed)
+    results = warehouse.store(RESULTS_TABLE, results.withColumn("status", status)).read()
+    failed = sorted(name for name, count in counts if count != 0)
     if failed:
         log.warning("%d of %d data tests did not pass: %s", len(failed), len(tests), failed)
     return Outcome(results, failed, broken)

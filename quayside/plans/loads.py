@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +43,31 @@ def write_table(
 
 
 def load_conforming(
-    rows: DataFrame, spec: TableSpec, target: Table, quarantine: Table | None = None
+    rows: DataFrame,
+    spec: TableSpec,
+    target: Table,
+    quarantine: Table | None = None,
+    token: str | None = None,
 ) -> None:
     """Append the rows that fit ``spec`` to ``target``, and the others to ``quarantine``.
 
-    Without a quarantine the load is strict: one bad row fails it, and nothing is written.
+    Without a quarantine the load is strict: one bad row fails it, and nothing is written. A load
+    that is repeated with the same ``token`` skips the tables that have it. The default token stands
+    for the input files and the target's state, so a load that stopped half way is safe to retry.
     """
     checked = conform(rows, spec)
+    number = target.properties.get("loads", 0) + 1
+    inputs = sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+    properties = {"token": token or f"{target.name} {number} {inputs}", "loads": number}
     if quarantine is None:
         checked.enforce()
-    else:
-        write_table(quarantine, checked.rejected(), "append")
-    write_table(target, checked.accepted(), "append")
+    for table, part in ((quarantine, checked.rejected()), (target, checked.accepted())):
+        if table is None or table.has_applied(properties["token"]):
+            continue
+        if table.exists:
+            table.append(part, properties)
+        else:
+            table.replace(part, properties=properties)
 
 
 def append_batches(

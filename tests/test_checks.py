@@ -76,3 +76,10 @@ def test_freshness_is_graded_to_the_microsecond(frame, loaded_at, status):
     age = loaded_at and (day(10) - loaded_at).total_seconds()
     graded = Freshness(day(10), DAY, 2 * DAY).of(rows, "t", "at")
     assert_rows(graded, [("t", loaded_at, age, status)])
+
+
+def test_a_test_that_fails_while_running_spares_the_others(warehouse, frame):
+    warehouse.store("t", frame([(0, None), (1, 1)], SCHEMA))
+    dividing = DataTest("dividing", "expression", "t", arguments={"holds": "1 / id > 0"})
+    outcome = run_tests(warehouse, [dividing, DataTest("filled", "not_null", "t", "parent")])
+    assert_rows(outcome.results, [("dividing", None, "error"), ("filled", 1, "fail")])

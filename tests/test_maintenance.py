@@ -181,3 +181,18 @@ def test_bulk_commands_act_on_selected_keys_only(frame, command, selected, exist
     assert_rows(plan_command(command, *sides), plan.items())
     with pytest.raises(ConfigError):
         plan_command(command.upper(), *sides)
+
+
+def test_a_load_that_stopped_half_way_doubles_nothing_when_retried(warehouse, frame, monkeypatch):
+    def fail(*arguments, **options):
+        raise OSError("connection lost")
+
+    target, quarantine = warehouse.table("target"), warehouse.table("quarantine")
+    rows = frame([("1",), ("x",)], "n string")
+    load = rows, TableSpec.of("t", {"n": "UInt8"}), target, quarantine
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(target, "replace", fail)
+        load_conforming(*load)
+    for loads in (1, 2):
+        load_conforming(*load)
+        assert (target.read().count(), quarantine.read().count()) == (loads, loads)
