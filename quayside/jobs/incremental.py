@@ -65,12 +65,13 @@ def incremental_merge(
     writes = changes_of(spark, data_dir, "public.visits").where(~is_delete())
     batch = row_versions(writes, VISIT_FIELDS).drop("_synced_at", "_is_deleted")
     visits = read_table(spark, data_dir, "src_visits").withColumn("_version", F.expr("0L"))
-    table = (warehouse or Warehouse.scratch(spark)).store("visits", visits.select(batch.columns))
-    before = table.read().selectExpr("id", "true AS existed")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.store("visits", visits.select(batch.columns), Layout.by_key("id"))
+    before = table.read().selectExpr("id", "'updated' AS origin")
     incremental.merge(table, batch, key=["id"], order=["_version"])
-    origin = F.expr("if(_version = 0, 'kept', if(existed, 'updated', 'inserted'))")
-    after = table.read().join(before, "id", "left")
-    return after.withColumn("origin", origin).drop("_version", "existed")
+    kept = table.read().where("_version = 0").withColumn("origin", F.lit("kept"))
+    merged = table.read().where("_version > 0").join(before, "id", "left")
+    return kept.unionByName(merged.fillna("inserted", "origin")).drop("_version")
 
 
 def account_days(run: Run) -> DataFrame:
@@ -78,14 +79,13 @@ def account_days(run: Run) -> DataFrame:
     visits, since, until = run.ref("src_visits"), run.variables["since"], run.variables["until"]
     if until:
         visits, _ = split_at(visits, "modified_at", until)
-    days = visits.groupBy("account_id", date_id("ts").alias("date_id")).agg(
+    if since:
+        _, modified = split_at(visits, "modified_at", since)
+        accounts = modified.select("account_id").distinct()
+        visits = join_null_safe(visits, accounts, ["account_id"], "left_semi")
+    return visits.groupBy("account_id", date_id("ts").alias("date_id")).agg(
         F.count("*").alias("visits"), money_total("amount").alias("amount")
     )
-    if not since:
-        return days
-    _, modified = split_at(visits, "modified_at", since)
-    accounts = modified.select("account_id").distinct()
-    return join_null_safe(days, accounts, ["account_id"], "left_semi")
 
 
 def incremental_delete_insert(
@@ -99,6 +99,7 @@ def incremental_delete_insert(
         "incremental",
         strategy="delete_insert",
         unique_key=["account_id"],
+        layout=Layout.by_key("account_id"),
         stamp_run_id=True,
     )
     for since, until in pairwise([None, "2024-02-01", None]):
@@ -107,6 +108,80 @@ def incremental_delete_insert(
     return warehouse.read(model.name)
 
 
+SEEN_VISITS = """
+    SELECT * FROM src_visits
+    WHERE :before IS NULL OR modified_at IS NULL OR modified_at < CAST(:before AS timestamp_ntz)
+"""
+
+# Visits are reduced to one row per place, day and account before they fan out to seven windows, so
+# a busy place is spread over its days and accounts.
+PLACE_WEEKS = Model(
+    "place_weeks",
+    """
+    WITH visits AS (
+        SELECT place_id, ts, date(ts) AS day, account_id, amount, modified_at
+        FROM seen_visits
+        WHERE place_id IS NOT NULL AND ts IS NOT NULL
+    ),
+    new_days AS (
+        SELECT DISTINCT place_id, day
+        FROM visits
+        WHERE NOT :is_incremental
+           OR modified_at > CAST(:cursor AS timestamp_ntz)
+           OR :cursor IS NULL AND modified_at IS NOT NULL
+    ),
+    affected AS (
+        SELECT DISTINCT place_id, explode(sequence(day, day + 6)) AS visit_date FROM new_days
+    ),
+    needed AS (
+        SELECT DISTINCT place_id, explode(sequence(day - 6, day + 6)) AS day FROM new_days
+    ),
+    account_days AS (
+        SELECT place_id, day, account_id, count(*) AS visits, sum(amount) AS amount
+        FROM visits SEMI JOIN needed USING (place_id, day)
+        WHERE ts >= (SELECT CAST(min(day) - 6 AS timestamp_ntz) FROM new_days)
+        GROUP BY place_id, day, account_id
+    ),
+    account_weeks AS (
+        SELECT place_id, visit_date, account_id, sum(visits) AS visits, sum(amount) AS amount,
+               bool_or(day = visit_date) AS came_that_day
+        FROM (SELECT *, explode(sequence(day, day + 6)) AS visit_date FROM account_days)
+        GROUP BY place_id, visit_date, account_id
+    ),
+    weeks AS (
+        SELECT place_id, visit_date, sum(visits) AS visits_7d, count(account_id) AS accounts_7d,
+               CAST(coalesce(sum(amount), 0) AS decimal(22, 2)) AS amount_7d
+        FROM account_weeks
+        GROUP BY place_id, visit_date
+        HAVING bool_or(came_that_day)
+    )
+    SELECT *, month_id(CAST(visit_date AS timestamp_ntz)) AS month_id
+    FROM weeks SEMI JOIN affected USING (place_id, visit_date)
+    """,
+    "incremental",
+    strategy="merge",
+    unique_key=["place_id", "visit_date", "month_id"],
+    layout=Layout(partition_by="month_id", gather=True),
+    cursor="modified_at",
+    cursor_source="seen_visits",
+    stamp_run_id=True,
+)
+
+
+def incremental_rolling_window(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep each place's trailing seven-day figures up to date over three runs.
+
+    A run rewrites only the days whose window holds a new visit, however late that came.
+    """
+    warehouse = with_inputs(spark, data_dir, warehouse, "src_visits")
+    for time in ("2024-02-01", "2024-02-29", None):
+        warehouse.create_view("seen_visits", SEEN_VISITS, {"before": time})
+        run_models(warehouse, [PLACE_WEEKS]).raise_for_errors()
+    return warehouse.read(PLACE_WEEKS.name).drop("month_id")
+
+
 def incremental_from_replica(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

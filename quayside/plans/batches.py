@@ -23,6 +23,7 @@ class Slice:
     column: str
     start: Bound
     end: Bound
+    source: str | None = None
 
     @property
     def contains(self) -> Column:
@@ -32,12 +33,16 @@ class Slice:
 
 @dataclass(frozen=True)
 class RangeBatches:
-    """A range of a time or integer ``column``, cut into slices of ``size``. The last is clipped."""
+    """A range of a time or integer ``column``, cut into slices of ``size``. The last is clipped.
+
+    ``source`` names the one input that ``Run.ref`` cuts to the slice. All others are read whole.
+    """
 
     column: str
     start: Bound
     end: Bound
     size: timedelta | int
+    source: str | None = None
 
     def __post_init__(self):
         if self.start + self.size <= self.start:
@@ -46,7 +51,7 @@ class RangeBatches:
     def __iter__(self) -> Iterator[Slice]:
         number, start = 1, self.start
         while start < self.end:
-            yield Slice(number, self.column, start, min(start + self.size, self.end))
+            yield Slice(number, self.column, start, min(start + self.size, self.end), self.source)
             number, start = number + 1, start + self.size
 
 

@@ -1,6 +1,7 @@
 """Bringing a batch into a stored table: newer rows only, upserts, and changed columns."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +19,34 @@ SCHEMA_CHANGE_POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_colu
 
 def partitions_of(table: Table, rows: DataFrame) -> list | None:
     """The partitions of ``table`` that ``rows`` fall into; None if it is not partitioned."""
-    name = table.layout.partition_by
-    if name is None:
+    if not table.layout.partition_by:
         return None
-    return [row[0] for row in collect_metadata(rows.select(name).distinct(), "partitions")]
+    values = rows.select(table.layout.partition_of(rows)).distinct()
+    return [row[0] for row in collect_metadata(values, "partitions")]
+
 
+@dataclass(frozen=True)
+class Increment:
+    """The rows that a run has to take in: those whose ``column`` is above ``since``.
+
+    ``until``, if given, is the highest value that the run covers. Both are held as text.
+    """
 
-def newer_than_stored(rows: DataFrame, table: Table, cursor: str) -> DataFrame:
-    """The rows whose ``cursor`` is above the highest in ``table``; all while it has none."""
-    highest = table.highest(cursor) if table.exists else None
-    if highest is None:
-        return rows
-    # A literal, unlike a subquery, lets every source skip what was loaded before.
-    return rows.where(column(cursor) > F.lit(highest).cast(table.schema[cursor].dataType))
+    column: str
+    since: str | None = None
+    until: str | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The new ones among ``rows``. Literal bounds let a scan skip what was loaded before."""
+        value, as_type = column(self.column), rows.schema[self.column].dataType
+        if self.since is not None:
+            rows = rows.where(value > F.lit(self.since).cast(as_type))
+        return rows if self.until is None else rows.where(value <= F.lit(self.until).cast(as_type))
+
+    def reaching(self, rows: DataFrame) -> "Increment":
+        """This increment, up to the highest value in ``rows``; without an end if none is new."""
+        highest = self.of(rows).select(F.max(column(self.column)).cast("string"))
+        return replace(self, until=highest.first()[0])
 
 
 def schema_after(table: Table, batch: StructType, policy: str) -> StructType:

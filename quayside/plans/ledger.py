@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from quayside.frames import column, join_null_safe, named, union_all
 from quayside.operators.versions import REPLICA, is_live, narrowed, winners
-from quayside.plans.incremental import replace_keys
+from quayside.plans.incremental import partitions_of, replace_keys
 from quayside.schema.specs import Versioning
 from quayside.scratch import staged
-from quayside.sources.tables import Table
+from quayside.sources.tables import Layout, Table
 
 # After this many appended steps, a table of versions is rewritten with one row per key.
 COMPACT_AFTER = 500
@@ -27,7 +27,7 @@ COMPACT_AFTER = 500
 
 @dataclass(frozen=True)
 class Ledger:
-    """Each key's winning version so far. It only grows by appending what a batch touched."""
+    """Each key's winning version so far. A batch reads the buckets of its keys and appends."""
 
     table: Table
     versioning: Versioning = REPLICA
@@ -49,12 +49,14 @@ class Ledger:
         steps = self.table.properties.get("steps", 0) + 1
         properties = {"token": token, "steps": steps}
         if not self.table.exists:
-            self.table.replace(offered.withColumn("before", unknown), properties=properties)
+            layout = Layout.by_key(key[0])
+            self.table.replace(offered.withColumn("before", unknown), layout, properties)
             return self.table.read_newest()
         if steps % self.compact_after == 0:
             compacted = self.table.read().groupBy(*key).agg(F.max("after").alias("after"))
             self.table.overwrite(compacted.withColumn("before", unknown))
-        stored = join_null_safe(self.table.read(), offered.select(*key), key, "left_semi")
+        stored = self.table.read(partitions_of(self.table, offered))
+        stored = join_null_safe(stored, offered.select(*key), key, "left_semi")
         known = stored.select(*key, "after", F.col("after").alias("before"))
         moves = union_all([known, offered]).groupBy(*key)
         moves = moves.agg(F.max("after").alias("after"), F.max("before").alias("before"))
@@ -67,7 +69,8 @@ class LiveTotals:
     """Stored totals of the live rows of a versioned log, per group ``by``.
 
     ``count`` names the column for the number of rows, and ``sums`` maps each summed column to the
-    type of its total. A group that has lost all its rows is removed.
+    type of its total. A group that has lost all its rows is removed. The totals lie in ``buckets``
+    by their first column, and a batch rewrites only those in which a total changes.
     """
 
     totals: Table
@@ -75,6 +78,7 @@ class LiveTotals:
     by: Sequence[str]
     count: str
     sums: Mapping[str, str]
+    buckets: int = 1024
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -96,12 +100,15 @@ class LiveTotals:
             .select("sign", "it.*")
             .select(*self.by, sign.alias(self.count), *named(signed))
         )
-        rows = union_all([self.totals.read(), differences]) if self.totals.exists else differences
+        touched = partitions_of(self.totals, differences)
+        if not self.totals.exists:
+            self.totals.create(differences.schema, Layout.by_key(self.by[0], self.buckets))
+        rows = union_all([self.totals.read(touched), differences])
         measures = {self.count: "bigint", **self.sums}
         totals = rows.groupBy(*self.by).agg(
             *[F.sum(name).cast(to).alias(name) for name, to in measures.items()]
         )
-        self.totals.replace(totals.where(column(self.count) > 0), properties={"token": token})
+        self.totals.overwrite(totals.where(column(self.count) > 0), touched, {"token": token})
 
 
 def follow_replica(model: Table, ledger: Ledger, replica: DataFrame) -> DataFrame:
@@ -114,7 +121,7 @@ def follow_replica(model: Table, ledger: Ledger, replica: DataFrame) -> DataFram
     key, version, synced_at = list(versioning.key), versioning.version, column(versioning.synced_at)
     as_time = replica.schema[versioning.synced_at].dataType
     if not model.exists:
-        model.create(replica.drop(versioning.is_deleted).schema)
+        model.create(replica.drop(versioning.is_deleted).schema, Layout.by_key(key[0]))
     since = model.properties.get("token")
     new = replica.where(synced_at > F.lit(since).cast(as_time)) if since else replica
     # A run that stopped between the ledger and the model is finished before anything newer.

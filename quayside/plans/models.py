@@ -1,23 +1,28 @@
 """Models, which are named transformations, and the ways in which they are stored."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError, ContractError
-from quayside.frames import column
+from quayside.frames import column, join_null_safe
+from quayside.functions.casts import convert
 from quayside.functions.times import utc_now
 from quayside.operators.conform import conform
 from quayside.operators.masking import apply_masking
 from quayside.plans import incremental
 from quayside.plans.batches import RangeBatches, Slice, build_in_slices
+from quayside.plans.incremental import Increment
+from quayside.plans.ledger import Ledger
 from quayside.plans.snapshots import take_snapshot
-from quayside.schema.specs import TableSpec
+from quayside.schema.specs import TableSpec, Versioning
 from quayside.schema.types import declared_type
+from quayside.scratch import staged
 from quayside.sources.tables import Layout, Table
 from quayside.sources.warehouse import Warehouse
 
@@ -35,19 +40,31 @@ class Run:
     full_refresh: bool = False
     started_at: datetime = field(default_factory=utc_now)
     batch: Slice | None = None
+    is_incremental: bool = False
+    increment: Increment | None = None
+    unordered: frozenset[str] = frozenset()  # the models that may be built after this one
 
     @property
     def parameters(self) -> Mapping[str, Any]:
-        """What a statement can refer to: the variables, and the bounds of a slice."""
-        if not self.batch:
-            return self.variables
-        return {**self.variables, "batch_start": self.batch.start, "batch_end": self.batch.end}
+        """What a statement can refer to: the variables, the cursor, and the bounds of a slice."""
+        known = {"is_incremental": self.is_incremental}
+        if self.increment:
+            known |= {"cursor": self.increment.since, "next_cursor": self.increment.until}
+        if self.batch:
+            known |= {"batch_start": self.batch.start, "batch_end": self.batch.end}
+        return {**self.variables, **known}
 
     def ref(self, name: str) -> DataFrame:
-        """A table or view. In a batched build, one with the range column is cut to the slice."""
+        """A table or view. In a batched build, the range's ``source`` is cut to the slice."""
+        if name in self.unordered:
+            raise ConfigError(f"the model {name} is read, but is missing from depends_on")
         rows = self.warehouse.read(name)
-        in_slices = self.batch and self.batch.column in rows.columns
-        return rows.where(self.batch.contains) if in_slices else rows
+        return rows.where(self.batch.contains) if self.batch and name == self.batch.source else rows
+
+    def new_rows(self, name: str) -> DataFrame:
+        """The rows of an input above the stored cursor; all of them in a first or full build."""
+        rows = self.ref(name)
+        return self.increment.of(rows) if self.is_incremental and self.increment else rows
 
 
 @dataclass(frozen=True)
@@ -57,13 +74,18 @@ class Model:
     A statement reads the run's variables as ``:name``, and in a batched build also
     ``:batch_start`` and ``:batch_end``. Only statements can be stored as views.
 
-    An incremental model takes only the rows whose ``cursor`` is above the highest one stored, and
-    brings them in by its ``strategy``. A merge also removes the keys whose flag ``deleted`` is
-    set. A model's own ``full_refresh`` beats the run's, so False protects a table that could not
-    be built again.
+    An incremental model brings its rows in by its ``strategy``. With a ``cursor`` it takes only
+    those above the highest value stored. If ``cursor_source`` names an input, the cursor follows
+    that input's column instead, and the model itself selects what the new rows affect: by
+    ``Run.new_rows``, or by ``:is_incremental``, ``:cursor`` and ``:next_cursor``.
+
+    A merge also removes the keys whose flag ``deleted`` is set. With ``version`` columns it keeps a
+    ledger of each key's highest version, and ignores late rows below it. A model's own
+    ``full_refresh`` beats the run's, so False protects a table that could not be built again.
 
-    ``column_types`` casts columns to declared types. ``columns`` declares masking policies and,
-    with ``enforce_contract``, the types and nulls that the rows must obey to become visible.
+    ``column_types`` converts columns to declared types, and a value that does not fit fails the
+    build. ``columns`` declares masking policies and, with ``enforce_contract``, the types and nulls
+    that the rows must obey to become visible.
     """
 
     name: str
@@ -79,6 +101,8 @@ class Model:
     stamp_run_id: bool = False
     strategy: str = "append"
     cursor: str | None = None
+    cursor_source: str | None = None
+    version: Sequence[str] = ()
     unique_key: Sequence[str] = ()
     deleted: str | None = None
     on_schema_change: str = "ignore"
@@ -100,6 +124,8 @@ class Model:
             "no unique key": needs_key and not self.unique_key,
             "no range to build in batches": is_batched and not self.batches,
             "a statement that ignores :batch_start": is_batched and unsliced,
+            "a cursor source but no cursor": self.cursor_source and not self.cursor,
+            "versions but no merge": self.version and self.strategy != "merge",
             "no partitions to overwrite": self.strategy == "insert_overwrite" and not partitioned,
         }
         if found := [fault for fault, applies in faults.items() if applies]:
@@ -112,7 +138,7 @@ class Model:
         else:
             rows = self.definition(run)
         for name, declared in self.column_types.items():
-            rows = rows.withColumn(name, column(name).cast(declared_type(declared).spark_type))
+            rows = rows.withColumn(name, _as_declared(rows, name, declared))
         if self.columns:
             rows = apply_masking(rows, self.columns)
         return rows.withColumn("_run_id", F.lit(run.run_id)) if self.stamp_run_id else rows
@@ -140,23 +166,72 @@ def build(model: Model, run: Run) -> int | None:
         run = replace(run, full_refresh=model.full_refresh)
     if model.materialized == "batched":
         return _build_batched(model, run, table)
-    rows = model.rows(run)
-    has_rows = table.exists and not run.warehouse.is_view(model.name)
-    if model.materialized == "incremental" and has_rows and not run.full_refresh:
-        return _bring_in(model, table, rows)
+    if model.materialized == "incremental":
+        return _build_incremental(model, run, table)
     if model.materialized == "snapshot":
-        take_snapshot(table, rows, model.unique_key, run.started_at, model.audit)
+        take_snapshot(table, model.rows(run), model.unique_key, run.started_at, model.audit)
     else:
-        table.replace(_from_scratch(model, rows), model.layout, audit=model.audit)
+        table.replace(_from_scratch(model, model.rows(run)), model.layout, audit=model.audit)
+    return table.read_newest().count()
+
+
+def _as_declared(rows: DataFrame, name: str, declared: str) -> Column:
+    value = column(name)
+    converted = convert(value, rows.schema[name].dataType, declared_type(declared))
+    refusal = F.raise_error(f"a value of {name} does not fit {declared}")
+    return F.when(value.isNotNull(), F.coalesce(converted, refusal))
+
+
+def _build_incremental(model: Model, run: Run, table: Table) -> int:
+    """The cursor of an input is published with the rows, so a failed run changes neither."""
+    goes_on = table.exists and not run.warehouse.is_view(model.name) and not run.full_refresh
+    increment, properties = None, {}
+    if model.cursor_source:
+        if goes_on and "cursor" not in table.properties:
+            raise ConfigError(f"{model.name} has no stored cursor yet and needs a full refresh")
+        increment = Increment(model.cursor, table.properties["cursor"] if goes_on else None)
+        increment = increment.reaching(run.ref(model.cursor_source))
+        if goes_on and increment.until is None:
+            return 0
+        properties = {"cursor": increment.until}
+    elif model.cursor:
+        increment = Increment(model.cursor, table.highest(model.cursor) if goes_on else None)
+    run = replace(run, is_incremental=goes_on, increment=increment)
+    rows = model.rows(run)
+    rows = increment.of(rows) if increment and not model.cursor_source else rows
+    with _without_late_versions(model, run, rows) as rows:
+        if goes_on:
+            return _bring_in(model, table, rows, properties)
+        table.replace(_from_scratch(model, rows), model.layout, properties, model.audit)
     return table.read_newest().count()
 
 
-def _bring_in(model: Model, table: Table, rows: DataFrame) -> int:
+@contextmanager
+def _without_late_versions(model: Model, run: Run, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows that hold their key's highest version so far, counting deleted keys too.
+
+    The ledger is written first. If the merge then fails, the same rows come again and still win.
+    """
+    if not model.version:
+        yield rows
+        return
+    key, order = list(model.unique_key), list(model.version)
+    versioning = Versioning(tuple(key), None, None, None, tuple(order))
+    with staged(incremental.one_per_key(rows, key, order)) as newest:
+        with run.warehouse.table(f"{model.name}_ledger").draft() as ledger:
+            if not run.is_incremental:
+                ledger.truncate()
+            moves = Ledger(ledger, versioning).advance(newest, [], utc_now().isoformat())
+        highest = moves.select(*key, *[F.col("after")[name].alias(name) for name in order])
+        winning = join_null_safe(newest, highest, [*key, *order], "left_semi")
+        yield winning if run.is_incremental else newest
+
+
+def _bring_in(model: Model, table: Table, rows: DataFrame, properties: Mapping) -> int:
     """Add an incremental model's new rows to its table."""
-    if model.cursor:
-        rows = incremental.newer_than_stored(rows, table, model.cursor)
-    key, order = model.unique_key, [model.cursor] if model.cursor else []
+    key, order = model.unique_key, _merge_order(model)
     options = {"on_schema_change": model.on_schema_change, "audit": model.audit}
+    options["properties"] = properties
     match model.strategy:
         case "merge":
             return incremental.merge(table, rows, key, order, model.deleted, **options)
@@ -169,20 +244,32 @@ def _bring_in(model: Model, table: Table, rows: DataFrame) -> int:
     return table.read_newest().count()
 
 
+def _merge_order(model: Model) -> list[str]:
+    """What decides between a batch's rows of one key."""
+    has_own_cursor = model.cursor and not model.cursor_source
+    return list(model.version) or ([model.cursor] if has_own_cursor else [])
+
+
 def _from_scratch(model: Model, rows: DataFrame) -> DataFrame:
     """What bringing ``rows`` into an empty table would leave there."""
     if model.strategy != "merge":
         return rows
-    rows = incremental.one_per_key(rows, model.unique_key, [model.cursor] if model.cursor else [])
-    flag = model.deleted
+    rows, flag = incremental.one_per_key(rows, model.unique_key, _merge_order(model)), model.deleted
     return incremental.not_deleted(rows, flag).drop(flag) if flag else rows
 
 
 def _build_batched(model: Model, run: Run, table: Table) -> int:
-    """Build the missing slices. A full refresh replaces all of them, one after the other."""
+    """Build the missing slices. A full refresh builds all of them and publishes them together."""
+
+    def build_into(target: Table) -> list[Slice]:
+        return build_in_slices(
+            target, model.batches, lambda piece: model.rows(replace(run, batch=piece)), model.audit
+        )
+
     if run.full_refresh and table.exists:
-        table.set_properties({"slices": {}})
-    built = build_in_slices(
-        table, model.batches, lambda piece: model.rows(replace(run, batch=piece)), model.audit
-    )
+        with table.draft() as draft:
+            draft.truncate()
+            built = build_into(draft)
+    else:
+        built = build_into(table)
     return table.read([piece.number for piece in built]).count() if built else 0

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
@@ -32,6 +32,19 @@ class RunResult:
             raise RunFailedError(f"run {self.run_id} failed: {self.errors}")
 
 
+def with_read_dependencies(warehouse: Warehouse, models: Sequence[Model]) -> list[Model]:
+    """Add to each statement's ``depends_on`` the other models that Spark's parser finds in it."""
+    names = {model.name.lower(): model.name for model in models}
+
+    def completed(model: Model) -> Model:
+        if not isinstance(model.definition, str):
+            return model
+        read = {names[it] for it in names.keys() & warehouse.tables_read_by(model.definition)}
+        return replace(model, depends_on=sorted({*model.depends_on, *read - {model.name}}))
+
+    return list(map(completed, models))
+
+
 def in_layers(models: Iterable[Model]) -> list[list[Model]]:
     """The enabled models in layers, each of which depends only on those before it."""
     by_name = {model.name: model for model in models if model.enabled}
@@ -93,9 +106,14 @@ def run_models(
     A failed model keeps its old table. With ``fail_fast`` all later models are skipped, otherwise
     only those that depend on it. ``retry`` reuses what the audit table says the last run finished.
     Up to ``threads`` models that do not depend on each other are built side by side.
+
+    The models that a statement reads are found by themselves. A function that reads a model which
+    it does not depend on fails, as that model might be stale.
     """
     if threads < 1:
         raise ConfigError("a run needs at least one thread")
+    models = with_read_dependencies(warehouse, models)
+    enabled, upstream = frozenset(it.name for it in models if it.enabled), {}
     selected = set(select_models(models, select, exclude))
     audit = AuditLog.open(warehouse)
     finished = audit.finished_models(audit.last_run_id) if retry else set()
@@ -107,9 +125,11 @@ def run_models(
             return AuditRecord(run.run_id, model.name, "reused", utc_now(), utc_now())
         if broken if fail_fast else model.name in broken:
             return AuditRecord(run.run_id, model.name, "skipped", utc_now(), utc_now())
-        return _attempt(model, run)
+        return _attempt(model, replace(run, unordered=enabled - upstream[model.name]))
 
     for layer in in_layers(models):
+        for it in layer:
+            upstream[it.name] = {it.name}.union(*(upstream.get(name, ()) for name in it.depends_on))
         broken.update([model.name for model in layer if broken.intersection(model.depends_on)])
         waiting = [model for model in layer if model.name in selected]
         while waiting:

@@ -16,7 +16,7 @@ from quayside.plans.runs import run_models, select_models
 from quayside.schema.specs import TableSpec
 from quayside.sources.tables import Layout
 from quayside.sources.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 SCHEMA = "id bigint, value int"
 EVERYTHING = "SELECT * FROM source"
@@ -162,7 +162,7 @@ def test_a_stopped_batched_build_goes_on_with_the_missing_slices(warehouse, sour
             raise OSError("process lost")
         return run.ref("source").select("id")
 
-    model = Model("m", definition, "batched", batches=RangeBatches("id", 0, 10, 4))
+    model = Model("m", definition, "batched", batches=RangeBatches("id", 0, 10, 4, "source"))
     assert run_models(warehouse, [model]).errors
     run_models(warehouse, [model]).raise_for_errors()
     assert asked == [1, 2, 3, 3]
@@ -197,3 +197,70 @@ def test_described_columns_can_be_pasted_into_a_project_file(warehouse, source):
         ("a", {"columns": {"é x": "Int64"}}),
         ("b", {"columns": {"id": "Int64", "value": "Nullable(Int32)"}}),
     ]
+
+
+def test_a_batched_build_cuts_only_its_source(warehouse, source, frame):
+    def joined(run):
+        return run.ref("source").join(run.ref("names").toDF("value", "name"), "value")
+
+    source((0, 5), (5, 0))
+    warehouse.store("names", frame([(0, "zero"), (5, "five")], "id bigint, name string"))
+    model = Model("m", joined, "batched", batches=RangeBatches("id", 0, 6, 3, "source"))
+    run_models(warehouse, [model]).raise_for_errors()
+    assert_rows(warehouse.read("m").select("id", "name"), [(0, "five"), (5, "zero")])
+
+
+def test_a_batched_full_refresh_replaces_all_slices_or_none(warehouse, source):
+    statement = "SELECT id, 6 DIV value v FROM source WHERE id >= :batch_start AND id < :batch_end"
+    model = Model("m", statement, "batched", batches=RangeBatches("id", 0, 2, 1))
+    for values, stored in (((1, 1), (6, 6)), ((2, 0), (6, 6)), ((2, 3), (3, 2))):
+        source(*enumerate(values))
+        assert bool(run_models(warehouse, [model], full_refresh=True).errors) == (0 in values)
+        assert_rows(warehouse.read("m").select("id", "v"), enumerate(stored))
+
+
+def test_an_undeclared_dependency_is_found_or_refused(warehouse, source):
+    nested = "WITH n AS (SELECT (SELECT count(*) FROM `Stg`) AS n) SELECT n + :more AS n FROM n"
+    models = [Model("mart", nested, "table"), Model("stg", "SELECT id mart FROM source", "table")]
+    source((1, 1), (2, 2))
+    run_models(warehouse, models, variables={"more": 0}).raise_for_errors()
+    assert_rows(warehouse.read("mart"), [(2,)])
+    careless = Model("a", lambda run: run.ref("stg"), "table")
+    assert "depends_on" in run_models(warehouse, [careless, models[1]]).errors["a"]
+
+
+def test_a_value_beyond_its_column_type_fails_the_model(warehouse, source):
+    source((1, 255), (2, 256))
+    model = Model("m", EVERYTHING, "table", column_types={"value": "UInt8"})
+    assert "does not fit UInt8" in run_models(warehouse, [model]).errors["m"]
+
+
+def test_a_statement_gets_the_cursor_which_moves_only_with_the_rows(warehouse, source):
+    statement = "SELECT sum(6 DIV value) n FROM source WHERE NOT :is_incremental OR id > :cursor"
+    model = Model("m", statement, "incremental", cursor="id", cursor_source="source")
+    steps = [((1,), [6], "1"), ((1, 0), [6], "1"), *[((1, 2, 3), [6, 5], "3")] * 2]
+    for values, totals, cursor in steps:
+        source(*enumerate(values, 1))
+        run_models(warehouse, [model])
+        assert_rows(warehouse.read("m"), [(it,) for it in totals])
+        assert warehouse.table("m").properties["cursor"] == cursor
+    run_models(warehouse, [model], full_refresh=True)
+    assert_rows(warehouse.read("m"), [(11,)])
+
+
+def test_a_versioned_merge_scans_only_new_rows_and_ignores_late_versions(warehouse, frame):
+    def new_versions(run):
+        plans.append(plan_of(run.new_rows("log")))
+        return run.new_rows("log")
+
+    settings = {"unique_key": ["id"], "version": ["v"], "deleted": "gone", "cursor": "at"}
+    settings |= {"cursor_source": "log", "strategy": "merge", "layout": Layout.by_key("id")}
+    model, far = Model("m", new_versions, "incremental", **settings), 1 << 20
+    plans, folders = [], []
+    first = [(1, 5, False, 1), (2, 5, True, 1), (3, 5, False, 1), (far, 5, False, 1)]
+    for rows in (first, [*first, (1, 4, False, 2), (2, 4, False, 2), (3, 6, False, 2)]):
+        warehouse.store("log", frame(rows, "id bigint, v int, gone boolean, at int"))
+        run_models(warehouse, [model]).raise_for_errors()
+        folders.append(set(warehouse.table("m").folders()))
+    assert_rows(warehouse.read("m"), [(1, 5, 1), (3, 6, 2), (far, 5, 1)])
+    assert "GreaterThan(at,1)" in plans[1] and len(folders[0] & folders[1]) == 1
