@@ -56,8 +56,7 @@ def synthesize(project: Project, given: Namespace) -> None:
 
 def resync(project: Project, given: Namespace) -> None:
     """Replace what mirrors hold by a fresh snapshot."""
-    for mirror in project.mirrors(given.mirrors):
-        mirror.resync(project.sources(mirror), position=given.position)
+    project.resync(given.mirrors, given.position)
 
 
 def status(project: Project, given: Namespace) -> None:
@@ -69,10 +68,10 @@ def status(project: Project, given: Namespace) -> None:
 
 
 def compact(project: Project, given: Namespace) -> None:
-    """Shrink the logs of stopped mirrors to one row per key."""
+    """Shrink the closed days of stopped mirrors to one row per key."""
     for mirror in project.mirrors(given.mirrors):
         for replica in mirror.replicas.values():
-            replica.compact()
+            replica.compact(given.full)
 
 
 def uninstall(project: Project, given: Namespace) -> None:
@@ -122,7 +121,7 @@ def query(project: Project, given: Namespace) -> None:
     """Run a statement over the warehouse, and show its first rows or export all of them."""
     rows = project.sql(given.statement, dict(given.var))
     if given.export:
-        print("\n".join(export(rows, given.export, given.format).folders()))
+        export(rows, given.export, given.format)
     else:
         _show(rows)
 
@@ -162,7 +161,8 @@ def _parser() -> ArgumentParser:
     of[replicate].add_argument("--follow", action="store_true", help="keep running")
     of[synthesize].add_argument("--rows", type=int, default=1000, help="per table")
     of[synthesize].add_argument("--seed", type=int, default=0)
-    of[resync].add_argument("--position", type=int, default=0, help="the snapshot's log position")
+    of[resync].add_argument("--position", type=int, help="the snapshot's log position")
+    of[compact].add_argument("--full", action="store_true", help="rewrite the whole log")
     of[run].add_argument("--select", nargs="+", default=[], help="NAME, tag:TAG, +NAME or NAME+")
     of[run].add_argument("--exclude", nargs="+", default=[], help="selectors to leave out")
     of[run].add_argument("--full-refresh", action="store_true", help="rebuild from scratch")

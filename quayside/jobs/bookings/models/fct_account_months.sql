@@ -2,6 +2,6 @@
 SELECT account_id, month_id(ts) AS month_id,
        count(*) AS visits,
        sum(amount) FILTER (WHERE status = 'done') AS revenue
-FROM visits_current
+FROM app_visits
 WHERE month_id(ts) >= :first_month
 GROUP BY ALL

@@ -43,6 +43,7 @@ ZONES = Seed(
     delimiter=";",
     unique_key=["zone_code"],
     formats={"tax_rate": r"[0-9]{1,3}(\.[0-9]{1,2})?"},
+    by_header=False,
 )
 
 

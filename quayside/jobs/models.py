@@ -17,7 +17,7 @@ from quayside.jobs.app import (
     split_at,
     with_inputs,
 )
-from quayside.jobs.replication import backlog_mirror, destination
+from quayside.jobs.replication import app_mirror, destination
 from quayside.operators.quality import DataTest
 from quayside.plans.batches import RangeBatches
 from quayside.plans.checks import run_tests
@@ -26,14 +26,17 @@ from quayside.plans.registry import export_schemas
 from quayside.plans.runs import run_models
 from quayside.schema.specs import TableSpec
 from quayside.sources.datasets import read_table, table_path
-from quayside.sources.tables import Table
+from quayside.sources.tables import Layout, Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.mirror import run_mirror
 
 
 def dim_profiles(run: Run) -> DataFrame:
-    """Each profile with its tier masked and a date key."""
-    return run.ref("stg_profiles").withColumns(
+    """Each profile with its tier masked and a date key. A later run reads only new versions."""
+    profiles = run.ref("stg_profiles")
+    if run.is_incremental:
+        profiles = run.new_rows("synced_profiles").select(profiles.columns)
+    return profiles.withColumns(
         {"tier": static_mask(F.col("tier")), "date_id": date_id("updated_at")}
     )
 
@@ -51,12 +54,16 @@ def mart_profiles(run: Run) -> DataFrame:
     )
 
 
+SYNCED_PROFILES = """
+    SELECT * FROM replica_profiles
+    WHERE :synced_before IS NULL OR _synced_at < CAST(:synced_before AS timestamp_ntz)
+"""
+
 STG_PROFILES = """
-    SELECT id, country, tier, seats, credit, updated_at, _synced_at, _is_deleted
+    SELECT id, country, tier, seats, credit, updated_at, _version, _synced_at, _is_deleted
     FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, _synced_at DESC) AS n
-        FROM replica_profiles
-        WHERE :synced_before IS NULL OR _synced_at < CAST(:synced_before AS timestamp_ntz)
+        FROM synced_profiles
     )
     WHERE n = 1
 """
@@ -70,7 +77,10 @@ PROFILE_MODELS = [
         depends_on=["stg_profiles"],
         strategy="merge",
         unique_key=["id"],
+        layout=Layout.by_key("id"),
         cursor="_synced_at",
+        cursor_source="synced_profiles",
+        version=["_version", "_synced_at"],
         deleted="_is_deleted",
         stamp_run_id=True,
     ),
@@ -84,7 +94,8 @@ def model_run_scheduled(
     """Run the profile models after January, after February and now, and return the mart."""
     warehouse = with_inputs(spark, data_dir, warehouse, "replica_profiles")
     for time in ("2024-02-01", "2024-03-01", None):
-        run_models(warehouse, PROFILE_MODELS, variables={"synced_before": time}).raise_for_errors()
+        warehouse.create_view("synced_profiles", SYNCED_PROFILES, {"synced_before": time})
+        run_models(warehouse, PROFILE_MODELS).raise_for_errors()
     return warehouse.read("mart_profiles")
 
 
@@ -216,7 +227,8 @@ def range_batched_build(
 ) -> DataFrame:
     """Build the daily visit totals in slices of 30 days, each stored on its own."""
     warehouse = with_inputs(spark, data_dir, warehouse, "src_visits")
-    batches = RangeBatches("ts", date(2023, 9, 1), date(2024, 2, 20), timedelta(days=30))
+    start, end = date(2023, 9, 1), date(2024, 2, 20)
+    batches = RangeBatches("ts", start, end, timedelta(days=30), source="src_visits")
     model = Model("daily_visits", daily_visits, "batched", batches=batches)
     run_models(warehouse, [model]).raise_for_errors()
     return warehouse.read(model.name)
@@ -255,7 +267,7 @@ def warehouse_source_to_mart(
         destination("visits", "account_id", "ts", "status", "amount"),
     ]
     sources = source_tables(spark, data_dir, "accounts", "visits")
-    config, feed = backlog_mirror(spark, declared), table_path(data_dir, "change_feed")
+    config, feed = app_mirror(declared), table_path(data_dir, "change_feed")
     run_mirror(warehouse, config, declared, sources, feed, SNAPSHOT_TIME).create_views()
     mart = Model("daily_revenue", daily_revenue, "table")
     run_models(warehouse, [mart]).raise_for_errors()

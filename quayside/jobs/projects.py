@@ -1,15 +1,34 @@
-"""Running the project in the folder ``bookings``, which is declared wholly in files."""
+"""Running whole projects. Those in ``bookings`` and ``split_mirrors`` are declared in files."""
 
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.frames import labelled
+from quayside.functions.times import month_id
 from quayside.jobs.app import SNAPSHOT_TIME
-from quayside.project import Project
+from quayside.jobs.loading import ZONES
+from quayside.operators.joins import as_of_join
+from quayside.plans.models import Model, Run
+from quayside.project import Project, ProjectConfig
 from quayside.project_file import read_project
+from quayside.scratch import materialize
+from quayside.sources.datasets import read_table
+from quayside.sources.seeds import Seed
 from quayside.sources.warehouse import Warehouse
 
 BOOKINGS = Path(__file__).with_name("bookings")
+SPLIT_MIRRORS = Path(__file__).with_name("split_mirrors")
+
+TAX_RATES = Seed(
+    name="tax_rates",
+    column_types="zone_code string NOT NULL, valid_from date NOT NULL, "
+    "tax_rate decimal(5,2) NOT NULL",
+    delimiter=";",
+    unique_key=["zone_code", "valid_from"],
+    formats=ZONES.formats,
+)
 
 
 def project_build(
@@ -29,5 +48,50 @@ def mirror_compacted_status(
     project.replicate(run_time=SNAPSHOT_TIME)
     (mirror,) = project.mirrors()
     for replica in mirror.replicas.values():
-        replica.compact()
+        replica.compact(full=True)
     return mirror.status()
+
+
+def project_install_mirrors(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Install two mirrors from a project file, and read their live rows as declared sources."""
+    project = Project(read_project(SPLIT_MIRRORS), warehouse or Warehouse.scratch(spark), data_dir)
+    project.replicate(run_time=SNAPSHOT_TIME)
+    live = {it.spec.name: project.source(it.source, it.spec.name) for it in project.config.sources}
+    values = ["longitude", "country", "hits"]
+    return labelled("destination", live).select("destination", "id", *values, "_version")
+
+
+def zone_taxes(run: Run) -> DataFrame:
+    """Visits and their tax per zone and month, each at the rate in force on its day.
+
+    Rates change only between days, so visits are totalled per day before each of the two joins.
+    """
+    totals = F.sum("visits").alias("visits"), F.sum("amount").cast("decimal(24,2)").alias("amount")
+    visits = run.ref("src_visits").withColumns({"day": F.to_date("ts"), "visits": F.lit(1)})
+    zones = run.ref("src_places").selectExpr("id AS place_id", "zone_code")
+    place_days = visits.groupBy("place_id", "day").agg(*totals).join(zones, "place_id", "left")
+    zone_days = materialize(place_days.groupBy("zone_code", "day").agg(*totals))
+    rates = run.ref(TAX_RATES.name).withColumnRenamed("valid_from", "day")
+    rated = as_of_join(zone_days, rates, ["zone_code"], "day")
+    tax = F.expr("coalesce(sum(amount * match.tax_rate * 0.01), 0)").cast("decimal(30,6)")
+    return rated.groupBy("zone_code", month_id("day").alias("month_id")).agg(
+        F.sum("visits").alias("visits"),
+        F.expr("sum(if(match IS NULL, visits, 0))").alias("unrated"),
+        tax.alias("tax"),
+    )
+
+
+def seed_lookup_mart(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the tax rates by their files' headers, then build the mart of monthly tax per zone."""
+    config = ProjectConfig(
+        inputs=["src_places", "src_visits"],
+        seeds=[(TAX_RATES, read_table(spark, data_dir, "lookup_lines"))],
+        models=[Model("zone_taxes", zone_taxes, "table", depends_on=[TAX_RATES.name])],
+    )
+    project = Project(config, warehouse or Warehouse.scratch(spark), data_dir)
+    project.build()
+    return project.warehouse.read("zone_taxes")

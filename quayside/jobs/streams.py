@@ -1,9 +1,11 @@
 """Results that streams keep up to date.
 
-Each job works off what its input holds, in several batches, and stops. Called again with the same
-warehouse, it resumes from the stored progress.
+Each job works off the files of its input, batch by batch, and stops. Called again with the same
+warehouse, it goes on with the files that have arrived since.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +18,39 @@ from quayside.plans.ledger import Ledger, LiveTotals
 from quayside.sources.datasets import read_table, table_path
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.change_sinks import CurrentRows, HourlyLag, append_once
-from quayside.streaming.feeds import catch_up, progress_folder, replay
+from quayside.streaming.feeds import BATCH_BYTES, catch_up, progress_folder, read_feed
 from quayside.streaming.metric_sinks import PeriodRates, Silences
 
 # Three scrape intervals.
 SCRAPE_TOLERANCE = 15 * SECOND
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The ``folder`` in which a job's input arrives, if not in the data folder, and its batches."""
+
+    folder: str | None = None
+    batch_bytes: int = BATCH_BYTES
+
+    def read(self, spark: SparkSession, data_dir: str, table: str, columns: list[str]) -> DataFrame:
+        path = self.folder or table_path(data_dir, table)
+        schema = spark.read.parquet(path).select(columns).schema
+        return read_feed(spark, path, schema, self.batch_bytes)
+
+
 def stream_current_state(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """The current payload of every live row of every source table."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "current_rows"
     columns = ["received_at", "source_table", "row_id", "lsn", "commit_ts", "op", "new_row"]
-    changes = replay(warehouse, name, table_path(data_dir, "change_feed"), columns)
+    changes = feed.read(spark, data_dir, "change_feed", columns)
     catch_up(changes, CurrentRows(warehouse, name).apply, progress_folder(warehouse, name))
     return warehouse.read(name)
 
 
 def stream_live_totals(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Live profiles, seats and credit per country and tier."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "profile_totals"
@@ -45,27 +60,28 @@ def stream_live_totals(
         by=["country", "tier"],
         count="profiles",
         sums={"seats": "bigint", "credit": MONEY_TOTAL},
+        buckets=4,
     )
     columns = ["_synced_at", "id", "_version", "_is_deleted", *totals.by, *totals.sums]
-    versions = replay(warehouse, name, table_path(data_dir, "replica_profiles"), columns)
+    versions = feed.read(spark, data_dir, "replica_profiles", columns)
     catch_up(versions, totals.apply, progress_folder(warehouse, name))
     return totals.read()
 
 
 def stream_replication_lag(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Changes, deletes and capture lag per source table and hour."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "replication_hours"
     lag = HourlyLag(warehouse, name)
     columns = ["received_at", "source_table", "lsn", "commit_ts", "op"]
-    changes = replay(warehouse, name, table_path(data_dir, "change_feed"), columns)
+    changes = feed.read(spark, data_dir, "change_feed", columns)
     catch_up(changes, lag.apply, progress_folder(warehouse, name))
     return lag.read()
 
 
 def stream_masked_enrichment(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Every new visit, once, with its account's country and masked username."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "new_visits"
@@ -73,7 +89,7 @@ def stream_masked_enrichment(
         F.col("id").alias("account_id"), "country", static_mask(F.col("username")).alias("username")
     )
     columns = ["received_at", "source_table", "row_id", "lsn", "op", "new_row"]
-    changes = replay(warehouse, name, table_path(data_dir, "change_feed"), columns)
+    changes = feed.read(spark, data_dir, "change_feed", columns)
     inserts = of_table(changes, "public.visits").where("op = 'I'")
     visits = (
         with_payload(inserts, "account_id bigint, ts timestamp_ntz, amount decimal(12,2)")
@@ -95,25 +111,25 @@ def stream_masked_enrichment(
 
 
 def stream_cpu_rate(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Each container's CPU rate in each minute."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "cpu_minutes"
     rates = PeriodRates(warehouse, name, ["container_id"], MINUTE)
     columns = ["ts", "container_id", "metric", "reading"]
-    samples = replay(warehouse, name, table_path(data_dir, "metric_samples"), columns)
+    samples = feed.read(spark, data_dir, "metric_samples", columns)
     cpu = samples.where(F.col("metric") == CPU_METRIC).drop("metric")
     catch_up(cpu, rates.apply, progress_folder(warehouse, name))
     return rates.read().withColumnsRenamed({"period_start": "minute_start", "rate": "cpu_rate"})
 
 
 def stream_scrape_gaps(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """The periods in which a container delivered no usable sample of any metric."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "scrape_gaps"
     gaps = Silences(warehouse, name, ["container_id"], SCRAPE_TOLERANCE)
     columns = ["ts", "container_id", "reading"]
-    samples = replay(warehouse, name, table_path(data_dir, "metric_samples"), columns)
+    samples = feed.read(spark, data_dir, "metric_samples", columns)
     catch_up(samples, gaps.apply, progress_folder(warehouse, name))
     return gaps.read()

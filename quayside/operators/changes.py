@@ -4,7 +4,9 @@ A change carries the row after it as JSON text in ``new_row``. ``lsn`` is its po
 source's log and the true order of changes; a change that is delivered again repeats its ``lsn``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,19 +83,22 @@ def as_versions(
     values: dict[str, Column],
     versioning: Versioning = REPLICA,
     honour_key_updates: bool = False,
+    key: Mapping[str, tuple[Column, Column]] | None = None,
 ) -> DataFrame:
     """Turn readable changes into rows of a versioned log, with ``lsn`` as their version.
 
-    A change of the primary key is a version of the new key. Only with ``honour_key_updates``
-    does it also put a tombstone on the old key; otherwise the old row stays behind.
+    ``key`` gives each key column's value after the change and, if it was sent, before it; by
+    default there is one, with ``row_id`` and ``old_id``. A change of the key is a version of the
+    new key. Only with ``honour_key_updates`` does it also put a tombstone on the old key.
     """
-    (key,) = versioning.key
+    key = key or {versioning.key[0]: (F.col("row_id"), F.col("old_id"))}
     gives_up = F.lit(False)
     if honour_key_updates:
-        halves = F.when(is_key_update(), F.lit([False, True])).otherwise(F.lit([False]))
+        moves = (F.col("op") == "U") & reduce(or_, [old != new for new, old in key.values()])
+        halves = F.when(moves, F.lit([False, True])).otherwise(F.lit([False]))
         parsed, gives_up = parsed.withColumn("_gives_up", F.explode(halves)), F.col("_gives_up")
     rows = parsed.select(
-        F.when(gives_up, F.col("old_id")).otherwise(F.col("row_id")).alias(key),
+        *[F.coalesce(F.when(gives_up, old), new).alias(name) for name, (new, old) in key.items()],
         *[F.when(~gives_up, value).alias(name) for name, value in values.items()],
         F.struct("received_at", "lsn", (gives_up | is_delete()).alias("deletes")).alias("_change"),
     )

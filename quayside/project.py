@@ -1,5 +1,6 @@
 """A project: the mirrors, seeds, models and tests of one warehouse, and how they are run."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -8,8 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from quayside.errors import ConfigError
+from quayside.files import Files
 from quayside.frames import union_all
 from quayside.functions.times import utc_now
+from quayside.operators.conform import conform
 from quayside.operators.factories import synthetic_rows
 from quayside.operators.freshness import Freshness
 from quayside.operators.quality import DataTest
@@ -20,11 +23,11 @@ from quayside.plans.registry import as_toml, export_schemas
 from quayside.plans.runs import RunResult, run_models
 from quayside.schema.identifiers import source_table
 from quayside.schema.specs import TableSpec
-from quayside.sources.datasets import read_table, table_path
+from quayside.sources.datasets import SourceTable, find_source, read_source, read_table, table_path
 from quayside.sources.jdbc import RemoteDatabase
 from quayside.sources.seeds import Seed
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.mirror import Mirror, Sources, database_sources, run_mirror
+from quayside.streaming.mirror import Mirror, Sources, database_sources
 from quayside.streaming.mirror_config import MirrorConfig
 
 
@@ -45,17 +48,19 @@ class ProjectConfig:
     ``inputs``, the ``feeds`` of the mirrors and the ``snapshots`` of their source tables all name
     Parquet tables in the data folder. ``remote_tables`` are read in place from the source
     database. Each seed comes with the folder of its files, and a test may name one of the
-    ``test_statements`` as its table.
+    ``test_statements`` as its table. Statements read a table of the declared ``sources`` as
+    ``<source>_<table>``.
     """
 
     variables: Mapping[str, Any] = field(default_factory=dict)
     inputs: Sequence[str] = ()
+    sources: Sequence[SourceTable] = ()
     remote_tables: Mapping[str, str] = field(default_factory=dict)
     snapshots: Mapping[str, str] = field(default_factory=dict)
     destinations: Sequence[TableSpec] = ()
     mirrors: Sequence[MirrorConfig] = ()
     feeds: Mapping[str, str] = field(default_factory=dict)
-    seeds: Sequence[tuple[Seed, str]] = ()
+    seeds: Sequence[tuple[Seed, str | DataFrame]] = ()
     models: Sequence[Model] = ()
     tests: Sequence[DataTest] = ()
     test_statements: Mapping[str, str] = field(default_factory=dict)
@@ -106,16 +111,36 @@ class Project:
     def replicate(self, names: Sequence[str] = (), run_time: datetime | None = None) -> None:
         """Install the mirrors and catch up with their feeds.
 
-        Each destination gets a view ``<name>_current`` of its live rows, for models to read.
+        All mirrors are checked before any of them writes. Each destination gets a view
+        ``<name>_current`` of its live rows, for models to read.
         """
-        declared = self.config.destinations
+        checked = []
         for mirror in self.mirrors(names):
-            config, feed = mirror.config, self.feed(mirror)
             # Slicing a table costs the source database a scan, so it is only asked when needed.
-            sources = self.sources(mirror) if config.resync or not mirror.is_complete else None
-            run_mirror(self.warehouse, config, declared, sources or None, feed, run_time)
+            needed = mirror.config.resync or not mirror.is_complete
+            sources = self.sources(mirror) if needed else None
+            mirror.check(sources)
+            checked.append((mirror, sources, self.feed(mirror)))
+        for mirror, sources, feed in checked:
+            mirror.run(sources, feed, run_time, live=bool(self.database))
             mirror.create_views()
 
+    def resync(self, names: Sequence[str] = (), position: int | None = None) -> None:
+        """Load the mirrors' snapshots again, and on top the changes that those do not hold."""
+        for mirror in self.mirrors(names):
+            live = bool(self.database)
+            mirror.resync(self.sources(mirror), None, position, self.feed(mirror), live)
+
+    def source(self, source: str, table: str) -> DataFrame:
+        """A declared source's table, with its declared columns and types.
+
+        It is stored in the warehouse or, failing that, in the data folder.
+        """
+        declared = find_source(self.config.sources, source, table)
+        if self.warehouse.table(declared.stored_as).exists:
+            return conform(self.warehouse.read(declared.stored_as), declared.spec).typed()
+        return read_source(self.warehouse.spark, self.data_dir, [declared], source, table)
+
     def synthesize(self, count: int, seed: int = 0) -> None:
         """Install the mirrors from synthetic rows, to try the models without any real data."""
         spark, now = self.warehouse.spark, utc_now()
@@ -133,24 +158,24 @@ class Project:
 
     def sql(self, statement: str, variables: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a statement, with ``variables`` laid over the project's own."""
-        self._attach_remote_tables()
+        self._attach(statement)
         return self.warehouse.sql(statement, {**self.config.variables, **(variables or {})})
 
     def run(self, variables: Mapping[str, Any] | None = None, **options) -> RunResult:
         """Build models as ``run_models`` does, with ``variables`` laid over the project's own."""
-        self._attach_remote_tables()
+        self._attach()
         variables = {**self.config.variables, **(variables or {})}
         return run_models(self.warehouse, self.config.models, variables=variables, **options)
 
     def describe(self, names: Sequence[str]) -> str:
         """Rebuild the named models, and return the columns of all described ones as TOML."""
         models, variables = self.config.models, self.config.variables
-        self._attach_remote_tables()
+        self._attach()
         return as_toml(export_schemas(self.warehouse, models, names, variables=variables).read())
 
     def test(self, store_failures: bool = False) -> Outcome:
         """Run the data tests, and if asked keep the rows that fail them."""
-        self._attach_remote_tables()
+        self._attach()
         statements = self.config.test_statements
 
         def table(name: str) -> DataFrame:
@@ -180,8 +205,18 @@ class Project:
         self.run(threads=threads).raise_for_errors()
         self.test().raise_for_failures()
 
-    def _attach_remote_tables(self) -> None:
-        """Make remote tables known to this session only, as the connection must not be stored."""
+    def _attach(self, statement: str = "") -> None:
+        """Make the declared sources that statements mention, and the remote tables, known.
+
+        That holds for this session only, as the connection must not be stored.
+        """
+        models = [it.definition for it in self.config.models if isinstance(it.definition, str)]
+        words = set(re.findall(r"\w+", " ".join([statement, *models]).lower()))
+        for it in self.config.sources:
+            name, path = f"{it.source}_{it.spec.name}", table_path(self.data_dir, it.stored_as)
+            in_data = Files(self.warehouse.spark, path).exists(path)
+            if name.lower() in words and (in_data or self.warehouse.table(it.stored_as).exists):
+                self.source(it.source, it.spec.name).createOrReplaceTempView(name)
         for name in self.config.remote_tables.keys() - self._attached:
             if not self.database:
                 raise ConfigError(f"the remote table {name} needs a source database")

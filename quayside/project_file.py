@@ -20,6 +20,7 @@ from quayside.plans.models import Model
 from quayside.project import FreshnessRule, ProjectConfig
 from quayside.schema.specs import TableSpec
 from quayside.schema.types import declared_type
+from quayside.sources.datasets import SourceTable
 from quayside.sources.seeds import Seed
 from quayside.sources.tables import Layout
 from quayside.streaming.mirror_config import MirrorConfig, TableMapping
@@ -28,9 +29,11 @@ PROJECT_FILE = "project.toml"
 SECTIONS = (
     "variables",
     "inputs",
+    "sources",
     "remote_tables",
     "snapshots",
     "destinations",
+    "publications",
     "mirror_defaults",
     "mirrors",
     "seeds",
@@ -45,6 +48,7 @@ LIST_SETTINGS = {
     "depends_on",
     "tags",
     "unique_key",
+    "version",
     "sort_by",
     "exclude",
     "long_columns",
@@ -68,10 +72,11 @@ def read_project(folder: str | Path) -> ProjectConfig:
     return ProjectConfig(
         variables=section["variables"],
         inputs=list(section["inputs"]),
+        sources=[it for entry in section["sources"].items() for it in _source_tables(*entry)],
         remote_tables=section["remote_tables"],
         snapshots=section["snapshots"],
         destinations=[_table(*entry) for entry in section["destinations"].items()],
-        mirrors=[_mirror(*entry) for entry in mirrors.items()],
+        mirrors=[_mirror(*entry, section["publications"]) for entry in mirrors.items()],
         feeds={name: settings["feed"] for name, settings in mirrors.items() if "feed" in settings},
         seeds=[_seed(folder, *entry) for entry in section["seeds"].items()],
         models=_models(folder, section["model_defaults"], section["models"]),
@@ -109,13 +114,26 @@ def _table(name: str, columns: Mapping) -> TableSpec:
     return spec
 
 
-def _mirror(name: str, settings: Mapping) -> MirrorConfig:
+def _source_tables(source: str, tables: Mapping) -> list[SourceTable]:
+    def declare(name: str, columns: Mapping, stored_as: str | None = None) -> SourceTable:
+        return SourceTable(source, _table(name, columns), stored_as or name)
+
+    return [_made(partial(declare, name), name, settings) for name, settings in tables.items()]
+
+
+def _mirror(name: str, settings: Mapping, publications: Mapping) -> MirrorConfig:
+    def published(publication: str) -> list[str]:
+        if not isinstance(publications.get(publication), list):
+            raise ConfigError(f"the publication {publication} of {name} is no list of tables")
+        return publications[publication]
+
     return _made(
         partial(MirrorConfig, name),
         name,
         {key: value for key, value in settings.items() if key != "feed"},
         mappings=lambda mappings: [_made(TableMapping, name, it) for it in mappings],
         flush_interval=_duration,
+        publication=published,
     )
 
 

@@ -31,14 +31,20 @@ class SourceTable:
     stored_as: str
 
 
+def find_source(declared: Iterable[SourceTable], source: str, table: str) -> SourceTable:
+    """The declaration of a source's table."""
+    for candidate in declared:
+        if (candidate.source, candidate.spec.name) == (source, table):
+            return candidate
+    raise ConfigError(f"the source {source} declares no table {table}")
+
+
 def read_source(
     spark: SparkSession, data_dir: str, declared: Iterable[SourceTable], source: str, table: str
 ) -> DataFrame:
     """Read a source's table with its declared columns and types. Misfitting values become null."""
-    for candidate in declared:
-        if (candidate.source, candidate.spec.name) == (source, table):
-            return conform(read_table(spark, data_dir, candidate.stored_as), candidate.spec).typed()
-    raise ConfigError(f"the source {source} declares no table {table}")
+    found = find_source(declared, source, table)
+    return conform(read_table(spark, data_dir, found.stored_as), found.spec).typed()
 
 
 def read_declarations(declared_columns: DataFrame) -> list[TableSpec]:

@@ -13,22 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from quayside.errors import ConfigError
-from quayside.frames import as_schema
+from quayside.frames import as_schema, with_costly_column
 from quayside.functions.casts import convert, misfit
 from quayside.functions.text import matches
 from quayside.operators.joins import lookup_join
-from quayside.schema.types import declared_type, type_name
+from quayside.schema.types import CALENDAR, declared_type, type_name
 from quayside.scratch import materialize
 
-_CALENDAR = ("0001-01-01 00:00:00", "9999-12-31 23:59:59.999999")
-
 
 @dataclass(frozen=True)
 class Seed:
     """How the files of one seed are read.
 
-    ``column_types`` lists the fields in file order, such as ``code string NOT NULL, rate int``.
-    ``formats`` narrows what a column accepts to a regular expression.
+    ``column_types`` lists the columns, such as ``code string NOT NULL, rate int``. Each file's
+    header must name each of them once, anywhere; without ``by_header`` it is ignored, and they are
+    the fields in file order. ``formats`` narrows what a column accepts to a regular expression.
     """
 
     name: str
@@ -36,6 +35,7 @@ class Seed:
     delimiter: str = ","
     unique_key: Sequence[str] = ()
     formats: Mapping[str, str] = field(default_factory=dict)
+    by_header: bool = True
 
     def __post_init__(self):
         if len(self.delimiter) != 1 or self.delimiter == '"':
@@ -71,25 +71,55 @@ def parse_lines(lines: DataFrame, seed: Seed) -> DataFrame:
     """Add each data line's typed values as the struct ``row``, and a ``reason`` if it is bad.
 
     Fields are never trimmed and are null when empty. One in double quotes may hold the delimiter
-    and doubled quotes. Headers and empty lines are left out.
+    and doubled quotes. Empty lines and sound headers are left out. A faulty header makes itself
+    and all lines of its file bad, with a reason such as ``header:missing:rate``.
     """
     schema = as_schema(seed.column_types)
+    if seed.by_header:
+        lines = lookup_join(lines, materialize(_headers(lines, seed)), ["file_name"])
+        refusal = F.when(F.isnull("_header"), "header:absent").otherwise(F.col("_header.refusal"))
+        places, width = F.col("_header.places"), F.col("_header.width")
+    else:
+        refusal, places, width = F.lit(None), range(len(schema)), len(schema)
+    wanted = F.when(F.col("line_no") == 1, refusal.isNotNull()).otherwise(F.col("line_text") != "")
+    split = with_costly_column(lines.where(wanted), "_fields", _fields(F.col("line_text"), seed))
+    values, faults = zip(
+        *(_typed(F.get("_fields", places[number]), it, seed) for number, it in enumerate(schema))
+    )
+    misshapen = F.when(F.isnull("_fields"), "misplaced_quote")
+    misshapen = misshapen.when(F.size("_fields") != width, "field_count")
+    parsed = {"row": F.struct(*values), "reason": F.coalesce(refusal, misshapen, *faults)}
+    return split.withColumns(parsed).drop("_fields", "_header")
+
+
+def _fields(line: Column, seed: Seed) -> Column:
+    """The fields of a line; null if it has a misplaced quote."""
     delimiter = re.escape(seed.delimiter)
     one_field = f'("(?:[^"]|"")*+"|[^"{delimiter}]*+){delimiter}'
-    line = F.concat("line_text", F.lit(seed.delimiter))
+    line = F.concat(line, F.lit(seed.delimiter))
     fields = F.transform(F.regexp_extract_all(line, F.lit(one_field), 1), _unquoted)
-    split = lines.where("line_no <> 1 AND line_text <> ''").withColumn(
-        "_fields", F.explode(F.array(F.when(matches(line, f"(?:{one_field})++"), fields)))
-    )
-    values, faults = zip(
-        *(_typed(F.get("_fields", place), it, seed) for place, it in enumerate(schema))
-    )
-    reason = (
-        F.when(F.col("_fields").isNull(), "misplaced_quote")
-        .when(F.size("_fields") != len(schema), "field_count")
-        .otherwise(F.coalesce(*faults))
+    return F.when(matches(line, f"(?:{one_field})++"), fields)
+
+
+def _headers(lines: DataFrame, seed: Seed) -> DataFrame:
+    """Each file's ``_header``: the ``places`` of the columns, its ``width``, any ``refusal``."""
+    text = F.regexp_replace(F.max_by("line_text", "line_id"), "^\N{BYTE ORDER MARK}", "")
+    headers = lines.where("line_no = 1").groupBy("file_name").agg(text.alias("text"))
+    headers = with_costly_column(headers, "names", _fields(F.col("text"), seed))
+
+    def fault(name: str) -> Column:
+        count = F.size(F.filter("names", lambda it: it == name))
+        return F.when(count == 0, f"missing:{name}").when(count > 1, f"repeated:{name}")
+
+    names = as_schema(seed.column_types).names
+    refusal = F.coalesce(F.when(F.isnull("names"), "misplaced_quote"), *map(fault, names))
+    places = [F.array_position("names", name).cast("int") - 1 for name in names]
+    header = F.struct(
+        F.array(*places).alias("places"),
+        F.size("names").alias("width"),
+        F.concat(F.lit("header:"), refusal).alias("refusal"),
     )
-    return split.withColumns({"row": F.struct(*values), "reason": reason}).drop("_fields")
+    return headers.select("file_name", header.alias("_header"))
 
 
 def _unquoted(text: Column) -> Column:
@@ -101,7 +131,7 @@ def _typed(text: Column, target: StructField, seed: Seed) -> tuple[Column, Colum
     """A field's value, and its fault if it has one."""
     declared = replace(declared_type(type_name(target.dataType)), nullable=target.nullable)
     if declared.kind in ("date", "time"):
-        declared = replace(declared, bounds=_CALENDAR)
+        declared = replace(declared, bounds=CALENDAR)
     well_formed = F.lit(True) if declared.kind == "text" else text == F.trim(text)
     if target.name in seed.formats:
         well_formed &= matches(text, seed.formats[target.name])

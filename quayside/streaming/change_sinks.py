@@ -14,10 +14,7 @@ from quayside.functions.times import HOUR, MICROS_PER_SECOND, date_id, floor_tim
 from quayside.operators.changes import is_delete, is_readable
 from quayside.operators.versions import latest
 from quayside.plans.incremental import partitions_of
-from quayside.plans.ledger import COMPACT_AFTER
-from quayside.plans.maintenance import compact_log
-from quayside.schema.specs import Versioning
-from quayside.scratch import cached
+from quayside.scratch import cached, staged
 from quayside.sources.tables import Layout, Table
 from quayside.sources.warehouse import Warehouse
 
@@ -46,43 +43,34 @@ def append_once(
 
 
 class CurrentRows:
-    """The view ``name``, with the newest readable change of each row of each source table.
+    """The view ``name``, with the newest readable change of each live row of each source table.
 
-    A batch appends its own winners to ``<name>_versions`` instead of rewriting all rows, and the
-    view picks each key's highest ``lsn``. Deletes stay stored, so that a late change cannot revive
-    a row. The versions are compacted every ``compact_after`` batches.
+    It only filters ``<name>_keys``, an upserted table with one row per key. Deletes stay in there,
+    so that a late change cannot revive a row. A batch rewrites only the buckets of its keys.
     """
 
-    VERSIONING = Versioning(("source_table", "row_id"), "lsn", is_deleted=None, synced_at=None)
+    KEY = ("row_id", "source_table")
     SCHEMA = (
         "source_table string, row_id bigint, lsn bigint, commit_ts timestamp_ntz, "
         "new_row string, op string"
     )
 
-    def __init__(self, warehouse: Warehouse, name: str, compact_after: int = COMPACT_AFTER):
-        self.versions = warehouse.table(f"{name}_versions")
-        self.compact_after = compact_after
-        if not self.versions.exists:
-            self.versions.create(self.SCHEMA)
-        statement = f"""
-            SELECT source_table, row_id, lsn, commit_ts, new_row
-            FROM (
-                SELECT *,
-                       row_number() OVER (PARTITION BY row_id, source_table ORDER BY lsn DESC) AS n
-                FROM {self.versions.name}
-            )
-            WHERE n = 1 AND op <> 'D'"""
-        warehouse.create_view(name, statement)
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.keys = warehouse.table(f"{name}_keys")
+        if not self.keys.exists:
+            self.keys.create(self.SCHEMA, Layout.by_key("row_id"))
+        warehouse.create_view(name, f"SELECT * EXCEPT (op) FROM {self.keys.name} WHERE op <> 'D'")
 
     def apply(self, changes: DataFrame, token: str) -> None:
-        if self.versions.has_applied(token):
+        if self.keys.has_applied(token):
             return
-        readable = changes.where(is_readable()).select(self.versions.schema.names)
-        batches = self.versions.properties.get("batches", 0) + 1
-        newest = latest(readable, self.VERSIONING.key, self.VERSIONING.order)
-        self.versions.append(newest, {"token": token, "batches": batches})
-        if batches % self.compact_after == 0:
-            compact_log(self.versions, versioning=self.VERSIONING)
+        key, readable = list(self.KEY), changes.where(is_readable()).select(self.keys.schema.names)
+        with staged(latest(readable, key, ["lsn"])) as newest:
+            touched = partitions_of(self.keys, newest)
+            stored, batch_keys = self.keys.read(touched), newest.select(key)
+            rivals = union_all([newest, stored.join(batch_keys, key, "left_semi")])
+            rows = [latest(rivals, key, ["lsn"]), stored.join(batch_keys, key, "left_anti")]
+            self.keys.overwrite(union_all(rows), touched, {"token": token})
 
 
 class HourlyLag:

@@ -4,50 +4,32 @@ No stream here has a watermark. Changes and samples can be days late and must st
 has to be remembered is kept in tables, where it costs storage rather than executor memory.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayside.frames import tasks_for
 from quayside.sources.warehouse import Warehouse
 
 # Takes a batch and a token that is the same if, and only if, that batch is delivered again.
 ApplyBatch = Callable[[DataFrame, str], None]
 
-_FILES_TO_SIZE_BATCHES_BY = 32
-
-
-def _file_stream(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None
-) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Written as a pattern, the path may name a single file as well as a folder.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+BATCH_BYTES = 1 << 30
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: StructType | str, batch_rows: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the files that are in ``path`` or arrive there, with a declared schema.
+    """Stream, in place, the files that are in ``path`` or arrive there, with a declared schema.
 
-    A batch is made of whole files: as many as hold about ``batch_rows`` rows, going by those that
-    are already there, and at least one.
+    A batch is made of whole files: as many as fit into ``batch_bytes``, and at least one.
     """
-    if not batch_rows:
-        return _file_stream(spark, path, schema, None)
-    reader = spark.read.schema(schema)
-    some = reader.parquet(path).inputFiles()[:_FILES_TO_SIZE_BATCHES_BY]
-    rows = reader.parquet(*map(unquote, some)).count() if some else 0
-    files_per_batch = max(1, batch_rows * len(some) // rows) if rows else None
-    return _file_stream(spark, path, schema, files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    # Written as a pattern, the path may name a single file as well as a folder.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def _inbox(warehouse: Warehouse, name: str) -> str:
@@ -65,27 +47,6 @@ def deliver(warehouse: Warehouse, name: str, rows: DataFrame) -> str:
     return _inbox(warehouse, name)
 
 
-def replay(
-    warehouse: Warehouse, name: str, path: str, columns: Sequence[str], batches: int = 3
-) -> DataFrame:
-    """Stream ``columns`` of a stored table in several batches, to backfill the stream ``name``.
-
-    A table of enough files is read in place. One with fewer is first copied, once, to the
-    warehouse's inbox, cut into files along the first column, which should be a time of arrival.
-    """
-    spark = warehouse.spark
-    rows = spark.read.parquet(path).select(*columns)
-    files = len(rows.inputFiles())
-    if files < batches:
-        path, files = _inbox(warehouse, name), batches * tasks_for(rows, batches)
-        if not warehouse.files.exists(f"{path}/_SUCCESS"):
-            # The task that read a row tells apart even a flood of rows from one instant.
-            tagged = rows.withColumn("_task", F.spark_partition_id())
-            cut = tagged.repartitionByRange(files, columns[0], "_task").drop("_task")
-            deliver(warehouse, name, cut)
-    return _file_stream(spark, path, rows.schema, -(-files // batches))
-
-
 def follow(
     stream: DataFrame, apply: ApplyBatch, progress: str, interval: timedelta | None
 ) -> StreamingQuery:

@@ -5,22 +5,23 @@ stored. Late, repeated and reordered changes sort themselves out when the log is
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.errors import ConfigError
 from quayside.files import new_path
-from quayside.frames import collect_metadata, labelled, named, spread
-from quayside.functions.times import utc_now
+from quayside.frames import collect_metadata, join_null_safe, labelled, spread, union_all
+from quayside.functions.times import date_id, utc_now
 from quayside.operators.changes import CHANGE_SCHEMA, with_sent_fields
 from quayside.operators.versions import is_live
 from quayside.schema.specs import TableSpec
-from quayside.scratch import cached
+from quayside.scratch import cached, split_by
 from quayside.session import in_parallel
 from quayside.sources.jdbc import RemoteDatabase
 from quayside.sources.warehouse import Warehouse
@@ -30,13 +31,17 @@ from quayside.streaming.replicas import Fields, Replica
 
 log = logging.getLogger(__name__)
 
-# The payload stays in the feed, where the lsn finds it: it may hold excluded columns.
+# Of a payload, only the destination's own fields are kept: the others may be secrets.
 QUARANTINE_SCHEMA = (
     "lsn bigint, source_table string, op string, row_id bigint, received_at timestamp_ntz, "
-    "destination string, reason string"
+    "destination string, reason string, raw_values string, stored boolean"
 )
 
-_CHANGE_COLUMNS = ("lsn", "source_table", "op", "row_id", "old_id", "received_at")
+# The feed's files that a mirror has read, each with its highest position. A feed that is no folder
+# has no names.
+FILES_SCHEMA = "file string, lsn bigint"
+
+_CHANGE_COLUMNS = ("op", "row_id", "old_id", "received_at", "new_row", "old_row")
 
 Sources = Mapping[str, DataFrame]
 
@@ -44,18 +49,21 @@ Sources = Mapping[str, DataFrame]
 class Mirror:
     """A mirror in a warehouse. All its state is stored, so a new object goes on from there.
 
-    Wherever ``sources`` are asked for, they map ``schema.table`` to the table's present rows.
+    Wherever ``sources`` are asked for, they map ``schema.table`` to the table's rows at its
+    mapping's ``snapshot_position``. ``live`` says that they are read from the source database just
+    now instead, and so hold every change that the mirror has seen.
     """
 
     def __init__(self, warehouse: Warehouse, config: MirrorConfig, declared: Iterable[TableSpec]):
         self.warehouse = warehouse
         self.config = config
         self.quarantine = warehouse.table(f"{config.name}_quarantine")
+        self.files_read = warehouse.table(f"{config.name}_files")
         self._declared = {spec.name: spec for spec in declared}
 
     @property
     def installed(self) -> bool:
-        return self.quarantine.exists
+        return "installation" in self.quarantine.properties
 
     @property
     def is_complete(self) -> bool:
@@ -86,48 +94,82 @@ class Mirror:
             for name in [mapping.destination_table]
         }
 
-    def install(self, sources: Sources | None = None, run_time: datetime | None = None) -> None:
+    def check(self, sources: Sources | None) -> None:
+        """Fail if the config cannot be installed from ``sources``. Nothing is written."""
+        self._validate((sources or {}) if self._takes_snapshot and not self.is_complete else None)
+
+    def run(
+        self,
+        sources: Sources | None = None,
+        feed: str | DataFrame | None = None,
+        run_time: datetime | None = None,
+        live: bool = False,
+    ) -> None:
+        """Do all that the config asks for: install or resync, then catch up with ``feed``."""
+        if self.config.resync and self.installed:
+            self.resync(sources or {}, run_time, feed=feed, live=live)
+        else:
+            self.install(sources, run_time, feed, live)
+        if feed is not None and not self.config.initial_snapshot_only:
+            self.catch_up(feed)
+
+    def install(
+        self,
+        sources: Sources | None = None,
+        run_time: datetime | None = None,
+        feed: str | DataFrame | None = None,
+        live: bool = False,
+    ) -> None:
         """Check the config, then create each destination that does not exist yet.
 
         So installing again changes nothing, and a stopped snapshot goes on with the missing tables.
-        A mirror that is complete, or takes no initial snapshot, needs no ``sources``.
+        A mirror that is complete, or takes no initial snapshot, needs no ``sources``. A table that
+        is added to a mirror which has run gets from ``feed`` the changes that it has missed.
         """
-        wants_rows = self.config.do_initial_snapshot or self.config.initial_snapshot_only
-        self._validate((sources or {}) if wants_rows and not self.is_complete else sources)
-        if sources and not wants_rows:
+        self.check(sources)
+        if sources and not self._takes_snapshot:
             sources = {name: rows.limit(0) for name, rows in sources.items()}
-        missing = [it for it in self.replicas.values() if not it.table.exists]
-        self._snapshot(missing, sources or {}, run_time)
+        if missing := [it for it in self.replicas.values() if not it.table.exists]:
+            self._snapshot(missing, sources or {}, run_time, feed, live and self._takes_snapshot)
         if not self.installed:
             progress = new_path(progress_folder(self.warehouse, ""), f"{self.config.name}-")
-            installation = {"installation": progress.rpartition("/")[2]}
-            self.quarantine.create(QUARANTINE_SCHEMA, properties=installation)
+            self.quarantine.set_properties({"installation": progress.rpartition("/")[2]})
 
     def create_views(self) -> None:
         """Give each destination a view ``<name>_current`` of its live rows."""
         for replica in self.replicas.values():
             self.warehouse.create_view(replica.view, replica.current_statement())
 
-    def resync(self, sources: Sources, run_time: datetime | None = None, position: int = 0) -> None:
+    def resync(
+        self,
+        sources: Sources,
+        run_time: datetime | None = None,
+        position: int | None = None,
+        feed: str | DataFrame | None = None,
+        live: bool = False,
+    ) -> None:
         """Stop the mirror and replace the content of every destination by a fresh snapshot.
 
-        Readers keep the old table until the new one is complete. If the snapshot's log
-        ``position`` is given, changes up to it that are still on their way will be ignored.
+        ``position``, if given, is the log position of all snapshots. Changes up to it are ignored
+        from now on, and those above it that the stream has passed are applied again from ``feed``.
+        Readers keep the old table until the new one is complete.
         """
         self._validate(sources)
-        self.stop()
-        self._snapshot(self.replicas.values(), sources, run_time, position)
+        replicas = list(self.replicas.values())
+        if position is not None:
+            at_position = (replace(it.mapping, snapshot_position=position) for it in replicas)
+            replicas = [replace(it, mapping=moved) for it, moved in zip(replicas, at_position)]
+        self._snapshot(replicas, sources, run_time, feed, live)
 
     def start(self, feed: str | DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         """Start applying the changes in the folder ``feed``, or in any stream of their schema."""
         if self.config.initial_snapshot_only:
             raise ConfigError(f"the mirror {self.config.name} only takes a snapshot")
         if isinstance(feed, str):
-            feed = read_feed(self.warehouse.spark, feed, CHANGE_SCHEMA, self.config.max_batch_size)
-        tables = sorted({mapping.source_table for mapping in self.config.mappings})
+            batch_bytes = self.config.max_batch_size * self.config.bytes_per_change
+            feed = _with_file(read_feed(self.warehouse.spark, feed, CHANGE_SCHEMA, batch_bytes))
         interval = None if until_caught_up else self.config.flush_interval
-        published = feed.where(F.col("source_table").isin(tables))
-        return follow(published, self.apply, self.progress, interval)
+        return follow(feed, self.apply, self.progress, interval)
 
     def catch_up(self, feed: str | DataFrame) -> None:
         """Apply all changes that have arrived so far, then stop."""
@@ -162,51 +204,79 @@ class Mirror:
         progress = [self.progress] if self.installed else []
         own = [replica for replica in self.replicas.values() if not replica.is_foreign]
         views = [self.warehouse.table(it.view) for it in own if self.warehouse.is_view(it.view)]
-        tables = [self.quarantine, *views, *(replica.table for replica in own)]
+        tables = [self.quarantine, self.files_read, *views, *(replica.table for replica in own)]
         left_over = [folder for table in tables for folder in table.drop()]
         files = self.warehouse.files
         return left_over + [it for it in progress if not files.remove_own(it) and files.exists(it)]
 
     def apply(self, changes: DataFrame, token: str) -> None:
-        """Store one batch. It is parsed once, and tables that already have it are skipped."""
-        replicas, fields = self.replicas, self._fields(changes)
-        images = {f"_for_{name}": it.parse(fields[name]) for name, it in replicas.items()}
-        verdicts = {
-            f"_fault_{name}": it.fault(F.col(f"_for_{name}.payload"))
-            for name, it in replicas.items()
-        }
-        parsed = spread(changes).select(*_CHANGE_COLUMNS, *named(images)).withColumns(verdicts)
-        faults = {name: F.col(f"_fault_{name}") for name in replicas}
-        shares = {name: it.takes() & faults[name].isNull() for name, it in replicas.items()}
-        shares[self.quarantine.name] = F.coalesce(*faults.values()).isNotNull()
-
-        def store(name: str) -> None:
-            rows = parsed.where(shares[name])
-            if name in replicas:
-                replicas[name].append(rows.select("*", f"_for_{name}.*"), fields[name], token)
-            else:
-                self._hold_back(rows, faults, token)
-
-        with cached(parsed):
-            # Most batches leave most tables idle, and those get no empty load.
-            found = parsed.select([F.bool_or(share) for share in shares.values()]).first()
-            busy = [name for name, has_rows in zip(shares, found) if has_rows]
-            pending = [name for name in busy if not self.warehouse.table(name).has_applied(token)]
-            in_parallel(self.warehouse.spark, store, pending)
+        """Store one batch. Tables that already have it are skipped.
+
+        The batch is split by source table once, and each destination reads only its own share.
+        """
+
+        def hold_back(rows: DataFrame) -> None:
+            if not self.quarantine.has_applied(token):
+                self.quarantine.append(rows, {"token": token})
+
+        with split_by(self._numbered(changes), "share") as shares:
+            if shares and not self.files_read.has_applied(token):
+                files = union_all(shares.values()).groupBy("file").agg(F.max("lsn").alias("lsn"))
+                self.files_read.append(files, {"token": token})
+            self._store(shares, self.replicas.values(), token, hold_back)
         if self.config.add_new_columns:
             self._update_views()
 
+    @property
+    def _takes_snapshot(self) -> bool:
+        return self.config.do_initial_snapshot or self.config.initial_snapshot_only
+
     def _validate(self, sources: Sources | None) -> None:
         self.config.validate(sources, self._declared)
         if taken := [name for name, replica in self.replicas.items() if replica.is_foreign]:
             raise ConfigError(f"mirror {self.config.name}: other tables are named {taken}")
 
-    def _hold_back(self, changes: DataFrame, faults: Mapping[str, Column], token: str) -> None:
-        """Quarantine changes, once for each destination that finds a fault with them."""
-        by_destination = F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values()))
-        judged = changes.select("*", F.explode(by_destination).alias("destination", "reason"))
-        skipped = judged.where("reason IS NOT NULL").select(self.quarantine.schema.names)
-        self.quarantine.append(skipped, {"token": token})
+    def _numbered(self, changes: DataFrame) -> DataFrame:
+        """Give each streamed table a ``share`` from 1. Other changes keep only their position."""
+        tables = F.lit(self.config.streamed_tables).cast("array<string>")
+        share = F.coalesce(F.array_position(tables, F.col("source_table")), F.lit(0))
+        file = F.col("file") if "file" in changes.columns else F.lit(None).cast("string")
+        wanted = [F.when(F.col("share") > 0, F.col(name)).alias(name) for name in _CHANGE_COLUMNS]
+        numbered = changes.withColumns({"share": share, "file": file})
+        return numbered.select("share", "file", "lsn", *wanted)
+
+    def _store(
+        self,
+        shares: Mapping[int, DataFrame],
+        replicas: Iterable[Replica],
+        token: str,
+        hold_back: Callable[[DataFrame], None],
+    ) -> None:
+        """Append to each replica its share. Most batches leave most tables idle and untouched."""
+        numbers = {name: number for number, name in enumerate(self.config.streamed_tables, 1)}
+        busy = [it for it in replicas if numbers.get(it.mapping.source_table) in shares]
+
+        def store(replica: Replica) -> DataFrame | None:
+            changes = shares[numbers[replica.mapping.source_table]]
+            fields = self._fields(replica, changes)
+            judged = caches.enter_context(cached(replica.judge_changes(spread(changes), fields)))
+            last_day = date_id(F.max(F.when(F.col("stored"), F.col("received_at"))))
+            day, faults = judged.select(last_day, F.count("reason")).first()
+            if day is not None and not replica.table.has_applied(token):
+                replica.append(judged, fields, day, token)
+            return replica.held_back(judged) if faults else None
+
+        with ExitStack() as caches:
+            found = in_parallel(self.warehouse.spark, store, busy)
+            if faulty := [rows for rows in found if rows is not None]:
+                hold_back(union_all(faulty))
+
+    def _hold_back_once(self, rows: DataFrame) -> None:
+        """Quarantine what an earlier attempt or an earlier snapshot has not quarantined yet."""
+        identity = ["destination", "lsn", "row_id", "raw_values"]
+        with cached(join_null_safe(rows, self.quarantine.read(), identity, "left_anti")) as new:
+            if new.count():
+                self.quarantine.append(new)
 
     def _update_views(self) -> None:
         """Let the views that exist follow a change of their tables' columns."""
@@ -216,16 +286,13 @@ class Mirror:
             if stored not in (None, statement):
                 self.warehouse.create_view(replica.view, statement)
 
-    def _fields(self, changes: DataFrame) -> dict[str, Fields]:
-        """The fields that each destination takes from a batch, new ones included if so set."""
-        sent = defaultdict(list)
-        if self.config.add_new_columns:
-            shapes = with_sent_fields(changes).selectExpr("source_table", "map_keys(sent) AS names")
-            names = shapes.distinct().select("source_table", F.explode("names")).distinct()
-            for table, name in collect_metadata(names, "field names"):
-                sent[table].append(name)
-        replicas = self.replicas.items()
-        return {name: it.fields_with(sent[it.mapping.source_table]) for name, it in replicas}
+    def _fields(self, replica: Replica, changes: DataFrame) -> Fields:
+        """The fields that a destination takes from its changes, new ones included if so set."""
+        if not self.config.add_new_columns:
+            return replica.fields_with([])
+        shapes = with_sent_fields(changes).select(F.map_keys("sent").alias("names")).distinct()
+        names = shapes.select(F.explode("names")).distinct()
+        return replica.fields_with([name for (name,) in collect_metadata(names, "field names")])
 
     def _streams(self) -> list[StreamingQuery]:
         active = self.warehouse.spark.streams.active if self.installed else []
@@ -233,20 +300,71 @@ class Mirror:
 
     def _snapshot(
         self,
-        replicas: Iterable[Replica],
+        replicas: Sequence[Replica],
         sources: Sources,
         run_time: datetime | None,
-        position: int = 0,
+        feed: str | DataFrame | None,
+        live: bool,
     ) -> None:
-        run_time = run_time or utc_now()
+        """Load snapshots. One that lags behind the stream is published once it has caught up."""
+        self.stop()
+        missed = None if live else self._missed_changes(replicas, feed)
+        run_time, workers = run_time or utc_now(), self.config.snapshot_tables_in_parallel
+        if not self.quarantine.exists:
+            self.files_read.create(FILES_SCHEMA)
+            self.quarantine.create(QUARANTINE_SCHEMA)
+
+        def refused(replica: Replica) -> DataFrame:
+            source = sources.get(replica.mapping.source_table)
+            return replica.held_back(replica.judge_snapshot(source, run_time))
 
         def load(replica: Replica) -> None:
-            replica.load_snapshot(sources.get(replica.mapping.source_table), run_time, position)
+            source = sources.get(replica.mapping.source_table)
+            replica.load_snapshot(source, run_time, replica.mapping.snapshot_position)
             log.info("loaded %s without the columns %s", replica.table.name, replica.excluded)
 
-        in_parallel(self.warehouse.spark, load, replicas, self.config.snapshot_tables_in_parallel)
+        if sources:
+            self._hold_back_once(union_all(map(refused, replicas)))
+        with ExitStack() as drafts:
+            if missed is not None:
+                tables = [drafts.enter_context(it.table.draft()) for it in replicas]
+                replicas = [replace(it, table=draft) for it, draft in zip(replicas, tables)]
+            in_parallel(self.warehouse.spark, load, replicas, workers)
+            if missed is not None:
+                # With the last batch's token, they skip that batch if it is delivered again.
+                token = self.files_read.properties["token"]
+                for replica in replicas:
+                    replica.table.set_properties({"token": None})
+                with split_by(self._numbered(missed), "share") as shares:
+                    self._store(shares, replicas, token, self._hold_back_once)
         self._update_views()
 
+    def _missed_changes(
+        self, replicas: Sequence[Replica], feed: str | DataFrame | None
+    ) -> DataFrame | None:
+        """The changes that the stream has passed but the snapshots lack; None if there are none."""
+        if not self.files_read.exists:
+            return None
+        position = min(it.mapping.snapshot_position for it in replicas)
+        needed = self.files_read.read().where(F.col("lsn") > position).select("file")
+        if needed.isEmpty():
+            return None
+        if isinstance(feed, str):
+            changes = _with_file(self.warehouse.spark.read.schema(CHANGE_SCHEMA).parquet(feed))
+            changes = changes.where(F.col("lsn") > position)
+            if needed.join(changes.select("file").distinct(), "file", "left_anti").isEmpty():
+                tables = sorted({it.mapping.source_table for it in replicas})
+                wanted = changes.where(F.col("source_table").isin(tables))
+                return wanted.join(needed, "file", "left_semi")
+        raise ConfigError(
+            f"mirror {self.config.name}: the changes after position {position} are no longer"
+            " available; take a newer snapshot"
+        )
+
+
+def _with_file(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("file", F.col("_metadata.file_name"))
+
 
 def database_sources(
     spark: SparkSession, database: RemoteDatabase, config: MirrorConfig
@@ -267,12 +385,7 @@ def run_mirror(
     feed: str | DataFrame | None = None,
     run_time: datetime | None = None,
 ) -> Mirror:
-    """Do all that a mirror's config asks for: install or resync it, then catch up with ``feed``."""
+    """Make a mirror, ``run`` it and return it."""
     mirror = Mirror(warehouse, config, declared)
-    if config.resync and mirror.installed:
-        mirror.resync(sources or {}, run_time)
-    else:
-        mirror.install(sources, run_time)
-    if feed is not None and not config.initial_snapshot_only:
-        mirror.catch_up(feed)
+    mirror.run(sources, feed, run_time)
     return mirror

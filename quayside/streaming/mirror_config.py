@@ -16,6 +16,9 @@ from quayside.schema.specs import TableSpec
 class TableMapping:
     """One source table and its destination.
 
+    ``key`` is the column that a change's ``row_id`` fills. It is the replica's key, unless the
+    destination declares its own. ``snapshot_position`` is the log position of its snapshot.
+
     Source columns that the destination does not declare are left out. ``exclude`` names further
     ones, which matters for columns that the source gains later.
 
@@ -30,6 +33,7 @@ class TableMapping:
     replica_identity: str = "default"
     long_columns: Sequence[str] = ()
     unbounded_numerics: Sequence[str] = ()
+    snapshot_position: int = 0
 
     @property
     def source_table(self) -> str:
@@ -39,9 +43,14 @@ class TableMapping:
     def destination_table(self) -> str:
         return destination_table(self.destination)
 
-    @property
-    def named_columns(self) -> list[str]:
-        return [self.key, *self.long_columns, *self.unbounded_numerics]
+    def key_in(self, declared: TableSpec) -> list[str]:
+        """The key columns of the replica."""
+        return declared.key or [self.key]
+
+    def undeclared_in(self, declared: TableSpec) -> list[str]:
+        """The columns that this mapping names but its destination lacks."""
+        named = [*self.key_in(declared), *self.long_columns, *self.unbounded_numerics]
+        return undeclared(named, declared.names)
 
 
 @dataclass(frozen=True)
@@ -50,6 +59,7 @@ class MirrorConfig:
 
     name: str
     mappings: Sequence[TableMapping]
+    publication: Sequence[str] | None = None  # the tables whose changes it gets; by default all
 
     do_initial_snapshot: bool = True
     initial_snapshot_only: bool = False
@@ -58,7 +68,8 @@ class MirrorConfig:
     snapshot_workers: int = 4
     snapshot_tables_in_parallel: int = 2
 
-    max_batch_size: int = 1_000_000
+    max_batch_size: int = 1_000_000  # changes; a batch takes whole files, and at least one
+    bytes_per_change: int = 40  # in the feed's files, which tell their size but not their rows
     flush_interval: timedelta = timedelta(seconds=60)
     compact_after: int | None = None  # batches; by default every version is kept
 
@@ -67,7 +78,14 @@ class MirrorConfig:
     honour_key_updates: bool = False  # a changed primary key deletes the old one
     keep_nulls: bool = True  # otherwise non-nullable columns store their defaults
     add_new_columns: bool = False  # fields that the source gains become text columns
-    unbounded_numerics_as_text: bool = False  # otherwise decimal(38,18), and null beyond it
+    unbounded_numerics_as_text: bool = False  # otherwise decimal(38,18), and quarantined beyond it
+
+    @property
+    def streamed_tables(self) -> list[str]:
+        """The source tables that are both mapped and published."""
+        mapped = {it.source_table for it in self.mappings}
+        published = mapped if self.publication is None else map(source_table, self.publication)
+        return sorted(mapped.intersection(published))
 
     def validate(self, sources: Collection[str] | None, declared: Mapping[str, TableSpec]) -> None:
         """Fail with all faulty mappings at once. Without ``sources`` their side is not checked."""
@@ -78,7 +96,7 @@ class MirrorConfig:
                     faults.append(f"the source {it.source} was not found")
                 if it.destination_table not in declared:
                     faults.append(f"the destination {it.destination} is not declared")
-                elif unknown := undeclared(it.named_columns, declared[it.destination_table].names):
+                elif unknown := it.undeclared_in(declared[it.destination_table]):
                     faults.append(f"{it.destination} does not declare the columns {unknown}")
             except ConfigError as error:
                 faults.append(str(error))

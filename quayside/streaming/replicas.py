@@ -1,4 +1,8 @@
-"""One destination of a mirror: a versioned log that a snapshot fills and changes extend."""
+"""One destination of a mirror: a versioned log that a snapshot fills and changes extend.
+
+The log is partitioned by the day of the batch that brought a version, with the snapshot as day 0,
+and each file follows the sort key. Only the newest day is still written to.
+"""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -6,20 +10,23 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
 
-from quayside.frames import align, column, literal_rows, quote
-from quayside.functions.casts import bounded_numeric
-from quayside.functions.json_text import MISFIT, json_record
+from quayside.frames import column, literal_rows, named, quote, with_costly_column
+from quayside.functions.casts import bounded_numeric, convert
+from quayside.functions.json_text import MISFIT, json_record, json_texts
 from quayside.functions.times import moment
 from quayside.operators.changes import ROW_IMAGE, as_versions, is_delete, refused_by_identity
 from quayside.operators.columns import undeclared
-from quayside.operators.conform import fill_defaults
+from quayside.operators.conform import Conformed, conform, fill_defaults
 from quayside.operators.versions import is_live, stamp
-from quayside.schema.specs import TableSpec, Versioning
+from quayside.schema.specs import ColumnSpec, TableSpec, Versioning
+from quayside.schema.types import MAX_DECIMAL_DIGITS
 from quayside.sources.tables import Layout, Table
 from quayside.streaming.mirror_config import MirrorConfig, TableMapping
 
+SYNC_DAY = "_sync_day"
+
 # The payload field that fills each stored column. They differ only for columns added later.
 Fields = Mapping[str, str]
 
@@ -29,19 +36,37 @@ def _stated_in(name: str) -> str:
     return f"_{name}_version"
 
 
+def _as_sent(stored: T.DataType) -> T.DataType:
+    """Numbers are read in their widest type, so that one out of range is seen as it was sent."""
+    if isinstance(stored, T.DecimalType):
+        return T.DecimalType(MAX_DECIMAL_DIGITS, stored.scale)
+    if isinstance(stored, T.FloatType):
+        return T.DoubleType()
+    return T.LongType() if isinstance(stored, T.IntegralType) else stored
+
+
 @dataclass(frozen=True)
 class Replica:
-    """The stored copy of one mapped source table."""
+    """The stored copy of one mapped source table.
+
+    Snapshot rows and changes are first *judged*: their ``values`` get the declared types, and each
+    is given a ``reason`` and its ``raw_values`` if it belongs in the quarantine. It is ``stored``
+    unless the reason concerns more than a numeric of unbounded size, which is then stored as null.
+    """
 
     table: Table
     declared: TableSpec
     mapping: TableMapping
     config: MirrorConfig
 
+    @property
+    def key(self) -> list[str]:
+        return self.mapping.key_in(self.declared)
+
     @property
     def versioning(self) -> Versioning:
         return Versioning(
-            key=(self.mapping.key,),
+            key=tuple(self.key),
             is_deleted=self.config.soft_delete_column,
             synced_at=self.config.synced_at_column,
         )
@@ -63,15 +88,16 @@ class Replica:
 
     def log(self) -> DataFrame:
         """Every stored version. A change that was delivered twice is in here twice."""
-        return self.table.read()
+        return self.table.read().drop(SYNC_DAY)
 
-    def newest(self) -> DataFrame:
+    def newest(self, days: Iterable[int] | None = None) -> DataFrame:
         """Each key's highest version, tombstones included, with its long columns filled in.
 
         Every task reduces its own rows before the shuffle, so a hot key costs one row per task.
         With one aggregate per column, Spark reads only the columns that a query goes on to use.
         """
-        return self.log().groupBy(column(self.mapping.key)).agg(*map(F.expr, self._newest_values()))
+        keys = self.table.read(days).groupBy(*map(column, self.key))
+        return keys.agg(*map(F.expr, self._newest_values()))
 
     def current(self) -> DataFrame:
         """The live rows."""
@@ -79,42 +105,99 @@ class Replica:
 
     def current_statement(self) -> str:
         """The live rows as an SQL statement, for a view that models and analysts read."""
-        key, values = quote(self.mapping.key), ", ".join(self._newest_values())
+        key, values = ", ".join(map(quote, self.key)), ", ".join(self._newest_values())
         newest = f"SELECT {key}, {values} FROM {quote(self.table.name)} GROUP BY {key}"
         return f"SELECT * FROM ({newest}) WHERE {quote(self.versioning.is_deleted)} = 0"
 
-    def compact(self) -> None:
-        """Shrink the log to one row per key. Tombstones stay, as older versions may still come."""
-        self.table.overwrite(self.newest())
+    def compact(self, full: bool = False) -> None:
+        """Shrink the days that were closed since the last compaction to one row per key.
+
+        With ``full``, the whole log is shrunk. Tombstones stay, as older versions may still come.
+        """
+        days = sorted(map(int, self.table.partitions()))
+        if not full:
+            days = [day for day in days[:-1] if day > self.table.properties["compacted_day"]]
+        if days:
+            rows = self.newest(days).withColumn(SYNC_DAY, F.lit(days[-1]))
+            self.table.overwrite(rows, days, {} if full else {"compacted_day": days[-1]})
+
+    def judge_snapshot(self, source: DataFrame | None, run_time: datetime) -> DataFrame:
+        """Judge the rows of a snapshot. Declared columns that it lacks are null."""
+        spec = self._sent_columns
+        source = literal_rows(self.table.spark, [], spec.schema) if source is None else source
+        raw = {
+            it.name: column(it.name) if it.name in source.columns else F.lit(None).cast(it.dataType)
+            for it in spec.schema
+        }
+        origin = {
+            "lsn": F.expr("0L"),
+            "op": F.lit("snapshot"),
+            "row_id": raw.get(self.mapping.key, F.lit(None)).cast("string").try_cast("bigint"),
+            "received_at": moment(run_time),
+            **dict.fromkeys(("fault", "raw"), F.lit(None).cast("string")),
+        }
+        return self._judged(source.select(*named(raw), F.struct(*named(origin)).alias("_origin")))
+
+    def judge_changes(self, changes: DataFrame, fields: Fields) -> DataFrame:
+        """Parse and judge the changes of the source table that its snapshot does not hold."""
+        image, payload = F.expr(ROW_IMAGE), F.col("payload")
+        changes = changes.where(F.col("lsn") > self.table.properties["position"])
+        parsed = with_costly_column(changes, "payload", self._record(image, fields))
+        raw = {name: payload[name] for name in fields}
+        if self.mapping.key in self._sent_columns.names:
+            raw = {self.mapping.key: F.col("row_id"), **raw}
+        fault = (
+            F.when(refused_by_identity(F.lit(self.mapping.replica_identity)), "no_replica_identity")
+            .when(is_delete(), None)
+            .when(payload.isNull(), "unreadable")
+            .when(payload[MISFIT].isNotNull(), "wrong_type")
+        )
+        texts = F.map_filter(json_texts(payload[MISFIT]), lambda it, _: it.isin(*fields.values()))
+        origin = {"fault": fault, "raw": F.to_json(texts)}
+        if self.mapping.long_columns:
+            origin["sent"] = F.json_object_keys(image)
+        if self.config.honour_key_updates and (others := fields.keys() & self.key):
+            origin["before"] = self._record(F.col("old_row"), {it: it for it in sorted(others)})
+        origin = F.struct("lsn", "op", "row_id", "old_id", "received_at", *named(origin))
+        return self._judged(parsed.select(*named(raw), origin.alias("_origin")))
+
+    def held_back(self, judged: DataFrame) -> DataFrame:
+        """The judged rows that belong in the quarantine, with its columns."""
+        names = {"source_table": self.mapping.source_table, "destination": self.table.name}
+        rows = judged.where("reason IS NOT NULL")
+        rows = rows.select("lsn", "op", "row_id", "received_at", "reason", "raw_values", "stored")
+        return rows.withColumns({name: F.lit(value) for name, value in names.items()})
+
+    def snapshot_rows(self, source: DataFrame | None, run_time: datetime) -> DataFrame:
+        """The rows of ``source`` as this replica stores them."""
+        accepted = self.judge_snapshot(source, run_time).where("stored").select("values.*")
+        return self._with_defaults(accepted, run_time)
 
-    def load_snapshot(
-        self, source: DataFrame | None, run_time: datetime, position: int = 0
-    ) -> None:
+    def load_snapshot(self, source: DataFrame | None, run_time: datetime, position: int) -> None:
         """Replace the whole log by the declared columns of ``source``, at version 0.
 
         Changes up to the log ``position`` are already in the snapshot and are ignored from now on.
         """
-        spec = self._sent_columns
-        if source is None:
-            source = literal_rows(self.table.spark, [], spec.schema)
+        spec, available = self._sent_columns, [] if source is None else source.columns
         stated = {_stated_in(name): F.expr("0L") for name in self.mapping.long_columns}
-        rows = self._as_stored(align(source, spec.schema), run_time).withColumns(stated)
+        rows = self.snapshot_rows(source, run_time).withColumns(stated)
         properties = {
             "mirror": self.config.name,
             "token": self.table.properties.get("token"),
             "position": position,
-            "excluded": undeclared([*source.columns, *self.mapping.exclude], spec.names),
+            "excluded": undeclared([*available, *self.mapping.exclude], spec.names),
             "fields": {name: name for name in spec.names if name != self.mapping.key},
             "batches": 0,
+            "compacted_day": 0,
         }
-        layout = Layout(rows_per_file=self.config.snapshot_rows_per_partition)
+        layout = Layout(
+            partition_by=SYNC_DAY,
+            sort_by=self.declared.sort_key or self.key,
+            sort_locally=True,
+            rows_per_file=self.config.snapshot_rows_per_partition,
+        )
         stamped = stamp(rows, moment(run_time), versioning=self.versioning)
-        self.table.replace(stamped, layout, properties)
-
-    def takes(self) -> Column:
-        """Whether a change is meant for this replica."""
-        is_ours = F.col("source_table") == self.mapping.source_table
-        return is_ours & (F.col("lsn") > self.table.properties["position"])
+        self.table.replace(stamped.withColumn(SYNC_DAY, F.lit(0)), layout, properties)
 
     def fields_with(self, sent: Iterable[str]) -> Fields:
         """The stored fields, and a new column for each ``sent`` one that is not excluded."""
@@ -127,40 +210,24 @@ class Replica:
             fields[name] = field
         return fields
 
-    def parse(self, fields: Fields) -> Column:
-        """A change's typed ``payload``, and the names of its ``sent`` fields if those matter."""
-        declared = {it.name: it.dataType for it in self._sent_columns.schema}
-        types = {name: declared.get(name, StringType()) for name in [*fields, MISFIT]}
-        as_sent = StructType([StructField(field, types[name]) for name, field in fields.items()])
-        as_columns = StructType([StructField(name, it) for name, it in types.items()])
-        image = F.expr(ROW_IMAGE)
-        payload = json_record(image, as_sent).cast(as_columns.toNullable()).alias("payload")
-        sent = [F.json_object_keys(image).alias("sent")] if self.mapping.long_columns else []
-        return F.when(self.takes(), F.struct(payload, *sent))
-
-    def fault(self, payload: Column) -> Column:
-        """Why a change for this replica cannot be stored, given its ``payload``; or null."""
-        return (
-            F.when(~self.takes(), None)
-            .when(refused_by_identity(F.lit(self.mapping.replica_identity)), "no_replica_identity")
-            .when(is_delete(), None)
-            .when(payload.isNull(), "unreadable")
-            .when(payload[MISFIT].isNotNull(), "wrong_type")
-        )
-
-    def append(self, parsed: DataFrame, fields: Fields, token: str) -> None:
-        """Store changes without a fault, which carry the columns that ``parse`` gives."""
-        values = {name: F.col("payload")[name] for name in fields}
+    def append(self, judged: DataFrame, fields: Fields, day: int, token: str) -> None:
+        """Store a batch of judged changes, the last of which came on ``day``."""
+        names = judged.schema["values"].dataType.names
+        values = {name: F.col("values")[name] for name in names}
+        key = {name: (values.pop(name), self._old_value(judged, name)) for name in self.key}
         for name in self.mapping.long_columns:
             states_it = ~is_delete() & F.array_contains("sent", name)
             values[_stated_in(name)] = F.when(states_it, F.col("lsn"))
-        versions = as_versions(parsed, values, self.versioning, self.config.honour_key_updates)
+        honours = self.config.honour_key_updates
+        versions = as_versions(judged.where("stored"), values, self.versioning, honours, key)
+        open_day = max([day, *map(int, self.table.partitions())])
+        versions = self._with_defaults(versions, None).withColumn(SYNC_DAY, F.lit(open_day))
+
         stored = self.table.schema
-        added = [StructField(name, StringType()) for name in fields if name not in stored.names]
+        added = [T.StructField(name, T.StringType()) for name in fields if name not in stored.names]
         batches = self.table.properties["batches"] + 1
         properties = {"token": token, "fields": fields, "batches": batches}
-        schema = StructType([*stored, *added])
-        self.table.append(self._as_stored(versions, None), properties, schema=schema)
+        self.table.append(versions, properties, schema=T.StructType([*stored, *added]))
         if self.config.compact_after and batches % self.config.compact_after == 0:
             self.compact()
 
@@ -176,12 +243,55 @@ class Replica:
         ]
         return TableSpec(self.declared.name, tuple(kept))
 
-    def _as_stored(self, rows: DataFrame, run_time: datetime | None) -> DataFrame:
-        """Apply the mirror's policies for nulls and for numerics of unbounded size."""
-        if not self.config.keep_nulls:
-            rows = fill_defaults(rows, self._sent_columns, run_time)
+    def _record(self, image: Column, fields: Fields) -> Column:
+        """The ``fields`` of a row image as ``json_record`` reads them, named as their columns."""
+        declared = {it.name: _as_sent(it.dataType) for it in self._sent_columns.schema}
+        types = {name: declared.get(name, T.StringType()) for name in [*fields, MISFIT]}
+        sent = T.StructType([T.StructField(field, types[name]) for name, field in fields.items()])
+        as_columns = T.StructType([T.StructField(name, it) for name, it in types.items()])
+        return json_record(image, sent).cast(as_columns.toNullable())
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        """Judge raw columns. Only a key may not be null, and a delete needs nothing but its key."""
+        spec, names = self._sent_columns, rows.drop("_origin").columns
+        keys = TableSpec(spec.name, tuple(it for it in spec.columns if it.name in self.key))
+        others = [
+            ColumnSpec(it.name, f"Nullable({it.type_override or it.data_type})")
+            for it in spec.columns
+            if it.name not in self.key
+        ]
+        whole = conform(rows, TableSpec(spec.name, (*keys.columns, *others)))
+        key, writes = Conformed(whole.rows, keys), F.col("_origin.op") != "D"
+        misfits = F.when(writes & ~whole.conforms, whole.reasons).when(~key.conforms, key.reasons)
+        fault = F.coalesce("_origin.fault", F.array_join(misfits, ","))
+
+        values = {it: whole.value(it) if it in spec.names else column(it) for it in names}
         bounded = () if self.config.unbounded_numerics_as_text else self.mapping.unbounded_numerics
-        return rows.withColumns({name: bounded_numeric(column(name))[0] for name in bounded})
+        losses = []
+        for name in bounded:
+            values[name], outcome = bounded_numeric(whole.value(name))
+            is_lost = writes & outcome.isin("overflow", "not_numeric")
+            losses.append(F.when(is_lost, F.concat(F.lit(f"{name}:"), outcome)))
+        reason = F.coalesce(fault, *losses)
+        raw = F.coalesce("_origin.raw", F.to_json(F.struct(*map(column, names))))
+        fits = F.isnull("_origin.fault") & F.when(writes, whole.conforms).otherwise(key.conforms)
+        verdict = {"stored": fits, "reason": reason, "raw_values": F.when(reason.isNotNull(), raw)}
+        typed = F.struct(*named(values)).alias("values")
+        return whole.rows.select("_origin.*", typed, *named(verdict)).drop("fault", "raw")
+
+    def _old_value(self, judged: DataFrame, name: str) -> Column:
+        """A key column's value before a change; null if it was not sent."""
+        if name == self.mapping.key:
+            value, sent_as = F.col("old_id"), T.LongType()
+        elif "before" in judged.columns:
+            value, sent_as = F.col("before")[name], judged.schema["before"].dataType[name].dataType
+        else:
+            return F.lit(None)
+        (declared,) = (it.type for it in self.declared.columns if it.name == name)
+        return convert(value, sent_as, declared)
+
+    def _with_defaults(self, rows: DataFrame, run_time: datetime | None) -> DataFrame:
+        return rows if self.config.keep_nulls else fill_defaults(rows, self._sent_columns, run_time)
 
     def _newest_values(self) -> list[str]:
         decided_by = {}
@@ -191,5 +301,5 @@ class Replica:
         return [
             f"max_by({quote(name)}, {quote(decided_by.get(name, version))}) AS {quote(name)}"
             for name in self.table.schema.names
-            if name != self.mapping.key
+            if name not in (*self.key, SYNC_DAY)
         ]

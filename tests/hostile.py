@@ -42,6 +42,7 @@ BORDERS = [
 STRAY_TIMES = ["1969-12-31 23:59:59.5", "1970-01-01", "2001-02-03", "2106-02-07 06:28:16"]
 SOURCE_TABLES = ["public.accounts", "public.places", "public.visits"]
 OTHER_TABLES = ["private.accounts", "public.Places", "public.coupons", "nowhere", ""]
+OTHER_TABLES += ["public.sessions"] * 2
 
 LIMITS = [2**bits for bits in (7, 8, 15, 16, 31, 32, 63, 64)]
 INTEGERS = [
@@ -82,6 +83,10 @@ LANDING_VALUES = {
         *['{"a":1,"\\u0061":2}', '{"a":"1"}', '{"a":{}}', "{'a':1}", '{"a":1}}', "[]", "null", ""],
     ],
 }
+SEED_HEADERS = [
+    *["zone_code;zone_name;country;tax_rate;valid_from", "zone_code;tax_rate;;tax_rate;valid_from"],
+    *['\ufeffa;b;"zone_code";tax_rate;valid_from', "zone_code;a;b;Tax_Rate;valid_from", None],
+]
 SEED_FIELDS = [
     ["007", "7", "007", " 7", '"a;b"', '"q""q"', "z1", "z2", "z3", "", '""'],
     ["North", "", '"x;y"', " é ", '""""', "N", "S", 'a"b', '"open', '"a"b'],
@@ -136,8 +141,8 @@ class Dice(random.Random):
         return {
             "account_id": self.maybe([self.key()]),
             "zone_code": self.maybe(TEXTS),
-            "longitude": self.maybe([0.0, 1.0, 0.1 + 0.2, 1e-7, -179.99999999999997]),
-            "latitude": self.maybe([-90.0, 90.0, 90.000001, 999.0]),
+            "longitude": self.maybe([0.0, 1.0, 0.1 + 0.2, 1e-7, -179.99999999999997, 1e39]),
+            "latitude": self.maybe([-90.0, 90.0, 90.000001, 999.0, -1.000005, 99.999995]),
             "is_secret": self.maybe([True, False]),
             "modified_at": self.maybe([self.time()]),
         }
@@ -156,6 +161,8 @@ class Dice(random.Random):
     def payload(self, table: str) -> str | None:
         makers = {"public.accounts": self.account, "public.places": self.place}
         row = makers.get(table, self.visit)()
+        if table == "public.sessions":
+            row["hits"] = self.maybe([0, -(2**31), 2**31 - 1, 2**31])
         row[self.choice(["channel", "channel", "odd.name `x`", "😀"])] = self.maybe(TEXTS)
         names = self.sample(sorted(row), len(row) - self.choice([0, 0, 1, 2, 3, len(row)]))
         gap = self.choice(["", "", " ", "\n"])
@@ -181,6 +188,15 @@ class Dice(random.Random):
     def src_visits(self):
         return [{"id": it, **self.visit()} for it in [*self.ids(), *range(100, 250)]]
 
+    def end_accounts(self):
+        return self.src_accounts()
+
+    def end_places(self):
+        return self.src_places()
+
+    def end_visits(self):
+        return self.src_visits()
+
     def change_feed(self):
         changes = []
         for lsn in [*self.sample(range(1, 5000), 600), 2**62]:
@@ -237,7 +253,10 @@ class Dice(random.Random):
             place = {"file_name": f"zones{number // 50}.csv", "line_no": number % 50 + 1}
             return {"line_id": number, "line_text": text, **place}
 
-        return [line(number) for number in range(200)]
+        lines = [line(number) for number in range(50 * len(SEED_HEADERS))]
+        for first, header in zip(lines[::50], SEED_HEADERS):
+            first["line_text"] = header or first["line_text"]
+        return lines
 
     def metric_samples(self):
         names = {HOT_ID: "warehouse", 1: "cli", 2: "cli", 3: "Warehouse", 4: None}
@@ -358,6 +377,7 @@ class Dice(random.Random):
 TABLES = [
     *["src_accounts", "src_places", "src_visits", "change_feed", "replica_profiles"],
     *["landing_rows", "lookup_lines", "metric_samples", "model_nodes"],
+    *["end_accounts", "end_places", "end_visits"],
     *["mirror_mappings", "source_columns", "declared_columns", "customer", "orders", "lineitem"],
 ]
 

@@ -1,5 +1,7 @@
 """Mirrors lose and double nothing, whenever they are stopped."""
 
+import json
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +12,7 @@ from quayside.errors import ConfigError
 from quayside.operators.changes import CHANGE_SCHEMA
 from quayside.schema.specs import TableSpec
 from quayside.sources.warehouse import Warehouse
+from quayside.streaming.drift import check_drift
 from quayside.streaming.feeds import deliver
 from quayside.streaming.mirror import Mirror, run_mirror
 from quayside.streaming.mirror_config import MirrorConfig, TableMapping
@@ -48,6 +51,10 @@ def live(mirror: Mirror, *columns: str):
     return mirror.replicas["users"].current().select("id", *(columns or ["name"]))
 
 
+def held_back(mirror: Mirror):
+    return mirror.quarantine.read().select("lsn", "reason", "raw_values", "stored")
+
+
 def versions(mirror: Mirror) -> list[int]:
     return sorted(row._version for row in mirror.replicas["users"].log().collect())
 
@@ -181,6 +188,12 @@ def test_unbounded_numerics_are_stored_as_set(installed, send, as_text, stored):
     mirror = installed({"unbounded_numerics": ["name"]}, unbounded_numerics_as_text=as_text)
     mirror.catch_up(send(change(5, "U", 1, {"name": "1.5"}), change(6, "U", 2, {"name": "9" * 30})))
     assert_rows(live(mirror), enumerate(stored, start=1))
+    traces = [
+        (0, "name:not_numeric", '{"id":1,"name":"a","age":10}', True),
+        (0, "name:not_numeric", '{"id":2,"name":"b"}', True),
+        (6, "name:overflow", '{"id":2,"name":"' + "9" * 30 + '"}', True),
+    ]
+    assert_rows(held_back(mirror), [] if as_text else traces)
 
 
 def test_new_fields_become_columns_but_excluded_ones_never_do(installed, send):
@@ -198,14 +211,19 @@ def test_new_fields_become_columns_but_excluded_ones_never_do(installed, send):
     )
 
 
-@pytest.mark.parametrize("compact_after", [None, 1])
-def test_a_long_column_keeps_its_last_stated_value(installed, send, compact_after):
-    mirror = installed({"long_columns": ["name"]}, compact_after=compact_after)
-    mirror.catch_up(send(change(9, "U", 1, {"age": 1}), change(5, "U", 2, {"name": None})))
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_long_column_keeps_its_last_stated_value(installed, send, compacted):
+    def apply(*changes) -> None:
+        mirror.catch_up(send(*changes))
+        if compacted:
+            mirror.replicas["users"].compact(full=True)
+
+    mirror = installed({"long_columns": ["name"]})
+    apply(change(9, "U", 1, {"age": 1}), change(5, "U", 2, {"name": None}))
     assert_rows(live(mirror, "name", "age"), [(1, "a", 1), (2, None, None)])
-    mirror.catch_up(send(change(7, "U", 1, {"name": "late"}), change(8, "U", 2, {"age": 2})))
+    apply(change(7, "U", 1, {"name": "late"}), change(8, "U", 2, {"age": 2}))
     assert_rows(live(mirror, "name", "age"), [(1, "late", 1), (2, None, 2)])
-    assert versions(mirror) == ([8, 9] if compact_after else [0, 0, 5, 7, 8, 9])
+    assert versions(mirror) == ([8, 9] if compacted else [0, 0, 5, 7, 8, 9])
 
 
 def test_a_resync_replaces_everything_or_nothing(installed, send, frame):
@@ -213,7 +231,7 @@ def test_a_resync_replaces_everything_or_nothing(installed, send, frame):
     mirror.catch_up(send(change(5, "D", 1)))
     fresh = frame([(1, "back", 1, None), (3, "c", 3, None)], SOURCE_SCHEMA)
     with pytest.raises(Exception, match="task lost"):
-        mirror.resync({"public.users": failing_at(fresh, 3)})
+        mirror.resync({"public.users": failing_at(fresh, 3)}, position=7)
     assert_rows(live(mirror), [(2, "b")])
     mirror.resync({"public.users": fresh}, position=7)
     mirror.catch_up(send(change(5, "D", 1), change(8, "U", 3, {"name": "later"})))
@@ -231,3 +249,112 @@ def test_uninstalling_stops_the_stream_and_removes_log_and_progress(warehouse, i
     assert not stream.isActive and not progress.exists() and warehouse.names() == []
     installed().catch_up(feed)
     assert versions(mirror) == [0, 0, 5]
+
+
+def test_a_mirror_started_on_an_empty_folder_has_a_batch_limit(installed, frame, tmp_path):
+    mirror = installed(max_batch_size=1, flush_interval=timedelta(milliseconds=50))
+    (tmp_path / "feed").mkdir()
+    stream = mirror.start(str(tmp_path / "feed"))
+    changes = frame([change(lsn, "D", 1) for lsn in (5, 6, 7)], CHANGE_SCHEMA)
+    changes.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "feed"), mode="append")
+    stream.processAllAvailable()
+    mirror.stop()
+    assert mirror.replicas["users"].table.properties["batches"] == 3
+
+
+def test_declared_ranges_hold_for_snapshot_rows_and_changes(warehouse, frame, send):
+    declared = [TableSpec.of("users", {"id": "Int64", "age": "Nullable(UInt8)"})]
+    sources = {"public.users": frame([(1, 255), (2, -1), (None, 3)], "id bigint, age smallint")}
+    feed = send(change(5, "U", 1, {"age": 99999, "password": "made up"}), change(6, "I", 3, {}))
+    config = MirrorConfig("m", [TableMapping("users", "users")])
+    mirror = run_mirror(warehouse, config, declared, sources, feed)
+    mirror.resync(sources, feed=feed)
+    assert_rows(live(mirror, "age"), [(1, 255), (3, None)])
+    refused = [
+        (0, "age:range", '{"id":2,"age":-1}', False),
+        (0, "id:null", '{"age":3}', False),
+        (5, "age:range", '{"id":1,"age":99999}', False),
+    ]
+    assert_rows(held_back(mirror), refused)
+
+
+def test_a_key_may_be_text_and_a_uuid_without_the_row_id(warehouse, send):
+    def with_old(row: tuple, old: dict) -> tuple:
+        return (*row[:-1], json.dumps(old))
+
+    uuid = "00000000-0000-4000-8000-00000000abcd"
+    columns = {
+        "team": {"data_type": "String", "primary_key": True},
+        "uuid": {"data_type": "UUID", "primary_key": True},
+        "age": {"data_type": "Int8", "sort_key": 1},
+    }
+    a, b, c, empty = ({"team": team, "uuid": uuid} for team in ("a", "b", "c", ""))
+    feed = send(
+        change(1, "I", 1, {**a, "age": 9}),
+        change(2, "I", 1, {**b, "age": 8}),
+        change(3, "I", 1, {**empty, "age": 7}),
+        with_old(change(4, "D", 1), {"age": "junk", **a, "uuid": uuid.upper()}),
+        with_old(change(5, "U", 1, {**c, "age": 6}), b),
+        change(6, "D", 1),
+    )
+    settings = {"do_initial_snapshot": False, "honour_key_updates": True}
+    config = MirrorConfig("m", [TableMapping("users", "users")], **settings)
+    mirror = run_mirror(warehouse, config, [TableSpec.of("users", columns)], feed=feed)
+    replica = mirror.replicas["users"]
+    assert_rows(replica.current().select(*columns), [("", uuid, 7), ("c", uuid, 6)])
+    assert [row.age for row in replica.log().collect()] == [6, 7, 8, 9, None, None]
+    assert_rows(held_back(mirror), [(6, "team:null,uuid:null", "{}", False)])
+
+
+def test_compaction_rewrites_only_the_days_closed_since_the_last(installed, send):
+    mirror = installed()
+    replica = mirror.replicas["users"]
+    for number in (1, 2, 3):
+        updates = [change(10 * number + n, "U", 1, {"name": "x"}, received=number) for n in (1, 2)]
+        mirror.catch_up(send(*updates))
+    snapshot, *_, open_day = replica.table.folders()
+    replica.compact()
+    folders = replica.table.folders()
+    assert folders[:2] == [snapshot, open_day] and versions(mirror) == [0, 0, 22, 31, 32]
+    replica.compact()
+    assert replica.table.folders() == folders
+    assert_rows(live(mirror), [(1, "x"), (2, "b")])
+
+
+def test_a_resync_from_an_old_snapshot_applies_the_changes_again(installed, send, sources):
+    mirror, feed = installed(), send(change(5, "D", 1), change(6, "U", 2, {"name": "x"}))
+    mirror.catch_up(feed)
+    send(change(7, "I", 3, {"name": "c"}))
+    run_mirror(mirror.warehouse, replace(mirror.config, resync=True), [USERS], sources, feed)
+    assert_rows(live(mirror), [(2, "x"), (3, "c")])
+    assert versions(mirror) == [0, 0, 5, 6, 7]
+
+
+def test_an_added_table_gets_what_it_missed_or_is_refused(warehouse, installed, send, sources):
+    def add_staff(position: int) -> Mirror:
+        added = TableMapping("staff", "staff", snapshot_position=position)
+        config = MirrorConfig("m", [*mirror.config.mappings, added])
+        both = {**sources, "public.staff": sources["public.users"]}
+        return run_mirror(warehouse, config, [USERS, TableSpec("staff", USERS.columns)], both, feed)
+
+    mirror, feed = installed(), send(change(4, "D", 2, table="public.staff"))
+    (expired,) = Path(feed).glob("*.parquet")
+    mirror.catch_up(send(change(5, "D", 1, table="public.staff"), change(6, "D", 2)))
+    expired.unlink()
+    with pytest.raises(ConfigError, match="after position 3 are no longer available"):
+        add_staff(3)
+    assert not warehouse.table("staff").exists
+    for _ in range(2):
+        staff = add_staff(4).replicas["staff"]
+        assert_rows(staff.log().select("id", "_version"), [(1, 0), (2, 0), (1, 5)])
+    assert versions(mirror) == [0, 0, 6]
+
+
+def test_drift_is_listed_by_key_and_counted(installed, send, frame):
+    mirror = installed()
+    mirror.catch_up(send(change(5, "D", 3), change(6, "I", 4, {}), change(7, "D", 6)))
+    present = [(1, "a ", None, None), (2, "b", None, None), (3, "c", 3, None), (5, "e", 5, None)]
+    drift = check_drift(mirror, {"public.users": frame(present, SOURCE_SCHEMA)})
+    keys = [(1, "stale", ["name", "age"], 0), (3, "missing", [], 5), (4, "surplus", [], 6)]
+    assert_rows(drift.keys.drop("destination"), [*keys, (5, "missing", [], None)])
+    assert_rows(drift.report, [("users", 4, 2, 1, 1)])

@@ -8,7 +8,7 @@ from quayside.cli import main
 from quayside.errors import ConfigError
 from quayside.jobs.projects import BOOKINGS
 from quayside.project_file import read_project
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 PROJECT = """
 inputs = ["src_visits"]
@@ -86,6 +86,8 @@ def test_mirror_defaults_fill_only_what_a_mirror_leaves_open(project):
         ("models.m.unique_key = 'id'", "unique_key"),
         ("mirrors.app.mappings = [{ source = 'a' }]", "destination"),
         ("destinations.t.id = 'Int65'", "Int65"),
+        ("mirrors.app = { mappings = [], publication = 'absent' }", "publication absent"),
+        ("sources.app.t.stored_as = 'x'", "columns"),
         ("not toml", "cannot read"),
     ],
 )
@@ -117,14 +119,18 @@ def test_seeds_models_and_tests_from_the_command_line(project, quayside, warehou
 
 def test_the_life_of_a_mirror_from_the_command_line(spark, quayside, warehouse, tmp_path):
     assert "app: missing" in quayside(BOOKINGS, "status")[1]
-    for command in (["refresh"], ["replicate"], ["compact"], ["resync", "app"]):
+    for command in (["refresh"], ["replicate"]):
         assert quayside(BOOKINGS, *command)[0] == 0
+    replicated = rows_of(warehouse.read("accounts_current").drop("_synced_at"))
+    for command in (["compact", "--full"], ["resync", "app"]):
+        assert quayside(BOOKINGS, *command)[0] == 0
+        assert_rows(warehouse.read("accounts_current").drop("_synced_at"), replicated)
     assert "app: installed" in quayside(BOOKINGS, "status")[1]
     assert quayside(BOOKINGS, "freshness")[0] == 1
     export = ["--export", str(tmp_path / "export"), "--format", "json"]
-    _, output = quayside(BOOKINGS, "query", "SELECT * FROM accounts_current", *export)
-    exported = spark.read.json(output.strip())
-    assert exported.count() == warehouse.read("accounts").count()
+    assert quayside(BOOKINGS, "query", "SELECT * FROM accounts_current", *export)[0] == 0
+    exported = spark.read.json(str(tmp_path / "export"))
+    assert exported.count() == len(replicated)
     assert "password" not in exported.columns
     assert quayside(BOOKINGS, "uninstall", "other")[0] == 1
     assert quayside(BOOKINGS, "uninstall", "app")[0] == 0

@@ -47,6 +47,19 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     assert_rows(lines, [(it, str(it)) for it in range(1, 1001)])
 
 
+def test_columns_are_found_by_header_or_the_file_is_refused(warehouse, tmp_path):
+    folder = tmp_path / "codes"
+    folder.mkdir()
+    (folder / "a.csv").write_text("name|extra|since|code\nNorth|x||01\n")
+    (folder / "b.csv").write_text("code|name\n02|South\n")
+    (folder / "c.csv").write_text("code|name|since|name\n")
+    refresh_project(warehouse, [(CODES, str(folder))])
+    assert_rows(warehouse.read("codes"), [("01", "North", None)])
+    missing = [("b.csv", number, "header:missing:since") for number in (1, 2)]
+    rejected = warehouse.read("codes_rejected").select("file_name", "line_no", "reason")
+    assert_rows(rejected, [*missing, ("c.csv", 1, "header:repeated:name")])
+
+
 def test_a_delimiter_is_one_character():
     with pytest.raises(ConfigError):
         Seed("codes", "code string", delimiter="||")
@@ -94,7 +107,8 @@ def test_a_mirror_takes_its_snapshot_from_the_database(spark, warehouse, databas
     declared = [TableSpec.of("items", {"id": "Int64", "a": "Int32"})]
     mirror = run_mirror(warehouse, config, declared, database_sources(spark, database, config))
     assert mirror.replicas["items"].excluded == ["b"]
-    assert warehouse.read("items").count() == len(UNEVEN_IDS)
+    assert_rows(warehouse.read("items").select("id"), [(it,) for it in UNEVEN_IDS[1:]])
+    assert_rows(warehouse.read(f"{config.name}_quarantine").select("reason"), [("id:null",)])
 
 
 def test_a_model_reads_a_remote_table_without_storing_the_connection(warehouse, database):

@@ -4,19 +4,20 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.functions.times import MINUTE, SECOND
-from quayside.jobs import streams
+from quayside.jobs import expected_sql, streams
 from quayside.operators.changes import CHANGE_SCHEMA
 from quayside.operators.series import period_rate
 from quayside.plans.ledger import Ledger, LiveTotals
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.change_sinks import CurrentRows, HourlyLag
-from quayside.streaming.feeds import catch_up, replay
+from quayside.streaming.feeds import catch_up
 from quayside.streaming.metric_sinks import PeriodRates, Silences
 from tests.builders import LOG_SCHEMA, change, day, second
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 SAMPLE_SCHEMA = "series int, ts timestamp_ntz, reading double"
 
@@ -34,10 +35,10 @@ def feed(frame):
     return run
 
 
-def test_current_rows_survive_late_changes_and_compaction(warehouse, feed):
+def test_current_rows_survive_late_changes(warehouse, feed):
     dice = random.Random(1)
     changes = [change(lsn, dice.choice("UUD"), dice.randrange(9), {}) for lsn in range(1, 60)]
-    feed(CurrentRows(warehouse, "now", compact_after=2).apply, changes, CHANGE_SCHEMA)
+    feed(CurrentRows(warehouse, "now").apply, changes, CHANGE_SCHEMA)
     newest = {it[6]: it for it in changes}.values()
     expected = [(it[6], it[0]) for it in newest if it[5] != "D"]
     assert_rows(warehouse.read("now").select("row_id", "lsn"), expected)
@@ -80,16 +81,56 @@ def test_late_samples_split_and_close_gaps_across_days(warehouse, feed):
     assert_rows(silences.read(), gaps)
 
 
-def test_a_single_file_is_replayed_whole_in_several_batches(spark, warehouse, sample_dir, tmp_path):
-    path, sizes = f"{sample_dir}/change_feed.parquet", {}
-    stream = replay(warehouse, "feed", path, ["received_at", "lsn"])
-    catch_up(stream, lambda rows, token: sizes.update({token: rows.count()}), str(tmp_path / "p"))
-    assert len(sizes) == 3 and sum(sizes.values()) == spark.read.parquet(path).count()
+def test_a_batch_of_one_key_rewrites_only_its_bucket(warehouse, frame):
+    far, current = 1 << 20, CurrentRows(warehouse, "now")
+    ledger = Ledger(warehouse.table("ledger"))
+    totals = LiveTotals(warehouse.table("totals"), ledger, by=["value"], count="ids", sums={})
+    current.apply(frame([change(1, "I", 1, {}), change(2, "I", far, {})], CHANGE_SCHEMA), "first")
+    totals.apply(frame([(1, 1, 1, 0, day(1)), (far, far, 1, 0, day(1))], LOG_SCHEMA), "first")
+    before = {table: set(table.folders()) for table in (current.keys, totals.totals)}
+    current.apply(frame([change(3, "D", 1)], CHANGE_SCHEMA), "second")
+    totals.apply(frame([(1, 2, 2, 0, day(2))], LOG_SCHEMA), "second")
+    for table, folders in before.items():
+        assert len(folders) == 2 and len(folders & set(table.folders())) == 1
+    assert ledger.table.partitions(newest=True) == ["0"]
+    assert_rows(current.keys.read().select("row_id", "op"), [(1, "D"), (far, "I")])
+    assert_rows(totals.read(), [(2, 1), (far, 1)])
+
+
+FEEDS = {
+    streams.stream_current_state: "change_feed",
+    streams.stream_live_totals: "replica_profiles",
+    streams.stream_replication_lag: "change_feed",
+    streams.stream_masked_enrichment: "change_feed",
+    streams.stream_cpu_rate: "metric_samples",
+    streams.stream_scrape_gaps: "metric_samples",
+}
+
+
+@pytest.fixture
+def arrive(hostile_dir, tmp_path):
+    """Puts thirds of a job's input into a folder, and returns it as a feed of one file a batch."""
+
+    def deliver(job, *thirds: int) -> streams.Feed:
+        rows, folder = pq.read_table(f"{hostile_dir}/{FEEDS[job]}.parquet"), tmp_path / "feed"
+        folder.mkdir(exist_ok=True)
+        for third in thirds:
+            pq.write_table(rows[third::3], folder / f"{third}.parquet")
+        return streams.Feed(str(folder), batch_bytes=1)
+
+    return deliver
+
+
+@pytest.mark.parametrize("job", FEEDS)
+def test_a_resumed_job_sees_the_files_that_came_since(spark, hostile_dir, warehouse, arrive, job):
+    job(spark, hostile_dir, warehouse, arrive(job, 0))
+    resumed = job(spark, hostile_dir, Warehouse(spark, warehouse.root), arrive(job, 1, 2))
+    assert_matches_sql(resumed, hostile_dir, expected_sql(job.__name__))
 
 
 @pytest.mark.parametrize("job", [streams.stream_live_totals, streams.stream_masked_enrichment])
 def test_a_job_that_dies_after_a_write_resumes_to_the_same_rows(
-    spark, hostile_dir, warehouse, monkeypatch, job
+    spark, hostile_dir, warehouse, arrive, monkeypatch, job
 ):
     def dying_in_the_second_batch(stream, apply, progress):
         def apply_and_die(rows, token):
@@ -99,8 +140,9 @@ def test_a_job_that_dies_after_a_write_resumes_to_the_same_rows(
 
         catch_up(stream, apply_and_die, progress)
 
+    feed = arrive(job, 0, 1, 2)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="process lost"):
         patch.setattr(streams, "catch_up", dying_in_the_second_batch)
-        job(spark, hostile_dir, warehouse)
-    resumed = job(spark, hostile_dir, Warehouse(spark, warehouse.root))
+        job(spark, hostile_dir, warehouse, feed)
+    resumed = job(spark, hostile_dir, Warehouse(spark, warehouse.root), feed)
     assert_rows(resumed, rows_of(job(spark, hostile_dir)))
