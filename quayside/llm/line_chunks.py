@@ -1,6 +1,7 @@
 """Removal of blocks of lines that repeat anywhere in a corpus, by content-defined chunking."""
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quayside.llm.corpus import (
 from quayside.scratch import materialize
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Remove from ``text`` every multi-line chunk that has an earlier copy in the corpus.
 
     ``line_chunks`` cuts the texts. Only hashes are counted across the corpus; the bytes of a chunk
@@ -29,9 +30,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -
     repeat, be it null, empty or very long, is returned as it came. Rows equal in id and text count
     as one document and get the same result. Null ids come last.
     """
-    require_positive(window=window, divisor=divisor)
+    require_positive(window=window, radius=radius)
     with staging(docs.sparkSession) as stage:
-        chunks = line_chunks(text_or_empty(), window, divisor).alias("chunks")
+        chunks = line_chunks(text_or_empty(), window, radius).alias("chunks")
         chunks = stage(docs.select(doc_key(), chunks)).select("key", F.inline("chunks"))
         repeated = stage(chunks.groupBy("hash").count().where("count > 1").select("hash"))
         suspects = chunks.join(repeated, "hash", "left_semi").groupBy("key")
@@ -41,7 +42,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -
         bodies = bodies.select("key", F.inline(_bodies(F.col("text"), F.col("spans"))))
         originals = bodies.groupBy("body").agg(F.min(F.struct("key", "span")).alias("first"))
         originals = originals.groupBy("first.key").agg(F.collect_list("first.span").alias("own"))
-        copies = F.array_except("spans", F.coalesce("own", F.array()))
+        copies = F.nvl2("own", _other_spans(F.col("spans"), F.col("own")), "spans")
         cuts = suspects.join(originals, "key", "left").select("key", copies.alias("cuts"))
         cuts = materialize(cuts.where(F.size("cuts") > 0))
 
@@ -55,12 +56,12 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -
     )
 
 
-def line_chunks(text: Column, window: int = 2, divisor: int = 2) -> Column:
+def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
     """The chunks of a text: an array of ``hash`` and ``span``, a half-open range of line numbers.
 
-    A line is marked if the rolling hash of the last ``window`` line hashes is a multiple of
-    ``divisor``, and a chunk ends at the first line of each run of marked ones. Boundaries thus
-    depend on nearby lines only, and fall alike wherever a passage stands. Blank lines do not count.
+    Each line gets a rolling hash of the last ``window`` line hashes. A chunk ends where that is
+    lower than at the ``radius`` lines on either side, about every ``2 * radius + 1`` lines. So
+    boundaries fall alike wherever a passage stands. Blank lines do not count.
     Every chunk has two lines at least, so a text of one line has none.
     """
 
@@ -69,28 +70,28 @@ def line_chunks(text: Column, window: int = 2, divisor: int = 2) -> Column:
         return F.struct(number.alias("number"), digest.alias("hash"))
 
     def chunks_of(lines: Column) -> Column:
-        def marked(place: Column) -> Column:
+        def rolling(_: Column, place: Column) -> Column:
             recent = [_rotate(F.get(lines, place - back).hash, back) for back in range(window)]
-            rolling = reduce(lambda left, right: left.bitwiseXOR(right), recent)
-            return F.pmod(rolling, divisor).eqNullSafe(0)
+            return reduce(lambda left, right: left.bitwiseXOR(right), recent)
 
-        def opens_chunk(place: Column) -> Column:
-            after_boundary = (place >= 2) & marked(place - 1) & ~marked(place - 2)
-            return (place + 2 <= F.size(lines)) & ((place == 0) | after_boundary)
+        def firsts_by(rolled: Column) -> Column:
+            def opens_chunk(place: Column) -> Column:
+                steps = [step for step in range(-radius, radius + 1) if step]
+                lower = [F.get(rolled, place - 1) < F.get(rolled, place - 1 + it) for it in steps]
+                return (place + 2 <= F.size(lines)) & ((place == 0) | reduce(and_, lower))
+
+            return F.filter(F.transform(lines, lambda _, place: place), opens_chunk)
 
         def chunk(first: Column, end: Column) -> Column:
-            span = F.struct(
-                lines[first].number.alias("start"), (lines[end - 1].number + 1).alias("end")
-            )
-            digest = F.xxhash64(F.slice(lines, first + 1, end - first).hash)
+            span = _span(lines[first].number, lines[end - 1].number + 1)
+            digest = F.xxhash64(_part(lines, first, end).hash)
             return F.struct(digest.alias("hash"), span.alias("span"))
 
         def between(firsts: Column) -> Column:
             ends = F.slice(F.concat(firsts, F.array(F.size(lines))), 2, F.size(firsts))
             return F.zip_with(firsts, ends, chunk)
 
-        places = F.transform(lines, lambda _, place: place)
-        return computed_once(F.filter(places, opens_chunk), between)
+        return computed_once(computed_once(F.transform(lines, rolling), firsts_by), between)
 
     lines = F.transform(F.split(text, "\n"), hashed)
     return computed_once(F.filter(lines, lambda line: line.hash.isNotNull()), chunks_of)
@@ -100,11 +101,25 @@ def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _other_spans(spans: Column, own: Column) -> Column:
+    """Spans of one text never overlap. Their edges can be hashed, whereas structs are searched."""
+    return F.zip_with(*(F.array_except(spans[it], own[it]) for it in ("start", "end")), _span)
+
+
+def _part(items: Column, start: Column, end: Column) -> Column:
+    """The items from ``start`` up to ``end``. In a lambda, ``slice`` would copy the whole array."""
+    return F.transform(F.array_repeat(start, end - start), lambda first, step: items[first + step])
+
+
 def _bodies(text: Column, spans: Column) -> Column:
     """Each ``span`` with its ``body``, the bytes of its lines."""
 
     def with_body(lines: Column, span: Column) -> Column:
-        body = F.array_join(F.slice(lines, span.start + 1, span.end - span.start), "\n")
+        body = F.array_join(_part(lines, span.start, span.end), "\n")
         return F.struct(span.alias("span"), body.cast("binary").alias("body"))
 
     return computed_once(
@@ -118,7 +133,7 @@ def _without(text: Column, spans: Column) -> Column:
     def between_spans(lines: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans.end)
         ends = F.concat(spans.start, F.array(F.size(lines)))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+        gaps = F.zip_with(starts, ends, lambda start, end: _part(lines, start, end))
         return F.array_join(F.flatten(gaps), "\n")
 
     return computed_once(F.split(text, "\n"), between_spans)

@@ -38,7 +38,7 @@ def test_chunks_cover_a_text_with_two_lines_at_least(corpus):
 
 def test_boundaries_do_not_move_with_a_passage(corpus):
     inner = [
-        {start - shift for start, _ in spans if 3 <= start - shift <= len(BLOCK)}
+        {start - shift for start, _ in spans if 3 <= start - shift < len(BLOCK)}
         for shift, spans in enumerate(spans_of(corpus(SHIFTED)), 1)
     ]
     assert len(inner[0]) > 4 and all(it == inner[0] for it in inner)
@@ -53,6 +53,12 @@ def test_only_first_occurrences_stay(corpus):
     assert_rows(remove_repeated_chunks(corpus(texts)).drop("lang", "source"), expected)
 
 
+def test_a_text_of_very_many_lines_takes_linear_time(session):
+    text = F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(300_000)), lambda n: F.hex(n)))
+    cleaned = remove_repeated_chunks(session.range(2).toDF("doc_id").withColumn("text", text))
+    assert_rows(cleaned.select("doc_id", F.col("text") == ""), [(0, False), (1, True)])
+
+
 def test_bytes_decide_even_if_all_hashes_collide(corpus, monkeypatch):
     def colliding(*arguments):
         return F.transform(line_chunks(*arguments), lambda it: it.withField("hash", F.lit(0)))
