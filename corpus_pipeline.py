@@ -26,11 +26,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated blocks of lines. A document goes only if that takes its last word."""
+    """Cut out repeated blocks of lines. A document goes only if that takes its last word.
+
+    An integer column ``n_chars`` follows the length of a text that was cut.
+    """
     others = packed(docs).withField("text", F.lit("")).alias("row")
     rows = remove_repeated_chunks(docs.select(others, "doc_id", "text"))
-    kept = rows.where((F.col("n_removed_chunks") == 0) | F.col("text").rlike(WORD))
-    return unpacked(kept, text=F.col("text"))
+    was_cut, changed = F.col("n_removed_chunks") > 0, {"text": F.col("text")}
+    if (as_type := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
+        length = F.length("text").cast(as_type)
+        changed["n_chars"] = F.when(was_cut, length).otherwise(F.col("row.n_chars"))
+    return unpacked(rows.where(~was_cut | F.col("text").rlike(WORD)), **changed)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
