@@ -28,8 +28,9 @@ STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 def folder(table, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     labels = [(number, int(number >= 200)) for number in TEXTS if number < 220]
+    documents = table([(n, text, "en", f"source {n % 7}") for n, text in TEXTS.items()])
     tables = {
-        "documents": table([(n, text, "en", f"source {n % 7}") for n, text in TEXTS.items()]),
+        "documents": documents.selectExpr("*", "bigint(length(text)) AS n_chars"),
         "labels": table(labels, "doc_id bigint, toxic int"),
         "benchmark": table([(1, ITEM)], "item_id bigint, text string"),
     }
@@ -47,6 +48,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(session, folder):
         dropped.append(before.keys() - texts.keys())
     assert dropped == [set(range(200, 221)), {301}, {401}, {500}]
     assert [number for number, text in texts.items() if text != TEXTS[number]] == [302]
+    assert docs.where("n_chars <> length(text)").isEmpty()
     placements = corpus_pipeline.pack(session, docs, folder)
     assert_rows(corpus_pipeline.run(session, folder), rows_of(placements))
 
