@@ -104,8 +104,12 @@ class Timeline:
 
         piece = [*self.key, "_hot", "_piece"] if self.is_cut else self.key
         within = passed(piece, self.order)
-        # Pieces and summaries read the same rows. Unwritten, each scan would double the plan.
-        rows = materialize(self.cut_rows) if self.is_cut else self.cut_rows
+        rows = self.cut_rows
+        if self.is_cut:
+            # Pieces and summaries read the same rows. Unwritten, each scan would double the plan.
+            values = F.struct(*[it.value.alias(name) for name, it in running.items()])
+            rows, stored = materialize(rows.withColumn("_values", values)), F.col("_values")
+            running = {name: replace(it, value=stored[name]) for name, it in running.items()}
         scanned = rows.withColumns(
             {name: it.aggregate(it.value).over(within) for name, it in running.items()}
         )
@@ -129,7 +133,7 @@ class Timeline:
         combined = join_null_safe(scanned, carries, piece, "left").withColumns(
             {name: it.combine(F.col(name), F.col("_carry")[name]) for name, it in running.items()}
         )
-        return replace(self, cut_rows=combined.drop("_carry"))
+        return replace(self, cut_rows=combined.drop("_carry", "_values"))
 
 
 def _cut(rows: DataFrame, sample_from: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
