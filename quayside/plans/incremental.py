@@ -43,6 +43,12 @@ class Increment:
             rows = rows.where(value > F.lit(self.since).cast(as_type))
         return rows if self.until is None else rows.where(value <= F.lit(self.until).cast(as_type))
 
+    def with_past(self, rows: DataFrame) -> DataFrame:
+        """All ``rows``, those without a value too, but for any that belong to the next run."""
+        value = column(self.column)
+        until = F.lit(self.until).cast(rows.schema[self.column].dataType)
+        return rows.where(~(value > until).eqNullSafe(True))
+
     def reaching(self, rows: DataFrame) -> "Increment":
         """This increment, up to the highest value in ``rows``; without an end if none is new."""
         highest = self.of(rows).select(F.max(column(self.column)).cast("string"))

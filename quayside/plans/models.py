@@ -64,7 +64,9 @@ class Run:
     def new_rows(self, name: str) -> DataFrame:
         """The rows of an input above the stored cursor; all of them in a first or full build."""
         rows = self.ref(name)
-        return self.increment.of(rows) if self.is_incremental and self.increment else rows
+        if not self.increment:
+            return rows
+        return self.increment.of(rows) if self.is_incremental else self.increment.with_past(rows)
 
 
 @dataclass(frozen=True)

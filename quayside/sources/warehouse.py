@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import ConfigError
@@ -23,6 +23,9 @@ from quayside.sources.tables import Layout, Table
 
 _TABLE_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 
+# Spark's rule for telling the names of a statement's WITH clauses from those of tables.
+_WITH_CLAUSE_RULE = "org.apache.spark.sql.catalyst.analysis.CTESubstitution"
+
 # Warehouses in one session share its view names. This lock is held from registering a
 # statement's tables until Spark has resolved them.
 _RESOLVING = threading.RLock()
@@ -139,11 +142,12 @@ class Warehouse:
         return rows if columns is None else rows.select(*map(column, columns))
 
     def tables_read_by(self, statement: str) -> set[str]:
-        """The names that a statement selects from, in lower case; none if it cannot be parsed."""
+        """The tables that a statement reads, in lower case; none if it cannot be parsed."""
         parser = self.spark._jsparkSession.sessionState().sqlParser()
+        own_names = getattr(self.spark._jvm, _WITH_CLAUSE_RULE)
         try:
-            plan = parser.parsePlan(statement).toString().lower()
-        except ParseException:
+            plan = own_names.apply(parser.parsePlan(statement)).toString().lower()
+        except AnalysisException:
             return set()
         return set(re.findall(r"'unresolvedrelation \[(\w+)\]", plan))
 

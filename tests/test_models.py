@@ -221,7 +221,8 @@ def test_a_batched_full_refresh_replaces_all_slices_or_none(warehouse, source):
 
 def test_an_undeclared_dependency_is_found_or_refused(warehouse, source):
     nested = "WITH n AS (SELECT (SELECT count(*) FROM `Stg`) AS n) SELECT n + :more AS n FROM n"
-    models = [Model("mart", nested, "table"), Model("stg", "SELECT id mart FROM source", "table")]
+    namesake = "WITH mart AS (SELECT id AS mart FROM source) SELECT * FROM mart"
+    models = [Model("mart", nested, "table"), Model("stg", namesake, "table")]
     source((1, 1), (2, 2))
     run_models(warehouse, models, variables={"more": 0}).raise_for_errors()
     assert_rows(warehouse.read("mart"), [(2,)])
