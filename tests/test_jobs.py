@@ -7,6 +7,8 @@ from importlib import import_module, resources
 import pytest
 
 from quayside import jobs
+from quayside.operators.skew import ROWS_PER_TASK_SETTING
+from quayside.sources.tables import Layout
 from tests.compare import assert_matches_sql, plan_of
 from tests.hostile import strained
 
@@ -20,10 +22,25 @@ JOBS = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_no_slow_operator(rows) -> None:
+    plan = plan_of(rows)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+def guarded(write):
+    """On hostile tables, also check the plan of whatever a job stores along its way."""
+
+    def checked_write(layout, rows, folder):
+        if rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, None):
+            assert_no_slow_operator(rows)
+        write(layout, rows, folder)
+
+    return checked_write
+
+
 def compare(spark, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_no_slow_operator(result)
     assert_matches_sql(result, data_dir, jobs.expected_sql(name))
 
 
@@ -31,7 +48,8 @@ def compare(spark, name: str, data_dir: str) -> None:
 def comparisons(request, spark):
     """The selected comparisons, run ahead and side by side, as small jobs mostly wait."""
     selected = [it for it in request.session.items if "comparisons" in it.fixturenames]
-    pool, started = ThreadPoolExecutor(6), {}
+    pool, started, patch = ThreadPoolExecutor(6), {}, pytest.MonkeyPatch()
+    patch.setattr(Layout, "write", guarded(Layout.write))
     for test in selected:
         name, tables = test.callspec.params["name"], test.callspec.params["tables"]
         session = strained(spark) if tables == "hostile" else spark.newSession()
@@ -39,6 +57,7 @@ def comparisons(request, spark):
         started[name, tables] = pool.submit(compare, session, name, data_dir)
     yield started
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 def test_every_statement_belongs_to_a_job():
