@@ -64,6 +64,14 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(named(columns | added))
 
 
+def joined_back(texts: DataFrame, findings: DataFrame, key: str | list, how: str) -> DataFrame:
+    """Join texts to what was found out about them, which has at most one narrow row per key.
+
+    Findings grow with the corpus, so they are not broadcast. A hash join spares sorting the texts.
+    """
+    return texts.join(findings.hint("shuffle_hash"), key, how)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function that writes rows to shared scratch space and reads them back.

@@ -10,6 +10,7 @@ from quayside.frames import computed_once
 from quayside.llm.corpus import (
     WORD,
     doc_key,
+    joined_back,
     packed,
     require_positive,
     staging,
@@ -38,7 +39,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         suspects = chunks.join(repeated, "hash", "left_semi").groupBy("key")
         suspects = stage(suspects.agg(F.collect_set("span").alias("spans")))
 
-        bodies = docs.select(doc_key(), "text").join(suspects, "key")
+        bodies = joined_back(docs.select(doc_key(), "text"), suspects, "key", "inner")
         bodies = bodies.select("key", F.inline(_bodies(F.col("text"), F.col("spans"))))
         originals = bodies.groupBy("body").agg(F.min(F.struct("key", "span")).alias("first"))
         originals = originals.groupBy("first.key").agg(F.collect_list("first.span").alias("own"))
@@ -46,7 +47,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         cuts = suspects.join(originals, "key", "left").select("key", copies.alias("cuts"))
         cuts = materialize(cuts.where(F.size("cuts") > 0))
 
-    rows = docs.select(packed(docs), doc_key()).join(cuts, "key", "left")
+    rows = joined_back(docs.select(packed(docs), doc_key()), cuts, "key", "left")
     text, spans = F.col("row.text"), F.coalesce("cuts", F.array())
     return unpacked(
         rows,

@@ -7,14 +7,22 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
 from quayside.frames import row_hash
 from quayside.llm.arrays import distinct, run_starts, whole_groups
 from quayside.llm.components import connected_components, local_stars
-from quayside.llm.corpus import doc_key, packed, require_positive, staging, text_bytes, unpacked
+from quayside.llm.corpus import (
+    doc_key,
+    joined_back,
+    packed,
+    require_positive,
+    staging,
+    text_bytes,
+    unpacked,
+)
 from quayside.llm.golay import MAX_DISTANCE, fuzzy_keys
 from quayside.scratch import materialize
 
@@ -45,11 +53,15 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``: that of the smallest id."""
-    firsts = _members(docs, shingle_words, max_distance).where("key = first").select("key")
+    members = _members(docs, shingle_words, max_distance).groupBy("key", "first").count()
+    surplus = materialize(members.where("key <> first OR count > 1"))
     rows = docs.select(packed(docs), doc_key(), row_hash(docs).alias("tie"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
-    kept = rows.join(firsts, "key", "left_semi").withColumn("copy", copy)
-    return unpacked(kept.where("copy = 1"))
+    kept = joined_back(rows, surplus, "key", "left_anti").select("row")
+    repeated = surplus.where("key = first")
+    if not repeated.isEmpty():
+        copies = joined_back(rows, repeated, "key", "left_semi").groupBy("key")
+        kept = kept.union(copies.agg(F.min_by("row", "tie")).drop("key"))
+    return unpacked(kept)
 
 
 def fingerprint(data: Column, shingle_words: int = 3) -> Column:
