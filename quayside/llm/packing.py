@@ -2,6 +2,7 @@
 
 import base64
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -177,11 +178,31 @@ def best_fit(
         yield number, capacity - room
 
 
+def _orders(pieces: list[tuple], capacity: int) -> list[list[int]]:
+    """Orders in which to try pieces that come largest first: as they are, and by their conflicts.
+
+    Many small pieces that must stay apart would come last, when all bins are full, and open a
+    nearly empty one each. Placed first, they are the seeds of bins that the others fill up.
+    """
+    rests = [piece for piece in pieces if piece[0] < capacity]
+    sources, clusters = (Counter(piece[field] for piece in rests) for field in (1, 2))
+    most = max(sources.values(), default=0)
+    copies = [clusters[cluster] for *_, cluster in pieces]
+    dominant = [2 * sources[source] > most for _, source, _ in pieces]
+    plain = list(range(len(pieces)))
+    return [plain, sorted(plain, key=lambda it: (-copies[it], not dominant[it]))]
+
+
 def _pack_group(group: pa.Table, capacity: int, max_per_source: int) -> pa.Table:
+    """Pack a group in both of its ``_orders``, and keep the packing with fewer bins."""
     ties = [(it, "ascending") for it in ("doc_id", "text_hash", "piece", "source", "cluster_id")]
     group = group.sort_by([("n_tokens", "descending"), *ties])
-    pieces = zip(*(group[name].to_pylist() for name in ("n_tokens", "source", "cluster_id")))
-    numbers, offsets = zip(*best_fit(pieces, capacity, max_per_source), strict=True)
+    pieces = list(zip(*(group[it].to_pylist() for it in ("n_tokens", "source", "cluster_id"))))
+    packings = [
+        (*zip(*best_fit((pieces[it] for it in order), capacity, max_per_source)), order)
+        for order in _orders(pieces, capacity)
+    ]
+    numbers, offsets, order = min(packings, key=lambda packing: max(packing[0]))
     first_id = group["group"][0].as_py() << _BIN_BITS
-    placed = group.drop_columns("group").append_column("bin_id", [[first_id + n for n in numbers]])
-    return placed.append_column("bin_offset", [offsets])
+    placed = group.take(order).append_column("bin_id", [[first_id + it for it in numbers]])
+    return placed.drop_columns("group").append_column("bin_offset", [offsets])
