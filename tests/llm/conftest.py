@@ -1,6 +1,9 @@
 """Small corpora, and the public vocabularies in the folder that TOKENIZER_DIR names."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from quayside.frames import literal_rows
 from quayside.llm.corpus import vocabulary_file
@@ -22,6 +25,17 @@ def session(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def ahead(session):
+    """Starts ``work`` on each name and returns the futures, as small jobs mostly wait."""
+
+    def start(work, names) -> dict:
+        return {name: pool.submit(inheritable_thread_target(session)(work), name) for name in names}
+
+    with ThreadPoolExecutor(5) as pool:
+        yield start
+
+
 @pytest.fixture(scope="session")
 def table(session):
     """Makes a table from rows, by default of documents."""

@@ -52,14 +52,27 @@ def operators(table, vocabulary, tokenizer):
     return dict(zip(NAMES, calls, strict=True))
 
 
+@pytest.fixture(scope="module")
+def on_empty(ahead, operators, table):
+    return ahead(lambda name: operators[name](table([])).collect(), NAMES)
+
+
+@pytest.fixture(scope="module")
+def comparisons(ahead, operators, table):
+    def compare(name: str) -> None:
+        plain = operators[name](table(SHORT_DOCS))
+        crowded = operators[name](with_clashing_columns(table(SHORT_DOCS)))
+        assert len({it.lower() for it in crowded.columns}) == len(crowded.columns)
+        assert_rows(crowded.select(plain.columns), rows_of(plain))
+
+    return ahead(compare, NAMES)
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_an_empty_table_gives_an_empty_result(operators, table, name):
-    assert operators[name](table([])).collect() == []
+def test_an_empty_table_gives_an_empty_result(on_empty, name):
+    assert on_empty[name].result() == []
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_other_columns_change_nothing(operators, table, name):
-    plain = operators[name](table(SHORT_DOCS))
-    crowded = operators[name](with_clashing_columns(table(SHORT_DOCS)))
-    assert len({it.lower() for it in crowded.columns}) == len(crowded.columns)
-    assert_rows(crowded.select(plain.columns), rows_of(plain))
+def test_other_columns_change_nothing(comparisons, name):
+    comparisons[name].result()

@@ -74,7 +74,7 @@ def test_fitting_helps_like_text_and_held_out_text_teaches_nothing(corpus, vocab
         scored = score_likelihood(docs, vocabulary, F.col("doc_id") >= 20, steps)
         return [row.score for row in scored.orderBy("doc_id").collect()]
 
-    english = "which of these would you choose " * 5
+    english = "which of these would you choose " * 50
     unfitted, fitted = scores(english, 0), scores(english, 2)
     assert fitted[20] > unfitted[20] and fitted[21] < unfitted[21]
     assert scores(prose(20, 30) * 9, 2)[:21] == pytest.approx(fitted[:21])

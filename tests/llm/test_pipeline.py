@@ -1,5 +1,7 @@
 """Each stage removes what was planted for it and nothing else."""
 
+from itertools import product
+
 import pytest
 
 import corpus_pipeline
@@ -53,15 +55,27 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(session, folder):
     assert_rows(corpus_pipeline.run(session, folder), rows_of(placements))
 
 
+@pytest.fixture(scope="module")
+def results(ahead, session, table, odd_docs, folder):
+    """What each stage makes of an empty and of an odd table."""
+    stages = dict(corpus_pipeline.STAGES)
+    inputs = {"empty": table([]), "odd": with_clashing_columns(odd_docs)}
+    return ahead(lambda it: stages[it[0]](session, inputs[it[1]], folder), product(stages, inputs))
+
+
 @pytest.mark.parametrize("name", STAGE_NAMES)
-def test_a_stage_takes_an_empty_table(session, table, folder, name):
-    assert dict(corpus_pipeline.STAGES)[name](session, table([]), folder).collect() == []
+def test_a_stage_takes_an_empty_table(results, name):
+    assert results[name, "empty"].result().collect() == []
+
+
+def test_every_odd_row_is_packed(results):
+    first_pieces = results["best_fit_packing", "odd"].result().where("piece = 0")
+    assert_rows(first_pieces.select("doc_id"), [row[:1] for row in ODD_DOCS])
 
 
 @pytest.mark.parametrize("name", STAGE_NAMES[:-1])
-def test_a_stage_keeps_odd_rows_and_columns(session, odd_docs, folder, name):
-    docs = with_clashing_columns(odd_docs)
-    kept = dict(corpus_pipeline.STAGES)[name](session, docs, folder)
+def test_a_stage_keeps_odd_rows_and_columns(results, odd_docs, name):
+    docs, kept = with_clashing_columns(odd_docs), results[name, "odd"].result()
     copies = (1, 2, 5) if name == "simhash_near_dedup" else ()
     others = ["other"] * (len(docs.columns) - len(odd_docs.columns))
     assert kept.dtypes == docs.dtypes
