@@ -9,8 +9,9 @@ No machine can index a whole corpus, so equal strings are first brought into the
    of a shared passage thus go to one block, where their pieces fuse into *segments* again.
 4. Each block, which is small and very repetitive, is indexed, and its long matches are marked.
 
-Copies of a text are indexed once. The pieces of an anchor that is too frequent for one block pass
-through the same steps again, as texts of their own and with longer anchors that tell them apart.
+Copies of a text are indexed once. An anchor that is too frequent for one block is *crowded*. Each
+task collapses its equal pieces of such anchors, and the rest pass through the same steps again, as
+texts of their own and with longer anchors that tell them apart.
 """
 
 from collections import defaultdict
@@ -27,7 +28,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.frames import computed_once, named
 from quayside.llm.arrays import SpanHasher, bundles, record_batches, rows_of, run_starts
-from quayside.llm.corpus import Stage, packed, require_positive, staging, text_bytes, unpacked
+from quayside.llm.corpus import (
+    Stage,
+    joined_back,
+    packed,
+    require_positive,
+    staging,
+    text_bytes,
+    unpacked,
+)
 from quayside.llm.run_index import long_matches
 from quayside.scratch import materialize
 
@@ -37,16 +46,17 @@ _STRIP = 1 << 14
 # A block takes the anchors of one KiB of their first text, or of 16 KiB if they are rare enough.
 _NARROW_BITS, _WIDER_BITS = 10, 4
 
+# A task forgets the crowded pieces that it has seen when they are this many.
+_REMEMBERED_PIECES = 1 << 16
+
 _PIECE = pa.struct(
     {"anchor": pa.int64(), "start": pa.int32(), "end": pa.int32(), "occurrences": pa.int32()}
 )
 _OUTLINES = pa.schema(
     {"digest": pa.binary(), "tag": pa.int64(), "size": pa.int32(), "pieces": pa.list_(_PIECE)}
 )
-_SEGMENTS = pa.schema(
-    {"block": pa.int64(), "digest": pa.binary(), "start": pa.int32(), "data": pa.binary()}
-)
 _SPANS = pa.schema({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()})
+_SEGMENTS = pa.schema([pa.field("block", pa.int64()), *_SPANS, pa.field("data", pa.binary())])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, anchor_bytes: int = 1 << 17) -> DataFrame:
@@ -65,11 +75,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_bytes: int = 1 <<
     texts = docs.select(digest, F.xxhash64("doc_id").alias("tag"), text_bytes().alias("data"))
     widths = sorted({max(1, length // 3), length - length // 12, length})
     with staging(docs.sparkSession) as stage:
-        spans = _repeated_spans(texts, length, widths, anchor_bytes, stage).groupBy("digest")
-        edges = [F.sort_array(F.collect_list(edge)) for edge in ("start", "end")]
-        runs = computed_once(F.array(*edges), lambda both: _merged(both[0], both[1]))
-        runs = materialize(spans.agg(runs.alias("runs")))
-    rows = docs.select(packed(docs), digest).join(runs, "digest", "left")
+        runs = materialize(_runs(_repeated_spans(texts, length, widths, anchor_bytes, stage)))
+    rows = joined_back(docs.select(packed(docs), digest), runs, "digest", "left")
     data, removed = F.coalesce("row.text", F.lit("")).cast("binary"), F.coalesce("runs", F.array())
     return unpacked(rows, removed=removed, kept=computed_once(data, partial(_outside, removed)))
 
@@ -90,27 +97,37 @@ def _repeated_spans(
     spans = copied.select("digest", F.lit(0).alias("start"), F.col("size").alias("end"))
 
     pieces = outlines.select("digest", F.inline("pieces"))
-    placed = pieces.join(stage(_blocks(pieces, anchor_bytes)), "anchor").groupBy("digest")
+    placed = pieces.join(stage(_blocks(pieces, anchor_bytes)), "anchor")
+    if widths[0] == length:
+        # The anchor has grown to the whole window, which leaves nothing to compare.
+        return spans.union(placed.select("digest", "start", "end"))
     cuts = F.sort_array(F.collect_list(F.array("block", "start", "end"))).alias("cuts")
-    wanted = stage(placed.agg(cuts).join(outlines.select("digest", "tag"), "digest"))
-    wanted = texts.join(wanted, ["digest", "tag"]).select("digest", "data", "cuts")
-    segments = stage(wanted.mapInArrow(_cut_segments, from_arrow_schema(_SEGMENTS)))
-
-    blocks = segments.where("block IS NOT NULL").repartition("block").sortWithinPartitions("block")
-    search = partial(_search_blocks, length=length)
-    spans = spans.union(blocks.mapInArrow(search, from_arrow_schema(_SPANS)))
-
-    crowded = segments.where("block IS NULL")
-    if len(widths) == 1:
-        # The anchor is the whole window here, so all windows of a repeated anchor are repeats.
-        return spans.union(crowded.select("digest", "start", F.col("start") + F.length("data")))
+    wanted = placed.groupBy("digest").agg(cuts).join(outlines.select("digest", "tag"), "digest")
+    wanted = joined_back(texts, stage(wanted), ["digest", "tag"], "inner").drop("tag")
+    cut = partial(_cut_segments, length=length)
+    segments = stage(wanted.mapInArrow(cut, from_arrow_schema(_SEGMENTS)))
+
+    blocks = segments.where("block IS NOT NULL").drop("end")
+    blocks = blocks.repartition("block").sortWithinPartitions("block")
+    matches = blocks.mapInArrow(partial(_search_blocks, length=length), from_arrow_schema(_SPANS))
+    spans = spans.union(matches).union(segments.where("data IS NULL").select(spans.columns))
+
+    crowded = segments.where("block IS NULL AND data IS NOT NULL")
     if crowded.isEmpty():
         return spans
     parts = crowded.select(F.struct("digest", "start").alias("origin"), "data")
     parts = parts.select(_digest(F.col("data")), F.xxhash64("origin").alias("tag"), "*")
-    inner = stage(_repeated_spans(parts.drop("origin"), length, widths[1:], anchor_bytes, stage))
+    inner = _repeated_spans(parts.drop("origin"), length, widths[1:], anchor_bytes, stage)
+    inner = parts.join(stage(_runs(inner)), "digest").select("origin", F.inline("runs"))
     shifted = [F.col("origin.start") + F.col(edge) for edge in ("start", "end")]
-    return spans.union(parts.join(inner, "digest").select("origin.digest", *shifted))
+    return spans.union(inner.select("origin.digest", *shifted))
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """The maximal ``runs`` that the spans of each ``digest`` cover."""
+    edges = [F.sort_array(F.collect_list(edge)) for edge in ("start", "end")]
+    runs = computed_once(F.array(*edges), lambda both: _merged(both[0], both[1]))
+    return spans.groupBy("digest").agg(runs.alias("runs"))
 
 
 def _blocks(pieces: DataFrame, anchor_bytes: int) -> DataFrame:
@@ -168,20 +185,38 @@ def _sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def _cut_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = (
-        (block, digest, start, data[start:end])
-        for digest, data, cuts in rows_of(batches)
-        for block, start, end in _fused(cuts)
-    )
-    return record_batches(segments, _SEGMENTS)
-
-
-def _fused(cuts: list[list]) -> list[list]:
-    """Join a block's overlapping pieces. Those without a block stay apart, to meet their copies."""
+def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Cut out the wanted pieces. A crowded one that this task meets twice comes without data."""
+    seen: dict[bytes, tuple | None] = {}
+
+    def segments(digest: bytes, data: bytes, cuts: list[list]) -> Iterator[tuple]:
+        open_cuts, repeats = [], defaultdict(list)
+        if len(seen) > _REMEMBERED_PIECES:
+            seen.clear()
+        for block, start, end in cuts:
+            here = (digest, start, end)
+            first = here if block is not None else seen.setdefault(data[start:end], here)
+            if first == here:
+                open_cuts.append((block, start, end))
+                continue
+            seen[data[start:end]] = None
+            for owner, *span in filter(None, (first, here)):
+                repeats[owner].append((None, *span))
+        # Crowded pieces fuse only with their neighbours, so that no settled window comes back.
+        for block, start, end in _fused(open_cuts, length - 1):
+            yield block, digest, start, end, data[start:end]
+        for owner, spans in repeats.items():
+            yield from ((None, owner, start, end, None) for _, start, end in _fused(sorted(spans)))
+
+    return record_batches((it for row in rows_of(batches) for it in segments(*row)), _SEGMENTS)
+
+
+def _fused(cuts: list[tuple], overlap: int = 0) -> list[list]:
+    """Join sorted pieces of one block. Those without a block must ``overlap`` by so many bytes."""
     segments = []
     for block, start, end in cuts:
-        if block is not None and segments and segments[-1][0] == block and start <= segments[-1][2]:
+        needed = overlap if block is None else 0
+        if segments and segments[-1][0] == block and segments[-1][2] - start >= needed:
             segments[-1][2] = end
         else:
             segments.append([block, start, end])
