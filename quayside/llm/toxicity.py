@@ -24,6 +24,9 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 THRESHOLD = 0.5
 
+# In a text of this many words, an occurrence counts double: it is less likely to be there by chance.
+SHORT_TEXT_WORDS = 50
+
 # A feature is the high 44 bits of a hash. The low bits hold the number of its text while sorting.
 _TEXT_BITS = 20
 
@@ -36,7 +39,8 @@ class TrainingSettings:
     A feature is a candidate if ``min_count`` toxic examples have it; the ``max_candidates`` most
     frequent are counted in the clean ones too. Of those whose G statistic against the label is at
     least ``min_evidence``, the best ``max_features`` are fitted. Without this admission, the
-    thousands of neutral features of a long text would drown its one insult.
+    thousands of neutral features of a long text would drown its one insult. The default is the
+    critical value for a significance level of 0.001.
 
     ``alpha`` and ``beta`` set the per-coordinate learning rates, ``l1`` and ``l2`` the penalties.
     """
@@ -44,7 +48,7 @@ class TrainingSettings:
     max_examples: int = 20_000
     min_count: int = 2
     max_candidates: int = 500_000
-    min_evidence: float = 15.0
+    min_evidence: float = 10.83
     max_features: int = 100_000
     epochs: int = 10
     alpha: float = 1.0
@@ -63,7 +67,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, spark: SparkSession, data: Column) -> Column:
-        """The probability that UTF-8 ``data`` is toxic. A feature counts once, wherever it is."""
+        """The probability that UTF-8 ``data`` is toxic, from its ``feature_values``."""
         shared = Shared(spark, (HashIndex(self.features), self.weights, self.bias))
 
         @F.arrow_udf("double")
@@ -71,8 +75,8 @@ class ToxicityModel:
             index, weights, bias = shared.value
             margins = [[]]
             for bundle in bundles(texts.to_pylist()):
-                owners, places = _known_features(bundle, index)
-                margins.append(bias + np.bincount(owners, weights[places], len(bundle)))
+                owners, places, values = _known_features(bundle, index)
+                margins.append(bias + np.bincount(owners, weights[places] * values, len(bundle)))
             return pa.array(_sigmoid(np.concatenate(margins)))
 
         return toxicity(data)
@@ -110,7 +114,8 @@ def train_toxicity(
         features = _admitted_features(examples, settings, stage)
         index = Shared(spark, HashIndex(features))
         encode = partial(_encode, index=index)
-        encoded = stage(examples.mapInArrow(encode, "draw long, toxic boolean, places array<long>"))
+        schema = "draw long, places array<long>, values array<double>, toxic boolean"
+        encoded = stage(examples.mapInArrow(encode, schema))
         index.destroy()
         fit = partial(_fit, size=len(features), settings=settings)
         ordered = encoded.coalesce(1).sortWithinPartitions("draw")
@@ -120,12 +125,21 @@ def train_toxicity(
     return ToxicityModel(features[used], np.array(weights)[used], float(bias))
 
 
+def feature_values(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The values of features that occur ``counts`` times in texts of ``n_words``.
+
+    Repeats add less and less. One occurrence is worth at least 1, however long its text is, so that
+    no amount of harmless words takes an insult's weight away.
+    """
+    return np.log2(1 + counts * (1 + SHORT_TEXT_WORDS / n_words))
+
+
 def ftrl(examples: list[tuple], size: int, settings: TrainingSettings) -> np.ndarray:
-    """Weights for ``size`` binary features, then the bias, from (feature numbers, label) pairs.
+    """Weights for ``size`` features, then the bias, from (feature numbers, values, label).
 
     The bias has no L1 penalty, and starts from the smoothed odds of the labels.
     """
-    toxic = sum(label for _, label in examples)
+    toxic = sum(label for *_, label in examples)
     prior = np.log((toxic + 1) / (len(examples) - toxic + 2))
     sums, squares = np.zeros(size + 1), np.zeros(size + 1)
     l1 = np.append(np.full(size, settings.l1), 0.0)
@@ -135,11 +149,13 @@ def ftrl(examples: list[tuple], size: int, settings: TrainingSettings) -> np.nda
         shrunk = np.maximum(np.abs(sums[places]) - l1[places], 0.0)
         return -np.copysign(shrunk, sums[places]) / (inverse_rates + settings.l2)
 
-    examples = [(np.append(places, size), label) for places, label in examples]
+    examples = [
+        (np.append(places, size), np.append(values, 1), label) for places, values, label in examples
+    ]
     for _ in range(settings.epochs):
-        for places, label in examples:
+        for places, values, label in examples:
             weights, before = weights_at(places), squares[places]
-            gradient = _sigmoid(prior + weights.sum()) - label
+            gradient = (_sigmoid(prior + (weights * values).sum()) - label) * values
             squares[places] = after = before + gradient**2
             sums[places] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
     weights = weights_at(np.arange(size + 1))
@@ -165,20 +181,21 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: TrainingSettings) ->
     return texts.select("draw", "toxic", "data")
 
 
-def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature: the number of the text, and the feature, of each occurrence."""
-    words = Words(texts)
     for places, hashes in [*map(words.grams, GRAMS), *map(words.stems, STEM_LENGTHS)]:
         yield words.owners[places], hashes >> _TEXT_BITS
 
 
-def _known_features(texts: list[bytes], index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of a text's number and the place of one of its features in ``index``."""
-    pairs = []
-    for owners, features in _features(texts):
+def _known_features(texts: list[bytes], index: HashIndex) -> tuple[np.ndarray, ...]:
+    """For each text's features in ``index``: the text's number, the feature's place, its value."""
+    words, pairs = Words(texts), []
+    for owners, features in _features(words):
         found, places = index.find(features)
         pairs.append(owners[found] << 32 | places)
-    return np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    owners, places = np.divmod(pairs, 1 << 32)
+    return owners, places, feature_values(counts, np.diff(words.bounds)[owners])
 
 
 def _admitted_features(examples: DataFrame, settings: TrainingSettings, stage: Stage) -> np.ndarray:
@@ -213,7 +230,8 @@ def _g_statistic(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
 def _list_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each feature once for each text that has it."""
     for bundle in bundles(data for (data,) in rows_of(batches)):
-        pairs = [it << _TEXT_BITS | owners.view(np.uint64) for owners, it in _features(bundle)]
+        found = _features(Words(bundle))
+        pairs = [features << _TEXT_BITS | owners.view(np.uint64) for owners, features in found]
         features = distinct(np.concatenate(pairs)) >> _TEXT_BITS
         yield pa.record_batch([features.view(np.int64)], ["feature"])
 
@@ -228,11 +246,15 @@ def _count_features(batches: Iterable[pa.RecordBatch], index: Shared) -> Iterato
 def _encode(batches: Iterable[pa.RecordBatch], index: Shared) -> Iterator[pa.RecordBatch]:
     for bundle in bundles(rows_of(batches), lambda row: len(row[2])):
         draws, labels, texts = map(list, zip(*bundle, strict=True))
-        owners, places = _known_features(texts, index.value)
-        lists = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), places)
-        yield pa.record_batch([draws, labels, lists], ["draw", "toxic", "places"])
+        owners, *entries = _known_features(texts, index.value)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        lists = [pa.ListArray.from_arrays(bounds, it) for it in entries]
+        yield pa.record_batch([draws, *lists, labels], ["draw", "places", "values", "toxic"])
 
 
 def _fit(batches: Iterable[pa.RecordBatch], size: int, settings: TrainingSettings) -> Iterator:
-    examples = [(np.array(places, np.int32), toxic) for _, toxic, places in rows_of(batches)]
+    examples = [
+        (np.array(places, np.int32), np.array(values, np.float32), toxic)
+        for _, places, values, toxic in rows_of(batches)
+    ]
     yield pa.record_batch([ftrl(examples, size, settings)], ["weight"])

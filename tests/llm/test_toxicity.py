@@ -5,7 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from quayside.llm.toxicity import TrainingSettings, drop_toxic, ftrl, score_toxicity, train_toxicity
+from quayside.llm.toxicity import (
+    TrainingSettings,
+    drop_toxic,
+    feature_values,
+    ftrl,
+    score_toxicity,
+    train_toxicity,
+)
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_DOCS, prose
 
@@ -33,15 +40,40 @@ def model(training):
 
 def test_one_update_by_hand():
     settings = TrainingSettings(epochs=1, alpha=0.5, beta=1.0, l1=0.2, l2=0.1)
-    weights = ftrl([(np.array([1]), True)], 2, settings)
+    weights = ftrl([(np.array([1]), np.ones(1), True)], 2, settings)
     inverse_rate = (1.0 + math.sqrt(0.25)) / 0.5 + 0.1
     assert weights == pytest.approx([0, (0.5 - 0.2) / inverse_rate, 0.5 / inverse_rate])
 
 
+def test_a_value_scales_the_gradient_and_the_rate_of_its_own_coordinate():
+    settings = TrainingSettings(epochs=1, alpha=0.5, beta=1.0, l1=0.2, l2=0.1)
+    weights = ftrl([(np.array([0, 1]), np.array([1.0, 4.0]), True)], 2, settings)
+    assert weights[:2] == pytest.approx([0.3 / 3.1, 1.8 / 6.1])
+
+
+def test_repeats_and_short_texts_raise_a_value_and_length_never_takes_it_below_one():
+    values = feature_values(np.array([1, 7, 1]), np.array([10**9, 10**9, 25]))
+    assert values == pytest.approx([1, 3, 2]) and values.min() >= 1
+
+
+def test_a_word_that_is_only_toxic_when_repeated_is_told_from_a_chance_use(corpus, table):
+    def text(number: int) -> str:
+        # A made-up insult, which clean texts use once at most.
+        uses = (6, 1, 0)[number % 3]
+        parts = (f"{prose(f'{number} {n}', 10)} {'xyxx' * (n < uses)}" for n in range(8))
+        return " ".join(parts)
+
+    labels = table([(number, int(number % 3 == 0)) for number in range(150)], LABEL_SCHEMA)
+    model = train_toxicity(corpus([text(number) for number in range(150)]), labels)
+    kept = drop_toxic(corpus([text(number) for number in range(300, 330)]), model)
+    assert_rows(kept.select("doc_id"), [(number,) for number in range(30) if number % 3])
+
+
 def test_the_l1_penalty_zeroes_features_that_say_nothing():
     dice = np.random.default_rng(0)
     noise = [dice.choice(np.arange(1, 200), 3, replace=False) for _ in range(400)]
-    examples = [(np.append(it, 0) if n % 2 else it, n % 2) for n, it in enumerate(noise)]
+    features = [np.append(it, 0) if n % 2 else it for n, it in enumerate(noise)]
+    examples = [(it, np.ones(len(it)), n % 2) for n, it in enumerate(features)]
     sparse, dense = (ftrl(examples, 200, TrainingSettings(l1=it))[:-1] for it in (2.0, 0.0))
     assert sparse[0] > 5 and np.count_nonzero(sparse) < 10 and np.count_nonzero(dense) > 150
 
