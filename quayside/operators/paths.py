@@ -6,6 +6,7 @@ of each of its targets with one more step. Links to unknown nodes are ignored.
 
 Each pass is one join and one aggregation over the nodes that are still open. A target with only
 one onward link is skipped over, which halves every chain in each pass and never adds a link.
+A pass reads only what the pass before it wrote, so its cost shrinks with the open nodes.
 """
 
 from collections.abc import Callable
@@ -21,9 +22,6 @@ from quayside.scratch import materialize, scratch_folder
 # Skipping around a cycle doubles a link's length without end. No real path is this long.
 _ENDLESS = 2**40
 
-# The settled nodes of this many passes are stored as one table, so that scans stay short.
-_PASSES_PER_BUNDLE = 12
-
 
 @dataclass(frozen=True)
 class _Goal:
@@ -60,52 +58,56 @@ def shortest_paths(nodes: DataFrame) -> DataFrame:
 def _solve(nodes: DataFrame, goal: _Goal) -> DataFrame:
     targets = F.coalesce(F.array_distinct(F.array_compact("targets")), F.array())
     links = F.transform(targets, lambda it: F.struct(it.alias("target"), F.expr("1L AS steps")))
-    state = nodes.select("node", "best", links.alias("links"))
+    state = nodes.select("node", F.lit(False).alias("carried"), "best", links.alias("links"))
     state = state.withColumn("settled", F.size("links") == 0)
     spark, schema = nodes.sparkSession, state.schema
-    unfinished = (F.bool_or(goal.progress) & ~F.bool_and("settled")).alias("unfinished")
+    progress = F.bool_or(F.col(goal.progress) & ~F.col("carried"))
+    unfinished = (progress & ~F.bool_and("settled")).alias("unfinished")
     folders = []
 
     def stored(rows: DataFrame) -> DataFrame:
         folders.append(scratch_folder(spark, "pass"))
         return materialize(rows, folders[-1])
 
-    known = state = stored(state)
+    state = stored(state)
     while True:
-        # Reading all passes in one scan gives each pass the same plan, whose code Spark reuses.
-        settled = spark.read.schema(schema).parquet(*folders).where("settled")
-        if len(folders) > _PASSES_PER_BUNDLE:
-            folders.clear()
-            settled = stored(settled)
         written = Observation()
-        state = stored(_follow_links(state, known, goal).observe(written, unfinished))
-        known = union_all([state, settled])
+        state = stored(_follow_links(state, goal).observe(written, unfinished))
         if not written.get["unfinished"]:
-            return known
+            settled = spark.read.schema(schema).parquet(*folders[:-1]).where("settled")
+            return union_all([state, settled]).where("NOT carried")
+
 
+def _follow_links(state: DataFrame, goal: _Goal) -> DataFrame:
+    """One pass: the open nodes of ``state`` take their targets' offers and shorten their links.
 
-def _follow_links(state: DataFrame, known: DataFrame, goal: _Goal) -> DataFrame:
-    """One pass: the open nodes of ``state`` take their targets' offers and shorten their links."""
+    A settled node is ``carried`` into the next pass only if a shortened link may now end at it.
+    """
+    is_skipped = F.size(F.array_distinct("links.target")) == 1
     only_link = F.struct(
         F.expr("links[0].target AS target"), goal.of_array("links.steps").alias("steps")
     )
-    targets = known.select(
+    targets = state.select(
         F.col("node").alias("target"),
         F.col("best").alias("offer"),
         F.col("settled").alias("target_settled"),
-        F.when(F.size(F.array_distinct("links.target")) == 1, only_link).alias("onward"),
+        F.when(is_skipped, only_link).alias("onward"),
     )
-    links = state.where("NOT settled").select("node", "best", F.inline("links"))
+    links = state.where("NOT settled")
+    links = links.select("node", "best", is_skipped.alias("skipped"), F.inline("links"))
+    carried = F.expr("explode(if(skipped AND target_settled, array(false, true), array(false)))")
     offer = F.col("offer").withField("steps", F.expr("offer.steps + steps"))
     link = F.expr(f"""
         CASE WHEN NOT target_settled THEN struct(
             coalesce(onward.target, target) AS target,
             least(steps + coalesce(onward.steps, 0), {_ENDLESS}) AS steps)
         END""")
-    best = goal.of_rows(goal.of_values("best", offer))
+    offered = F.when(F.col("carried"), F.col("offer")).otherwise(goal.of_values("best", offer))
+    best = goal.of_rows(offered)
     return (
         lookup_join(links, targets, ["target"])
-        .groupBy("node")
+        .withColumn("carried", carried)
+        .groupBy(F.expr("if(carried, target, node) AS node"), "carried")
         .agg(
             best.alias("best"),
             (~best.eqNullSafe(F.first("best"))).alias("improved"),

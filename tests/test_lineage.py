@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import paths
 from quayside.operators.changes import CHANGE_SCHEMA
+from quayside.operators.joins import lookup_join
 from quayside.operators.lineage import build_levels, downstream_of, final_keys
 from quayside.scratch import materialize
 from tests.builders import change
@@ -48,8 +49,24 @@ def test_a_key_that_moves_back_and_forth_takes_logarithmically_many_passes(frame
     assert len(passes) <= 11
 
 
-def test_a_ladder_without_any_single_link_is_climbed_to_its_end(frame, monkeypatch):
-    monkeypatch.setattr(paths, "_PASSES_PER_BUNDLE", 2)
+def test_a_ladder_without_any_single_link_is_climbed_to_its_end(frame):
     ladder = frame([(str(it), [str(it - 1), str(it - 2)]) for it in range(9)], SCHEMA)
     levels = build_levels(ladder).select("node_id", "build_level")
     assert_rows(levels, [(str(it), it) for it in range(9)])
+
+
+def test_later_passes_do_not_read_the_nodes_that_settled_early(frame, monkeypatch):
+    looked_up = []
+
+    def counting_join(links, targets, key):
+        looked_up.append(targets.count())
+        return lookup_join(links, targets, key)
+
+    monkeypatch.setattr(paths, "lookup_join", counting_join)
+    chain = [(str(it), [str(it - 1)]) for it in range(20)]
+    leaves = [(f"leaf {it}", ["0"]) for it in range(100)]
+    assert_rows(
+        downstream_of(frame(chain + leaves, SCHEMA), F.col("node_id") == "0"),
+        [(name, int(name), "0") for name, _ in chain] + [(name, 1, "0") for name, _ in leaves],
+    )
+    assert max(looked_up[2:]) <= len(chain)
