@@ -64,6 +64,14 @@ class Conformed:
         """The rows with a fault, with their raw values and their ``reasons``."""
         return self.rows.where(~self.conforms).select("*", self.reasons).drop("_typed")
 
+    def sorted_out(self) -> DataFrame:
+        """Each row in one of two structs, ``accepted`` or ``rejected``; the other one is null."""
+        raw = map(column, self.rows.drop("_typed").columns)
+        return self.rows.select(
+            F.when(self.conforms, F.col("_typed")).alias("accepted"),
+            F.when(~self.conforms, F.struct(*raw, self.reasons)).alias("rejected"),
+        )
+
     def enforce(self) -> None:
         """Fail at the first faulty row that is found, naming its columns but not its values."""
         faulty = self.rejected().select("reasons").first()

@@ -15,7 +15,7 @@ from quayside.operators.ordered import with_position
 from quayside.operators.versions import latest
 from quayside.plans.audit import AuditLog
 from quayside.schema.specs import TableSpec
-from quayside.scratch import materialize
+from quayside.scratch import materialize, staged
 from quayside.session import in_parallel
 from quayside.sources.seeds import Seed, parse_lines, read_lines
 from quayside.sources.tables import Layout, Table
@@ -59,15 +59,21 @@ def load_conforming(
     number = target.properties.get("loads", 0) + 1
     inputs = sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
     properties = {"token": token or f"{target.name} {number} {inputs}", "loads": number}
+
+    def store(table: Table, part: DataFrame) -> None:
+        if not table.exists:
+            table.replace(part, properties=properties)
+        elif not table.has_applied(properties["token"]):
+            table.append(part, properties)
+
     if quarantine is None:
         checked.enforce()
-    for table, part in ((quarantine, checked.rejected()), (target, checked.accepted())):
-        if table is None or table.has_applied(properties["token"]):
-            continue
-        if table.exists:
-            table.append(part, properties)
-        else:
-            table.replace(part, properties=properties)
+        store(target, checked.accepted())
+        return
+    # One scan converts and judges each row, so it lands in exactly one table.
+    with staged(checked.sorted_out()) as judged:
+        for table, part in ((quarantine, "rejected"), (target, "accepted")):
+            store(table, judged.where(F.isnotnull(part)).select(f"{part}.*"))
 
 
 def append_batches(

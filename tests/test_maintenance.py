@@ -196,3 +196,19 @@ def test_a_load_that_stopped_half_way_doubles_nothing_when_retried(warehouse, fr
     for loads in (1, 2):
         load_conforming(*load)
         assert (target.read().count(), quarantine.read().count()) == (loads, loads)
+
+
+def test_a_load_with_a_quarantine_reads_each_row_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(number):
+        reads.add(1)
+        return str(number)
+
+    rows = spark.range(254, 258).select(counted("id").alias("n"))
+    target, quarantine = warehouse.table("target"), warehouse.table("quarantine")
+    load_conforming(rows, TableSpec.of("t", {"n": "UInt8"}), target, quarantine)
+    assert_rows(target.read(), [(254,), (255,)])
+    assert_rows(quarantine.read(), [("256", ["n:range"]), ("257", ["n:range"])])
+    assert reads.value == 4
