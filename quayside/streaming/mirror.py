@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -314,17 +315,17 @@ class Mirror:
             self.files_read.create(FILES_SCHEMA)
             self.quarantine.create(QUARANTINE_SCHEMA)
 
-        def refused(replica: Replica) -> DataFrame:
-            source = sources.get(replica.mapping.source_table)
-            return replica.held_back(replica.judge_snapshot(source, run_time))
+        one_writer = Lock()
+
+        def hold_back(rows: DataFrame) -> None:
+            with one_writer:
+                self._hold_back_once(rows)
 
         def load(replica: Replica) -> None:
             source = sources.get(replica.mapping.source_table)
-            replica.load_snapshot(source, run_time, replica.mapping.snapshot_position)
+            replica.load_snapshot(source, run_time, replica.mapping.snapshot_position, hold_back)
             log.info("loaded %s without the columns %s", replica.table.name, replica.excluded)
 
-        if sources:
-            self._hold_back_once(union_all(map(refused, replicas)))
         with ExitStack() as drafts:
             if missed is not None:
                 tables = [drafts.enter_context(it.table.draft()) for it in replicas]

@@ -4,11 +4,11 @@ The log is partitioned by the day of the batch that brought a version, with the
 and each file follows the sort key. Only the newest day is still written to.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,17 +170,32 @@ class Replica:
 
     def snapshot_rows(self, source: DataFrame | None, run_time: datetime) -> DataFrame:
         """The rows of ``source`` as this replica stores them."""
-        accepted = self.judge_snapshot(source, run_time).where("stored").select("values.*")
-        return self._with_defaults(accepted, run_time)
-
-    def load_snapshot(self, source: DataFrame | None, run_time: datetime, position: int) -> None:
+        return self._accepted(self.judge_snapshot(source, run_time), run_time)
+
+    def load_snapshot(
+        self,
+        source: DataFrame | None,
+        run_time: datetime,
+        position: int,
+        hold_back: Callable[[DataFrame], None],
+    ) -> None:
         """Replace the whole log by the declared columns of ``source``, at version 0.
 
         Changes up to the log ``position`` are already in the snapshot and are ignored from now on.
+        The write counts the faulty rows. Only if there are any is the source read again, to give
+        them to ``hold_back`` before the log is published.
         """
+        judged, written = self.judge_snapshot(source, run_time), Observation()
+
+        def hold_back_faults(_: DataFrame) -> None:
+            if written.get["faults"]:
+                hold_back(self.held_back(judged))
+
         spec, available = self._sent_columns, [] if source is None else source.columns
         stated = {_stated_in(name): F.expr("0L") for name in self.mapping.long_columns}
-        rows = self.snapshot_rows(source, run_time).withColumns(stated)
+        counted = judged.select("values", "stored", "reason")
+        counted = counted.observe(written, F.count("reason").alias("faults"))
+        rows = self._accepted(counted, run_time).withColumns(stated)
         properties = {
             "mirror": self.config.name,
             "token": self.table.properties.get("token"),
@@ -197,7 +212,7 @@ class Replica:
             rows_per_file=self.config.snapshot_rows_per_partition,
         )
         stamped = stamp(rows, moment(run_time), versioning=self.versioning)
-        self.table.replace(stamped.withColumn(SYNC_DAY, F.lit(0)), layout, properties)
+        self.table.replace(stamped.withColumn(SYNC_DAY, F.lit(0)), layout, properties, hold_back_faults)
 
     def fields_with(self, sent: Iterable[str]) -> Fields:
         """The stored fields, and a new column for each ``sent`` one that is not excluded."""
@@ -290,6 +305,9 @@ class Replica:
         (declared,) = (it.type for it in self.declared.columns if it.name == name)
         return convert(value, sent_as, declared)
 
+    def _accepted(self, judged: DataFrame, run_time: datetime) -> DataFrame:
+        return self._with_defaults(judged.where("stored").select("values.*"), run_time)
+
     def _with_defaults(self, rows: DataFrame, run_time: datetime | None) -> DataFrame:
         return rows if self.config.keep_nulls else fill_defaults(rows, self._sent_columns, run_time)
 
