@@ -18,6 +18,7 @@ from quayside.scratch import cached
 from quayside.session import build_session
 from quayside.sources.jdbc import RemoteDatabase
 from quayside.sources.warehouse import Warehouse, export
+from quayside.streaming.drift import check_drift, repair_drift
 
 # The source database's JDBC URL may hold a password, so it is not taken as an argument.
 DATABASE_VARIABLE = "QUAYSIDE_DATABASE_URL"
@@ -67,6 +68,15 @@ def status(project: Project, given: Namespace) -> None:
             _show(mirror.status())
 
 
+def drift(project: Project, given: Namespace) -> None:
+    """Count the keys in which mirrors differ from their sources, and mend them if asked to."""
+    for mirror in project.mirrors(given.mirrors):
+        if given.repair_at is None:
+            _show(check_drift(mirror, project.sources(mirror)).report)
+        else:
+            _show(repair_drift(mirror, project.sources(mirror), given.repair_at).report)
+
+
 def compact(project: Project, given: Namespace) -> None:
     """Shrink the closed days of stopped mirrors to one row per key."""
     for mirror in project.mirrors(given.mirrors):
@@ -148,11 +158,11 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    actions = [build, refresh, replicate, synthesize, resync, status, compact, uninstall]
+    actions = [build, refresh, replicate, synthesize, resync, status, drift, compact, uninstall]
     of = {it: command(it) for it in [*actions, run, test, freshness, describe, query]}
     for it in (replicate, status, compact):
         of[it].add_argument("mirrors", nargs="*", help="by default all")
-    for it in (resync, uninstall):
+    for it in (resync, drift, uninstall):
         of[it].add_argument("mirrors", nargs="+")
     for it in (run, query):
         of[it].add_argument("--var", type=_variable, action="append", default=[], help="NAME=VALUE")
@@ -162,6 +172,7 @@ def _parser() -> ArgumentParser:
     of[synthesize].add_argument("--rows", type=int, default=1000, help="per table")
     of[synthesize].add_argument("--seed", type=int, default=0)
     of[resync].add_argument("--position", type=int, help="the snapshot's log position")
+    of[drift].add_argument("--repair-at", type=int, help="the log position of the sources")
     of[compact].add_argument("--full", action="store_true", help="rewrite the whole log")
     of[run].add_argument("--select", nargs="+", default=[], help="NAME, tag:TAG, +NAME or NAME+")
     of[run].add_argument("--exclude", nargs="+", default=[], help="selectors to leave out")

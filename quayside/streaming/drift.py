@@ -1,6 +1,7 @@
-"""Holding replicas against their sources, to decide whether a mirror needs a resync."""
+"""Holding replicas against their sources, and mending the keys in which they differ."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,26 @@ def check_drift(mirror: Mirror, sources: Sources) -> Drift:
     return Drift(keys, warehouse.store(f"{mirror.config.name}_drift_report", report).read())
 
 
+def repair_drift(
+    mirror: Mirror, sources: Sources, position: int, run_time: datetime | None = None
+) -> Drift:
+    """Stop a mirror, append one version for each drifted key, and return the drift that was found.
+
+    Unlike a resync, this keeps the history and writes only what differs. The ``sources`` hold all
+    changes before the log ``position``, which is the version of the repairs and must be that of no
+    change. So late changes do not undo a repair, and newer ones beat it. A key that the stream has
+    already taken past ``position`` is left alone, which makes it safe to repeat a repair.
+    """
+    mirror.stop()
+    drift, run_time = check_drift(mirror, sources), run_time or utc_now()
+    for name, replica in mirror.replicas.items():
+        is_behind = F.coalesce(replica.versioning.version, F.lit(0)) < position
+        keys = drift.keys.where((F.col("destination") == name) & is_behind).select(replica.key)
+        if not keys.isEmpty():
+            replica.mend(keys, sources[replica.mapping.source_table], position, run_time)
+    return drift
+
+
 def drifted_keys(replica: Replica, source: DataFrame) -> DataFrame:
     """The keys that are ``missing`` from a replica, ``surplus`` in it, or ``stale``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.frames import column, literal_rows, named, quote, with_costly_column
+from quayside.frames import align, column, literal_rows, named, quote, with_costly_column
 from quayside.functions.casts import bounded_numeric, convert
 from quayside.functions.json_text import MISFIT, json_record, json_texts
 from quayside.functions.times import moment
@@ -246,6 +246,22 @@ class Replica:
         if self.config.compact_after and batches % self.config.compact_after == 0:
             self.compact()
 
+    def mend(self, keys: DataFrame, source: DataFrame, position: int, run_time: datetime) -> None:
+        """Give each of the ``keys`` its row in ``source``, or a tombstone, as version ``position``.
+
+        Columns that the stream has added are not declared, so they keep their values.
+        """
+        wanted = self.snapshot_rows(source, run_time).withColumn("_found", F.lit(True))
+        rows = keys.join(wanted, self.key, "left")
+        if added := undeclared(self.table.properties["fields"], wanted.columns):
+            kept = self.current().select(*map(column, [*self.key, *added]))
+            rows = rows.join(kept, self.key, "left")
+        stated = map(_stated_in, self.mapping.long_columns)
+        rows = rows.withColumns(dict.fromkeys(stated, F.when(F.col("_found"), position)))
+        versions = stamp(rows, moment(run_time), position, F.isnull("_found"), self.versioning)
+        open_day = max(map(int, self.table.partitions()), default=0)
+        self.table.append(align(versions.withColumn(SYNC_DAY, F.lit(open_day)), self.table.schema))
+
     @property
     def _sent_columns(self) -> TableSpec:
         """The declared columns that come from the source, with the types in which they come."""

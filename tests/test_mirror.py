@@ -12,7 +12,7 @@ from quayside.errors import ConfigError
 from quayside.operators.changes import CHANGE_SCHEMA
 from quayside.schema.specs import TableSpec
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.drift import check_drift
+from quayside.streaming.drift import check_drift, repair_drift
 from quayside.streaming.feeds import deliver
 from quayside.streaming.mirror import Mirror, run_mirror
 from quayside.streaming.mirror_config import MirrorConfig, TableMapping
@@ -358,3 +358,23 @@ def test_drift_is_listed_by_key_and_counted(installed, send, frame):
     keys = [(1, "stale", ["name", "age"], 0), (3, "missing", [], 5), (4, "surplus", [], 6)]
     assert_rows(drift.keys.drop("destination"), [*keys, (5, "missing", [], None)])
     assert_rows(drift.report, [("users", 4, 2, 1, 1)])
+
+
+def test_a_repair_appends_only_drifted_keys_and_takes_its_place_in_the_log(installed, send, frame):
+    mirror = installed()
+    mirror.catch_up(send(change(5, "D", 3), change(6, "I", 4, {}), change(21, "I", 7, {})))
+    present = [(1, "x", 10, None), (2, "b", None, None), (3, "c", 3, None), (5, "e", 5, None)]
+    for _ in range(2):
+        repair_drift(mirror, {"public.users": frame(present, SOURCE_SCHEMA)}, position=20)
+        assert_rows(live(mirror), [(1, "x"), (2, "b"), (3, "c"), (5, "e"), (7, None)])
+        assert versions(mirror) == [0, 0, 5, 6, 20, 20, 20, 20, 21]
+    late = change(8, "U", 1, {"name": "late"}), change(9, "U", 4, {"name": "late"})
+    mirror.catch_up(send(*late, change(22, "U", 5, {"name": "new"})))
+    assert_rows(live(mirror), [(1, "x"), (2, "b"), (3, "c"), (5, "new"), (7, None)])
+
+
+def test_a_repair_states_long_columns_and_keeps_added_ones(installed, send, frame):
+    mirror = installed({"long_columns": ["name"]}, add_new_columns=True)
+    mirror.catch_up(send(change(5, "U", 1, {"name": "old", "age": 1, "pet": "cat"})))
+    repair_drift(mirror, {"public.users": frame([(1, "x", 2, None)], SOURCE_SCHEMA)}, position=9)
+    assert_rows(live(mirror, "name", "age", "pet"), [(1, "x", 2, "cat")])

@@ -8,6 +8,7 @@ from quayside.cli import main
 from quayside.errors import ConfigError
 from quayside.jobs.projects import BOOKINGS
 from quayside.project_file import read_project
+from quayside.sources.datasets import read_table
 from tests.compare import assert_rows, rows_of
 
 PROJECT = """
@@ -137,6 +138,17 @@ def test_the_life_of_a_mirror_from_the_command_line(spark, quayside, warehouse,
     assert warehouse.names() == ["audit_runs", "replica_profiles"]
 
 
+def test_drift_is_mended_only_on_request(spark, quayside, warehouse, sample_dir):
+    assert quayside(BOOKINGS, "replicate")[0] == 0
+    replicated = rows_of(warehouse.read("accounts_current").select("id"))
+    code, output = quayside(BOOKINGS, "drift", "app")
+    assert code == 0 and "surplus" in output
+    assert_rows(warehouse.read("accounts_current").select("id"), replicated)
+    assert quayside(BOOKINGS, "drift", "app", "--repair-at", str(10**15))[0] == 0
+    source = rows_of(read_table(spark, sample_dir, "src_accounts").select("id"))
+    assert rows_of(warehouse.read("accounts_current").select("id")) == source != replicated
+
+
 def test_models_can_be_tried_on_synthetic_rows_but_never_over_a_mirror(quayside, warehouse):
     for command in (["refresh"], ["synthesize", "--rows", "50"], ["run"], ["test"]):
         assert quayside(BOOKINGS, *command)[0] == 0
