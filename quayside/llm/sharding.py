@@ -5,13 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.frames import column, row_hash
-from quayside.llm.corpus import packed, require_positive, unpacked
+from quayside.frames import column
+from quayside.llm.copies import in_blocks, numbered_copies
+from quayside.llm.corpus import (
+    Stage,
+    doc_key,
+    joined_back,
+    packed,
+    require_positive,
+    staging,
+    unpacked,
+)
 from quayside.scratch import materialize
 
 _ROWS_PER_CELL = 20_000
 _CELLS_PER_PARTITION = 8
 
+# JSON would otherwise cut times to the millisecond.
+_WHOLE_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def assign_shards(
     docs: DataFrame, shards: int, strata: Sequence[str] = ("source",), seed: int = 0
@@ -23,41 +38,26 @@ def assign_shards(
     that order has the corpus's mixture. The order is cut into shards whose row counts are at most
     one apart. Each stratum has its own seeded phase, so that tiny strata do not all meet midway.
 
-    Both rankings number rows within narrow cells and add the counts of earlier cells. No task sees
-    a whole stratum, and the result does not depend on partitioning.
+    Only keys are ranked. The texts are shuffled once, to meet their places, and once more if the
+    table has repeated rows. The result does not depend on partitioning.
 
-    Nulls form a stratum of their own. Every row, repeated or not, gets a slot of its own, and texts
-    are carried as they are. With fewer rows than shards, some shards stay empty.
+    Nulls form a stratum of their own. Each copy of a repeated row is drawn by itself and gets its
+    own slot. Texts are carried as they are. With fewer rows than shards, some shards stay empty.
     """
     require_positive(shards=shards)
-    total = docs.count()
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = max(_CELLS_PER_PARTITION * partitions, total // _ROWS_PER_CELL)
-    drawn = docs.select(
-        packed(docs),
-        F.struct(*map(column, strata)).alias("stratum"),
-        _uniform(seed, F.col("doc_id"), F.col("text")).alias("draw"),
-        row_hash(docs).alias("tie"),
-    ).withColumn("cell", F.floor(F.col("draw") * cells))
-
-    stratum_size = F.sum("count").over(Window.partitionBy("stratum"))
-    draws = materialize(_cell_offsets(drawn, "stratum").withColumn("size", stratum_size))
-    ranked = _ranked(drawn, draws, ["stratum", "cell"], ["draw", "tie"])
-
-    def by_fraction(ranks: DataFrame, *carried: str) -> DataFrame:
-        fraction = (F.col("rank") + _uniform(seed, F.col("stratum"))) / F.col("size")
-        cell = F.floor(fraction * cells)
-        return ranks.select(*carried, fraction.alias("fraction"), cell.alias("cell"))
-
-    # Which fractions exist follows from the counts alone, without reading the rows again.
-    ranks = F.explode(F.sequence("offset", F.col("offset") + F.col("count") - 1))
-    fractions = _cell_offsets(by_fraction(draws.repartition(partitions).withColumn("rank", ranks)))
-    interleaved = by_fraction(ranked, "row", "stratum")
-    order = _ranked(interleaved, fractions, ["cell"], ["fraction", "stratum"])
-
+    key, stratum = _row_key(docs), F.struct(*map(column, strata)).alias("stratum")
+    with staging(docs.sparkSession) as stage:
+        keys = stage(docs.select(key, stratum).groupBy("key", "stratum").count())
+        distinct, total = keys.agg(F.count("*"), F.sum("count")).fillna(0).first()
+        places = materialize(_interleaved(_drawn(keys, seed), total, seed, stage))
+
+    rows = docs.select(packed(docs), key, F.expr("1L").alias("count"))
+    if distinct < total:
+        rows = rows.groupBy("key").agg(F.first("row").alias("row"), F.sum("count").alias("count"))
+    placed = joined_back(in_blocks(rows), places, ["key", "first_copy"], "inner")
     shard = _quotient(F.col("rank") * shards, max(total, 1))
     first_rank = _quotient(shard * total + shards - 1, shards)
-    return unpacked(order, shard=shard.cast("int"), slot=F.col("rank") - first_rank)
+    return unpacked(placed, shard=shard.cast("int"), slot=F.col("rank") - first_rank)
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000) -> None:
@@ -71,6 +71,44 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000)
     ordered.write.partitionBy("shard", "part").parquet(folder)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A ``key`` that rows share only if they are equal in all columns."""
+    rest = F.to_json(packed(docs).withField("text", F.isnull("text")), _WHOLE_TIMES)
+    return doc_key().withField("rest_hash", F.xxhash64(rest)).alias("key")
+
+
+def _drawn(keys: DataFrame, seed: int) -> DataFrame:
+    """One row for each copy of the counted ``keys``, with its ``draw``."""
+    draw = _uniform(seed, F.col("key.doc_id"), F.col("key.text_hash"), F.col("copy"))
+    return numbered_copies(keys).select("key", "first_copy", "stratum", draw.alias("draw"))
+
+
+def _interleaved(drawn: DataFrame, total: int, seed: int, stage: Stage) -> DataFrame:
+    """Give each of the ``total`` drawn copies its ``rank`` in the order of the fractions.
+
+    Both rankings number rows within narrow cells and add the counts of earlier cells, so no task
+    sees a whole stratum.
+    """
+    partitions = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = max(_CELLS_PER_PARTITION * partitions, total // _ROWS_PER_CELL)
+    drawn = drawn.withColumn("cell", F.floor(F.col("draw") * cells))
+    stratum_size = F.sum("count").over(Window.partitionBy("stratum"))
+    draws = stage(_cell_offsets(drawn, "stratum").withColumn("size", stratum_size))
+    ranked = _ranked(drawn, draws, ["stratum", "cell"], ["draw", "key"])
+
+    def by_fraction(ranks: DataFrame, *carried: str) -> DataFrame:
+        fraction = (F.col("rank") + _uniform(seed, F.col("stratum"))) / F.col("size")
+        cell = F.floor(fraction * cells)
+        return ranks.select(*carried, fraction.alias("fraction"), cell.alias("cell"))
+
+    # Which fractions exist follows from the counts alone, without ranking the keys again.
+    ranks = F.explode(F.sequence("offset", F.col("offset") + F.col("count") - 1))
+    fractions = _cell_offsets(by_fraction(draws.repartition(partitions).withColumn("rank", ranks)))
+    interleaved = by_fraction(ranked, "key", "first_copy", "stratum")
+    order = _ranked(interleaved, fractions, ["cell"], ["fraction", "stratum"])
+    return order.select("key", "first_copy", "rank")
+
+
 def _uniform(seed: int, *values: Column) -> Column:
     """A repeatable draw from [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(1 << 53)

@@ -1,12 +1,15 @@
 """Shards are even, gapless, repeatable, and each has the mixture of the corpus."""
 
+import re
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from quayside.llm import copies
 from quayside.llm.sharding import assign_shards, write_shards
-from tests.compare import assert_rows, in_order, rows_of
+from tests.compare import assert_rows, in_order, plan_of, rows_of
 from tests.llm.samples import ODD_DOCS
 
 SOURCES = ["web"] * 600 + ["books"] * 250 + ["code"] * 101 + [None] * 52
@@ -51,6 +54,33 @@ def test_odd_rows_each_get_a_slot(odd_docs, shards):
     assert_rows(sharded.drop("shard", "slot"), ODD_DOCS)
 
 
+def test_the_copies_of_one_row_spread_over_all_shards_block_by_block(table, monkeypatch):
+    monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 64)
+    rows = ROWS[:400] + [(None, "again", "en", "web")] * 200
+    sharded = assign_shards(table(rows), 4)
+    for shard in by_shard(sharded):
+        assert 25 < sum(row.text == "again" for row in shard) < 75
+    assert_rows(sharded.drop("shard", "slot"), rows)
+
+
+def test_rows_that_differ_in_the_least_detail_are_no_copies(table):
+    first = (1, "", "web", ["a", "b"], datetime(2024, 3, 1))
+    rows = [
+        *[first] * 2,
+        (1, None, *first[2:]),
+        (*first[:3], ["a, b"], first[4]),
+        (*first[:3], ["a", None, "b"], first[4]),
+        (*first[:4], first[4].replace(microsecond=1)),
+    ]
+    schema = "doc_id bigint, text string, source string, tags array<string>, seen timestamp_ntz"
+    assert_rows(assign_shards(table(rows, schema), 2).drop("shard", "slot"), rows)
+
+
+def test_distinct_rows_are_shuffled_once(table):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(assign_shards(table(ROWS), 8)))
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_the_files_hold_each_shard_in_slot_order(table, tmp_path):
     write_shards(assign_shards(table(ROWS), 2), str(tmp_path / "out"), rows_per_part=200)
     stored = []
