@@ -1,6 +1,7 @@
 """Removal of blocks of lines that repeat anywhere in a corpus, by content-defined chunking."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -62,9 +63,15 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
 
     Each line gets a rolling hash of the last ``window`` line hashes. A chunk ends where that is
     lower than at the ``radius`` lines on either side, about every ``2 * radius + 1`` lines. So
-    boundaries fall alike wherever a passage stands. Blank lines do not count.
-    Every chunk has two lines at least, so a text of one line has none.
+    boundaries fall alike wherever a passage stands. A run of equal lines has no such place, so a
+    stretch of over twice the usual length is cut into pairs of lines, counted from its start.
+
+    Blank lines do not count. Every chunk has two lines at least, so a text of one line has none.
     """
+    longest = 2 * (2 * radius + 1)
+
+    def forced_firsts(first: Column, end: Column) -> Column:
+        return F.sequence(first, F.when(end - first > longest, end - 2).otherwise(first), F.lit(2))
 
     def hashed(line: Column, number: Column) -> Column:
         digest = F.when(line.rlike(WORD), F.xxhash64(line))
@@ -88,11 +95,13 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
             digest = F.xxhash64(_part(lines, first, end).hash)
             return F.struct(digest.alias("hash"), span.alias("span"))
 
-        def between(firsts: Column) -> Column:
+        def between(make: Callable[[Column, Column], Column], firsts: Column) -> Column:
             ends = F.slice(F.concat(firsts, F.array(F.size(lines))), 2, F.size(firsts))
-            return F.zip_with(firsts, ends, chunk)
+            return F.zip_with(firsts, ends, make)
 
-        return computed_once(computed_once(F.transform(lines, rolling), firsts_by), between)
+        natural = computed_once(F.transform(lines, rolling), firsts_by)
+        firsts = F.flatten(computed_once(natural, partial(between, forced_firsts)))
+        return computed_once(firsts, partial(between, chunk))
 
     lines = F.transform(F.split(text, "\n"), hashed)
     return computed_once(F.filter(lines, lambda line: line.hash.isNotNull()), chunks_of)

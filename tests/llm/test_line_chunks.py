@@ -71,3 +71,9 @@ def test_bytes_decide_even_if_all_hashes_collide(corpus, monkeypatch):
 def test_odd_rows_stay_as_they_are_and_a_null_id_comes_last(table):
     cleaned = remove_repeated_chunks(table([(None, "one\nTWO", "en", "web"), *ODD_DOCS]))
     assert_rows(cleaned, [(None, "", "en", "web", 1, 2), *((*row, 0, 0) for row in ODD_DOCS)])
+
+
+def test_a_run_of_one_line_has_no_boundary_but_is_cut_into_pairs(corpus):
+    texts = ["\n".join([line] * count) for line, count in [("a", 6), ("b", 20_000), ("b", 9)]]
+    cut = remove_repeated_chunks(corpus(texts)).select("doc_id", "text", "n_removed_lines")
+    assert_rows(cut, [(0, texts[0], 0), (1, "b\nb", 19_998), (2, "b\nb\nb", 6)])
