@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.copies import numbered_copies
 from quayside.llm.corpus import Shared, doc_key, require_positive, text_bytes
 from quayside.scratch import materialize
 
@@ -90,7 +91,8 @@ def pack_documents(
     A bin takes one piece of a duplicate ``cluster`` (by default: of equal texts), and at most
     ``max_per_source`` pieces of one ``source``. Only a document longer than a bin is cut, into full
     pieces and a rest. Pieces are dealt by a hash into groups of about ``pieces_per_group``, which
-    spreads a large source or cluster over all of them, and ``best_fit`` packs each group.
+    spreads a large source or cluster, or the copies of a row, over all of them. ``best_fit`` packs
+    each group.
 
     Returns per piece ``doc_id``, ``source``, ``cluster_id``, ``piece``, ``token_start`` (in its
     document), ``n_tokens``, ``text_hash``, ``bin_id`` (unique, not consecutive) and ``bin_offset``.
@@ -106,15 +108,15 @@ def pack_documents(
         cluster_id.alias("cluster_id"),
         tokenizer.count(text_bytes()).alias("size"),
     )
+    sizes = numbered_copies(materialize(sizes.groupBy(sizes.columns).count()))
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(capacity))
-    pieces = materialize(sizes).select("*", F.posexplode(starts).alias("piece", "token_start"))
+    pieces = sizes.select("*", F.posexplode(starts).alias("piece", "token_start"))
     n_tokens = F.least(F.col("size") - F.col("token_start"), F.lit(capacity)).alias("n_tokens")
-    pieces = pieces.select(
-        "key.doc_id", "source", "cluster_id", "piece", "token_start", n_tokens, "key.text_hash"
-    )
+    fields = "key.doc_id", "source", "cluster_id", "piece", "token_start", n_tokens, "key.text_hash"
     groups = pieces.count() // pieces_per_group + 1
-    schema = pieces.schema.toNullable().add("bin_id", "long").add("bin_offset", "long")
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "text_hash", "piece"), groups))
+    draw = F.xxhash64("key", "copy", "piece")
+    dealt = pieces.select(*fields, F.pmod(draw, groups).alias("group"))
+    schema = dealt.drop("group").schema.toNullable().add("bin_id", "long").add("bin_offset", "long")
     return dealt.groupBy("group").applyInArrow(
         lambda group: _pack_group(group, capacity, max_per_source), schema
     )

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import vocabulary_file
-from quayside.llm.packing import best_fit, build_sequences, pack_documents
+from quayside.llm.packing import _BIN_BITS, best_fit, build_sequences, pack_documents
 from tests.compare import in_order, rows_of
 from tests.llm.samples import ODD_DOCS, prose
 
@@ -71,6 +71,14 @@ def test_groups_and_conflicts_cost_few_bins_and_partitioning_does_not_matter(tab
     assert rows_of(again) == rows_of(placements)
 
 
+def test_the_copies_of_one_row_are_dealt_to_all_groups(table, tokenizer):
+    rows = ROWS[:200] + [(None, "again", "en", "web")] * 400
+    placements = pack_documents(table(rows), tokenizer, 2048, pieces_per_group=100)
+    pieces = [it for held in checked_bins(placements, 2048) for it in held]
+    groups = Counter(it.bin_id >> _BIN_BITS for it in pieces)
+    assert groups.total() == 600 and max(groups.values()) < 150
+
+
 def test_given_clusters_are_kept_apart(corpus, tokenizer):
     cluster = F.when(F.col("doc_id") < 5, "near copies")
     placements = pack_documents(corpus(list("abcdefghi")), tokenizer, 64, 9, cluster)
