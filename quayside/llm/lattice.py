@@ -67,7 +67,11 @@ class Vocabulary:
 
 
 class Lattice:
-    """The lattices of several tokens side by side: a node per byte boundary, an edge per piece."""
+    """The lattices of several tokens side by side: a node per byte boundary, an edge per piece.
+
+    All paths meet at a boundary that no piece crosses, so the sum factorizes there. Tokens are cut
+    into such parts, which keeps the recursion shallow for long ones, as in scripts without spaces.
+    """
 
     def __init__(self, vocabulary: Vocabulary, tokens: list[bytes]):
         spelt = [token if token == END else WORD_START + token for token in tokens]
@@ -75,15 +79,18 @@ class Lattice:
         limits, owners = np.cumsum(lengths), np.repeat(np.arange(len(spelt)), lengths)
         text = np.frombuffer(b"".join(spelt), np.uint8)
         starts, ends, self._pieces = vocabulary.occurrences(text, limits[owners])
-        self._owners = owners[starts]
-        self._sources, self._targets = starts + self._owners, ends + self._owners
-        self._lasts = limits + np.arange(len(spelt))
-        self._firsts = self._lasts - lengths
-        self._depths = ranges(np.zeros_like(lengths), lengths + 1)
+        crossing = np.cumsum(np.bincount(starts + 1) - np.bincount(ends))
+        cuts = np.flatnonzero(crossing == 0)
+        sizes, parts = np.diff(cuts), np.arange(len(cuts) - 1)
+        self._owners, self._parts = owners[cuts[:-1]], np.repeat(parts, sizes)[starts]
+        self._sources, self._targets = starts + self._parts, ends + self._parts
+        self._firsts, self._lasts = cuts[:-1] + parts, cuts[1:] + parts
+        self._depths = ranges(np.zeros_like(sizes), sizes + 1)
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per token, the natural log of the summed probability of all its segmentations."""
-        return self._forward(log_probabilities[self._pieces])[self._lasts]
+        totals = self._forward(log_probabilities[self._pieces])
+        return np.bincount(self._owners, totals[self._lasts])
 
     def expected_counts(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in expectation, if the tokens occur ``counts`` times."""
@@ -92,8 +99,9 @@ class Lattice:
         heights = self._depths.max() - self._depths
         after = _sweep(self._lasts, self._targets, self._sources, weights, heights)
         through = before[self._sources] + weights + after[self._targets]
-        shares = np.exp(through - before[self._lasts][self._owners])
-        return np.bincount(self._pieces, shares * counts[self._owners], len(log_probabilities))
+        shares = np.exp(through - before[self._lasts][self._parts])
+        uses = shares * counts[self._owners][self._parts]
+        return np.bincount(self._pieces, uses, len(log_probabilities))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         return _sweep(self._firsts, self._sources, self._targets, weights, self._depths)

@@ -46,6 +46,16 @@ def test_forward_and_backward_sums_equal_those_over_all_segmentations(vocabulary
     assert np.allclose(lattice.expected_counts(model, np.array(counts)), uses)
 
 
+def test_a_word_of_megabytes_is_the_product_of_its_parts():
+    vocabulary, times = Vocabulary({b"a": 1, b"b": 1, b"ab": 4}), 1_000_000
+    lattice, model = Lattice(vocabulary, [b"ab" * times]), np.log(vocabulary.prior)
+    whole, spelt = 4 / 260, 1 / 260**2
+    expected = math.log(1 / 260) + times * math.log(whole + spelt)
+    assert lattice.log_likelihoods(model) == pytest.approx([expected])
+    uses = lattice.expected_counts(model, np.array([3]))[vocabulary.pieces.index(b"ab")]
+    assert uses == pytest.approx(3 * times * whole / (whole + spelt))
+
+
 @pytest.mark.parametrize("common_words", [1, 20_000, 1 << 21])
 def test_scores_equal_plain_sums_however_many_words_are_broadcast(frame, vocabulary, common_words):
     rows = ODD_DOCS + [(n, prose(n % 25, 20).title(), "en", "web") for n in range(20, 70)]
