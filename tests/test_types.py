@@ -44,7 +44,7 @@ def test_a_type_that_cannot_be_stored_is_an_error(name):
         declared_type(name)
 
 
-def test_canonical_names_lead_back_to_the_same_type():
+def test_canonical_names_lead_back_to_the_same_type(spark):
     for field in as_schema("a short, b decimal(12,2), c map<string,array<struct<at:date>>>"):
         assert declared_type(type_name(field.dataType)).spark_type == field.dataType
 
