@@ -10,8 +10,10 @@ No machine can index a whole corpus, so equal strings are first brought into the
 4. Each block, which is small and very repetitive, is indexed, and its long matches are marked.
 
 Copies of a text are indexed once. An anchor that is too frequent for one block is *crowded*. Each
-task collapses its equal pieces of such anchors, and the rest pass through the same steps again, as
-texts of their own and with longer anchors that tell them apart.
+task collapses its equal pieces of such anchors. The rest are sorted by anchor and indexed a bundle
+at a time, which marks the repeats within a bundle and leaves one copy of each of its windows. Only
+those pass through the same steps again, as texts of their own and with longer anchors that tell
+them apart.
 """
 
 from collections import defaultdict
@@ -37,7 +39,7 @@ from quayside.llm.corpus import (
     text_bytes,
     unpacked,
 )
-from quayside.llm.run_index import long_matches
+from quayside.llm.run_index import long_matches, matches_and_representatives
 from quayside.scratch import materialize
 
 # A long text is anchored in strips of so many windows.
@@ -56,7 +58,8 @@ _OUTLINES = pa.schema(
     {"digest": pa.binary(), "tag": pa.int64(), "size": pa.int32(), "pieces": pa.list_(_PIECE)}
 )
 _SPANS = pa.schema({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()})
-_SEGMENTS = pa.schema([pa.field("block", pa.int64()), *_SPANS, pa.field("data", pa.binary())])
+_PARTS = pa.schema([*_SPANS, pa.field("data", pa.binary())])
+_SEGMENTS = pa.schema([pa.field("block", pa.int64()), pa.field("anchor", pa.int64()), *_PARTS])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, anchor_bytes: int = 1 << 17) -> DataFrame:
@@ -104,10 +107,10 @@ def _repeated_spans(
     cuts = F.sort_array(F.collect_list(F.array("block", "start", "end"))).alias("cuts")
     wanted = placed.groupBy("digest").agg(cuts).join(outlines.select("digest", "tag"), "digest")
     wanted = joined_back(texts, stage(wanted), ["digest", "tag"], "inner").drop("tag")
-    cut = partial(_cut_segments, length=length)
+    cut = partial(_cut_segments, length=length, width=widths[0])
     segments = stage(wanted.mapInArrow(cut, from_arrow_schema(_SEGMENTS)))
 
-    blocks = segments.where("block IS NOT NULL").drop("end")
+    blocks = segments.where("block IS NOT NULL").drop("anchor", "end")
     blocks = blocks.repartition("block").sortWithinPartitions("block")
     matches = blocks.mapInArrow(partial(_search_blocks, length=length), from_arrow_schema(_SPANS))
     spans = spans.union(matches).union(segments.where("data IS NULL").select(spans.columns))
@@ -115,7 +118,15 @@ def _repeated_spans(
     crowded = segments.where("block IS NULL AND data IS NOT NULL")
     if crowded.isEmpty():
         return spans
-    parts = crowded.select(F.struct("digest", "start").alias("origin"), "data")
+    # Ranges keep like segments together, yet spread one anchor over as many tasks as it needs.
+    order = ["anchor", "digest", "start"]
+    crowded = crowded.select(*order, "data").repartitionByRange(*order).sortWithinPartitions(*order)
+    thin_out = partial(_thin_out, length=length)
+    thinned = stage(crowded.drop("anchor").mapInArrow(thin_out, from_arrow_schema(_PARTS)))
+    spans = spans.union(thinned.where("data IS NULL").select(spans.columns))
+
+    parts = thinned.where("data IS NOT NULL")
+    parts = parts.select(F.struct("digest", "start").alias("origin"), "data")
     parts = parts.select(_digest(F.col("data")), F.xxhash64("origin").alias("tag"), "*")
     inner = _repeated_spans(parts.drop("origin"), length, widths[1:], anchor_bytes, stage)
     inner = parts.join(stage(_runs(inner)), "digest").select("origin", F.inline("runs"))
@@ -185,8 +196,11 @@ def _sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the wanted pieces. A crowded one that this task meets twice comes without data."""
+def _cut_segments(batches: Iterable[pa.RecordBatch], length: int, width: int) -> Iterator:
+    """Cut out the wanted pieces. A crowded one that this task meets twice comes without data.
+
+    The other crowded ones come in strips that fit into a bundle, each with its smallest anchor.
+    """
     seen: dict[bytes, tuple | None] = {}
 
     def segments(digest: bytes, data: bytes, cuts: list[list]) -> Iterator[tuple]:
@@ -204,9 +218,15 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
                 repeats[owner].append((None, *span))
         # Crowded pieces fuse only with their neighbours, so that no settled window comes back.
         for block, start, end in _fused(open_cuts, length - 1):
-            yield block, digest, start, end, data[start:end]
+            if block is not None:
+                yield block, None, digest, start, end, data[start:end]
+                continue
+            for origin in range(start, end - length + 1, _STRIP):
+                strip = data[origin : min(end, origin + _STRIP + length - 1)]
+                anchor = int(_pieces(strip, 0, length, width)[0].min())
+                yield None, anchor, digest, origin, origin + len(strip), strip
         for owner, spans in repeats.items():
-            yield from ((None, owner, start, end, None) for _, start, end in _fused(sorted(spans)))
+            yield from ((None, None, owner, *span, None) for _, *span in _fused(sorted(spans)))
 
     return record_batches((it for row in rows_of(batches) for it in segments(*row)), _SEGMENTS)
 
@@ -242,6 +262,30 @@ def _search_blocks(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         yield from record_batches(spans, _SPANS)
 
 
+def _thin_out(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Index crowded segments in bundles. Matches come without data, one copy of each window with.
+
+    No two segments hold the same window of a text, unless that text has copies anyway.
+    """
+
+    def parts(bundle: list[tuple]) -> Iterator[tuple]:
+        origins = defaultdict(list)
+        for digest, start, data in bundle:
+            origins[data].append((digest, start))
+        segments = list(origins)
+        matches, representatives = matches_and_representatives(segments, length)
+        matches += [(n, 0, len(data)) for n, data in enumerate(segments) if len(origins[data]) > 1]
+        for number, start, end in matches:
+            for digest, origin in origins[segments[number]]:
+                yield digest, origin + start, origin + end, None
+        for number, start, end in representatives:
+            digest, origin = origins[segments[number]][0]
+            yield digest, origin + start, origin + end, segments[number][start:end]
+
+    bundled = bundles(rows_of(batches), lambda row: len(row[-1]))
+    return record_batches((it for bundle in bundled for it in parts(bundle)), _PARTS)
+
+
 def _disjoint(segments: Iterable[tuple]) -> list[list]:
     """Join overlapping segments of a text, or a string would be found as its own repeat."""
     joined = []

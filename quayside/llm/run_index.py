@@ -15,6 +15,8 @@ _TERMINATOR, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_WORD = 7
 
+Spans = list[tuple[int, int, int]]
+
 
 class RunIndex(NamedTuple):
     """Per run of the transform: its symbol, its length, and the suffixes at its two ends."""
@@ -50,24 +52,42 @@ def matching_statistics(index: RunIndex, text: np.ndarray) -> np.ndarray:
     position just goes on. New matches can only begin at the samples. So the text is compared once
     per run boundary, and one pass from left to right carries the furthest end of a match along.
     """
-    below, above = index.first_suffixes[1:], index.last_suffixes[:-1]
-    shared = _common_prefixes(_words(text), below, above)
-    reach = np.zeros(len(text), np.int64)
-    reach[below] = below + shared
-    reach[above] = np.maximum(reach[above], above + shared)
-    return np.maximum.accumulate(reach) - np.arange(len(text))
+    return np.maximum(*_neighbour_matches(index, text))
 
 
-def long_matches(segments: list[bytes], length: int) -> list[tuple[int, int, int]]:
+def long_matches(segments: list[bytes], length: int) -> Spans:
     """Segment number, start and end of spans that cover all repeated strings of ``length`` bytes.
 
     Matches never cross the end of a segment. The spans may overlap.
     """
     text, ends = encode(segments)
+    return _spans(matching_statistics(build_index(text), text) >= length, ends, length)
+
+
+def matches_and_representatives(segments: list[bytes], length: int) -> tuple[Spans, Spans]:
+    """The ``long_matches``, and spans that hold each distinct string of ``length`` bytes once.
+
+    Equal strings are neighbours in sorted order, and the first of them stands for all.
+    """
+    text, ends = encode(segments)
+    before, after = _neighbour_matches(build_index(text), text) >= length
+    return _spans(before | after, ends, length), _spans(~before, ends, length)
+
+
+def _neighbour_matches(index: RunIndex, text: np.ndarray) -> np.ndarray:
+    """How many symbols each suffix shares with the one sorted before it, and with the one after."""
+    below, above = index.first_suffixes[1:], index.last_suffixes[:-1]
+    shared = _common_prefixes(_words(text), below, above)
+    reach = np.zeros((2, len(text)), np.int64)
+    reach[0, below], reach[1, above] = below + shared, above + shared
+    return np.maximum.accumulate(reach, axis=1) - np.arange(len(text))
+
+
+def _spans(chosen: np.ndarray, ends: np.ndarray, length: int) -> Spans:
+    """The strings of ``length`` bytes that start at ``chosen`` positions and fit their segment."""
     sizes = np.diff(ends, prepend=-1)
-    room = np.repeat(ends, sizes) - np.arange(len(text) - 1)
-    matched = np.minimum(matching_statistics(build_index(text), text)[:-1], room) >= length
-    edges = np.flatnonzero(np.diff(matched, prepend=False, append=False))
+    room = np.repeat(ends, sizes) - np.arange(len(chosen) - 1)
+    edges = np.flatnonzero(np.diff(chosen[:-1] & (room >= length), prepend=False, append=False))
     starts, stops = edges[0::2], edges[1::2] + length - 1
     owners = np.searchsorted(ends, starts)
     origins = (ends + 1 - sizes)[owners]

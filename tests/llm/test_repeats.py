@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quayside.llm import repeats, run_index
 from quayside.llm.repeats import remove_repeats
 from quayside.llm.run_index import build_index, encode, long_matches, matching_statistics
 from tests.compare import in_order
@@ -75,6 +76,18 @@ def test_long_matches_stay_within_segments(segments, length):
     assert found == covered_bytes(segments, length)
 
 
+@examples
+@given(SEGMENTS, st.integers(1, 9))
+def test_representatives_hold_each_distinct_window_once(segments, length):
+    def windows(texts) -> list[bytes]:
+        return [text[at : at + length] for text in texts for at in range(len(text) - length + 1)]
+
+    matches, chosen = run_index.matches_and_representatives(segments, length)
+    held = windows(segments[number][start:end] for number, start, end in chosen)
+    assert sorted(held) == sorted(set(windows(segments)))
+    assert matches == long_matches(segments, length)
+
+
 def test_the_threshold_is_exact_and_every_occurrence_goes(corpus):
     passage = prose("passage", 90).replace("é", "e")
     long, short = passage[:200], passage[300:499]
@@ -95,5 +108,26 @@ def test_shared_passages_edits_and_periods_match_a_count_of_all_windows(
     assert_exact(corpus(texts), length, anchor_bytes=anchor_bytes)
 
 
+def test_a_phrase_that_fills_many_texts_does_not_swell_the_later_passes(corpus, monkeypatch):
+    counts, blocks = [], repeats._blocks
+
+    def counting_blocks(pieces, anchor_bytes):
+        counts.append(pieces.count())
+        return blocks(pieces, anchor_bytes)
+
+    monkeypatch.setattr(repeats, "_blocks", counting_blocks)
+    phrases = ["bade kilo " * (30 + n) for n in range(150)]
+    texts = [f"{prose(n)} {phrase}{prose(n + 0.5)}" for n, phrase in enumerate(phrases)]
+    assert_exact(corpus(texts), 200, anchor_bytes=1 << 13)
+    repeated_windows = sum(len(phrase) - 199 for phrase in phrases)
+    assert 0 < sum(counts[1:]) < repeated_windows / 20
+
+
+def test_crowded_passages_longer_than_a_strip_lose_no_window(corpus):
+    long = prose("long", 5000)
+    texts = [f"{prose(n, n)} {long.replace(' ' + it, ' xx')}" for n, it in enumerate(["ba", "de"])]
+    assert_exact(corpus(texts), 200, anchor_bytes=1)
+
+
 def test_odd_rows(table):
     assert_exact(table(ODD_DOCS), 200)
