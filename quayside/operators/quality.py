@@ -1,20 +1,22 @@
 """Data tests: declared expectations about tables, and the rows that break them."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
-from quayside.frames import column, literal_rows, union_all
+from quayside.frames import column, literal_rows, named, union_all
 from quayside.functions.times import literal
 from quayside.operators.joins import lookup_join
-from quayside.scratch import materialize
+from quayside.operators.skew import hot_keys
+from quayside.scratch import materialize, staged
 
 Tables = Callable[[str], DataFrame]
 
@@ -90,9 +92,8 @@ def _related(test: DataTest, tables: Tables) -> DataFrame:
     return tables(test.arguments["to"]).select(*keys, F.struct("*").alias("related"))
 
 
-def _failing_keys(test: DataTest, tables: Tables) -> DataFrame:
+def _failing_keys(rows: DataFrame, test: DataTest, tables: Tables) -> DataFrame:
     """The values that are repeated or refer to nothing, each with its number of ``_rows``."""
-    rows = tables(test.table)
     if test.kind != "unique_key":
         rows = rows.where(test.every_column(F.isnotnull))
     counts = rows.groupBy(*test.columns).agg(F.count("*").alias("_rows"))
@@ -103,7 +104,10 @@ def _failing_keys(test: DataTest, tables: Tables) -> DataFrame:
 
 def failing_rows(test: DataTest, tables: Tables) -> DataFrame:
     """The rows of the tested table that break the test, with all their columns."""
-    rows = tables(test.table)
+    return _failing_among(tables(test.table), test, tables)
+
+
+def _failing_among(rows: DataFrame, test: DataTest, tables: Tables) -> DataFrame:
     if test.kind in _SINGLE_ROW_KINDS:
         return rows.where(_row_fails(test))
     if test.kind == "related_expression":
@@ -113,11 +117,91 @@ def failing_rows(test: DataTest, tables: Tables) -> DataFrame:
         # Failing keys are usually few. Once their size is known they can be broadcast, and the
         # wide rows are not shuffled. As structs they compare with null equal to null.
         whole_key = F.struct(*test.columns).alias("_key")
-        keys = materialize(_failing_keys(test, tables).select(whole_key))
+        keys = materialize(_failing_keys(rows, test, tables).select(whole_key))
         failing = lookup_join(rows.select("*", whole_key), keys, ["_key"], "left_semi")
     return failing.select(*map(column, rows.columns))
 
 
+def sharing_a_shuffle(tests: Sequence[DataTest], tables: Tables) -> list[list[DataTest]]:
+    """Group each ``related_expression`` test with the key tests that its join can answer too.
+
+    Every other test is a group by itself.
+    """
+    groups = [[test] for test in tests if test.kind == "related_expression"]
+    alone = []
+    for test in tests:
+        if group := next((it for it in groups if _can_share(it[0], test, tables)), None):
+            group.append(test)
+        elif test.kind != "related_expression":
+            alone.append([test])
+    return groups + alone
+
+
+def _can_share(joining: DataTest, test: DataTest, tables: Tables) -> bool:
+    key = joining.columns
+    if test.kind == "relationships":
+        same_field = _names(test.arguments["field"]) == _names(joining.arguments["field"])
+        same_lookup = same_field and test.arguments["to"] == joining.arguments["to"]
+        fits = same_lookup and test.columns == key
+    else:
+        fits = test.kind in ("unique", "unique_key") and set(key) <= set(test.columns)
+    if not fits or test.table != joining.table:
+        return False
+    # Keys that the join has to cast would be shuffled again, and distinct ones may become equal.
+    return tables(test.table).select(key).dtypes == _related(joining, tables).select(key).dtypes
+
+
+@contextmanager
+def failing_together(group: Sequence[DataTest], tables: Tables) -> Iterator[list[DataFrame]]:
+    """The ``failing_rows`` of each test in a group that shares a shuffle, for a ``with`` block.
+
+    One by one, each test would shuffle all rows whole as soon as its lookup is too large to
+    broadcast. Here they are shuffled once. Only the rows of hot keys are tested one by one.
+    """
+    if len(group) == 1:
+        yield [failing_rows(group[0], tables)]
+        return
+    rows = tables(group[0].table)
+    hot = hot_keys(rows, group[0].columns)
+    usual = hot.mark(rows, "left_anti") if hot else rows
+    with staged(_failing_any(usual, group, tables)) as judged:
+
+        def failing(place: int, test: DataTest) -> DataFrame:
+            found = judged.where(f"_fails_{place}").select(*map(column, rows.columns))
+            if hot is None:
+                return found
+            return found.union(_failing_among(hot.mark(rows, "left_semi"), test, tables))
+
+        yield [failing(place, test) for place, test in enumerate(group)]
+
+
+def _failing_any(rows: DataFrame, group: Sequence[DataTest], tables: Tables) -> DataFrame:
+    """The rows that break a test of the group; ``_fails_<place>`` says which."""
+    key = group[0].columns
+
+    def repeated(test: DataTest) -> Column:
+        # With the join's key first, one sort serves both the count and the join.
+        equal = Window.partitionBy(*key, *(name for name in test.columns if name not in key))
+        twice = F.count("*").over(equal) > 1
+        return twice if test.kind == "unique_key" else twice & test.every_column(F.isnotnull)
+
+    # A row comes once for each related row, but fails a test of its key only once.
+    match, judged, fails = F.col("_match"), rows.repartition(*key), {}
+    for place, test in enumerate(group):
+        name = f"_fails_{place}"
+        if test.kind == "related_expression":
+            fails[name] = F.when(match.isNotNull(), _row_fails(test))
+        elif test.kind == "relationships":
+            fails[name] = match.isNull() & test.every_column(F.isnotnull)
+        else:
+            judged = judged.withColumn(name, repeated(test))
+            fails[name] = F.col(name) & (match.isNull() | (match == 1))
+    numbered = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    judged = judged.join(_related(group[0], tables).withColumn("_match", numbered), key, "left")
+    judged = judged.select(*map(column, rows.columns), *named(fails))
+    return judged.where(reduce(or_, map(F.col, fails)))
+
+
 def count_failures(tests: Iterable[DataTest], tables: Tables) -> DataFrame:
     """One row per ``test_name`` with its ``failures``.
 
@@ -140,7 +224,8 @@ def count_failures(tests: Iterable[DataTest], tables: Tables) -> DataFrame:
             reports.append(report(failing_rows(test, tables), {test.name: F.count("*")}))
         else:
             failures = F.sum("_rows") if test.kind == "relationships" else F.count("*")
-            reports.append(report(_failing_keys(test, tables), {test.name: failures}))
+            keys = _failing_keys(tables(test.table), test, tables)
+            reports.append(report(keys, {test.name: failures}))
     reports += [report(tables(table), failures) for table, failures in by_table.items()]
     return union_all(reports)
 

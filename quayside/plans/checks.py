@@ -1,6 +1,7 @@
 """Running a project's data tests and keeping what they find."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError, RunFailedError
 from quayside.frames import collect_metadata, literal_rows
-from quayside.operators.quality import DataTest, Tables, count_failures, failing_rows
+from quayside.operators.quality import (
+    DataTest,
+    Tables,
+    count_failures,
+    failing_together,
+    sharing_a_shuffle,
+)
 from quayside.session import in_parallel
 from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
@@ -78,7 +85,10 @@ def store_failing_rows(
     """Store each test's failing rows as ``failures_<name>``, in place of those of the last run."""
     tables = cache(tables or warehouse.read)
 
-    def store(test: DataTest) -> tuple[str, Table]:
-        return test.name, warehouse.store(f"failures_{test.name}", failing_rows(test, tables))
+    def store(group: Sequence[DataTest]) -> dict[str, Table]:
+        with failing_together(group, tables) as failing:
+            found = zip(group, failing, strict=True)
+            return {it.name: warehouse.store(f"failures_{it.name}", rows) for it, rows in found}
 
-    return dict(in_parallel(warehouse.spark, store, tests))
+    stored = ChainMap(*in_parallel(warehouse.spark, store, sharing_a_shuffle(tests, tables)))
+    return {test.name: stored[test.name] for test in tests}

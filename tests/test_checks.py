@@ -1,16 +1,18 @@
 """Data tests and freshness checks."""
 
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayside.errors import ConfigError, RunFailedError
 from quayside.functions.times import DAY
 from quayside.operators.freshness import Freshness
-from quayside.operators.quality import DataTest
+from quayside.operators.quality import DataTest, failing_rows
 from quayside.plans.checks import run_tests, store_failing_rows
 from tests.builders import day
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of, rows_of
 
 SCHEMA = "id int, parent int"
 TO_PARENT = {"to": "parents", "field": "key"}
@@ -30,6 +32,15 @@ CASES = [
 ]
 TESTS = [test for test, _, _ in CASES]
 
+LINE_SCHEMA = "parent int, line int, amount int, note string"
+WITHIN_LIMIT = TO_PARENT | {"holds": "amount <= coalesce(related.most, 0)"}
+LINE_TESTS = [
+    DataTest("once", "unique", "lines", ["line", "parent"]),
+    DataTest("keyed", "unique_key", "lines", ["parent", "line"]),
+    DataTest("known", "relationships", "lines", "parent", TO_PARENT),
+    DataTest("limited", "related_expression", "lines", "parent", WITHIN_LIMIT),
+]
+
 
 @pytest.fixture
 def tables(warehouse, frame):
@@ -54,6 +65,36 @@ def test_failing_rows_replace_those_of_the_previous_run(warehouse, frame, tables
     assert_rows(store_failing_rows(warehouse, TESTS[:1])["a"].read(), [(7, None)])
 
 
+def test_tests_of_one_key_shuffle_whole_rows_once(warehouse, hot_frame, monkeypatch):
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    lines = hot_frame([(n // 3, n % 2, n, f"note {n}") for n in range(12)], LINE_SCHEMA)
+    parents = hot_frame([(0, 1), (1, 9)], "key int, most int")
+    store_failing_rows(warehouse, LINE_TESTS, {"lines": lines, "parents": parents}.get)
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    assert len([columns for columns in shuffled if "note" in columns]) == 1
+
+
+@pytest.mark.parametrize("hot", [[], [1, None, 7]])
+def test_tests_of_one_key_find_together_what_each_finds_alone(warehouse, hot_frame, hot):
+    keys = [1, 2, 3, 4, 7, 8, None] * 5 + hot * 10
+    lines = [(key, [1, None, 2][n // 7 % 3], n % 5 or None, "same") for n, key in enumerate(keys)]
+    parents = [(1, 2), (2, 1), (2, 1), (2, 3), (3, None), (4, 9), (None, 0)]
+    lines, parents = hot_frame(lines, LINE_SCHEMA), hot_frame(parents, "key int, most int")
+    tables = {"lines": lines, "parents": parents}.get
+    stored = store_failing_rows(warehouse, LINE_TESTS, tables)
+    assert list(stored) == [test.name for test in LINE_TESTS]
+    for test in LINE_TESTS:
+        expected = rows_of(failing_rows(test, tables))
+        assert expected
+        assert_rows(stored[test.name].read(), expected)
+
+
 @pytest.mark.parametrize(("kind", "column"), [("pretty", "id"), ("range", "id"), ("unique", ())])
 def test_a_misdeclared_test_is_refused(kind, column):
     with pytest.raises(ConfigError):
