@@ -47,7 +47,8 @@ def compare(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, run ahead and side by side, as small jobs mostly wait."""
-    selected = [it for it in request.session.items if "comparisons" in it.fixturenames]
+    own = [it for it in request.session.items if it.module is request.module]
+    selected = [it for it in own if "comparisons" in it.fixturenames]
     pool, started, patch = ThreadPoolExecutor(6), {}, pytest.MonkeyPatch()
     patch.setattr(Layout, "write", guarded(Layout.write))
     for test in selected:
