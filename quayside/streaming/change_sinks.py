stream_current_state: merge a large batch in one join

Symptom: Each batch too large to broadcast scanned and shuffled the stored rows twice, and collapsed its own rows a second time.
Evidence: For 1,000,000 changes the job read 6,336,620 rows in 19 Parquet scans; in the last batch a semi join and an anti join each shuffled the same 415,699 stored rows.
Fix: Such a batch now meets the stored rows in one full outer join that keeps the higher lsn; small batches keep their broadcast, which spares the stored rows that shuffle.
Effect: at 1 GB of input CPU 617 -> 705 s, shuffle 4.58 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.02 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 153 MB; at 6 GB of input CPU 3080 -> 2319 s, shuffle 28.45 -> 22.14 GB, spill 0.00 -> 0.00 GB, read 21.36 -> 18.15 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 734 -> 568 s, shuffle 4.13 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 189 -> 145 MB.

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import union_all
+from quayside.frames import fits_broadcast, union_all
 from quayside.functions.times import HOUR, MICROS_PER_SECOND, date_id, floor_time, micros_between
 from quayside.operators.changes import is_delete, is_readable
 from quayside.operators.versions import latest
@@ -67,10 +67,25 @@ class CurrentRows:
         key, readable = list(self.KEY), changes.where(is_readable()).select(self.keys.schema.names)
         with staged(latest(readable, key, ["lsn"])) as newest:
             touched = partitions_of(self.keys, newest)
-            stored, batch_keys = self.keys.read(touched), newest.select(key)
+            rows = self._upserted(self.keys.read(touched), newest)
+            self.keys.overwrite(rows, touched, {"token": token})
+
+    def _upserted(self, stored: DataFrame, newest: DataFrame) -> DataFrame:
+        """Each key's later change, from two sides that have at most one row for it."""
+        key = list(self.KEY)
+        if fits_broadcast(batch_keys := newest.select(key)):
+            # Only the stored rows of these few keys are shuffled to be compared.
             rivals = union_all([newest, stored.join(batch_keys, key, "left_semi")])
             rows = [latest(rivals, key, ["lsn"]), stored.join(batch_keys, key, "left_anti")]
-            self.keys.overwrite(union_all(rows), touched, {"token": token})
+            return union_all(rows)
+        # Without a broadcast every join shuffles all stored rows, so there is only one.
+        change = F.struct(*newest.drop(*key).columns)
+        new = newest.select(*key, change.alias("new"))
+        old = stored.select(*key, change.alias("old"))
+        # Inside a struct, a null lsn compares as the lowest.
+        is_later = F.isnull("old") | (F.struct("new.lsn") > F.struct("old.lsn"))
+        winner = F.when(is_later, F.col("new")).otherwise(F.col("old")).alias("winner")
+        return new.join(old, key, "full").select(*key, winner).select(*key, "winner.*")
 
 
 class HourlyLag:

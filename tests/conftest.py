@@ -5,10 +5,12 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayside.frames import literal_rows
 from quayside.session import build_session
 from quayside.sources.warehouse import Warehouse
+from tests.compare import plan_of
 from tests.hostile import strained, write_empty_tables, write_hostile_tables
 
 
@@ -64,3 +66,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     yield Warehouse(spark, str(tmp_path / "warehouse"))
     for view in spark.sql("SHOW VIEWS").collect():
         spark.catalog.dropTempView(view.viewName)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all DataFrames that the test has written so far."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans

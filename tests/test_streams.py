@@ -1,6 +1,7 @@
 """Streamed results equal batch results, whatever the order, the batch borders and the replays."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -44,6 +45,42 @@ def test_current_rows_survive_late_changes(warehouse, feed):
     assert_rows(warehouse.read("now").select("row_id", "lsn"), expected)
 
 
+def test_a_large_batch_reads_and_joins_the_stored_rows_once(warehouse, hot_frame, written_plans):
+    current = CurrentRows(warehouse, "now")
+    for lsn in (1, 2):
+        current.apply(hot_frame([change(lsn, "U", 1, {})], CHANGE_SCHEMA), f"batch {lsn}")
+    steps = Counter(re.findall(r"^\(\d+\) (\w+)", written_plans[-1], re.MULTILINE))
+    assert (steps["Scan"], steps["SortMergeJoin"], steps["Exchange"]) == (2, 1, 3)
+
+
+def test_a_small_batch_is_broadcast_to_the_stored_rows(warehouse, frame, written_plans):
+    current = CurrentRows(warehouse, "now")
+    for lsn in (1, 2):
+        current.apply(frame([change(lsn, "U", 1, {})], CHANGE_SCHEMA), f"batch {lsn}")
+    assert "BroadcastHashJoin" in written_plans[-1] and "SortMergeJoin" not in written_plans[-1]
+
+
+@pytest.mark.parametrize("batch_of", ["frame", "hot_frame"])
+def test_small_and_large_batches_treat_odd_changes_alike(request, warehouse, batch_of):
+    # The broken payload is made up for the test.
+    broken = change(9, "U", 3, '{"cut')
+    first = [change(5, "D", 1), change(6, "U", 2, {}), change(3, "I", 3, {"a": 1}), broken]
+    late = [change(1, "I", 1, {}), change(2, "D", 2), change(7, "I", 1, {}, table="other")]
+    no_key = [change(8, "I", None, {}), change(10, "I", 1, {}, table=None)]
+    no_lsn = [change(None, "I", 4, {}), change(None, "D", 2)]
+    batches = [[], first * 2 + no_key + no_lsn, [broken], late + no_lsn, [], first + no_key * 2]
+    current = CurrentRows(warehouse, "now")
+    for number, batch in enumerate([*batches, [change(4, "D", 4)]]):
+        current.apply(request.getfixturevalue(batch_of)(batch, CHANGE_SCHEMA), f"batch {number}")
+    users = [(1, 5, "D", None), (2, 6, "U", "{}"), (3, 3, "I", '{"a": 1}'), (4, 4, "D", None)]
+    # A null key matches no stored row, so it is stored once for each batch that has it.
+    unmatched = [("public.users", None, 8, "I", "{}"), (None, 1, 10, "I", "{}")] * 2
+    assert_rows(
+        current.keys.read().select("source_table", "row_id", "lsn", "op", "new_row"),
+        [*(("public.users", *it) for it in users), ("other", 1, 7, "I", "{}"), *unmatched],
+    )
+
+
 def test_a_change_counts_once_in_its_hour(warehouse, feed):
     changes = [change(lsn, "UD"[lsn % 2], 1, received=1 + lsn % 3) for lsn in range(12)]
     lag = HourlyLag(warehouse, "lag")
