@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quayside.frames import labelled, named
+from quayside.frames import labelled, literal_rows, named
 from quayside.functions.text import names_where
 from quayside.functions.times import utc_now
 from quayside.operators.versions import is_live
@@ -14,6 +16,9 @@ from quayside.streaming.mirror import Mirror, Sources
 from quayside.streaming.replicas import Replica
 
 KINDS = ("missing", "surplus", "stale")
+REPORT_SCHEMA = (
+    "destination string, source_rows bigint, missing bigint, surplus bigint, stale bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -27,18 +32,29 @@ class Drift:
 def check_drift(mirror: Mirror, sources: Sources) -> Drift:
     """Compare all replicas of a mirror with the present ``sources``, changing neither.
 
-    The findings are stored as ``<mirror>_drift`` and ``<mirror>_drift_report``.
+    The findings are stored as ``<mirror>_drift`` and ``<mirror>_drift_report``. The report is
+    counted while the keys are written, so a source without faulty rows is read once.
     """
     warehouse, replicas = mirror.warehouse, mirror.replicas
     mirror.config.validate(sources, {name: it.declared for name, it in replicas.items()})
     source_of = {name: sources[it.mapping.source_table] for name, it in replicas.items()}
-    drifted = {name: drifted_keys(it, source_of[name]) for name, it in replicas.items()}
+    scanned, compared, drifted = {}, {}, {}
+    for name, replica in replicas.items():
+        scanned[name], compared[name] = Observation(), Observation()
+        source = source_of[name].observe(scanned[name], F.count("*").alias("source_rows"))
+        drifted[name] = drifted_keys(replica, source, compared[name])
     keys = warehouse.store(f"{mirror.config.name}_drift", labelled("destination", drifted)).read()
 
-    sizes = {name: it.agg(F.count("*").alias("source_rows")) for name, it in source_of.items()}
-    counts = {kind: F.count_if(F.col("drift") == kind) for kind in KINDS}
-    counts = keys.groupBy("destination").agg(*named(counts))
-    report = labelled("destination", sizes).join(counts, "destination", "left").fillna(0)
+    def counted(name: str) -> tuple:
+        counts = compared[name].get
+        size = counts["source_rows"]
+        # The comparison misses refused rows, and the scan counts a repeated task twice, so they
+        # are exact if they agree. A scan that passes no row on may have no count at all.
+        if not size or size != scanned[name].get["source_rows"]:
+            size = source_of[name].count()
+        return name, size, *(counts[kind] for kind in KINDS)
+
+    report = literal_rows(warehouse.spark, map(counted, replicas), REPORT_SCHEMA).coalesce(1)
     return Drift(keys, warehouse.store(f"{mirror.config.name}_drift_report", report).read())
 
 
@@ -62,11 +78,14 @@ def repair_drift(
     return drift
 
 
-def drifted_keys(replica: Replica, source: DataFrame) -> DataFrame:
+def drifted_keys(
+    replica: Replica, source: DataFrame, counts: Observation | None = None
+) -> DataFrame:
     """The keys that are ``missing`` from a replica, ``surplus`` in it, or ``stale``.
 
     Each comes with its ``differing_columns`` and its highest version. The source is first given the
-    replica's types, so a row that the mirror would refuse is not missed there.
+    replica's types, so a row that the mirror would refuse is not missed there. ``counts`` gets the
+    number of ``source_rows`` that were compared, and that of each kind of drift.
     """
     key, version = replica.key, replica.versioning.version
     wanted = replica.snapshot_rows(source, utc_now())
@@ -77,11 +96,14 @@ def drifted_keys(replica: Replica, source: DataFrame) -> DataFrame:
 
     in_both = F.isnotnull("wanted") & F.isnotnull("live")
     differs = {it: in_both & ~F.col("wanted")[it].eqNullSafe(F.col("live")[it]) for it in compared}
-    pairs = wanted.join(held, "key", "full").withColumn("differing_columns", names_where(differs))
     kind = (
-        F.when(F.size("differing_columns") > 0, "stale")
+        F.when(reduce(or_, differs.values(), F.lit(False)), "stale")
         .when(~in_both & F.isnotnull("wanted"), "missing")
         .when(~in_both & F.isnotnull("live"), "surplus")
     )
-    found = pairs.select("key.*", kind.alias("drift"), "differing_columns", version)
-    return found.where("drift IS NOT NULL")
+    pairs = wanted.join(held, "key", "full").withColumn("drift", kind)
+    if counts is not None:
+        drifts = {it: F.count_if(F.col("drift") == it) for it in KINDS}
+        pairs = pairs.observe(counts, F.count("wanted").alias("source_rows"), *named(drifts))
+    found = pairs.where("drift IS NOT NULL")
+    return found.select("key.*", "drift", names_where(differs).alias("differing_columns"), version)

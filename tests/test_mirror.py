@@ -360,6 +360,50 @@ def test_drift_is_listed_by_key_and_counted(installed, send, frame):
     assert_rows(drift.report, [("users", 4, 2, 1, 1)])
 
 
+def test_a_drift_check_reads_a_clean_source_once(spark, installed):
+    def noted(row: tuple) -> tuple:
+        rows_read.add(1)
+        return row
+
+    rows_read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(1, "x", 10, None), (3, "c", 3, None)], 2)
+    source = spark.createDataFrame(rows.map(noted), SOURCE_SCHEMA)
+    assert_rows(check_drift(installed(), {"public.users": source}).report, [("users", 2, 1, 1, 1)])
+    assert rows_read.value == 2
+
+
+def test_a_drift_check_reads_only_declared_columns(warehouse, installed, sources, written_plans):
+    mirror, present = installed(), warehouse.store("present", sources["public.users"]).read()
+    written_plans.clear()
+    check_drift(mirror, {"public.users": present})
+    assert "ReadSchema: struct<id:bigint,name:string,age:smallint>" in written_plans[0]
+
+
+@pytest.mark.parametrize(
+    ("present", "counts"),
+    [
+        ([], (0, 0, 2, 0)),
+        ([(None, "a", 10), (1, "a", 99999)], (2, 0, 2, 0)),
+        ([(None, "a", 10), (1, "a", 10), (1, "a", 99999), (2, None, None)], (4, 0, 0, 1)),
+        ([(1, "a", 10), (2, "x", None), (3, "c", 3)] * 2, (6, 2, 0, 2)),
+    ],
+)
+def test_a_drift_report_counts_refused_and_repeated_rows(installed, hot_frame, present, counts):
+    source = hot_frame(present, "id bigint, name string, age int")
+    drift = check_drift(installed(), {"public.users": source})
+    assert_rows(drift.report, [("users", *counts)])
+    assert drift.report.columns == ["destination", "source_rows", "missing", "surplus", "stale"]
+    assert drift.keys.count() == sum(counts[1:])
+
+
+@pytest.mark.parametrize("ids", [[], [(1,), (2,)]])
+def test_an_empty_replica_of_bare_keys_misses_every_row(warehouse, frame, ids):
+    config = MirrorConfig("m", [TableMapping("users", "users")], do_initial_snapshot=False)
+    mirror = run_mirror(warehouse, config, [TableSpec.of("users", {"id": "Int64"})])
+    drift = check_drift(mirror, {"public.users": frame(ids, "id bigint")})
+    assert_rows(drift.report, [("users", len(ids), len(ids), 0, 0)])
+
+
 def test_a_repair_appends_only_drifted_keys_and_takes_its_place_in_the_log(installed, send, frame):
     mirror = installed()
     mirror.catch_up(send(change(5, "D", 3), change(6, "I", 4, {}), change(21, "I", 7, {})))
