@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_, or_
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import ConfigError
-from quayside.frames import column, literal_rows, named, union_all
+from quayside.frames import column, fits_broadcast, literal_rows, named, union_all
 from quayside.functions.times import literal
 from quayside.operators.joins import lookup_join
 from quayside.operators.skew import hot_keys
@@ -32,7 +32,8 @@ ARGUMENTS = {
     "relationships": {"to", "field"},
     "related_expression": {"to", "field", "holds"},
 }
-_SINGLE_ROW_KINDS = ("not_null", "accepted_values", "range", "expression", "no_rows")
+_VALUE_KINDS = ("not_null", "accepted_values", "range")
+_SINGLE_ROW_KINDS = (*_VALUE_KINDS, "expression", "no_rows")
 
 
 def _names(names: str | Sequence[str]) -> list[str]:
@@ -125,20 +126,24 @@ def _failing_among(rows: DataFrame, test: DataTest, tables: Tables) -> DataFrame
 def sharing_a_shuffle(tests: Sequence[DataTest], tables: Tables) -> list[list[DataTest]]:
     """Group each ``related_expression`` test with the key tests that its join can answer too.
 
-    Every other test is a group by itself.
+    A group of several tests reads all rows whole, so it also takes those that only look at the
+    values of its table. Every other test is a group by itself.
     """
     groups = [[test] for test in tests if test.kind == "related_expression"]
     alone = []
-    for test in tests:
-        if group := next((it for it in groups if _can_share(it[0], test, tables)), None):
+    for test in sorted(tests, key=lambda it: it.kind in _VALUE_KINDS):
+        if group := next((it for it in groups if _can_share(it, test, tables)), None):
             group.append(test)
         elif test.kind != "related_expression":
             alone.append([test])
     return groups + alone
 
 
-def _can_share(joining: DataTest, test: DataTest, tables: Tables) -> bool:
-    key = joining.columns
+def _can_share(group: Sequence[DataTest], test: DataTest, tables: Tables) -> bool:
+    joining, key = group[0], group[0].columns
+    if test.kind in _VALUE_KINDS:
+        # Left alone, a join may be a broadcast, which saves more than sharing a scan would.
+        return len(group) > 1 and test.table == joining.table
     if test.kind == "relationships":
         same_field = _names(test.arguments["field"]) == _names(joining.arguments["field"])
         same_lookup = same_field and test.arguments["to"] == joining.arguments["to"]
@@ -156,7 +161,8 @@ def failing_together(group: Sequence[DataTest], tables: Tables) -> Iterator[list
     """The ``failing_rows`` of each test in a group that shares a shuffle, for a ``with`` block.
 
     One by one, each test would shuffle all rows whole as soon as its lookup is too large to
-    broadcast. Here they are shuffled once. Only the rows of hot keys are tested one by one.
+    broadcast. Here they are shuffled once. Only the rows of hot keys are tested one by one, and
+    are set aside first, so that no test has to search the table for them again.
     """
     if len(group) == 1:
         yield [failing_rows(group[0], tables)]
@@ -165,14 +171,20 @@ def failing_together(group: Sequence[DataTest], tables: Tables) -> Iterator[list
     hot = hot_keys(rows, group[0].columns)
     usual = hot.mark(rows, "left_anti") if hot else rows
     with staged(_failing_any(usual, group, tables)) as judged:
-
-        def failing(place: int, test: DataTest) -> DataFrame:
-            found = judged.where(f"_fails_{place}").select(*map(column, rows.columns))
-            if hot is None:
-                return found
-            return found.union(_failing_among(hot.mark(rows, "left_semi"), test, tables))
-
-        yield [failing(place, test) for place, test in enumerate(group)]
+        whole = [column(name) for name in rows.columns]
+        found = [judged.where(f"_fails_{place}").select(whole) for place in range(len(group))]
+        if hot is None:
+            yield found
+            return
+        related = _related(group[0], tables)
+        hot_related = hot.mark(related, "left_semi").select("related.*")
+        # With a small related table all keys may be hot, and a copy of all rows would not pay.
+        set_aside = nullcontext if fits_broadcast(related) else staged
+        with set_aside(hot.mark(rows, "left_semi")) as hot_rows:
+            yield [
+                failing.union(_failing_among(hot_rows, test, lambda _: hot_related))
+                for failing, test in zip(found, group)
+            ]
 
 
 def _failing_any(rows: DataFrame, group: Sequence[DataTest], tables: Tables) -> DataFrame:
@@ -185,17 +197,20 @@ def _failing_any(rows: DataFrame, group: Sequence[DataTest], tables: Tables) ->
         twice = F.count("*").over(equal) > 1
         return twice if test.kind == "unique_key" else twice & test.every_column(F.isnotnull)
 
-    # A row comes once for each related row, but fails a test of its key only once.
+    # A row comes once for each related row, but fails a test of its key or values only once.
     match, judged, fails = F.col("_match"), rows.repartition(*key), {}
+    is_first = match.isNull() | (match == 1)
     for place, test in enumerate(group):
         name = f"_fails_{place}"
         if test.kind == "related_expression":
             fails[name] = F.when(match.isNotNull(), _row_fails(test))
         elif test.kind == "relationships":
             fails[name] = match.isNull() & test.every_column(F.isnotnull)
+        elif test.kind in _VALUE_KINDS:
+            fails[name] = _row_fails(test) & is_first
         else:
             judged = judged.withColumn(name, repeated(test))
-            fails[name] = F.col(name) & (match.isNull() | (match == 1))
+            fails[name] = F.col(name) & is_first
     numbered = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     judged = judged.join(_related(group[0], tables).withColumn("_match", numbered), key, "left")
     judged = judged.select(*map(column, rows.columns), *named(fails))

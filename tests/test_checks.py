@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from quayside.errors import ConfigError, RunFailedError
+from quayside.frames import literal_rows
 from quayside.functions.times import DAY
 from quayside.operators.freshness import Freshness
 from quayside.operators.quality import DataTest, failing_rows
 from quayside.plans.checks import run_tests, store_failing_rows
+from quayside.scratch import materialize
 from tests.builders import day
 from tests.compare import assert_rows, plan_of, rows_of
+from tests.hostile import strained
 
 SCHEMA = "id int, parent int"
 TO_PARENT = {"to": "parents", "field": "key"}
@@ -40,6 +43,11 @@ LINE_TESTS = [
     DataTest("known", "relationships", "lines", "parent", TO_PARENT),
     DataTest("limited", "related_expression", "lines", "parent", WITHIN_LIMIT),
 ]
+VALUE_TESTS = [
+    DataTest("filled", "not_null", "lines", ["parent", "line"]),
+    DataTest("listed", "accepted_values", "lines", "line", {"values": [1]}),
+    DataTest("modest", "range", "lines", "amount", {"min": 2, "max": 3}),
+]
 
 
 @pytest.fixture
@@ -95,6 +103,42 @@ def test_tests_of_one_key_find_together_what_each_finds_alone(warehouse, hot_fra
         assert_rows(stored[test.name].read(), expected)
 
 
+@pytest.mark.parametrize(("hot", "scans"), [([], 1), ([1], 2)])
+def test_the_scans_of_a_table_do_not_grow_with_its_tests(
+    warehouse, hot_frame, written_plans, tmp_path, hot, scans
+):
+    lines = [(key, n % 2, n, "same") for n, key in enumerate([0, 1, 2] * 2 + hot * 20)]
+    lines = materialize(hot_frame(lines, LINE_SCHEMA), str(tmp_path / "tested"))
+    parents = hot_frame([(0, 1), (1, 9)], "key int, most int")
+    tables = {"lines": lines, "parents": parents}.get
+    store_failing_rows(warehouse, [*VALUE_TESTS, *LINE_TESTS], tables)
+    assert len(re.findall("Location: .*/tested]", "".join(written_plans))) == scans
+
+
+def test_tests_of_values_leave_a_lone_join_its_broadcast(warehouse, frame, written_plans):
+    lines, parents = frame([(1, 1, 5, "same")], LINE_SCHEMA), frame([(1, 2)], "key int, most int")
+    tables = {"lines": lines, "parents": parents}.get
+    store_failing_rows(warehouse, [LINE_TESTS[-1], *VALUE_TESTS], tables)
+    assert ") Exchange" not in "".join(written_plans)
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+@pytest.mark.parametrize("keys", [[], [1, 2, 7, None] * 5, [1, 3] * 5 + [2, 7, None] * 15])
+def test_tests_of_values_find_in_a_group_what_they_find_alone(spark, warehouse, broadcast, keys):
+    session = strained(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    lines = [(key, [1, None, 2][n // 4 % 3], n % 5 or None, None) for n, key in enumerate(keys)]
+    parents = [(1, 2), (2, 1), (2, 1), (2, 3), (3, None), (None, 0)]
+    tables = {
+        "lines": literal_rows(session, lines + lines[:4], LINE_SCHEMA),
+        "parents": literal_rows(session, parents, "key int, most int"),
+    }.get
+    tests = [*VALUE_TESTS, *LINE_TESTS, DataTest("other", "not_null", "parents", "most")]
+    stored = store_failing_rows(warehouse, tests, tables)
+    for test in tests:
+        assert_rows(stored[test.name].read(), rows_of(failing_rows(test, tables)))
+
+
 @pytest.mark.parametrize(("kind", "column"), [("pretty", "id"), ("range", "id"), ("unique", ())])
 def test_a_misdeclared_test_is_refused(kind, column):
     with pytest.raises(ConfigError):
